@@ -1,0 +1,39 @@
+"""The configuration made plain, and checked before it is relied on."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from levybook.configuration import Configuration
+from levybook.operators import config_checks, rules
+
+
+def rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested rule file as one row per clause, with its default weights filled in."""
+    return rules.numbered(Configuration(spark, data_dir).rules)
+
+
+def report_skeleton(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report without money: ordered lines, inserted subtotals, row numbers and styles."""
+    members = F.size("line_codes").alias("members")
+    rows = Configuration(spark, data_dir).styled_rows
+    return rows.select("block", "row_no", "line_code", "subtotal_id", "name", members, "style")
+
+
+def configuration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loose ends between the configuration tables that would leave money or rows out of the report."""
+    config = Configuration(spark, data_dir)
+    config.validate()
+    return config_checks.audit(
+        offices=config.offices,
+        entries=config.table("tax_rules"),
+        layout=config.layout,
+        subtotals=config.table("report_subtotals"),
+        placements=config.table("subtotal_placements"),
+        styles=config.table("report_styles"),
+    )
+
+
+def draft_rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every way in which the proposed rule file breaks the rule format."""
+    config = Configuration(spark, data_dir)
+    return config_checks.rule_file_problems(config.table("draft_rules"), config.layout, config.offices)
