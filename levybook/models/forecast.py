@@ -31,7 +31,7 @@ def _calendar_features(days: pd.DatetimeIndex, start: date) -> np.ndarray:
     # Payments crowd into the few days up to a due date, so neighbouring days share a feature.
     near_day = (np.abs(days.day.to_numpy()[:, None] - np.arange(1, 32)) <= 1) / 2
     near_quarterly_day = (month_of_quarter[:, :, None] * near_day[:, None, :]).reshape(len(days), -1) / 2
-    return np.column_stack([np.ones(len(days)), years, weekday / 2, month_of_quarter, near_day, near_quarterly_day])
+    return np.column_stack([np.ones(len(days)), years, weekday, month_of_quarter, near_day, near_quarterly_day])
 
 
 def _fit(features: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -58,13 +58,17 @@ def _side_by_side(pairs: DataFrame, keys: Sequence[str], sides: tuple[str, str])
     )
 
 
-def revision_diff(selected: DataFrame) -> DataFrame:
-    """What each accepted version of a statement changed against the one before it."""
+def _resent_versions(selected: DataFrame) -> DataFrame:
+    """The accepted files of statements that came more than once. Names tell which, so no others are decoded."""
     key = list(STATEMENT_KEY)
-    # Names alone tell which statements came more than once, and no others are decoded.
     resent = stage(selected.groupBy(*key).count().where("count > 1").drop("count"))
-    versions = triage(selected.join(broadcast_if_small(resent), key, "left_semi")).where(is_accepted())
-    history = Window.partitionBy(*key).orderBy(*VERSION_ORDER)
+    return triage(selected.join(broadcast_if_small(resent), key, "left_semi")).where(is_accepted())
+
+
+def revision_diff(selected: DataFrame) -> DataFrame:
+    """What each accepted version of a statement changed against the one before it."""
+    versions = _resent_versions(selected)
+    history = Window.partitionBy(*STATEMENT_KEY).orderBy(*VERSION_ORDER)
     pairs = versions.withColumns(
         {
             "previous_id": F.lag("file_id").over(history),
@@ -75,7 +79,7 @@ def revision_diff(selected: DataFrame) -> DataFrame:
     old, new = F.col("old_amount"), F.col("new_amount")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        _side_by_side(pairs, [*key, "file_id", "previous_id"], ("old_amount", "new_amount"))
+        _side_by_side(pairs, [*STATEMENT_KEY, "file_id", "previous_id"], ("old_amount", "new_amount"))
         .where(~old.eqNullSafe(new))
         .select("file_id", "section", "code", "previous_id", "bank_date", "office", change.alias("change"), old, new)
     )
@@ -107,6 +111,18 @@ def compare_scopes(named: DataFrame) -> DataFrame:
     )
 
 
+def _line_values(records: DataFrame, rules: DataFrame, name: str) -> DataFrame:
+    """What statement records give each line per date and office, as ``name``, and from how many ``files``."""
+    figure = ("bank_date", "office", "line_code", "district")
+    return (
+        match(records, rules)
+        .groupBy(*figure, "file_id")
+        .agg(F.sum(weighted(F.col("amount"), F.col("coef"))).alias(name))
+        .groupBy(*figure)
+        .agg(F.count("*").alias("files"), F.sum(name).alias(name))
+    )
+
+
 def consolidated_excess(selected: DataFrame, rules: DataFrame) -> DataFrame:
     """The money counted twice because a consolidated office's state files load in every scope."""
     day = ["folder", "bank_date", "office"]
@@ -114,15 +130,34 @@ def consolidated_excess(selected: DataFrame, rules: DataFrame) -> DataFrame:
     is_consolidated = F.col("scope") == codes.CONSOLIDATED_SCOPE
     covered = triage(state_files.where(is_consolidated)).where(is_accepted()).select(*day).distinct()
     surplus = triage(state_files.where(~is_consolidated)).join(covered, day, "left_semi")
-    records = statements.records(surplus)
-    figure = ("bank_date", "office", "line_code", "district")
+    return _line_values(statements.records(surplus), rules, "excess")
+
+
+def superseded_money(selected: DataFrame, rules: DataFrame) -> DataFrame:
+    """The money of accepted statements that a later accepted version has replaced."""
+    history = Window.partitionBy(*STATEMENT_KEY).orderBy(*VERSION_ORDER)
+    replaced = _resent_versions(selected).withColumn("successor", F.lead("file_id").over(history))
+    return _line_values(statements.records(replaced.dropna(subset="successor")), rules, "excess")
+
+
+def refused_money(triaged: DataFrame, rules: DataFrame) -> DataFrame:
+    """What the readable records of cut or garbled statements would add to each line."""
+    return _line_values(statements.salvage(triaged), rules, "withheld")
+
+
+def delivery_per_date(triaged: DataFrame, offices: DataFrame) -> DataFrame:
+    """Each date with an accepted statement: its files, its refusals and how many offices are still silent."""
+    accepted = is_accepted()
     return (
-        match(records, rules)
-        .groupBy(*figure)
+        triaged.groupBy("bank_date")
         .agg(
-            F.count_distinct("file_id").alias("files"),
-            F.sum(weighted(F.col("amount"), F.col("coef"))).alias("excess"),
+            F.min(F.when(accepted, F.col("file_name"))).alias("first_file"),
+            F.count_if(accepted).alias("files"),
+            F.count_if(~accepted).alias("refused_files"),
+            F.count_distinct(F.when(accepted, F.col("office"))).alias("offices"),
         )
+        .where(F.col("files") > 0)
+        .withColumn("silent_offices", offices.agg(F.count("*")).scalar() - F.col("offices"))
     )
 
 

@@ -1,5 +1,7 @@
 """The stored ledger history: which rows can be reported on, and which are repeats."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,13 @@ def usable_rows(ledger: DataFrame, offices: DataFrame) -> DataFrame:
     return with_district(complete, offices).withColumns(classification(F.col("code")))
 
 
+def combine(**ledgers: DataFrame) -> DataFrame:
+    """Several ledgers as one, with ``source`` naming the argument that a row came from. Repeats stay."""
+    columns = ("bank_date", "office", "district", "budget", "section", "chapter", "paragraph", "article", "amount")
+    named = [rows.select(F.lit(name).alias("source"), *columns) for name, rows in ledgers.items()]
+    return reduce(DataFrame.unionByName, named)
+
+
 def with_fault(ledger: DataFrame, offices: DataFrame) -> DataFrame:
     """Add ``district`` and ``reason``: why a row is not usable, or null if it is."""
     reason = (

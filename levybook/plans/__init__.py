@@ -1,6 +1,7 @@
 """The named queries. Each takes a session and a folder of tables, and returns a DataFrame.
 
 Those that write take an ``out`` folder, and use a new one in the shared folder if none is given.
+Those that take an ``inbox`` read it in place of the inbox tables; it may be a folder of plain files.
 """
 
 import inspect

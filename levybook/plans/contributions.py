@@ -26,6 +26,12 @@ def archive_triage(spark: SparkSession, data_dir: str, *, out: str | None = None
     return verdicts.select("archive_id", "bank_date", "status", "entries", "counted", "damaged")
 
 
+def contribution_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single payments of the accepted archives, unpacked on the fly and stored nowhere."""
+    data = Dataset(spark, data_dir)
+    return archives.payments(data.triaged_archives(), data.config.offices)
+
+
 def contribution_record_load(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Load the single payments of the accepted archives into a table, and return it."""
     data = Dataset(spark, data_dir)

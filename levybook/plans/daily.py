@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from levybook.configuration import Configuration
 from levybook.jobs import daily, intake
 from levybook.jobs.snapshots import Snapshots
 from levybook.operators.digest import InboxDigest
@@ -14,6 +15,7 @@ from levybook.plans.dataset import INBOX_YEAR, Dataset, output_folder
 from levybook.runtime import checkpoint, together
 from levybook.sinks import documents, html, xml
 from levybook.sources import archives, statements
+from levybook.sources.inbox import open_inbox
 
 RUN_DATE = date(2025, 2, 3)
 
@@ -29,6 +31,7 @@ def daily_run(
     spark: SparkSession,
     data_dir: str,
     *,
+    inbox: str | None = None,
     out: str | None = None,
     year: int = INBOX_YEAR,
     run_date: date = RUN_DATE,
@@ -38,9 +41,10 @@ def daily_run(
 
     A ``mark`` that cannot set thousands apart, like the default one, gives way to an apostrophe.
     """
-    data = Dataset(spark, data_dir)
+    delivered = open_inbox(spark, inbox or data_dir, year)
+    files, zips = delivered.statement_files(), delivered.contribution_archives()
     options = daily.RunOptions(year, run_date, write_xml=True, save_tables=True, style=html.PageStyle(mark))
-    return daily.run(data.inbox(), data.archives(), data.config, output_folder(spark, out), options)
+    return daily.run(files, zips, Configuration(spark, data_dir), output_folder(spark, out), options)
 
 
 def daily_revenue_report(
@@ -63,10 +67,12 @@ def daily_footer_report(
     return in_units(report).select("bank_date", row_no, "line_code", "name", *REPORT_COLUMNS)
 
 
-def contribution_daily_total(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def contribution_daily_total(
+    spark: SparkSession, data_dir: str, *, inbox: str | None = None, out: str | None = None, year: int = INBOX_YEAR
+) -> DataFrame:
     """Each day's social contribution from the raw archives: the figure printed under the report."""
-    data = Dataset(spark, data_dir)
-    return archives.daily_total(intake.judge_archives(data.archives(), data.config, output_folder(spark, out)))
+    zips = open_inbox(spark, inbox or data_dir, year).contribution_archives()
+    return archives.daily_total(intake.judge_archives(zips, Configuration(spark, data_dir), output_folder(spark, out)))
 
 
 def html_report_publish(

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from levybook.configuration import Configuration
 from levybook.jobs import intake
-from levybook.operators import file_audit
+from levybook.operators import file_audit, ledger
 from levybook.plans.dataset import INBOX_YEAR, Dataset, output_folder
 from levybook.sources import dbase, statements
+from levybook.sources.inbox import open_inbox
 
 
 def statement_select(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
@@ -24,12 +26,41 @@ def statement_file_triage(
     return verdicts.select("file_id", "office", "bank_date", "status", "records", "amount")
 
 
+def statement_scan(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
+    """The records of the accepted statements, decoded on the fly and stored nowhere."""
+    return Dataset(spark, data_dir).statement_records(year)
+
+
 def statement_ledger_load(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR
+    spark: SparkSession, data_dir: str, *, inbox: str | None = None, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
     """Load the accepted statements into a ledger table with one typed row per record, and return it."""
+    files = open_inbox(spark, inbox or data_dir, year).statement_files()
+    return intake.load_statements(files, Configuration(spark, data_dir), year, output_folder(spark, out)).read()
+
+
+def report_dates(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
+    """The bank dates that a run would report on, and how complete the delivery of each one is."""
+    data = Dataset(spark, data_dir)
+    return file_audit.delivery_per_date(statements.triage(data.selected_statements(year)), data.config.offices)
+
+
+def ledger_union(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
+    """The history and the inbox as one ledger, repeats kept, for reports that span both."""
+    data = Dataset(spark, data_dir)
+    return ledger.combine(history=data.usable_rows(), inbox=data.statement_records(year))
+
+
+def refused_statement_exposure(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
+    """The readable money inside cut or garbled statements, which the report lacks until they come again."""
+    data = Dataset(spark, data_dir)
+    return file_audit.refused_money(statements.triage(data.selected_statements(year)), data.config.rules)
+
+
+def superseded_statement_impact(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
+    """The money that the report still counts from statements that a later version has replaced."""
     data = Dataset(spark, data_dir)
-    return intake.load_statements(data.inbox(), data.config, year, output_folder(spark, out)).read()
+    return file_audit.superseded_money(data.selected_statements(year), data.config.rules)
 
 
 def statement_bad_records(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:

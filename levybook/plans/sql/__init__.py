@@ -19,6 +19,11 @@ def stated_queries() -> list[str]:
     return sorted(names - {_SHARED})
 
 
+def with_shared_terms(select: str) -> str:
+    """Make a self-contained statement of a ``SELECT`` that uses the shared terms."""
+    return f"{_text(_SHARED)}SELECT * FROM (\n{select})"
+
+
 def plain_sql(query: str) -> str:
-    """One self-contained statement that gives the query's result."""
-    return f"{_text(_SHARED)}SELECT * FROM (\n{_text(query)})"
+    """The statement that gives a named query's result."""
+    return with_shared_terms(_text(query))

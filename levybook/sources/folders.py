@@ -67,10 +67,10 @@ class DropFolder:
     its last modification.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, year: int):
         if not files.exists(spark, root):
             raise NoStatementsError(f"The inbox {root} does not exist.")
-        self._root_uri = files.qualify(spark, root)
+        self._root_uri, self._year = files.qualify(spark, root), year
         self._tasks = spark.sparkContext.defaultParallelism
         path = F.concat_ws("/", F.nullif(F.col("folder"), F.lit("")), "file_name")
 
@@ -101,9 +101,9 @@ class DropFolder:
         """The files that are named like statements. Stray files are never opened."""
         return self._with_content(self._listing.where(F.col("file_name").rlike(FILE_NAME_PATTERN)))
 
-    def contribution_archives(self, year: int) -> DataFrame:
+    def contribution_archives(self) -> DataFrame:
         """The archives, dated by their folder's path or else by the latest statement beside them."""
-        fields = file_name_fields(F.col("file_name"), year)
+        fields = file_name_fields(F.col("file_name"), self._year)
         statement_dates = (
             self._listing.where(fields["kind"] == STATEMENT_KIND)
             .groupBy("folder")

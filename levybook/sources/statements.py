@@ -21,6 +21,7 @@ USED_RECORD_BYTES = sum(AMOUNT)
 DELETED = b"*"
 
 ACCEPTED = "accepted"
+_DAMAGED = ("truncated", "bad_amount")
 LEDGER_COLUMNS = (
     "file_id", "record_no", "bank_date", "office", "district", "budget",
     "section", "chapter", "paragraph", "article", "amount", "deleted",
@@ -32,6 +33,10 @@ def is_accepted() -> Column:
     return F.col("status") == ACCEPTED
 
 
+def _has_amount(raw: Column) -> Column:
+    return is_amount(byte_slice(raw, *AMOUNT))
+
+
 def decode_names(files: DataFrame, offices: DataFrame, year: int) -> DataFrame:
     """Add the fields of each file's name, its office's district and flag, and whether it is ``selected``.
 
@@ -74,7 +79,7 @@ def triage(named: DataFrame) -> DataFrame:
         .when(F.col("bank_date").isNull(), "bad_date")
         .when(~sound_header, "bad_header")
         .when(dbase.spare_bytes() < 0, "truncated")
-        .when(~F.forall("raw_records", lambda raw: is_amount(byte_slice(raw, *AMOUNT))), "bad_amount")
+        .when(~F.forall("raw_records", _has_amount), "bad_amount")
         .otherwise(ACCEPTED)
     )
     sliced = dbase.with_header(named).withColumn("raw_records", raw_records).drop("content")
@@ -106,14 +111,20 @@ def with_record_fields(frame: DataFrame) -> DataFrame:
     return frame.withColumns(fields).withColumns(codes.classification(F.col("code"))).drop("raw")
 
 
-def records(triaged: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> DataFrame:
-    """One row per record of each accepted file. Records flagged as deleted count like any other."""
-    exploded = triaged.select(
-        "*", F.posexplode(F.when(is_accepted(), F.col("raw_records"))).alias("position", "raw")
-    )
+def records(
+    triaged: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS, statuses: Sequence[str] = (ACCEPTED,)
+) -> DataFrame:
+    """One row per record of each file with one of ``statuses``. Deleted records count like any other."""
+    wanted = F.when(F.col("status").isin(*statuses), F.col("raw_records"))
+    exploded = triaged.select("*", F.posexplode(wanted).alias("position", "raw"))
     return with_record_fields(exploded).withColumn("record_no", F.col("position") + 1).select(*columns)
 
 
+def salvage(triaged: DataFrame) -> DataFrame:
+    """The records that can still be read in files refused for other records."""
+    return records(triaged.withColumn("raw_records", F.filter("raw_records", _has_amount)), statuses=_DAMAGED)
+
+
 def bad_records(triaged: DataFrame) -> DataFrame:
     """Where refused files are broken: each unreadable amount, and the record at which a file is cut."""
 
@@ -129,7 +140,7 @@ def bad_records(triaged: DataFrame) -> DataFrame:
     cut = F.when(present < F.col("record_count"), fault(present, F.lit("cut"), F.lit(None).cast("string")))
     faults = F.array_compact(F.array_append(F.transform("raw_records", amount_fault), cut))
     return (
-        triaged.where(F.col("status").isin("truncated", "bad_amount"))
+        triaged.where(F.col("status").isin(*_DAMAGED))
         .select("file_id", "header_length", "record_length", F.inline(faults))
         .select(
             "file_id",

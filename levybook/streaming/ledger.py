@@ -44,11 +44,11 @@ class LiveLineTotals(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         if self.counted.has_batch(batch):
             return
-        fresh = stage(self._not_counted(rows).distinct())
-        additions = line_totals(fresh, self.config.rules).withColumn("month", month_of())
+        records = stage(rows.distinct())
+        additions = line_totals(self._not_counted(records), self.config.rules).withColumn("month", month_of())
         accumulate(self.totals, additions, ["month", "bank_date", "line_code", "district"], {"value": F.sum}, batch)
-        # Records are marked last, so a batch that stops halfway finds the same ones fresh again.
-        self.counted.append(fresh.groupBy(*self._WORD).agg(F.bit_or("bit").alias("bits")), batch)
+        # Records are marked last, so a batch that stops halfway finds the same ones uncounted again.
+        self.counted.append(records.groupBy(*self._WORD).agg(F.bit_or("bit").alias("bits")), batch)
 
     def _not_counted(self, rows: DataFrame) -> DataFrame:
         if not self.counted.version:
