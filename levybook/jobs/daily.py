@@ -66,11 +66,11 @@ def run(files: DataFrame, zips: DataFrame, config: Configuration, out: str, opti
 
 def _summary(digest: InboxDigest, report: DataFrame, contributions: DataFrame, options: RunOptions) -> DataFrame:
     bank_date = F.col("bank_date")
-    last_column = F.col(list(options.columns)[-1])
-    first_rows = in_block(report, MAIN).where(F.col("row_no") == 1)
+    first_total = options.style.figure(F.col(list(options.columns)[-1])).alias("first_total")
+    first_rows = in_block(report, MAIN).where(F.col("row_no") == 1).select("bank_date", first_total)
     return (
         digest.dates()
-        .join(first_rows.select("bank_date", options.style.figure(last_column).alias("first_total")), "bank_date", "left")
+        .join(first_rows, "bank_date", "left")
         .join(contributions.select("bank_date", "amount"), "bank_date", "left")
         .select(
             "bank_date",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from levybook.configuration import Configuration
 from levybook.operators.digest import InboxDigest
-from levybook.runtime import distinct_dates, stage, together
+from levybook.runtime import distinct_dates, lookup, stage, together
 from levybook.sinks import quarantine
 from levybook.sinks.stored_table import StoredTable
 from levybook.sources import archives, statements
@@ -44,7 +44,7 @@ def _not_loaded(deliveries: DataFrame, table: StoredTable, id_column: str) -> Da
         return deliveries
     key = ["bank_date", id_column]
     loaded = table.read(distinct_dates(deliveries)).where(F.col("record_no") == 1).select(*key)
-    return deliveries.join(stage(loaded), key, "left_anti")
+    return deliveries.join(lookup(deliveries.select(*key).join(loaded, key, "left_anti")), key, "left_semi")
 
 
 def load_statements(files: DataFrame, config: Configuration, year: int, out: str) -> StoredTable:

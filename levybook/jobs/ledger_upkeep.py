@@ -9,7 +9,7 @@ from levybook.functions.money import total
 from levybook.jobs.intake import triage_inbox
 from levybook.operators.file_audit import latest_versions
 from levybook.operators.ledger import with_fault
-from levybook.runtime import broadcast_if_small, distinct_dates, stage, together
+from levybook.runtime import distinct_dates, lookup, stage, together
 from levybook.sinks import quarantine
 from levybook.sinks.stored_table import StoredTable
 from levybook.sources import statements
@@ -22,30 +22,28 @@ _SLOT = ["bank_date", "office", "budget"]
 def compact(ledger: DataFrame, config: Configuration, out: str) -> DataFrame:
     """Rewrite the history as ``<out>/clean_ledger``: replays dropped, unusable rows quarantined.
 
-    A rerun replaces both tables. Returns the rows and money per office and outcome, counted from
-    what was written, so that they can be checked against the input.
+    A rerun replaces both tables. Each stored row says how many ``replays`` of it were dropped. Returns
+    the rows and money per office and outcome, counted from what was written, to check against the input.
     """
     clean = StoredTable(config.spark, f"{out}/clean_ledger", "month")
     set_aside = quarantine.table(config.spark, out, quarantine.LEDGER_ROWS)
+    judged = with_fault(ledger, config.offices)
     # Copies agree in every column, so counting equal rows removes them, partly before the shuffle.
-    counted = ledger.groupBy(*ledger.columns).agg((F.count("*") - 1).alias("replays"))
-    judged = stage(with_fault(counted, config.offices))
-    reason, replays = F.col("reason"), F.col("replays")
+    counted = judged.groupBy(*judged.columns).agg((F.count("*") - 1).alias("replays"))
+    is_usable = F.col("reason").isNull()
     together(
         config.spark,
-        lambda: clean.overwrite(judged.where(reason.isNull()).drop("reason", "replays").withColumn("month", month_of())),
-        lambda: set_aside.overwrite(judged.where(reason.isNotNull()).drop("replays")),
+        lambda: clean.overwrite(counted.where(is_usable).drop("reason").withColumn("month", month_of())),
+        lambda: set_aside.overwrite(counted.where(~is_usable)),
     )
 
-    once = F.lit(1).cast("long").alias("times")
-    outcomes = (
-        clean.read()
-        .select("office", F.lit(KEPT).alias("outcome"), "amount", once)
-        .union(set_aside.read().select("office", "reason", "amount", once))
-        .union(judged.where(replays > 0).select("office", F.lit("replay"), "amount", replays))
-    )
-    return outcomes.groupBy("office", "outcome").agg(
-        F.sum("times").alias("records"), total(F.col("amount") * F.col("times")).alias("amount")
+    stored = clean.read().withColumn("reason", F.lit(KEPT)).unionByName(set_aside.read(), allowMissingColumns=True)
+    outcomes = F.stack(F.lit(2), "reason", F.lit(1).cast("long"), F.lit("replay"), "replays")
+    return (
+        stored.select("office", "amount", outcomes.alias("outcome", "times"))
+        .where(F.col("times") > 0)
+        .groupBy("office", "outcome")
+        .agg(F.sum("times").alias("records"), total(F.col("amount") * F.col("times")).alias("amount"))
     )
 
 
@@ -77,7 +75,7 @@ class MergedLedger:
         )
         months = distinct_dates(incoming, "month")
         stored = self.table.read(months)
-        actions = broadcast_if_small(stage(self._actions(stored, incoming)))
+        actions = lookup(self._actions(stored, incoming))
         columns = [name for name in stored.columns if name != "statement_id"]
         records = statements.records(incoming.join(actions, _SLOT), columns)
         untouched = stored.join(actions, _SLOT, "left_anti").select(*stored.columns)

@@ -16,6 +16,7 @@ from levybook.functions.dates import is_weekday
 from levybook.functions.money import to_major
 from levybook.operators.report import per_group
 from levybook.operators.rules import line_totals
+from levybook.runtime import spread
 
 _RIDGE = 4.0
 _REWEIGHTINGS = 30
@@ -63,11 +64,12 @@ def _forecast_line(line: pd.DataFrame, start: date) -> pd.DataFrame:
 def daily_actuals(rows: DataFrame, rules: DataFrame, lines: DataFrame) -> DataFrame:
     """The major units of each of ``lines`` over all districts, on each weekday that has rows."""
     by = ("bank_date", "line_code")
-    totals = line_totals(rows.where(is_weekday()), rules, by, keep_unmatched=True, cluster_by=by[:1])
+    totals = line_totals(rows.where(is_weekday()), rules, by, keep_unmatched=True)
     grid = per_group(totals, lines.select("line_code", F.array("line_code").alias("line_codes")), by[:1])
     return grid.select("line_code", "bank_date", to_major(F.col("value")).alias("actual"))
 
 
 def forecast_lines(actuals: DataFrame, start: date) -> DataFrame:
     """The days from ``start`` on, with a ``forecast`` and the median ``baseline`` from the days before."""
-    return actuals.groupBy("line_code").applyInPandas(lambda line: _forecast_line(line, start), _RESULT)
+    lines = spread(actuals, "line_code").groupBy("line_code")
+    return lines.applyInPandas(lambda line: _forecast_line(line, start), _RESULT)

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from levybook.runtime import spread
+
 _RESULT = "office string, records bigint, cluster string, distance double, cost double, seed int"
 
 
@@ -49,13 +51,10 @@ def _cluster_offices(counts: pd.DataFrame, clusters: int) -> pd.DataFrame:
     )
 
 
-def peer_groups(rows: DataFrame, clusters: int = 4, starts: int = 16) -> DataFrame:
+def peer_groups(rows: DataFrame, clusters: int = 4, starts: int = 8) -> DataFrame:
     """Each office's ``cluster``, named after its smallest office, and its ``distance`` from the mean."""
     counts = rows.where(F.col("code").isNotNull()).groupBy("office", "budget", "chapter").count()
-    attempts = (
-        counts.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(starts))))
-        .groupBy("seed")
-        .applyInPandas(lambda attempt: _cluster_offices(attempt, clusters), _RESULT)
-    )
+    seeded = spread(counts.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(starts)))), "seed")
+    attempts = seeded.groupBy("seed").applyInPandas(lambda attempt: _cluster_offices(attempt, clusters), _RESULT)
     best_first = F.row_number().over(Window.partitionBy("office").orderBy("cost", "seed"))
     return attempts.withColumn("place", best_first).where("place = 1").drop("cost", "seed", "place")

@@ -8,9 +8,8 @@ most specific level that has votes. Typing slips are repaired before the relativ
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from levybook.operators.coverage import accounts
 from levybook.operators.layout import MAIN, only_lines_of
-from levybook.operators.rules import match
+from levybook.operators.rules import accounts, match
 from levybook.runtime import broadcast_if_small, checkpoint
 
 # The levels, most specific first, and how many leading characters relatives share at each.
@@ -58,7 +57,8 @@ def suggest(codes: DataFrame, shares: DataFrame) -> DataFrame:
             (F.max("votes") / (F.sum("votes") + 1)).cast("double").alias("confidence"),
         )
     )
-    nearest = F.min_by(F.struct("line_code", "basis", "confidence"), F.when(F.col("line_code").isNotNull(), F.col("level")))
+    level_with_votes = F.when(F.col("line_code").isNotNull(), F.col("level"))
+    nearest = F.min_by(F.struct("line_code", "basis", "confidence"), level_with_votes)
     return (
         codes.select("*", _relatives(F.col("code")))
         .join(winners, family, "left")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.functions.money import MINOR_PER_MAJOR
+from levybook.runtime import spread
 
 # Values have six decimal places, so remainders are whole numbers of millionths of a minor unit.
 _MILLIONTHS = 10**6
@@ -59,7 +60,7 @@ def balanced_units(totals: DataFrame, period: str = "month") -> DataFrame:
     Each period's table is one task's work; it has at most a cell per configured line and district.
     """
     remainder = F.pmod("value", F.lit(MINOR_PER_MAJOR))
-    cells = totals.withColumn("remainder", (remainder * _MILLIONTHS).cast("long"))
+    cells = spread(totals, period).withColumn("remainder", (remainder * _MILLIONTHS).cast("long"))
     chosen = cells.groupBy(period).applyInPandas(_choose_roundings, f"{cells.schema.toDDL()}, up bigint")
     rounded_down = ((F.col("value") - remainder) / MINOR_PER_MAJOR).cast("long")
     return chosen.select(*totals.columns, (rounded_down + F.col("up")).alias("units"))

@@ -3,8 +3,8 @@
 Clipping repeats until nothing more is dropped, and a group may hold a third of the ledger. Neither a
 pass over the ledger per repeat nor a task per whole group would do. Instead each group is summarised
 as a histogram whose cells keep their count, mean, variance and extremes, and the histogram is
-clipped. That is exact unless a limit falls inside a cell. Such cells are cut finer from the ledger
-and their group is clipped again, until none is left; a few passes suffice at any size.
+clipped. That is exact unless a limit falls inside a cell. Then the cells around the limits are cut
+finer from the ledger and the group is clipped again; a few such passes suffice at any size.
 """
 
 from collections.abc import Iterator
@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levybook.runtime import broadcast_if_small, checkpoint, stage
+from levybook.runtime import checkpoint, lookup
 
 GROUP = ("office", "budget", "chapter")
 
 # A 64-bit amount has a logarithm below 44, so a group starts with fewer than 44 * 64 cells.
 _CELLS_PER_LOG = 64
 _PIECES_PER_CUT = 1024
+# Limits move a little once their cells are exact, so this many of the cells nearest to them are cut too.
+_NEARBY_CELLS = 64
 _TOLERANCE = 1e-9
 _RESULT = "kept bigint, dropped bigint, rounds int, low bigint, high bigint, typical double"
 
@@ -40,7 +42,7 @@ def _clip_batch(batch: pa.RecordBatch, deviations: float) -> pa.RecordBatch:
     def per_group(values: np.ndarray, operation: np.ufunc = np.add) -> np.ndarray:
         return operation.reduceat(values, offsets[:-1])
 
-    kept, straddled = np.ones(len(group), bool), np.zeros(len(group), bool)
+    kept, to_a_limit = np.ones(len(group), bool), np.full(len(group), np.inf)
     repeats = np.zeros(batch.num_rows, np.int32)
     while True:
         weight = count * kept
@@ -49,13 +51,17 @@ def _clip_batch(batch: pa.RecordBatch, deviations: float) -> pa.RecordBatch:
         offset = mean - centre[group]
         reach = (deviations * np.sqrt(per_group(weight * (variance + offset**2)) / size) + _TOLERANCE)[group]
         for limit in (centre[group] - reach, centre[group] + reach):
-            straddled |= kept & (low < high) & (log_low <= limit) & (limit <= log_high)
+            distance = np.maximum(log_low - limit, limit - log_high)
+            np.minimum(to_a_limit, distance, out=to_a_limit, where=kept & (low < high))
         dropping = kept & (np.abs(offset) > reach)
         if not dropping.any():
             break
         repeats += per_group(dropping, np.logical_or)
         kept &= ~dropping
 
+    straddled = to_a_limit <= 0
+    nearness_rank = np.lexsort((to_a_limit, group)).argsort() - offsets[group]
+    nearby = (nearness_rank < _NEARBY_CELLS) & (low < high) & per_group(straddled, np.logical_or)[group]
     results = {
         "kept": size,
         "dropped": per_group(count) - size,
@@ -63,7 +69,7 @@ def _clip_batch(batch: pa.RecordBatch, deviations: float) -> pa.RecordBatch:
         "low": per_group(np.where(kept, low, high.max()), np.minimum),
         "high": per_group(np.where(kept, high, 0), np.maximum),
         "typical": np.exp(centre),
-        "straddled": pa.ListArray.from_arrays(offsets, straddled),
+        "to_cut": pa.ListArray.from_arrays(offsets, straddled | nearby),
     }
     return pa.record_batch({**{name: batch[name] for name in batch.column_names}, **results})
 
@@ -85,12 +91,12 @@ def _cells(amounts: DataFrame, *cell: Column) -> DataFrame:
 
 
 def _refined(amounts: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """The cells of unsettled groups, with each straddled one replaced by finer ones."""
-    cells = unsettled.select(*GROUP, F.inline(F.arrays_zip("cells", "straddled")).alias("cell", "straddled"))
-    to_cut = stage(cells.where("straddled").select(*GROUP, "cell.low", "cell.high"))
-    inside = amounts.join(broadcast_if_small(to_cut), list(GROUP)).where("amount BETWEEN low AND high")
+    """The cells of unsettled groups, with those marked for it replaced by finer ones."""
+    cells = unsettled.select(*GROUP, F.inline(F.arrays_zip("cells", "to_cut")).alias("cell", "to_cut"))
+    to_cut = lookup(cells.where("to_cut").select(*GROUP, "cell.low", "cell.high"))
+    inside = amounts.join(to_cut, list(GROUP)).where("amount BETWEEN low AND high")
     piece = F.expr(f"(amount - low) div ((high - low) div {_PIECES_PER_CUT} + 1)")
-    return cells.where(~F.col("straddled")).drop("straddled").unionByName(_cells(inside, F.col("low"), piece))
+    return cells.where(~F.col("to_cut")).drop("to_cut").unionByName(_cells(inside, F.col("low"), piece))
 
 
 def clipped_baselines(rows: DataFrame, deviations: float = 3.0) -> DataFrame:
@@ -99,17 +105,17 @@ def clipped_baselines(rows: DataFrame, deviations: float = 3.0) -> DataFrame:
         raise ValueError("Clipping at less than one deviation could drop every amount.")
     amounts = rows.where((F.col("amount") > 0) & F.col("code").isNotNull()).select(*GROUP, "amount")
     cells = _cells(amounts, F.floor(F.log("amount") * _CELLS_PER_LOG))
-    is_unsettled = F.array_contains("straddled", True)
+    is_unsettled = F.array_contains("to_cut", True)
     settled = []
     while True:
         histograms = cells.groupBy(*GROUP).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-        schema = f"{histograms.schema.toNullable().toDDL()}, {_RESULT}, straddled array<boolean>"
+        schema = f"{histograms.schema.toNullable().toDDL()}, {_RESULT}, to_cut array<boolean>"
         clipped = checkpoint(
             histograms.mapInArrow(partial(_clip_batches, deviations=deviations), schema).withColumn(
                 "cells", F.when(is_unsettled, F.col("cells"))
             )
         )
-        settled.append(clipped.where(~is_unsettled).drop("cells", "straddled"))
+        settled.append(clipped.where(~is_unsettled).drop("cells", "to_cut"))
         unsettled = clipped.where(is_unsettled)
         if unsettled.isEmpty():
             return reduce(DataFrame.unionByName, settled)

@@ -10,31 +10,18 @@ from levybook.operators.graph import connected_components
 from levybook.operators.layout import MAIN
 from levybook.operators.ledger import with_district
 from levybook.operators.report import REPORT_COLUMNS
-from levybook.operators.rules import MATCH_FIELDS, RULE_KEY, line_totals, match
+from levybook.operators.rules import ACCOUNT, MATCH_FIELDS, RULE_KEY, accounts, line_totals, match, rule_value
 from levybook.runtime import broadcast_if_small, checkpoint
 
-# Rows that agree in these columns match the same rules.
-ACCOUNT = ("district", "budget", "section", "code")
+
+def _dated_accounts(rows: DataFrame) -> DataFrame:
+    return accounts(rows, first_date=F.min("bank_date"), last_date=F.max("bank_date"))
 
 
 def unmatched_receipts(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """The accounts whose money no rule picks up."""
-    return (
-        match(rows, rules, "left_anti")
-        .groupBy(*ACCOUNT)
-        .agg(
-            F.count("*").alias("records"),
-            F.sum("amount").alias("amount"),
-            F.min("bank_date").alias("first_date"),
-            F.max("bank_date").alias("last_date"),
-        )
-    )
-
-
-def accounts(rows: DataFrame) -> DataFrame:
-    """The rows added up per account, ready to be matched in their place."""
-    sums = rows.groupBy(*ACCOUNT).agg(F.count("*").alias("records"), F.sum("amount").alias("amount"))
-    return sums.withColumns(classification(F.col("code")))
+    unmatched = match(_dated_accounts(rows), rules, "left_anti")
+    return unmatched.select(*ACCOUNT, "records", "amount", "first_date", "last_date")
 
 
 def allocation_coverage(
@@ -107,16 +94,7 @@ def reconcile(
 
 def rule_usage(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """How much and how recently each rule has matched, also those that never have."""
-    usage = checkpoint(
-        match(rows, rules, "left")
-        .groupBy(*RULE_KEY, "district")
-        .agg(
-            F.count("*").alias("records"),
-            F.sum("amount").alias("amount"),
-            F.min("bank_date").alias("first_date"),
-            F.max("bank_date").alias("last_date"),
-        )
-    )
+    usage = checkpoint(match(_dated_accounts(rows), rules, "left").drop("line_code", "coef"))
     latest = usage.agg(F.max("last_date")).scalar()
     return (
         rules.drop(*MATCH_FIELDS)
@@ -124,8 +102,8 @@ def rule_usage(rows: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy(*RULE_KEY, "line_code")
         .agg(
             total("records").alias("records"),
-            F.count("district").alias("districts"),
-            total(weighted(F.col("amount"), F.col("coef"))).alias("value"),
+            F.count_distinct("district").alias("districts"),
+            total(rule_value()).alias("value"),
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         )
@@ -190,7 +168,7 @@ def restatement(rows: DataFrame, old_rules: DataFrame, new_rules: DataFrame) ->
     both = old_rules.withColumn("is_new", F.lit(False)).unionByName(new_rules.withColumn("is_new", F.lit(True)))
     figure = ("month", "line_code", "district")
     return (
-        line_totals(rows.withColumn("month", month_of()), both, (*figure, "is_new"), cluster_by=figure)
+        line_totals(rows.withColumn("month", month_of()), both, (*figure, "is_new"))
         .groupBy(*figure)
         .agg(total("value", ~F.col("is_new")).alias("old_value"), total("value", F.col("is_new")).alias("new_value"))
         .withColumn("difference", F.col("new_value") - F.col("old_value"))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from levybook.functions.codes import LOCAL_BUDGET, STATE_BUDGET
 from levybook.functions.dates import LATE_AFTER_DAYS, delay_days, is_weekday, month_of, reporting_deadline
-from levybook.functions.money import total, weighted
+from levybook.functions.money import total
 from levybook.operators.ledger import with_district
-from levybook.operators.rules import match
+from levybook.operators.rules import accounts, match, rule_value
 from levybook.runtime import as_array, checkpoint
 
 
@@ -111,13 +111,11 @@ def missing_day_estimates(rows: DataFrame, iterations: int = 10) -> DataFrame:
 
 def late_revisions(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """The line totals that rows arriving after the reporting deadline touched: before and after."""
-    figure = ("bank_date", "line_code", "district")
-    value = weighted(F.col("amount"), F.col("coef"))
+    timed = rows.withColumn("late", F.col("received_at") >= reporting_deadline())
+    value = rule_value()
     return (
-        match(rows, rules)
-        .groupBy(*figure, "coef", (F.col("received_at") >= reporting_deadline()).alias("late"))
-        .agg(F.sum("amount").alias("amount"), F.max("received_at").alias("received_at"))
-        .groupBy(*figure)
+        match(accounts(timed, ["bank_date", "late"], received_at=F.max("received_at")), rules)
+        .groupBy("bank_date", "line_code", "district")
         .agg(
             total(value, ~F.col("late")).alias("first_value"),
             F.sum(value).alias("final_value"),

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levybook.functions.money import weighted
-from levybook.operators.rules import RULE_KEY, match
-from levybook.runtime import checkpoint
+from levybook.operators.rules import RULE_KEY, match, rule_value
+from levybook.runtime import checkpoint, spread
 from levybook.sources import statements
 
 
@@ -36,7 +35,7 @@ class InboxDigest:
             match(statements.with_record_fields(tagged), rules, "left")
             .groupBy("bank_date", "district", *RULE_KEY, "line_code", "coef", "accepted_name", "refusal")
             .agg(F.count("*").alias("rows"), F.sum("records").alias("records"), F.sum("amount").alias("amount"))
-            .withColumn("value", weighted(F.col("amount"), F.col("coef")))
+            .withColumn("value", rule_value())
         )
 
     def is_empty(self) -> bool:
@@ -66,9 +65,5 @@ class InboxDigest:
     def line_totals(self, *, keep_unmatched: bool = False) -> DataFrame:
         """Line totals, distributed by date. ``keep_unmatched`` keeps every date, under a null line."""
         wanted = F.col("refusal").isNull() if keep_unmatched else F.col("line_code").isNotNull()
-        return (
-            self._sums.where(wanted)
-            .repartition("bank_date")
-            .groupBy("bank_date", "line_code", "district")
-            .agg(F.sum("value").alias("value"))
-        )
+        by_date = spread(self._sums.where(wanted), "bank_date")
+        return by_date.groupBy("bank_date", "line_code", "district").agg(F.sum("value").alias("value"))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from levybook.functions import codes
 from levybook.functions.money import or_zero, total, weighted
-from levybook.operators.rules import MATCH_FIELDS, match
-from levybook.runtime import broadcast_if_small, checkpoint, stage
+from levybook.operators.rules import MATCH_FIELDS, match, rule_value
+from levybook.runtime import checkpoint, lookup, stage
 from levybook.sources import dbase, statements
 from levybook.sources.statements import is_accepted, triage
 
-# Files that agree in these columns are versions of one statement, in this order.
+# Files that agree in these columns are versions of one statement, in this order. They lie in one folder
+# under names that differ in little but the running number, so the size of the inbox does not add to them.
 STATEMENT_KEY = ("folder", "bank_date", "office", "budget", "scope")
 VERSION_ORDER = ("received_at", "file_name")
 
@@ -29,7 +30,7 @@ def duplicate_files(selected: DataFrame) -> DataFrame:
     copy = ["bank_date", "office", "budget", "digest"]
     accepted = triage(selected.withColumn("digest", F.sha2("content", 256))).where(is_accepted())
     files = stage(accepted.select("file_id", "received_at", *copy, "records", "amount"))
-    originals = (
+    originals = lookup(
         files.groupBy(*copy)
         .agg(F.min(F.struct("received_at", "file_id"))["file_id"].alias("original_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
@@ -61,8 +62,8 @@ def _side_by_side(pairs: DataFrame, keys: Sequence[str], sides: tuple[str, str])
 def _resent_versions(selected: DataFrame) -> DataFrame:
     """The accepted files of statements that came more than once. Names tell which, so no others are decoded."""
     key = list(STATEMENT_KEY)
-    resent = stage(selected.groupBy(*key).count().where("count > 1").drop("count"))
-    return triage(selected.join(broadcast_if_small(resent), key, "left_semi")).where(is_accepted())
+    resent = lookup(selected.groupBy(*key).count().where("count > 1").drop("count"))
+    return triage(selected.join(resent, key, "left_semi")).where(is_accepted())
 
 
 def revision_diff(selected: DataFrame) -> DataFrame:
@@ -92,12 +93,12 @@ def compare_scopes(named: DataFrame) -> DataFrame:
     candidates = named.where((F.col("kind") == codes.STATEMENT_KIND) & F.col("scope").isin(*scopes.values()))
     # Names alone tell which statements came in both scopes, and no others are decoded.
     in_scope = [F.bool_or(F.col("scope") == scope) for scope in scopes.values()]
-    paired = stage(candidates.groupBy(*key).agg((in_scope[0] & in_scope[1]).alias("both")).where("both"))
+    paired = lookup(candidates.groupBy(*key).agg((in_scope[0] & in_scope[1]).alias("both")).where("both"))
     latest = [
         F.max_by("raw_records", F.when(F.col("scope") == scope, F.struct(*VERSION_ORDER))).alias(name)
         for name, scope in scopes.items()
     ]
-    accepted = triage(candidates.join(broadcast_if_small(paired), key, "left_semi")).where(is_accepted())
+    accepted = triage(candidates.join(paired, key, "left_semi")).where(is_accepted())
     pairs = accepted.groupBy(*key).agg(*latest).dropna(subset=list(scopes))
     left, right = scopes
     return (
@@ -117,7 +118,7 @@ def _line_values(records: DataFrame, rules: DataFrame, name: str) -> DataFrame:
     return (
         match(records, rules)
         .groupBy(*figure, "file_id")
-        .agg(F.sum(weighted(F.col("amount"), F.col("coef"))).alias(name))
+        .agg(F.sum(rule_value()).alias(name))
         .groupBy(*figure)
         .agg(F.count("*").alias("files"), F.sum(name).alias(name))
     )
@@ -128,8 +129,8 @@ def consolidated_excess(selected: DataFrame, rules: DataFrame) -> DataFrame:
     day = ["folder", "bank_date", "office"]
     state_files = selected.where(F.col("consolidated") & (F.col("budget") == codes.STATE_BUDGET))
     is_consolidated = F.col("scope") == codes.CONSOLIDATED_SCOPE
-    covered = triage(state_files.where(is_consolidated)).where(is_accepted()).select(*day).distinct()
-    surplus = triage(state_files.where(~is_consolidated)).join(covered, day, "left_semi")
+    covered = lookup(triage(state_files.where(is_consolidated)).where(is_accepted()).select(*day).distinct())
+    surplus = triage(state_files.where(~is_consolidated).join(covered, day, "left_semi"))
     return _line_values(statements.records(surplus), rules, "excess")
 
 
@@ -213,6 +214,5 @@ def layout_drift(selected: DataFrame) -> DataFrame:
     ).where(F.col("layout") != "")
     popularity = layouts.groupBy("layout").agg((-F.sum("files")).alias("rarity"))
     usual = popularity.agg(F.min(F.struct("rarity", "layout"))["layout"]).scalar()
-    return layouts.select(
-        "office", "layout", "files", "first_seen", "last_seen", (F.col("layout") == usual).alias("usual"), "offsets_hold"
-    )
+    is_usual = (F.col("layout") == usual).alias("usual")
+    return layouts.select("office", "layout", "files", "first_seen", "last_seen", is_usual, "offsets_hold")

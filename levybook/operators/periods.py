@@ -17,11 +17,6 @@ SERIES = ("line_code", "district")
 _LEVEL_DIGITS = {"chapter": 4, "paragraph": 6, "article": 8}
 
 
-def daily_series(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Daily line totals, with each series in one task."""
-    return line_totals(rows, rules, cluster_by=SERIES)
-
-
 def running_totals(totals: DataFrame) -> DataFrame:
     """Add to daily line totals their sums over the month so far, the year so far and 30 days."""
     series = Window.partitionBy(*SERIES).orderBy(F.unix_date("bank_date"))
@@ -89,7 +84,7 @@ def biggest_movers(rows: DataFrame, rules: DataFrame, top: int = 5) -> DataFrame
 def rank_districts(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each district's place and share among all districts, per month and line."""
     contest = ("month", "line_code")
-    totals = line_totals(rows.withColumn("month", month_of()), rules, (*contest, "district"), cluster_by=contest)
+    totals = line_totals(rows.withColumn("month", month_of()), rules, (*contest, "district"))
     rivals = Window.partitionBy(*contest)
     return totals.withColumns(
         {

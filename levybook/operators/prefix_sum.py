@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from levybook.runtime import broadcast_if_small, stage
+from levybook.runtime import lookup, stage
 
 
 def with_running_sum(frame: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -18,7 +18,7 @@ def with_running_sum(frame: DataFrame, by: Sequence[str], order: Sequence[str],
     # The ranges come from a sample, so they are fixed before two steps rely on them.
     ranged = stage(frame.repartitionByRange(*by, *order).withColumn("range_no", F.spark_partition_id()))
     group = Window.partitionBy(*by)
-    shifts = stage(
+    shifts = lookup(
         ranged.groupBy(*by, "range_no")
         .agg(F.sum(value).alias("subtotal"))
         .select(
@@ -31,7 +31,7 @@ def with_running_sum(frame: DataFrame, by: Sequence[str], order: Sequence[str],
     within_range = F.sum(value).over(Window.partitionBy(*by, "range_no").orderBy(*order))
     return (
         ranged.withColumn("running", within_range)
-        .join(broadcast_if_small(shifts), [*by, "range_no"])
+        .join(shifts, [*by, "range_no"])
         .withColumn("running", F.col("running") + F.col("shift"))
         .drop("range_no", "shift")
     )

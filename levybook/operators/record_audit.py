@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from levybook.functions.dates import month_of
 from levybook.operators.ledger import RECORD_KEY
 from levybook.operators.prefix_sum import with_running_sum
-from levybook.runtime import broadcast_if_small, stage
+from levybook.runtime import broadcast_if_small, lookup, stage
 
 # Amounts within about 3% of each other share a size class.
 _SIZE_CLASSES_PER_LOG = 32
@@ -32,7 +32,7 @@ def largest_records(rows: DataFrame, top: int = 10) -> DataFrame:
         }
     )
     largest_first = Window.partitionBy(*group).orderBy(F.desc("size"))
-    floors = stage(
+    floors = lookup(
         sized.groupBy(*group, F.floor(F.log("size") * _SIZE_CLASSES_PER_LOG))
         .agg(F.min("size").alias("size"))
         .withColumn("place", F.row_number().over(largest_first))
@@ -42,7 +42,7 @@ def largest_records(rows: DataFrame, top: int = 10) -> DataFrame:
     )
     record = [*RECORD_KEY, "bank_date", "office", "code", "amount"]
     return (
-        sized.join(broadcast_if_small(floors), group)
+        sized.join(floors, group)
         .where(F.col("size") >= F.col("floor"))
         .select(*group, "size", *record)
         .distinct()
@@ -67,7 +67,7 @@ def match_refunds(rows: DataFrame, within_days: int = 30) -> DataFrame:
     refunded = sized.where(F.col("amount") > 0).join(
         broadcast_if_small(refunds.select("fingerprint")), "fingerprint", "left_semi"
     )
-    candidates = (
+    candidates = lookup(
         refunded.groupBy(*key, "bank_date")
         .agg(F.min(F.struct(*RECORD_KEY)).alias("first"))
         .groupBy(*key)
@@ -103,7 +103,7 @@ def monetary_unit_sample(rows: DataFrame, draws: int = 200) -> DataFrame:
     )
     sums = receipts.distinct().groupBy(*block).agg(F.sum("amount").alias("amount"))
     hits = F.expr("running div step - (running - amount) div step")
-    hit_blocks = stage(
+    hit_blocks = lookup(
         with_running_sum(sums, block[:1], block[1:], "amount")
         .withColumn("step", F.greatest(F.expr(f"group_total div {draws:d}"), F.lit(1)))
         .where(hits > 0)
@@ -111,7 +111,7 @@ def monetary_unit_sample(rows: DataFrame, draws: int = 200) -> DataFrame:
     )
     within_block = F.sum("amount").over(Window.partitionBy(*block).orderBy("record_no"))
     return (
-        receipts.join(broadcast_if_small(hit_blocks), block)
+        receipts.join(hit_blocks, block)
         .distinct()
         .withColumn("running", F.col("before") + within_block)
         .withColumn("hits", hits)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.money import VALUE_TYPE, array_total, to_units, zero_value
 from levybook.operators.rules import line_totals
-from levybook.runtime import as_array, broadcast_if_small
+from levybook.runtime import as_array, broadcast_if_small, spread
 
 ReportColumns = Mapping[str, Sequence[int]]
 
@@ -33,7 +33,7 @@ def single_districts(columns: ReportColumns) -> dict[str, int]:
 
 def report_totals(rows: DataFrame, rules: DataFrame, period: str = "bank_date") -> DataFrame:
     """Line totals as the grids below want them: with every period that has rows, each in one task."""
-    return line_totals(rows, rules, (period, "line_code", "district"), keep_unmatched=True, cluster_by=[period])
+    return spread(line_totals(rows, rules, (period, "line_code", "district"), keep_unmatched=True), period)
 
 
 def _gather(key: str, value: Column) -> Column:

@@ -6,9 +6,10 @@ only the first. All rules are applied in one join, so the ledger is read once ho
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from levybook.functions.codes import classification
 from levybook.functions.money import weighted
 from levybook.runtime import broadcast_if_small
 
@@ -16,6 +17,8 @@ REQUIRED_FIELDS = ("budget", "chapter")
 OPTIONAL_FIELDS = ("section", "paragraph", "article", "district")
 MATCH_FIELDS = (*REQUIRED_FIELDS, *OPTIONAL_FIELDS)
 RULE_KEY = ("entry_no", "clause_no")
+# Rows that agree in these columns match the same rules.
+ACCOUNT = ("district", "budget", "section", "code")
 
 
 def clauses_as_written(entries: DataFrame) -> DataFrame:
@@ -34,7 +37,10 @@ def flatten(entries: DataFrame) -> DataFrame:
 
 
 def numbered(rules: DataFrame) -> DataFrame:
-    """Put ``rule_id``, the rule's position in the whole file, before the other columns."""
+    """Put ``rule_id``, the rule's position in the whole file, before the other columns.
+
+    A rule file is written by hand and does not grow with the ledger, so one task can number it.
+    """
     return rules.select(F.row_number().over(Window.orderBy(*RULE_KEY)).alias("rule_id"), "*")
 
 
@@ -51,6 +57,11 @@ def match(rows: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     return joined.drop(*wanted.values())
 
 
+def rule_value() -> Column:
+    """What a matched amount gives to its rule's line."""
+    return weighted(F.col("amount"), F.col("coef"))
+
+
 def select_rows(
     rows: DataFrame,
     *,
@@ -69,13 +80,26 @@ def select_rows(
     return rows.where(F.col("code").startswith(chapter + (paragraph or "")))
 
 
+def accounts(rows: DataFrame, by: Sequence[str] = (), **measures: Column) -> DataFrame:
+    """The rows' ``records``, ``amount`` and any other ``measures`` per account and group of ``by``.
+
+    Rules cannot tell the rows of an account apart, so these sums are matched in their place. The
+    ledger itself then costs one integer aggregation, which tasks combine before the shuffle, and
+    the join and the decimal arithmetic do not grow with it.
+    """
+    measures = {"records": F.count("*"), "amount": F.sum("amount"), **measures}
+    keys = dict.fromkeys([*by, *ACCOUNT])
+    sums = rows.groupBy(*keys).agg(*[measure.alias(name) for name, measure in measures.items()])
+    return sums.withColumns(classification(F.col("code")))
+
+
 def rule_totals(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """What each rule yields per date and district. A rule without a match gives no row."""
     return (
-        match(rows, rules)
+        match(accounts(rows, ["bank_date"]), rules)
         .groupBy("bank_date", *RULE_KEY, "district", "line_code", "coef")
-        .agg(F.count("*").alias("records"), F.sum("amount").alias("amount"))
-        .withColumn("value", weighted(F.col("amount"), F.col("coef")))
+        .agg(F.sum("records").alias("records"), F.sum("amount").alias("amount"))
+        .withColumn("value", rule_value())
         .drop("coef")
     )
 
@@ -86,17 +110,12 @@ def line_totals(
     by: Sequence[str] = ("bank_date", "line_code", "district"),
     *,
     keep_unmatched: bool = False,
-    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """The exact weighted ``value`` of each group of ``by``, which names columns of rows or rules.
 
-    Amounts are first added as integers per weight, so decimal arithmetic is spent on the sums only.
     ``keep_unmatched`` keeps groups without a match, under a null line and value; they show which
-    dates have data at all. ``cluster_by``, a part of ``by``, distributes the result so that the
-    caller can group or window by those columns without another shuffle.
+    dates have data at all.
     """
-    matches = match(rows, rules, "left" if keep_unmatched else "inner")
-    sums = matches.groupBy(*by, "coef").agg(F.sum("amount").alias("amount"))
-    if cluster_by:
-        sums = sums.repartition(*cluster_by)
-    return sums.groupBy(*by).agg(F.sum(weighted(F.col("amount"), F.col("coef"))).alias("value"))
+    sums = accounts(rows, [name for name in by if name not in rules.columns])
+    matches = match(sums, rules, "left" if keep_unmatched else "inner")
+    return matches.groupBy(*by).agg(F.sum(rule_value()).alias("value"))

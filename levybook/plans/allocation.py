@@ -43,8 +43,7 @@ def rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each district received on each report line each day."""
-    data = Dataset(spark, data_dir)
-    return rules.line_totals(data.usable_rows(), data.config.rules)
+    return Dataset(spark, data_dir).line_totals()
 
 
 def unknown_offices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from levybook.operators import clipping, delivery, periods, record_audit, trends
+from levybook.operators import clipping, delivery, record_audit, trends
 from levybook.plans.dataset import Dataset
 
 
@@ -28,8 +28,7 @@ def clipped_amount_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a district's receipts on a line are far from what is usual for it."""
-    data = Dataset(spark, data_dir)
-    return trends.outliers(periods.daily_series(data.usable_rows(), data.config.rules))
+    return trends.outliers(Dataset(spark, data_dir).line_totals())
 
 
 def missing_statement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from levybook.configuration import Configuration
 from levybook.operators.ledger import usable_rows
+from levybook.operators.rules import line_totals
 from levybook.runtime import fresh_folder
 from levybook.sources import archives, statements
 from levybook.sources.tables import read_table
@@ -31,6 +32,9 @@ class Dataset:
     def usable_rows(self) -> DataFrame:
         return usable_rows(self.ledger(), self.config.offices)
 
+    def line_totals(self) -> DataFrame:
+        return line_totals(self.usable_rows(), self.config.rules)
+
     def selected_statements(self, year: int) -> DataFrame:
         return statements.select_statements(self.inbox(), self.config.offices, year)
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from levybook.models import forecast, lateness, peers, suggestions
-from levybook.operators import delivery, periods, sketches, trends
+from levybook.operators import delivery, sketches, trends
 from levybook.operators.layout import MAIN, in_block
 from levybook.plans.dataset import Dataset
 
@@ -27,14 +27,12 @@ def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_trend_fit(spark: SparkSession, data_dir: str, *, origin: date = date(2023, 1, 1)) -> DataFrame:
     """A straight-line trend through each line's daily receipts in each district."""
-    data = Dataset(spark, data_dir)
-    return trends.straight_line_fit(periods.daily_series(data.usable_rows(), data.config.rules), origin)
+    return trends.straight_line_fit(Dataset(spark, data_dir).line_totals(), origin)
 
 
 def month_end_projection(spark: SparkSession, data_dir: str, *, month: date = date(2024, 9, 1)) -> DataFrame:
     """A month's receipts projected from its first half, by how the earlier months ended."""
-    data = Dataset(spark, data_dir)
-    return trends.month_end_projection(periods.daily_series(data.usable_rows(), data.config.rules), month)
+    return trends.month_end_projection(Dataset(spark, data_dir).line_totals(), month)
 
 
 def missing_day_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,14 +64,13 @@ def balanced_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's main lines by district in whole units whose rows, columns and total still add up."""
     data = Dataset(spark, data_dir)
     rows = data.usable_rows().withColumn("month", month_of())
-    totals = line_totals(rows, data.config.main_rules, ("month", "line_code", "district"), cluster_by=["month"])
+    totals = line_totals(rows, data.config.main_rules, ("month", "line_code", "district"))
     return balancing.balanced_units(totals)
 
 
 def year_to_date_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running receipts of each line and district: month to date, year to date and the last 30 days."""
-    data = Dataset(spark, data_dir)
-    return periods.running_totals(periods.daily_series(data.usable_rows(), data.config.rules))
+    return periods.running_totals(Dataset(spark, data_dir).line_totals())
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ moves AS (
     WHERE month IN (SELECT month FROM ledger_days) AND month - INTERVAL 1 MONTH IN (SELECT month FROM ledger_days)
 )
 SELECT month, line_code,
-    row_number() OVER (PARTITION BY month, line_code ORDER BY abs(value - prior_value) DESC, office, code)::INT AS place,
+    row_number() OVER (
+        PARTITION BY month, line_code ORDER BY abs(value - prior_value) DESC, office, code
+    )::INT AS place,
     office, code, value, prior_value, value - prior_value AS difference
 FROM moves
 WHERE value <> prior_value

@@ -1,9 +1,11 @@
 """How intermediate results are kept and how small tables reach the tasks."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 from itertools import accumulate
 from typing import TypeVar
@@ -18,6 +20,9 @@ from levybook.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+ARRAY_LIMIT_ROWS = 1_000_000
+
+_settings_lock = threading.Lock()
 
 T = TypeVar("T")
 
@@ -68,12 +73,32 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(frame) if paths and all(total <= limit_bytes for total in sizes) else frame
 
 
-def as_array(frame: DataFrame) -> Column:
+def lookup(frame: DataFrame) -> DataFrame:
+    """Prepare a computed frame for a join with a larger one: store it, and broadcast it if it is small.
+
+    If it is not, both sides reach the join straight from a shuffle, which is what Spark needs in
+    order to split a hot key. An aggregate that is joined on its own keys would prevent that.
+    """
+    return broadcast_if_small(stage(frame))
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Distribute groups of bounded size over all cores.
+
+    For few bytes that cause much work, which Spark would otherwise gather into a single task.
+    """
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def as_array(frame: DataFrame, limit_rows: int = ARRAY_LIMIT_ROWS) -> Column:
     """All rows of a frame as one sorted array of structs, for laying a fixed grid over results.
 
     Only for frames whose size is set by the configuration or the calendar, never by the ledger.
+    One that exceeds the limit fails the query before it is sent to any task.
     """
-    return frame.agg(F.sort_array(F.collect_list(F.struct(*frame.columns)))).scalar()
+    rows = F.sort_array(F.collect_list(F.struct(*frame.columns)))
+    too_many = F.raise_error(f"Expected at most {limit_rows} rows of {', '.join(frame.columns)}.")
+    return frame.agg(F.when(F.count("*") <= limit_rows, rows).otherwise(too_many)).scalar()
 
 
 def distinct_dates(frame: DataFrame, column: str = "bank_date") -> set[date | None]:
@@ -81,6 +106,18 @@ def distinct_dates(frame: DataFrame, column: str = "bank_date") -> set[date | No
     return {row[0] for row in frame.select(column).distinct().collect()}
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Change a tuning setting that has no per-call option, for one short call only."""
+    with _settings_lock:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+
 def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -78,8 +78,12 @@ def pages(
 ) -> DataFrame:
     """One UTF-8 page per date of an exact, styled report. ``contributions`` has each date's ``amount``."""
     row = _row(F.col("style"), F.col("name"), [style.figure(F.col(name)) for name in columns])
-    blocks = [join_in_order(F.col("row_no"), F.when(F.col("block") == name, row)).alias(name) for name in (MAIN, FOOTER)]
-    days = report.groupBy("bank_date").agg(*blocks).join(contributions.select("bank_date", "amount"), "bank_date", "left")
+    blocks = {name: join_in_order(F.col("row_no"), F.when(F.col("block") == name, row)) for name in (MAIN, FOOTER)}
+    days = (
+        report.groupBy("bank_date")
+        .agg(*[rows.alias(name) for name, rows in blocks.items()])
+        .join(contributions.select("bank_date", "amount"), "bank_date", "left")
+    )
 
     blank, figure = F.lit(""), style.contribution(F.col("amount"))
     contribution = F.concat(F.lit(_CONTRIBUTION_CAPTION), _row(blank, blank, [blank] * (len(columns) - 1) + [figure]))

@@ -20,11 +20,13 @@ from pyspark.sql.types import StructType
 
 from levybook import files
 from levybook.errors import StorageError
+from levybook.runtime import spread, temporary_setting
 
 Partitions = Collection[date | None]
 
 # The folder name that Spark gives a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _partition_of(folder: str) -> date | None:
@@ -83,7 +85,9 @@ class StoredTable:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders]).select(*schema.names)
+        # Spark's default of one listing task per folder costs far more than the listing itself.
+        with temporary_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders]).select(*schema.names)
 
     def append(self, frame: DataFrame, batch: int | None = None) -> None:
         self._write(frame, self._state["folders"], batch)
@@ -111,11 +115,11 @@ class StoredTable:
         name = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/data/{name}"
         if self.partition_by is None:
-            frame.write.parquet(target)
+            frame.hint("rebalance").write.parquet(target)
             return [name]
         if self._small_partitions:
-            spread = frame.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+            gathered = spread(frame, self.partition_by)
         else:
-            spread = frame.hint("rebalance", self.partition_by)
-        spread.write.partitionBy(self.partition_by).parquet(target)
+            gathered = frame.hint("rebalance", self.partition_by)
+        gathered.write.partitionBy(self.partition_by).parquet(target)
         return [f"{name}/{folder}" for folder in files.list_names(self.spark, target) if "=" in folder]

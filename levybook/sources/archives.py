@@ -35,6 +35,7 @@ def triage(archives: DataFrame, offices: DataFrame) -> DataFrame:
 
     ``content`` gives way to ``members``, those entries. ``amount`` is set for an accepted archive.
     """
+    # The office list is configuration. With it, tasks leave the entries of other offices packed.
     codes = frozenset(row.office for row in offices.select("office").collect())
     schema = f"{archives.drop('content').schema.toDDL()}, {unzip.UNPACKED_COLUMNS}"
     unpacked = archives.mapInArrow(partial(unzip.unpack_batches, offices=codes), schema)

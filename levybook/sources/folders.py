@@ -9,13 +9,13 @@ from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook import files
 from levybook.errors import NoStatementsError
 from levybook.functions.codes import FILE_NAME_PATTERN, STATEMENT_KIND, file_name_fields
-from levybook.runtime import checkpoint
+from levybook.runtime import checkpoint, spread
 
 # The name under which a day's contribution archive is dropped.
 ARCHIVE_NAME = "ev.83"
@@ -26,37 +26,44 @@ _LISTING = "folder string, file_name string, is_folder boolean, modified_micros
 _BYTES_PER_BATCH = 32 * 1024 * 1024
 
 
-def _join(*parts: str) -> str:
-    return "/".join(part for part in parts if part)
-
-
 def _list_batches(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
     system, root = files.open_in_task(root_uri)
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            found = system.get_file_info(arrow_fs.FileSelector(_join(root, folder)))
-            columns = {
-                "folder": pa.array([folder] * len(found), pa.string()),
-                "file_name": pa.array([info.base_name for info in found], pa.string()),
-                "is_folder": pa.array([info.type == arrow_fs.FileType.Directory for info in found], pa.bool_()),
-                "modified_micros": pa.array([(info.mtime_ns or 0) // 1000 for info in found], pa.int64()),
-            }
-            yield pa.record_batch(columns)
-
-
-def _read_batches(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
-    system, root = files.open_in_task(root_uri)
-    for batch in batches:
-        contents, held = [], 0
-        paths = zip(batch["folder"].to_pylist(), batch["file_name"].to_pylist())
-        for done, (folder, name) in enumerate(paths, start=1):
-            with system.open_input_stream(_join(root, folder, name), compression=None) as stream:
-                contents.append(stream.read())
-            held += len(contents[-1])
-            if held >= _BYTES_PER_BATCH or done == batch.num_rows:
-                rows = batch.slice(done - len(contents), len(contents))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, held = [], 0
+            found = [
+                {
+                    "folder": folder,
+                    "file_name": info.base_name,
+                    "is_folder": info.type == arrow_fs.FileType.Directory,
+                    "modified_micros": (info.mtime_ns or 0) // 1000,
+                }
+                for info in system.get_file_info(arrow_fs.FileSelector(f"{root}/{folder}"))
+            ]
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
+
+
+def _content_of(path: Column, root_uri: str) -> Column:
+    """A file's bytes. Being a column, it costs nothing in the steps that only look at names."""
+
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, root = files.open_in_task(root_uri)
+        for paths in batches:
+            contents, held = [], 0
+            for done, name in enumerate(paths.to_pylist(), start=1):
+                with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                    contents.append(stream.read())
+                held += len(contents[-1])
+                if held >= _BYTES_PER_BATCH or done == len(paths):
+                    yield pa.array(contents, pa.binary())
+                    contents, held = [], 0
+
+    return read_files(path)
+
+
+def _path_below_root() -> Column:
+    return F.concat_ws("/", F.nullif(F.col("folder"), F.lit("")), "file_name")
 
 
 class DropFolder:
@@ -71,14 +78,13 @@ class DropFolder:
         if not files.exists(spark, root):
             raise NoStatementsError(f"The inbox {root} does not exist.")
         self._root_uri, self._year = files.qualify(spark, root), year
-        self._tasks = spark.sparkContext.defaultParallelism
-        path = F.concat_ws("/", F.nullif(F.col("folder"), F.lit("")), "file_name")
+        path = _path_below_root()
 
         levels = []
         folders = spark.range(1).select(F.lit("").alias("folder"))
         while not folders.isEmpty():
-            spread = folders.repartition(self._tasks, "folder")
-            levels.append(checkpoint(spread.mapInArrow(partial(_list_batches, root_uri=self._root_uri), _LISTING)))
+            listed = spread(folders, "folder").mapInArrow(partial(_list_batches, root_uri=self._root_uri), _LISTING)
+            levels.append(checkpoint(listed))
             folders = levels[-1].where("is_folder").select(path.alias("folder"))
 
         self._listing = (
@@ -93,9 +99,7 @@ class DropFolder:
         )
 
     def _with_content(self, listing: DataFrame) -> DataFrame:
-        spread = listing.repartition(self._tasks, "file_id")
-        schema = f"{listing.schema.toDDL()}, content binary"
-        return spread.mapInArrow(partial(_read_batches, root_uri=self._root_uri), schema)
+        return spread(listing, "file_id").withColumn("content", _content_of(_path_below_root(), self._root_uri))
 
     def statement_files(self) -> DataFrame:
         """The files that are named like statements. Stray files are never opened."""

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from levybook.configuration import Configuration
+from levybook.runtime import temporary_setting
 from levybook.sinks.stored_table import StoredTable
 from levybook.sources.tables import SCHEMAS
 
+_MAX_STATE_PARTITIONS = 32
+
 
 class StreamJob(ABC):
     """Watches a folder for Parquet files of the table ``source`` and keeps its outputs below ``out``."""
@@ -53,7 +56,14 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.out}/checkpoint")
             .foreachBatch(self.store)
         )
-        return (writer.trigger(availableNow=True) if available_now else writer).start()
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        if self.output_mode == "append":
+            return writer.start()
+        # Every state partition writes files in every batch, and this state is small by design.
+        state_partitions = min(self.spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
+        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", state_partitions):
+            return writer.start()
 
     def _summary_table(self, name: str, partition_by: str | None = "month") -> StoredTable:
         return StoredTable(self.spark, f"{self.out}/{name}", partition_by, small_partitions=True)

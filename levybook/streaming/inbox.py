@@ -11,7 +11,7 @@ from levybook.operators.digest import InboxDigest
 from levybook.operators.file_audit import STATEMENT_KEY, VERSION_ORDER
 from levybook.operators.layout import MAIN, in_block
 from levybook.operators.report import REPORT_COLUMNS, cross_table, in_units
-from levybook.runtime import checkpoint, distinct_dates, stage, together
+from levybook.runtime import checkpoint, distinct_dates, spread, stage, together
 from levybook.sinks import quarantine
 from levybook.sinks.merges import accumulate, upsert
 from levybook.sinks.stored_table import StoredTable
@@ -87,7 +87,7 @@ class LiveReport(StatementJob):
             lambda: accumulate(self.totals, additions, keys, {"value": F.sum}, batch),
         )
         totals = self.totals.read({day.replace(day=1) for day in touched}).where(is_among("bank_date", touched))
-        report = in_units(cross_table(totals.repartition("bank_date"), self._rows))
+        report = in_units(cross_table(spread(totals, "bank_date"), self._rows))
         self.reports.replace(report.select("bank_date", "row_no", "name", "style", *REPORT_COLUMNS), touched, batch)
 
     def result(self) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from levybook.configuration import Configuration
 from levybook.functions.dates import LATE_AFTER_DAYS, delay_days, month_of
-from levybook.functions.money import or_zero, total
+from levybook.functions.money import total
+from levybook.operators import replays
 from levybook.operators.ledger import usable_rows, with_district
-from levybook.operators.rules import MATCH_FIELDS, line_totals, match
+from levybook.operators.rules import ACCOUNT, line_totals, match
 from levybook.runtime import checkpoint, distinct_dates, stage
 from levybook.sinks.merges import accumulate, upsert
 from levybook.sinks.stored_table import StoredTable
@@ -17,13 +18,11 @@ from levybook.streaming.base import StreamJob
 class LiveLineTotals(StreamJob):
     """Keeps line totals current, counting each record once however often it is replayed.
 
-    A replay may come at any time, so counted records are remembered for good: one bit each, in
-    words of 64 per statement. A copy has its original's ``received_at``, so a batch is checked
-    against the words of its own arrival months only.
+    A replay may come at any time, so counted records are remembered for good, by one bit each. A
+    copy has its original's ``received_at``, so a batch is checked against its own arrival months only.
     """
 
     source = "ledger_records"
-    _WORD = ["arrival_month", "statement_id", "word_no"]
 
     def __init__(self, config: Configuration, out: str):
         super().__init__(config, out)
@@ -31,31 +30,19 @@ class LiveLineTotals(StreamJob):
         self.counted = StoredTable(self.spark, f"{out}/counted_records", "arrival_month")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return usable_rows(stream, self.config.offices).select(
-            month_of("received_at").alias("arrival_month"),
-            "statement_id",
-            F.shiftright("record_no", 6).alias("word_no"),
-            F.expr("shiftleft(1L, record_no & 63)").alias("bit"),
-            "bank_date",
-            *MATCH_FIELDS,
-            "amount",
-        )
+        rows = replays.with_bits(usable_rows(stream, self.config.offices))
+        return rows.select(*replays.WORD, "bit", "bank_date", *ACCOUNT, "amount")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         if self.counted.has_batch(batch):
             return
-        records = stage(rows.distinct())
-        additions = line_totals(self._not_counted(records), self.config.rules).withColumn("month", month_of())
+        words = stage(replays.words_of(rows))
+        earlier = self.counted.read(distinct_dates(words, "arrival_month")) if self.counted.version else words.limit(0)
+        unseen = replays.unseen_amounts(rows, words, earlier, by=["bank_date", *ACCOUNT])
+        additions = line_totals(unseen, self.config.rules).withColumn("month", month_of())
         accumulate(self.totals, additions, ["month", "bank_date", "line_code", "district"], {"value": F.sum}, batch)
-        # Records are marked last, so a batch that stops halfway finds the same ones uncounted again.
-        self.counted.append(records.groupBy(*self._WORD).agg(F.bit_or("bit").alias("bits")), batch)
-
-    def _not_counted(self, rows: DataFrame) -> DataFrame:
-        if not self.counted.version:
-            return rows
-        stored = self.counted.read(distinct_dates(rows, "arrival_month"))
-        words = stored.groupBy(*self._WORD).agg(F.bit_or("bits").alias("bits"))
-        return rows.join(words, self._WORD, "left").where(or_zero("bits").bitwiseAND(F.col("bit")) == 0).drop("bits")
+        # Records are marked last, so a batch that stops halfway finds the same ones unseen again.
+        self.counted.append(words, batch)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("month")

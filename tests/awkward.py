@@ -77,9 +77,9 @@ def _ledger(dice: random.Random) -> list[tuple]:
 
 def _statement_files(dice: random.Random) -> list[tuple]:
     def some_records() -> list[bytes]:
-        codes = [*_CODES, "1101\xe9100", " " * 8]
+        codes, sections = [*_CODES, "1101\xe9100", " " * 8], "1334 \xc3"
         return [
-            record(dice.choice(_AMOUNTS) * dice.choice([1, 1, -1]), dice.choice(codes), dice.choice("1334 \xc3"), n == 2)
+            record(dice.choice(_AMOUNTS) * dice.choice([1, 1, -1]), dice.choice(codes), dice.choice(sections), n == 2)
             for n in range(dice.choice([0, 1, 5, 12]))
         ]
 

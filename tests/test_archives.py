@@ -59,7 +59,7 @@ def test_triage(spark, data_dir, out):
         damaged = sum(member.status != "sound" for member in found.members)
         return (None,) * 3 if found.entries is None else (found.entries, len(found.members), damaged)
 
-    wanted = [(found.archive_id, found.bank_date, found.status, *counts(found)) for found in expected.archives(data_dir)]
+    wanted = [(one.archive_id, one.bank_date, one.status, *counts(one)) for one in expected.archives(data_dir)]
     assert rows_of(contributions.archive_triage(spark, data_dir, out=out)) == sorted(wanted)
     assert quarantined(spark, out) == refused(data_dir)
 

@@ -105,15 +105,15 @@ def test_plain_files_are_reported_or_quarantined_whatever_their_name_or_size(spa
     assert not os.path.exists(f"{out}/snapshots")
     first_rows = html.read_pages(spark, f"{out}/reports").where("row_no = 1")
     assert rows_of(first_rows, "block", "total") == [("contribution", "1234"), ("footer", "0"), ("main", "1234574")]
-    refused = [rows_of(quarantine.table(spark, out, kind).read(), "folder", "reason") for kind in ("statements", "archives")]
-    assert refused == [[("east desk", "bad_header")], [("undated", "bad_date")]]
+    for kind, refused in {"statements": ("east desk", "bad_header"), "archives": ("undated", "bad_date")}.items():
+        assert rows_of(quarantine.table(spark, out, kind).read(), "folder", "reason") == [refused]
 
 
 def test_folders_load_like_the_table(spark, data_root, tmp_path):
     tables = str(data_root / "sf0.001")
-    files = expected.select(tables, "SELECT folder || '/' || file_name, content FROM statement_files")
-    zips = expected.select(tables, "SELECT concat_ws('/', folder, bank_date, 'ev.83'), content FROM contribution_archives")
-    folders = drop(tmp_path, dict(files + zips))
+    query = """SELECT folder || '/' || file_name, content FROM statement_files
+        UNION ALL SELECT folder || '/' || bank_date || '/ev.83', content FROM contribution_archives"""
+    folders = drop(tmp_path, dict(expected.select(tables, query)))
     loaded = inbox.statement_ledger_load(spark, tables, inbox=folders)
     assert rows_of(loaded.drop("file_id")) == rows_of(inbox.statement_scan(spark, tables).drop("file_id"))
     paid = daily.contribution_daily_total(spark, tables, inbox=folders)

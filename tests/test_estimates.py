@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from levybook.models import forecast, lateness, peers, suggestions
-from levybook.operators import clipping, coverage
+from levybook.operators import clipping, rules
 from levybook.plans import estimates, reports
 from levybook.plans.dataset import Dataset
 from tests.builders import ledger_row, rows_of, write_tables
@@ -24,7 +24,8 @@ def long_history(data_root):
 
 
 def test_quantiles_have_nearly_the_right_rank(spark, long_history):
-    query = "SELECT year(bank_date), budget, chapter, list_sort(list(amount)) FROM usable WHERE code NOTNULL GROUP BY ALL"
+    query = """SELECT year(bank_date), budget, chapter, list_sort(list(amount))
+        FROM usable WHERE code NOTNULL GROUP BY ALL"""
     groups = {tuple(key): amounts for *key, amounts in select(long_history, query)}
     rows = rows_of(estimates.approx_amount_quantiles(spark, long_history))
     assert [row[:4] for row in rows] == sorted((*key, len(amounts)) for key, amounts in groups.items())
@@ -39,7 +40,8 @@ def test_account_counts_are_within_five_percent(spark, data_dir):
     query = """SELECT DISTINCT district, month, count(*) OVER this_month AS records,
             count(DISTINCT account) OVER this_month AS monthly, count(DISTINCT account) OVER so_far AS yearly
         FROM (SELECT *, (office, budget, section, code) AS account FROM usable WHERE amount <> 0)
-        WINDOW this_month AS (PARTITION BY district, month), so_far AS (PARTITION BY district, year(month) ORDER BY month)"""
+        WINDOW this_month AS (PARTITION BY district, month),
+            so_far AS (PARTITION BY district, year(month) ORDER BY month)"""
     exact = sorted(select(data_dir, query))
     rows = rows_of(estimates.approx_active_accounts(spark, data_dir))
     assert [row[:3] for row in rows] == [row[:3] for row in exact]
@@ -148,7 +150,7 @@ def test_late_risk_with_a_one_sided_history(spark, history, risk):
 
 def test_suggestions_recover_the_lines_of_held_out_codes(spark, generated_dir):
     data = Dataset(spark, generated_dir)
-    shares = suggestions.line_shares(coverage.accounts(data.usable_rows()), data.config.main_rules)
+    shares = suggestions.line_shares(rules.accounts(data.usable_rows()), data.config.main_rules)
     is_held_out = F.crc32("code") % 4 == 0
     truth = set(rows_of(shares.where(is_held_out), "budget", "code", "line_code"))
     hidden = shares.where(is_held_out).select("budget", "code").distinct()

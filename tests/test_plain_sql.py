@@ -13,9 +13,12 @@ from tests.expected import assert_same_rows, run_sql
 def results(spark, data_dir, request):
     """The selected queries' pending results. Small Spark jobs mostly wait, so several run at once."""
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    queries = named_queries()
+
+    def compute(name):
+        return named_queries()[name](spark, data_dir).toArrow()
+
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name]) for name in sorted(selected)}
+    yield {name: pool.submit(compute, name) for name in sorted(selected)}
     pool.shutdown(cancel_futures=True)
 
 

@@ -107,7 +107,7 @@ def test_doubling_and_scattering_the_ledger_doubles_every_value(spark, awkward_d
     data = Dataset(spark, awkward_dir)
     rows = data.usable_rows()
     doubled = rules.line_totals(rows.union(rows).repartition(7), data.config.rules)
-    assert rows_of(doubled) == [(*key, 2 * value) for *key, value in rows_of(rules.line_totals(rows, data.config.rules))]
+    assert rows_of(doubled) == [(*key, 2 * value) for *key, value in rows_of(data.line_totals())]
 
 
 def test_shares_that_make_a_whole_conserve_the_money(spark, awkward_dir):

@@ -3,6 +3,7 @@
 from itertools import accumulate
 
 import pytest
+from pyspark.errors import PySparkException
 
 from levybook import runtime
 from levybook.operators.prefix_sum import with_running_sum
@@ -68,6 +69,12 @@ def test_only_a_frame_within_the_size_limit_is_marked_for_broadcast(spark, confi
     assert "ResolvedHint" not in plan_of(runtime.broadcast_if_small(spark.range(3)), "extended")
 
 
+def test_an_oversized_grid_fails_rather_than_being_cut(spark):
+    assert len(spark.range(1).select(runtime.as_array(spark.range(3), limit_rows=3)).first()[0]) == 3
+    with pytest.raises(PySparkException, match="at most 3 rows"):
+        spark.range(1).select(runtime.as_array(spark.range(4), limit_rows=3)).collect()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (path,) = runtime.stage(spark.range(1, numPartitions=1)).inputFiles()
     assert runtime.shared_folder(spark).removeprefix("file:") in path
@@ -75,7 +82,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_a_running_sum_spans_the_ranges_of_a_hot_group(spark):
     size = 400_000
-    rows = spark.range(size).selectExpr("if(id < 9, 'cold', 'hot') AS key", "id", "pmod(xxhash64(id), 1000000) AS value")
+    rows = spark.range(size).selectExpr("if(id < 9, 'cold', 'hot') AS key", "id", "abs(hash(id)) AS value")
     summed = with_running_sum(rows, ["key"], ["id"], "value")
     hot = summed.where("key = 'hot'").orderBy("id").toPandas()
     assert len(summed.inputFiles()) > 2

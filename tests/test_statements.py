@@ -20,7 +20,8 @@ def test_selection_depends_on_the_office(spark, config):
 
 def test_literal_bytes_decode_at_the_documented_offsets(spark, config):
     header = b"\x03\x18\x05\x0d" + b"\x02\0\0\0" + b"\x21\0" + b"\x38\0" + b"\0" * 20 + b"\r"
-    body = b" aaaaaaaaaaa2bbb19050300           -12345ccccccccccccccc*aaaaaaaaaaa1bbb0101000100000000000000007ccccccccccccccc"
+    body = b" aaaaaaaaaaa2bbb19050300           -12345ccccccccccccccc"
+    body += b"*aaaaaaaaaaa1bbb0101000100000000000000007ccccccccccccccc"
     triaged = intake.triage_inbox(inbox(spark, ("FT1105D1.102", header + body)), config, YEAR)
     assert rows_of(statements.records(triaged)) == [
         (0, 1, MAY_13, "102", 87, 1, "2", "1905", "03", "00", -12345, False),
