@@ -50,6 +50,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
         run_date=args.run_date,
         write_xml=args.xml,
         save_tables=args.save_tables,
+        skip_deleted=args.skip_deleted,
         style=PageStyle(args.mark if args.grouping else None, stylesheet),
         columns=dict(args.column) if args.column else REPORT_COLUMNS,
     )
@@ -62,7 +63,9 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     config, job_type = Configuration(spark, args.config), _STREAM_JOBS[args.job]
     year = [args.year] if issubclass(job_type, inbox.StatementJob) else []
-    job_type(config, args.out, *year).start(args.folder, available_now=args.once).awaitTermination()
+    config.validate()
+    job = job_type(config, args.out, *year)
+    job.start(args.folder, available_now=args.once, batch_bytes=args.batch_bytes).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--year", type=int, help="year of the bank dates; default: that of the run date")
     run.add_argument("--xml", action="store_true", help="also write the XML exchange files")
     run.add_argument("--save-tables", action="store_true", help="also save each date's ledger and totals")
+    run.add_argument("--skip-deleted", action="store_true", help="leave out records that are flagged as deleted")
     run.add_argument("--mark", default=" ", help="character between thousands; default: a space")
     run.add_argument("--no-grouping", dest="grouping", action="store_false", help="do not set thousands apart")
     run.add_argument("--stylesheet", type=Path, help="CSS file to embed in the pages")
@@ -104,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--folder", required=True, help="folder in which the files arrive")
     watch.add_argument("--year", type=int, default=date.today().year, help="year of the bank dates")
     watch.add_argument("--once", action="store_true", help="work off the files present, then stop")
+    watch.add_argument("--batch-bytes", type=int, help="spread a backlog over batches of about this size")
 
     purposes = [f"{name}: {query.__doc__.splitlines()[0]}" for name, query in named_queries().items()]
     query = commands.add_parser(

@@ -1,6 +1,7 @@
 """Rebuilding the report of every date in the ledger history, in as many attempts as it takes."""
 
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,27 +10,37 @@ from levybook.configuration import Configuration
 from levybook.functions.dates import is_among
 from levybook.operators.ledger import usable_rows, with_fault
 from levybook.operators.report import REPORT_COLUMNS, cross_table, in_units, report_totals
+from levybook.runtime import checkpoint, distinct_dates, together
 from levybook.sinks import quarantine
 from levybook.sinks.stored_table import StoredTable
 
 
-def backfill(ledger: DataFrame, config: Configuration, out: str, stop_before: date | None = None) -> StoredTable:
-    """Build the unfinished dates before ``stop_before``, or all of them, into ``<out>/daily_reports``.
+def backfill(
+    ledger: DataFrame, config: Configuration, out: str, stop_before: date = date.max, dates_per_step: int = 366
+) -> StoredTable:
+    """Build the unfinished dates before ``stop_before`` into ``<out>/daily_reports``, oldest first.
 
-    A date is finished once a commit of that table lists it, which a half-written one never is. Each
-    row carries the number of the ``attempt`` that finished it.
+    A date is finished once a commit of that table lists it, which a half-written one never is. There
+    is a commit every ``dates_per_step`` dates, so a stop loses no more work than that. Each row
+    carries the number of the ``attempt`` that finished it.
     """
     reports = StoredTable(config.spark, f"{out}/daily_reports", "bank_date", small_partitions=True)
-    is_due = ~is_among("bank_date", reports.partitions)
-    if stop_before:
-        is_due &= F.col("bank_date") < F.lit(stop_before)
-
-    unusable = with_fault(ledger.where(is_due | F.col("bank_date").isNull()), config.offices).dropna(subset="reason")
-    totals = report_totals(usable_rows(ledger.where(is_due), config.offices), config.rules)
-    report = in_units(cross_table(totals, config.styled_rows)).select(
-        "bank_date", "block", "row_no", "name", "style", *REPORT_COLUMNS, F.lit(reports.version + 1).alias("attempt")
+    bank_date = F.col("bank_date")
+    is_due = ~is_among("bank_date", reports.partitions) & (bank_date < F.lit(stop_before))
+    unusable = with_fault(ledger.where(is_due | bank_date.isNull()), config.offices).dropna(subset="reason")
+    # The quarantine is written first: once a date is finished, its rows are not looked at again.
+    due, rows, _ = together(
+        config.spark,
+        lambda: sorted(distinct_dates(ledger.where(is_due))),
+        lambda: checkpoint(config.styled_rows),
+        lambda: quarantine.add(unusable, out, quarantine.LEDGER_ROWS),
     )
-    # The quarantine goes first: once a date is finished, its rows are not looked at again.
-    quarantine.add(unusable, out, quarantine.LEDGER_ROWS)
-    reports.append(report)
+
+    # An attempt's first commit carries its number, which tells the next attempt its own.
+    attempt = next(number for number in count(1) if not reports.has_batch(number))
+    for first in range(0, max(len(due), 1), dates_per_step):
+        step = ledger.where(is_among("bank_date", due[first : first + dates_per_step]))
+        report = in_units(cross_table(report_totals(usable_rows(step, config.offices), config.rules), rows))
+        printed = report.select("bank_date", "block", "row_no", "name", "style", *REPORT_COLUMNS)
+        reports.append(printed.withColumn("attempt", F.lit(attempt)), batch=None if first else attempt)
     return reports

@@ -29,6 +29,8 @@ class RunOptions:
     run_date: date
     write_xml: bool = False
     save_tables: bool = False
+    skip_deleted: bool = False
+    allow_empty_inbox: bool = False
     style: html.PageStyle = field(default_factory=html.PageStyle)
     columns: ReportColumns = field(default_factory=lambda: REPORT_COLUMNS)
 
@@ -43,11 +45,11 @@ def run(files: DataFrame, zips: DataFrame, config: Configuration, out: str, opti
     config.validate()
     digest, verdicts, rows = together(
         spark,
-        lambda: intake.digest_statements(files, config, options.year, out),
+        lambda: intake.digest_statements(files, config, options.year, out, skip_deleted=options.skip_deleted),
         lambda: intake.judge_archives(zips, config, out),
         lambda: checkpoint(config.styled_rows),
     )
-    if digest.is_empty():
+    if not options.allow_empty_inbox and digest.is_empty():
         raise NoStatementsError("No file in the inbox is named like a statement that belongs in the report.")
 
     contributions = archives.daily_total(verdicts)
@@ -58,6 +60,8 @@ def run(files: DataFrame, zips: DataFrame, config: Configuration, out: str, opti
     steps = [lambda: documents.publish(published, f"{out}/{REPORTS_FOLDER}")]
     if options.save_tables:
         records = statements.records(intake.triage_inbox(files, config, options.year))
+        if options.skip_deleted:
+            records = records.where(~F.col("deleted"))
         snapshots = Snapshots(spark, f"{out}/{SNAPSHOTS_FOLDER}", options.columns)
         steps.append(lambda: snapshots.save(records, digest, config.layout))
     together(spark, *steps)

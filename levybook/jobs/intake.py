@@ -16,9 +16,11 @@ def triage_inbox(files: DataFrame, config: Configuration, year: int) -> DataFram
     return statements.triage(statements.select_statements(files, config.offices, year))
 
 
-def digest_statements(files: DataFrame, config: Configuration, year: int, out: str) -> InboxDigest:
+def digest_statements(
+    files: DataFrame, config: Configuration, year: int, out: str, *, skip_deleted: bool = False
+) -> InboxDigest:
     """Reduce an inbox to its totals in one pass, and quarantine its refused statements."""
-    digest = InboxDigest(triage_inbox(files, config, year), config.rules)
+    digest = InboxDigest(triage_inbox(files, config, year), config.rules, skip_deleted=skip_deleted)
     quarantine.add(digest.refusals(), out, quarantine.STATEMENTS)
     return digest
 

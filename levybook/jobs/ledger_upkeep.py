@@ -56,13 +56,12 @@ class MergedLedger:
 
     def __init__(self, config: Configuration, out: str):
         self._config, self._out = config, out
-        self.table = StoredTable(config.spark, f"{out}/merged_ledger", "month")
+        self.table = StoredTable(config.spark, f"{out}/merged_ledger", "bank_date")
 
     def start_from(self, history: DataFrame) -> None:
         """Fill the table with the history, unless it exists already."""
         if not self.table.version:
-            added = {"file_id": F.lit(None).cast("long"), "action": F.lit(KEPT), "month": month_of()}
-            self.table.append(history.withColumns(added))
+            self.table.append(history.withColumns({"file_id": F.lit(None).cast("long"), "action": F.lit(KEPT)}))
 
     def merge(self, files: DataFrame, year: int) -> None:
         """Replace the rows of each date, office and budget that has an accepted file, in one commit."""
@@ -70,16 +69,16 @@ class MergedLedger:
         latest = latest_versions(triaged).select(*_SLOT, "file_id", "received_at", "status", "raw_records")
         incoming, _ = together(
             self._config.spark,
-            lambda: stage(latest.withColumn("month", month_of())),
+            lambda: stage(latest),
             lambda: quarantine.add(statements.refusals(triaged), self._out, quarantine.STATEMENTS),
         )
-        months = distinct_dates(incoming, "month")
-        stored = self.table.read(months)
+        dates = distinct_dates(incoming)
+        stored = self.table.read(dates)
         actions = lookup(self._actions(stored, incoming))
         columns = [name for name in stored.columns if name != "statement_id"]
         records = statements.records(incoming.join(actions, _SLOT), columns)
         untouched = stored.join(actions, _SLOT, "left_anti").select(*stored.columns)
-        self.table.replace(untouched.unionByName(records, allowMissingColumns=True), months)
+        self.table.replace(untouched.unionByName(records, allowMissingColumns=True), dates)
 
     @staticmethod
     def _actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:

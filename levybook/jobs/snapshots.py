@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from levybook.functions.dates import snapshot_name
 from levybook.functions.money import VALUE_TYPE, or_zero, total
 from levybook.operators.digest import InboxDigest
-from levybook.operators.layout import FOOTER, MAIN, detail_rows, in_block
+from levybook.operators.layout import FOOTER, MAIN, in_block
 from levybook.operators.report import REPORT_COLUMNS, ReportColumns, cross_table, single_districts
-from levybook.runtime import as_array, checkpoint, distinct_dates, together
+from levybook.runtime import as_array, distinct_dates, together
 from levybook.sinks.merges import upsert
 from levybook.sinks.stored_table import StoredTable
 
@@ -39,22 +39,25 @@ class Snapshots:
         """Replace the digest's dates in every table, and return them. Other dates are not touched."""
         days = digest.dates().select("bank_date")
         dates = distinct_dates(days)
-        # Unlike the printed report, a saved cell without a match stays null.
-        cells = [F.get("cells", 0)[name].alias(name) for name in self._columns]
-        grid = cross_table(digest.line_totals(keep_unmatched=True), detail_rows(layout), columns=self._columns)
-        pivot = checkpoint(grid.select("bank_date", "block", "line_code", "line_no", "name", *cells))
         contents = {
             "ledger": records,
             "rule_totals": digest.rule_totals(),
             "line_totals": digest.line_totals(),
-            "main_pivot": in_block(pivot, MAIN).drop("block"),
-            "footer_pivot": in_block(pivot, FOOTER).drop("block"),
+            "main_pivot": self._pivot(digest, in_block(layout, MAIN)),
+            "footer_pivot": self._pivot(digest, in_block(layout, FOOTER)),
         }
         together(self.spark, *[partial(self.tables[name].replace, rows, dates) for name, rows in contents.items()])
         used = days.withColumns({"snapshot_name": snapshot_name(F.col("bank_date")), "lines": as_array(layout)})
         upsert(self.layouts, used, ["bank_date"])
         return dates
 
+    def _pivot(self, digest: InboxDigest, lines: DataFrame) -> DataFrame:
+        """Lines by district. Unlike in the printed report, a cell without a match stays null."""
+        rows = lines.withColumn("line_codes", F.array("line_code"))
+        grid = cross_table(digest.line_totals(keep_unmatched=True), rows, columns=self._columns)
+        cells = [F.get("cells", 0)[name].alias(name) for name in self._columns]
+        return grid.select("bank_date", "line_code", "line_no", "name", *cells)
+
     def summary(self) -> DataFrame:
         """From the saved data: how many rows and how much money each table holds for each saved date."""
 
@@ -68,9 +71,8 @@ class Snapshots:
             )
 
         expected = self.layouts.read().select("bank_date", F.explode(F.lit(list(self.tables))).alias("table_name"))
-        found = together(self.spark, *[partial(measured, name) for name in self.tables])
         return (
-            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found, expected)
+            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(measured, self.tables), expected)
             .groupBy("bank_date", "table_name")
             .agg(total("row_count").alias("row_count"), total("value_sum").alias("value_sum"))
         )

@@ -28,9 +28,11 @@ class InboxTotals:
     def refresh(self, files: DataFrame) -> set[date]:
         """Catch up with the whole inbox as it is now, and return the dates that were rebuilt."""
         selected = statements.select_statements(files, self._config.offices, self._year)
-        new = selected.select("file_id", "bank_date")
+        # A file that is overwritten in a drop folder keeps its id, but arrives anew.
+        delivery = ["file_id", "received_at"]
+        new = selected.select(*delivery, "bank_date")
         if self.seen_files.version:
-            new = new.join(self.seen_files.read().select("file_id"), "file_id", "left_anti")
+            new = new.join(self.seen_files.read().select(*delivery), delivery, "left_anti")
         new = stage(new)
         named_dates = distinct_dates(new)
         if not named_dates:

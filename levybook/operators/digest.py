@@ -16,7 +16,7 @@ class InboxDigest:
     per distinct name of an accepted file, and per refused file.
     """
 
-    def __init__(self, triaged: DataFrame, rules: DataFrame):
+    def __init__(self, triaged: DataFrame, rules: DataFrame, *, skip_deleted: bool = False):
         accepted = statements.is_accepted()
         file_row = F.array(F.lit(None).cast("binary"))
         rows = triaged.withColumn(
@@ -31,8 +31,11 @@ class InboxDigest:
                 "records": F.when(is_file, F.col("records")),
             }
         )
+        decoded = statements.with_record_fields(tagged)
+        if skip_deleted:
+            decoded = decoded.where(~F.col("deleted").eqNullSafe(True))
         self._sums = checkpoint(
-            match(statements.with_record_fields(tagged), rules, "left")
+            match(decoded, rules, "left")
             .groupBy("bank_date", "district", *RULE_KEY, "line_code", "coef", "accepted_name", "refusal")
             .agg(F.count("*").alias("rows"), F.sum("records").alias("records"), F.sum("amount").alias("amount"))
             .withColumn("value", rule_value())

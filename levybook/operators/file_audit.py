@@ -15,7 +15,7 @@ from levybook.sources.statements import is_accepted, triage
 # Files that agree in these columns are versions of one statement, in this order. They lie in one folder
 # under names that differ in little but the running number, so the size of the inbox does not add to them.
 STATEMENT_KEY = ("folder", "bank_date", "office", "budget", "scope")
-VERSION_ORDER = ("received_at", "file_name")
+VERSION_ORDER = ("received_at", "file_name", "file_id")
 
 
 def latest_versions(triaged: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from levybook.functions.dates import month_of
 from levybook.operators.ledger import RECORD_KEY
 from levybook.operators.prefix_sum import with_running_sum
-from levybook.runtime import broadcast_if_small, lookup, stage
+from levybook.runtime import lookup, stage
 
 # Amounts within about 3% of each other share a size class.
 _SIZE_CLASSES_PER_LOG = 32
@@ -64,9 +64,8 @@ def match_refunds(rows: DataFrame, within_days: int = 30) -> DataFrame:
         sized.where(F.col("amount") < 0).select(*RECORD_KEY, "bank_date", "amount", *key, "fingerprint").distinct()
     )
     # Most receipts are never refunded. The fingerprint discards those early; the join below is exact.
-    refunded = sized.where(F.col("amount") > 0).join(
-        broadcast_if_small(refunds.select("fingerprint")), "fingerprint", "left_semi"
-    )
+    fingerprints = lookup(refunds.select("fingerprint").distinct())
+    refunded = sized.where(F.col("amount") > 0).join(fingerprints, "fingerprint", "left_semi")
     candidates = lookup(
         refunded.groupBy(*key, "bank_date")
         .agg(F.min(F.struct(*RECORD_KEY)).alias("first"))

@@ -9,9 +9,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from levybook.plans import allocation, audit, contributions, daily, estimates, inbox, live, reports, settings, upkeep
+from levybook.plans import (
+    allocation,
+    audit,
+    configuration,
+    contributions,
+    daily,
+    estimates,
+    inbox,
+    live,
+    reports,
+    upkeep,
+)
 
-_MODULES = (daily, inbox, contributions, settings, allocation, reports, audit, estimates, upkeep, live)
+_MODULES = (daily, inbox, contributions, configuration, allocation, reports, audit, estimates, upkeep, live)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -80,7 +80,7 @@ def html_report_publish(
 ) -> DataFrame:
     """Publish one HTML page per bank date, and return what the written pages show."""
     data, out = Dataset(spark, data_dir), output_folder(spark, out)
-    daily.run(data.inbox(), data.archives(), data.config, out, daily.RunOptions(year, run_date))
+    daily.run(data.inbox(), data.archives(), data.config, out, daily.RunOptions(year, run_date, allow_empty_inbox=True))
     return html.read_pages(spark, f"{out}/{daily.REPORTS_FOLDER}")
 
 

@@ -19,8 +19,8 @@ from levybook import files
 from levybook.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-ARRAY_LIMIT_ROWS = 1_000_000
+BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+BROADCAST_LIMIT_ROWS = 1_000_000
 
 _settings_lock = threading.Lock()
 
@@ -63,7 +63,7 @@ def stage(frame: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a frame for broadcast when the files that it is read from fit within the limit.
+    """Mark a frame of configuration for broadcast when the files that it is read from fit within the limit.
 
     Beyond the limit, or without files to measure, the join is left to Spark, which shuffles it and
     splits hot keys adaptively.
@@ -73,13 +73,14 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(frame) if paths and all(total <= limit_bytes for total in sizes) else frame
 
 
-def lookup(frame: DataFrame) -> DataFrame:
-    """Prepare a computed frame for a join with a larger one: store it, and broadcast it if it is small.
+def lookup(frame: DataFrame, limit_rows: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
+    """Prepare a narrow computed frame for a join: keep it, count it, and broadcast it within the limit.
 
-    If it is not, both sides reach the join straight from a shuffle, which is what Spark needs in
+    Beyond the limit both sides reach the join straight from a shuffle, which is what Spark needs in
     order to split a hot key. An aggregate that is joined on its own keys would prevent that.
     """
-    return broadcast_if_small(stage(frame))
+    kept = checkpoint(frame)
+    return F.broadcast(kept) if kept.count() <= limit_rows else kept
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -90,7 +91,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def as_array(frame: DataFrame, limit_rows: int = ARRAY_LIMIT_ROWS) -> Column:
+def as_array(frame: DataFrame, limit_rows: int = BROADCAST_LIMIT_ROWS) -> Column:
     """All rows of a frame as one sorted array of structs, for laying a fixed grid over results.
 
     Only for frames whose size is set by the configuration or the calendar, never by the ledger.

@@ -10,6 +10,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A sum that overflows must fail rather than wrap around.
     "spark.sql.ansi.enabled": "true",
+    # Few bytes can mean much work here, such as a file to write per date, so keep all cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Every micro-batch and rerun uses the same generated code; let them all find it compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -16,4 +16,4 @@ def table(spark: SparkSession, out: str, kind: str) -> StoredTable:
 
 def add(refusals: DataFrame, out: str, kind: str) -> None:
     """Record refusals. One that an earlier run recorded for the same reason is not repeated."""
-    append_new(table(refusals.sparkSession, out, kind), refusals, [*_IDENTITY[kind], "reason"])
+    append_new(table(refusals.sparkSession, out, kind), refusals, [*_IDENTITY[kind], "received_at", "reason"])

@@ -99,16 +99,16 @@ class LatestStatements(StatementJob):
 
     def __init__(self, config: Configuration, out: str, year: int):
         super().__init__(config, out, year)
-        self.versions = StoredTable(self.spark, f"{out}/statement_versions", "month")
+        self.versions = StoredTable(self.spark, f"{out}/statement_versions", "bank_date")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        version = F.struct(*VERSION_ORDER, "file_id", "records", "amount")
+        version = F.struct(*VERSION_ORDER, "records", "amount")
         return super().transform(stream).where(is_accepted()).select(*STATEMENT_KEY, version.alias("latest"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        versions = rows.withColumns({"month": month_of(), "versions": F.lit(1), "earliest": F.col("latest")})
+        versions = rows.withColumns({"versions": F.lit(1), "earliest": F.col("latest")})
         measures = {"versions": F.sum, "earliest": F.min, "latest": F.max}
-        accumulate(self.versions, versions, ["month", *STATEMENT_KEY], measures, batch)
+        accumulate(self.versions, versions, STATEMENT_KEY, measures, batch)
 
     def result(self) -> DataFrame:
         return self.versions.read().select(

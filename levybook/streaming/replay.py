@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook import files
-from levybook.runtime import fresh_folder
+from levybook.runtime import distinct_dates, fresh_folder
 from levybook.streaming.base import StreamJob
 
 
 def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Deliver the table's rows unchanged, in parts of about equal size by arrival, and return the result.
+    """Deliver the table's rows unchanged, one period of arrival after another, and return the result.
 
     The job runs once per delivery, as under a scheduler: it resumes from its checkpoint, works off
     what is new and stops.
     """
     spark, folder = job.spark, fresh_folder(job.spark, "replay")
-    arrival = F.unix_date(F.col("received_at").cast("date"))
-    shares = [part / deliveries for part in range(1, deliveries)]
-    limits = table.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    delivery = sum(((arrival > limit).cast("int") for limit in limits), F.lit(0))
+    arrival = F.col("received_at").cast("date")
+    days = sorted(distinct_dates(table.select(arrival), "received_at"))
+    later_starts = [days[len(days) * part // deliveries] for part in range(1, deliveries) if days]
+    delivery = sum(((arrival >= F.lit(day)).cast("int") for day in later_starts), F.lit(0))
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
 
     parts = [name for name in files.list_names(spark, f"{folder}/waiting") if name.startswith("delivery=")]

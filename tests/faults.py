@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from unittest import mock
 
 import pytest
@@ -10,12 +11,15 @@ from levybook import files
 
 
 @contextmanager
-def stop_before_commit(table: str) -> Iterator[None]:
-    """Expect the enclosed job to die after it has written data to ``table`` but before that counts."""
-    create_text = files.create_text
+def stop_before_commit(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the enclosed job to die when it has written data to ``table`` but before that counts.
+
+    The first ``after`` commits of the table are let through.
+    """
+    create_text, commits = files.create_text, count()
 
     def dying(spark, path, text):
-        if f"/{table}/commits/" in path:
+        if f"/{table}/commits/" in path and next(commits) >= after:
             raise RuntimeError("stopped on purpose")
         create_text(spark, path, text)
 

@@ -7,7 +7,7 @@ import pytest
 from levybook import cli
 from levybook.configuration import Configuration
 from levybook.errors import ConfigurationError
-from levybook.plans import daily, settings
+from levybook.plans import configuration, daily
 from levybook.sources import config_documents
 from tests.builders import CONFIGURATION, rows_of, write_tables
 
@@ -43,11 +43,11 @@ def yaml_folder(tmp_path):
 def test_yaml_becomes_the_configuration_tables(spark, yaml_folder, out):
     assert cli.main(["import-config", "--yaml", str(yaml_folder), "--config", out]) == 0
     assert rows_of(Configuration(spark, out).offices) == [("011", 83, False), ("012", 87, False), ("013", 18, True)]
-    assert rows_of(settings.rule_table(spark, out)) == [
+    assert rows_of(configuration.rule_table(spark, out)) == [
         (1, 1, 1, "700", 0, "0101", "1", "02", "03", 83, Decimal("0.55")),
         (2, 1, 2, "700", 1, "0102", None, None, None, None, 1),
     ]
-    assert rows_of(settings.report_skeleton(spark, out)) == [
+    assert rows_of(configuration.report_skeleton(spark, out)) == [
         ("footer", 1, "900", None, "Note", 1, ""),
         ("main", 1, "700", None, "Levy", 1, ""),
         ("main", 2, None, "all", "ALL", 2, "double italic"),
@@ -73,14 +73,14 @@ def test_faulty_yaml_is_refused(spark, yaml_folder, right, wrong, message):
         ("report_layout", ("L99", "main", "Again", 10), "line number 10 of block main"),
     ],
 )
-@pytest.mark.parametrize("query", [daily.daily_run, daily.daily_revenue_report, settings.configuration_audit])
+@pytest.mark.parametrize("query", [daily.daily_run, daily.daily_revenue_report, configuration.configuration_audit])
 def test_repeated_keys_are_refused(spark, tmp_path, query, table, row, message):
     folder = write_tables(tmp_path, **{table: [*CONFIGURATION[table], row]})
     with pytest.raises(ConfigurationError, match=message):
         query(spark, folder)
 
 
-@pytest.mark.parametrize("query", [daily.daily_revenue_report, settings.configuration_audit])
+@pytest.mark.parametrize("query", [daily.daily_revenue_report, configuration.configuration_audit])
 def test_a_missing_table_is_named(spark, tmp_path, query):
     with pytest.raises(ConfigurationError, match="lacks offices"):
         query(spark, str(tmp_path))

@@ -121,8 +121,9 @@ def test_folders_load_like_the_table(spark, data_root, tmp_path):
 
 
 def test_a_rerun_replaces_its_dates_even_by_nothing(spark, config, tmp_path, out):
-    both_days = {"FT0105D1.101": statement(record(500)), "FT0105E1.101": statement(record(700))}
-    options = ["--xml", "--save-tables", "--column", "north=83", "--column", "all=83,87"]
+    deleted = record(9, deleted=True)
+    both_days = {"FT0105D1.101": statement(record(500), deleted), "FT0105E1.101": statement(record(700))}
+    options = ["--xml", "--save-tables", "--skip-deleted", "--column", "north=83", "--column", "all=83,87"]
     run_daily(config, drop(tmp_path / "first", both_days), out, *options)
     run_daily(config, drop(tmp_path / "second", {"FT0105E1.101": statement()}), out, *options)
 

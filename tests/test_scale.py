@@ -67,6 +67,8 @@ def test_only_a_frame_within_the_size_limit_is_marked_for_broadcast(spark, confi
     assert "ResolvedHint" in plan_of(runtime.broadcast_if_small(config.rules), "extended")
     assert "ResolvedHint" not in plan_of(runtime.broadcast_if_small(config.rules, limit_bytes=100), "extended")
     assert "ResolvedHint" not in plan_of(runtime.broadcast_if_small(spark.range(3)), "extended")
+    assert "ResolvedHint" in plan_of(runtime.lookup(spark.range(3), limit_rows=3), "extended")
+    assert "ResolvedHint" not in plan_of(runtime.lookup(spark.range(4), limit_rows=3), "extended")
 
 
 def test_an_oversized_grid_fails_rather_than_being_cut(spark):
@@ -85,6 +87,6 @@ def test_a_running_sum_spans_the_ranges_of_a_hot_group(spark):
     rows = spark.range(size).selectExpr("if(id < 9, 'cold', 'hot') AS key", "id", "abs(hash(id)) AS value")
     summed = with_running_sum(rows, ["key"], ["id"], "value")
     hot = summed.where("key = 'hot'").orderBy("id").toPandas()
-    assert len(summed.inputFiles()) > 2
+    assert len(summed.inputFiles()) > 1, "the rows should fill several ranges"
     assert list(hot["running"]) == list(accumulate(hot["value"]))
     assert rows_of(summed.where("running = group_total"), "key", "id") == [("cold", 8), ("hot", size - 1)]

@@ -106,6 +106,14 @@ def test_a_backfill_does_not_take_a_half_written_date_for_finished(spark, config
     assert rows_of(set_aside, "statement_id", "reason") == [(2, "no_amount"), (3, "no_date"), (4, "unknown_office")]
 
 
+def test_a_backfill_keeps_the_steps_that_it_finished_before_a_failure(spark, config, out):
+    ledger = frame(spark, "ledger_records", [ledger_row(1, 1, 100), ledger_row(2, 1, 200, day=MAY_14)])
+    with stop_before_commit("daily_reports", after=1):
+        backfill(ledger, config, out, dates_per_step=1)
+    attempts = backfill(ledger, config, out).read().select("bank_date", "attempt").distinct()
+    assert rows_of(attempts) == [(MAY_13, 1), (MAY_14, 2)]
+
+
 def test_merging_statements_survives_a_stop_and_a_repeat(spark, config, out):
     history = [ledger_row(1, 1, 1), ledger_row(2, 1, 2, office="102"), ledger_row(3, 1, 3, day=None)]
     history.append(ledger_row(4, 1, 4, day=MAY_14))

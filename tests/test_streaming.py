@@ -60,7 +60,9 @@ def test_streaming_the_same_records_twice_counts_them_once(spark, config, watche
     records = arrow_table("ledger_records", [ledger_row(1, record_no, 1) for record_no in range(-70, 130)])
     for name in ("first", "again"):
         pq.write_table(records, watched / f"{name}.parquet")
-        cli.main(["watch", "line-totals", "--folder", str(watched), "--config", config.folder, "--out", out, "--once"])
+    folders = ["--folder", str(watched), "--config", config.folder, "--out", out]
+    assert cli.main(["watch", "line-totals", *folders, "--once", "--batch-bytes=1"]) == 0
+    assert ledger.LiveLineTotals(config, out).totals.has_batch(1)
     assert rows_of(ledger.LiveLineTotals(config, out).result()) == [(MAY_13, "L01", 83, 200)]
 
 
