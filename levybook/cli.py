@@ -1,10 +1,12 @@
 """The command line: ``python -m levybook <command> ...``."""
 
 import argparse
+import inspect
 import sys
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from pathlib import Path
+from typing import Any, get_args
 
 from pyspark.sql import SparkSession
 
@@ -12,41 +14,76 @@ from levybook import __version__
 from levybook.configuration import Configuration
 from levybook.errors import LevybookError
 from levybook.functions.money import usable_mark
-from levybook.jobs import daily
+from levybook.jobs import daily, intake
+from levybook.jobs.backfill import backfill
+from levybook.jobs.totals import InboxTotals
 from levybook.operators.report import REPORT_COLUMNS
 from levybook.plans import named_queries
 from levybook.session import build_session
+from levybook.sinks import quarantine
 from levybook.sinks.html import STYLESHEET, PageStyle
 from levybook.sources.config_documents import import_yaml
 from levybook.sources.inbox import open_inbox
+from levybook.sources.tables import SCHEMAS
 from levybook.streaming import inbox, ledger
 
 _STREAM_JOBS = {
-    "ingest": inbox.StatementIngest,
-    "report": inbox.LiveReport,
-    "latest-statements": inbox.LatestStatements,
-    "budget-pairing": inbox.BudgetPairing,
-    "contributions": inbox.ContributionTotals,
-    "line-totals": ledger.LiveLineTotals,
-    "arrivals": ledger.ArrivalWindows,
-    "unmatched-codes": ledger.UnmatchedCodeAlerts,
+    job.name: job
+    for job in (
+        inbox.StatementIngest,
+        inbox.LiveReport,
+        inbox.LatestStatements,
+        inbox.BudgetPairing,
+        inbox.ContributionTotals,
+        ledger.LiveLineTotals,
+        ledger.ArrivalWindows,
+        ledger.UnmatchedCodeAlerts,
+    )
 }
+_READERS = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
 _DAYS_IN_A_LEAP_YEAR = 366
 
 
 def _column(text: str) -> tuple[str, tuple[int, ...]]:
     name, _, districts = text.partition("=")
-    if not name.isidentifier() or not all(district.isdigit() for district in districts.split(",")):
+    if not name.isidentifier() or not all(district.isdecimal() for district in districts.split(",")):
         raise argparse.ArgumentTypeError(f"{text!r} is not of the form north=83,87")
     return name, tuple(int(district) for district in districts.split(","))
 
 
+def _parameter(query: Callable, text: str) -> tuple[str, Any]:
+    """A keyword argument of a query from ``name=value``. An optional one is unset by an empty value."""
+    name, _, value = text.partition("=")
+    known = inspect.getfullargspec(query).kwonlyargs
+    if name not in known:
+        raise LevybookError(f"{query.__name__} has no parameter {name!r}; it has {', '.join(known) or 'none'}.")
+    annotation = query.__annotations__[name]
+    value_type, *optional = get_args(annotation) or [annotation]
+    try:
+        return name, None if optional and not value else _READERS[value_type](value)
+    except ValueError as fault:
+        raise LevybookError(f"{value!r} is not a valid {name}: {fault}") from fault
+
+
+def _valid_configuration(spark: SparkSession, args: argparse.Namespace) -> Configuration:
+    config = Configuration(spark, args.config)
+    config.validate()
+    return config
+
+
+def _mention_quarantine(spark: SparkSession, out: str) -> None:
+    for kind in quarantine.KINDS:
+        table = quarantine.table(spark, out, kind)
+        if table.version and (held := table.read().count()):
+            print(f"Set aside in {table.path}: {held}", file=sys.stderr)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.grouping and usable_mark(args.mark) != args.mark:
         print(f"{args.mark!r} cannot set thousands apart; using {usable_mark(args.mark)!r}.", file=sys.stderr)
     stylesheet = args.stylesheet.read_text(encoding="utf-8") if args.stylesheet else STYLESHEET
     options = daily.RunOptions(
-        year=args.year or args.run_date.year,
+        year=args.year,
         run_date=args.run_date,
         write_xml=args.xml,
         save_tables=args.save_tables,
@@ -54,22 +91,43 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
         style=PageStyle(args.mark if args.grouping else None, stylesheet),
         columns=dict(args.column) if args.column else REPORT_COLUMNS,
     )
-    delivered = open_inbox(spark, args.inbox, options.year)
-    config = Configuration(spark, args.config)
+    delivered, config = open_inbox(spark, args.inbox, args.year), Configuration(spark, args.config)
     summary = daily.run(delivered.statement_files(), delivered.contribution_archives(), config, args.out, options)
     summary.orderBy("bank_date").show(_DAYS_IN_A_LEAP_YEAR, truncate=False)
+    _mention_quarantine(spark, args.out)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    config, delivered = _valid_configuration(spark, args), open_inbox(spark, args.inbox, args.year)
+    intake.load_statements(delivered.statement_files(), config, args.year, args.out)
+    intake.load_contributions(delivered.contribution_archives(), config, args.out)
+    _mention_quarantine(spark, args.out)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    totals = InboxTotals(_valid_configuration(spark, args), args.out, args.year)
+    rebuilt = totals.refresh(open_inbox(spark, args.inbox, args.year).statement_files())
+    print(f"Dates rebuilt: {', '.join(map(str, sorted(rebuilt))) or 'none'}")
+    _mention_quarantine(spark, args.out)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    history = spark.read.schema(SCHEMAS["ledger_records"]).parquet(args.ledger)
+    reports = backfill(history, _valid_configuration(spark, args), args.out, args.stop_before, args.dates_per_step)
+    print(f"Dates finished: {len(reports.partitions)}")
+    _mention_quarantine(spark, args.out)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    config, job_type = Configuration(spark, args.config), _STREAM_JOBS[args.job]
+    job_type = _STREAM_JOBS[args.job]
     year = [args.year] if issubclass(job_type, inbox.StatementJob) else []
-    config.validate()
-    job = job_type(config, args.out, *year)
+    job = job_type(_valid_configuration(spark, args), args.out, *year)
     job.start(args.folder, available_now=args.once, batch_bytes=args.batch_bytes).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    result = query(spark, args.data, **dict(_parameter(query, text) for text in args.set))
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -78,22 +136,27 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_config(spark: SparkSession, args: argparse.Namespace) -> None:
     import_yaml(spark, args.yaml, args.config)
-    Configuration(spark, args.config).validate()
+    _valid_configuration(spark, args)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="levybook", description="Revenue reports from treasury statements.")
     parser.add_argument("--version", action="version", version=f"%(prog)s {__version__}")
     commands = parser.add_subparsers(required=True)
-    job = argparse.ArgumentParser(add_help=False)
+
+    def command(name: str, action: Callable, purpose: str, *parents: argparse.ArgumentParser, **details: Any):
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents, **details)
+        added.set_defaults(action=action)
+        return added
+
+    job, dated, delivered = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     job.add_argument("--config", required=True, help="folder of the configuration tables")
     job.add_argument("--out", required=True, help="folder for everything that the job writes")
+    dated.add_argument("--year", type=int, default=date.today().year, help="of the bank dates; default: this year")
+    delivered.add_argument("--inbox", required=True, help="folder of plain files, or of the inbox tables")
 
-    run = commands.add_parser("daily", parents=[job], help="publish the report of each bank date in an inbox")
-    run.set_defaults(command=_daily)
-    run.add_argument("--inbox", required=True, help="folder of statement files, or of the inbox tables")
+    run = command("daily", _daily, "publish the report of each bank date in an inbox", delivered, dated, job)
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    run.add_argument("--year", type=int, help="year of the bank dates; default: that of the run date")
     run.add_argument("--xml", action="store_true", help="also write the XML exchange files")
     run.add_argument("--save-tables", action="store_true", help="also save each date's ledger and totals")
     run.add_argument("--skip-deleted", action="store_true", help="leave out records that are flagged as deleted")
@@ -102,26 +165,29 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stylesheet", type=Path, help="CSS file to embed in the pages")
     run.add_argument("--column", type=_column, action="append", help="a report column, as in north=83,87")
 
-    watch = commands.add_parser("watch", parents=[job], help="keep tables current as Parquet files arrive")
-    watch.set_defaults(command=_watch)
+    command("load", _load, "store the records of new statements and archives", delivered, dated, job)
+    command("refresh", _refresh, "rebuild the line totals of dates with new statements", delivered, dated, job)
+
+    rebuild = command("backfill", _backfill, "build the report of each unfinished date of a ledger", job)
+    rebuild.add_argument("--ledger", required=True, help="Parquet file or folder of ledger records")
+    rebuild.add_argument("--stop-before", type=date.fromisoformat, default=date.max, help="leave later dates undone")
+    rebuild.add_argument("--dates-per-step", type=int, default=31, help="how many dates each commit finishes")
+
+    watch = command("watch", _watch, "keep tables current as Parquet files arrive", dated, job)
     watch.add_argument("job", choices=_STREAM_JOBS)
     watch.add_argument("--folder", required=True, help="folder in which the files arrive")
-    watch.add_argument("--year", type=int, default=date.today().year, help="year of the bank dates")
     watch.add_argument("--once", action="store_true", help="work off the files present, then stop")
     watch.add_argument("--batch-bytes", type=int, help="spread a backlog over batches of about this size")
 
-    purposes = [f"{name}: {query.__doc__.splitlines()[0]}" for name, query in named_queries().items()]
-    query = commands.add_parser(
-        "query", help="run a named query", epilog="\n".join(purposes), formatter_class=argparse.RawTextHelpFormatter
-    )
-    query.set_defaults(command=_query)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
-    query.add_argument("--data", required=True, help="folder of the input and configuration tables")
-    query.add_argument("--save", help="write the whole result to this new Parquet folder")
-    query.add_argument("--rows", type=int, default=50, help="how many rows to show when not saving")
-
-    convert = commands.add_parser("import-config", help="turn YAML configuration into the configuration tables")
-    convert.set_defaults(command=_import_config)
+    purposes = "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in named_queries().items())
+    ask = command("query", _query, "run a named query", epilog=purposes, formatter_class=argparse.RawTextHelpFormatter)
+    ask.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
+    ask.add_argument("--data", required=True, help="folder of the input and configuration tables")
+    ask.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
+    ask.add_argument("--save", help="write the whole result to this new Parquet folder")
+    ask.add_argument("--rows", type=int, default=50, help="how many rows to show when not saving")
+
+    convert = command("import-config", _import_config, "turn YAML configuration into the configuration tables")
     convert.add_argument("--yaml", required=True, help="folder of the YAML files")
     convert.add_argument("--config", required=True, help="new folder for the tables")
     return parser
@@ -130,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
-        args.command(build_session(), args)
+        args.action(build_session(), args)
     except LevybookError as error:
         print(f"levybook: {error}", file=sys.stderr)
         return 1

@@ -8,7 +8,7 @@ from levybook.functions.dates import month_of
 from levybook.functions.money import total
 from levybook.jobs.intake import triage_inbox
 from levybook.operators.file_audit import latest_versions
-from levybook.operators.ledger import with_fault
+from levybook.operators.ledger import RECORD_KEY, with_fault
 from levybook.runtime import distinct_dates, lookup, stage, together
 from levybook.sinks import quarantine
 from levybook.sinks.stored_table import StoredTable
@@ -25,8 +25,8 @@ def compact(ledger: DataFrame, config: Configuration, out: str) -> DataFrame:
     A rerun replaces both tables. Each stored row says how many ``replays`` of it were dropped. Returns
     the rows and money per office and outcome, counted from what was written, to check against the input.
     """
-    clean = StoredTable(config.spark, f"{out}/clean_ledger", "month")
-    set_aside = quarantine.table(config.spark, out, quarantine.LEDGER_ROWS)
+    clean = StoredTable(config.spark, f"{out}/clean_ledger", "month", sort_by=["bank_date", *RECORD_KEY])
+    set_aside = quarantine.table(config.spark, out, quarantine.COMPACTION)
     judged = with_fault(ledger, config.offices)
     # Copies agree in every column, so counting equal rows removes them, partly before the shuffle.
     counted = judged.groupBy(*judged.columns).agg((F.count("*") - 1).alias("replays"))

@@ -22,7 +22,7 @@ class InboxTotals:
 
     def __init__(self, config: Configuration, out: str, year: int):
         self._config, self._out, self._year = config, out, year
-        self.totals = StoredTable(config.spark, f"{out}/line_totals", "bank_date", small_partitions=True)
+        self.totals = StoredTable(config.spark, f"{out}/inbox_totals", "bank_date", small_partitions=True)
         self.seen_files = StoredTable(config.spark, f"{out}/seen_files")
 
     def refresh(self, files: DataFrame) -> set[date]:
@@ -65,7 +65,7 @@ class LedgerTotals:
 
     def __init__(self, config: Configuration, out: str):
         self._config = config
-        self.totals = StoredTable(config.spark, f"{out}/line_totals", "month", small_partitions=True)
+        self.totals = StoredTable(config.spark, f"{out}/ledger_totals", "month", small_partitions=True)
 
     def add_batch(self, ledger_rows: DataFrame, batch: int) -> None:
         """Merge a batch. Its totals and its number are stored by one commit, so it never counts in part."""

@@ -5,27 +5,43 @@ go. Covered codes vote for their lines at every level, and an uncovered code tak
 most specific level that has votes. Typing slips are repaired before the relatives are looked up.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from levybook.functions.money import ratio
 from levybook.operators.layout import MAIN, only_lines_of
 from levybook.operators.rules import accounts, match
-from levybook.runtime import broadcast_if_small, checkpoint
+from levybook.runtime import broadcast_if_small, checkpoint, lookup
 
-# The levels, most specific first, and how many leading characters relatives share at each.
-_LEVELS = {"code": 8, "paragraph": 6, "chapter": 4, "group": 2, "class": 1, "budget": 0}
+# The levels of kinship, closest first: how many leading characters are shared, and whether the budget is.
+_LEVELS = {
+    "code": (8, True),
+    "paragraph": (6, True),
+    "chapter": (4, True),
+    "code_in_any_budget": (8, False),
+    "chapter_in_any_budget": (4, False),
+    "group": (2, True),
+    "class": (1, True),
+    "budget": (0, True),
+    "any": (0, False),
+}
 # Latin and Cyrillic letters that get typed for digits, and the digits meant.
 _LOOK_ALIKES, _DIGITS_MEANT = "OoОоIlІЗз", "000011133"
 
 
-def _relatives(code: Column) -> Column:
-    """A generator of ``level``, ``basis`` and ``prefix``: one row for each level of a code."""
-    repaired = F.translate(F.trim(code), _LOOK_ALIKES, _DIGITS_MEANT)
-    levels = [
-        F.struct(F.lit(level).alias("level"), F.lit(basis).alias("basis"), repaired.substr(1, length).alias("prefix"))
-        for level, (basis, length) in enumerate(_LEVELS.items())
+def _with_families(codes: DataFrame) -> DataFrame:
+    """Repeat each row for every level, with the ``family`` that its budget and code belong to there."""
+    repaired = F.translate(F.trim("code"), _LOOK_ALIKES, _DIGITS_MEANT)
+    families = [
+        F.struct(
+            F.lit(level).alias("level"),
+            F.lit(basis).alias("basis"),
+            (F.col("budget") if same_budget else F.lit(0)).alias("budget"),
+            repaired.substr(1, length).alias("prefix"),
+        )
+        for level, (basis, (length, same_budget)) in enumerate(_LEVELS.items())
     ]
-    return F.inline(F.array(*levels))
+    return codes.withColumn("family", F.explode(F.array(*families)))
 
 
 def line_shares(coded_accounts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -41,27 +57,27 @@ def line_shares(coded_accounts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def suggest(codes: DataFrame, shares: DataFrame) -> DataFrame:
-    """Add to each budget and code the winning ``line_code``, the ``basis`` level and a ``confidence``.
+    """Add to each budget and code the winning ``line_code`` and the ``basis`` level at which it won.
 
-    The confidence is the winner's part of the votes, with one vote set aside for "none of these".
-    All three are null where the budget has no covered code at all.
+    ``relatives`` is the number of covered codes that voted, and ``agreement`` the winner's part of
+    their votes. All four are null only if no code is covered at all.
     """
-    family = ["budget", "level", "prefix"]
     winners = (
-        shares.select("*", _relatives(F.col("code")))
-        .groupBy(*family, "line_code")
+        _with_families(shares)
+        .groupBy("family", "line_code")
         .agg(F.sum("share").alias("votes"))
-        .groupBy(*family)
+        .groupBy("family")
         .agg(
             F.min_by("line_code", F.struct(-F.col("votes"), "line_code")).alias("line_code"),
-            (F.max("votes") / (F.sum("votes") + 1)).cast("double").alias("confidence"),
+            F.round(F.sum("votes")).cast("long").alias("relatives"),
+            ratio(F.max("votes"), F.sum("votes")).alias("agreement"),
         )
     )
-    level_with_votes = F.when(F.col("line_code").isNotNull(), F.col("level"))
-    nearest = F.min_by(F.struct("line_code", "basis", "confidence"), level_with_votes)
+    level_with_votes = F.when(F.col("line_code").isNotNull(), F.col("family.level"))
+    nearest = F.min_by(F.struct("line_code", "family.basis", "relatives", "agreement"), level_with_votes)
     return (
-        codes.select("*", _relatives(F.col("code")))
-        .join(winners, family, "left")
+        _with_families(codes)
+        .join(lookup(winners), "family", "left")
         .groupBy(*codes.columns)
         .agg(nearest.alias("suggestion"))
         .select(*codes.columns, "suggestion.*")
@@ -78,5 +94,5 @@ def suggestions_for_unmatched(rows: DataFrame, rules: DataFrame, layout: DataFra
     )
     suggested = suggest(uncovered, line_shares(coded, only_lines_of(rules, layout, MAIN)))
     return suggested.join(broadcast_if_small(layout.select("line_code", "name")), "line_code", "left").select(
-        "budget", "code", "records", "amount", "line_code", "name", "basis", "confidence"
+        "budget", "code", "records", "amount", "line_code", "name", "basis", "relatives", "agreement"
     )

@@ -9,34 +9,28 @@ from levybook.runtime import checkpoint, distinct_dates
 from levybook.sinks.stored_table import StoredTable
 
 
-def merge(
-    table: StoredTable,
-    changes: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    batch: int | None = None,
+def _merge(
+    table: StoredTable, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None
 ) -> None:
     """Replace the partitions that ``changes`` touch by ``combine(stored rows, changes)``, in one commit."""
-    if table.has_batch(batch):
-        return
     if not table.version:
         table.append(changes, batch)
     elif table.partition_by is None:
         table.overwrite(combine(table.read(), changes), batch)
     else:
-        changes = checkpoint(changes)
         touched = distinct_dates(changes, table.partition_by)
         table.replace(combine(table.read(touched), changes), touched, batch)
 
 
 def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
-    """Store rows in place of those with the same keys."""
+    """Store rows in place of those with the same keys. ``rows`` may be read twice."""
 
     def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
         both = stored.withColumn("is_new", F.lit(False)).unionByName(changes.withColumn("is_new", F.lit(True)))
         newest = F.max_by(F.struct(*changes.columns), "is_new")
         return both.groupBy(*keys).agg(newest.alias("row")).select("row.*")
 
-    merge(table, rows, overlay, batch)
+    _merge(table, rows, overlay, batch)
 
 
 def accumulate(
@@ -55,7 +49,8 @@ def accumulate(
     def folded(frame: DataFrame) -> DataFrame:
         return frame.groupBy(*keys).agg(*[aggregate(name).alias(name) for name, aggregate in measures.items()])
 
-    merge(table, folded(rows), lambda stored, changes: folded(stored.unionByName(changes)), batch)
+    if not table.has_batch(batch):
+        _merge(table, checkpoint(folded(rows)), lambda stored, changes: folded(stored.unionByName(changes)), batch)
 
 
 def append_new(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:

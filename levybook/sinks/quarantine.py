@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from levybook.sinks.merges import append_new
 from levybook.sinks.stored_table import StoredTable
 
-STATEMENTS, ARCHIVES, LEDGER_ROWS = "statements", "archives", "ledger_rows"
+STATEMENTS, ARCHIVES, LEDGER_ROWS, COMPACTION = "statements", "archives", "ledger_rows", "compaction"
+KINDS = (STATEMENTS, ARCHIVES, LEDGER_ROWS, COMPACTION)
 _IDENTITY = {STATEMENTS: ["file_id"], ARCHIVES: ["archive_id"], LEDGER_ROWS: ["statement_id", "record_no"]}
 
 

@@ -11,8 +11,9 @@ Nothing is changed in place or deleted. Folders that the latest commit does not
 """
 
 import json
+import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from levybook import files
 from levybook.errors import StorageError
 from levybook.runtime import spread, temporary_setting
 
+logger = logging.getLogger(__name__)
+
 Partitions = Collection[date | None]
 
 # The folder name that Spark gives a null partition value.
@@ -54,10 +57,16 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, *, small_partitions: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        *,
+        small_partitions: bool = False,
+        sort_by: Sequence[str] = (),
     ):
         self.spark, self.path, self.partition_by = spark, path, partition_by
-        self._small_partitions = small_partitions
+        self._small_partitions, self._sort_by = small_partitions, sort_by
         commits = [name for name in files.list_names(spark, f"{path}/commits") if name.endswith(".json")]
         self._state = {"version": 0, "folders": [], "batches": []}
         if commits:
@@ -89,6 +98,12 @@ class StoredTable:
         with temporary_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
             return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders]).select(*schema.names)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that hold replaced or unfinished data. They may be deleted while no job uses the table."""
+        writes = files.list_names(self.spark, f"{self.path}/data")
+        present = {folder for write in writes for folder in self._partition_folders(write) or [write]}
+        return [f"{self.path}/data/{folder}" for folder in sorted(present.difference(self._state["folders"]))]
+
     def append(self, frame: DataFrame, batch: int | None = None) -> None:
         self._write(frame, self._state["folders"], batch)
 
@@ -102,6 +117,8 @@ class StoredTable:
     def _write(self, frame: DataFrame, surviving: list[str], batch: int | None) -> None:
         if self.has_batch(batch):
             return
+        if surviving and set(frame.schema.toNullable()) != set(StructType.fromJson(self._state["schema"])):
+            raise StorageError(f"The columns {frame.schema.simpleString()} are not those stored in {self.path}.")
         state = {
             "version": self.version + 1,
             "schema": frame.schema.toNullable().jsonValue(),
@@ -110,16 +127,16 @@ class StoredTable:
         }
         files.create_text(self.spark, f"{self.path}/commits/{state['version']:010d}.json", json.dumps(state))
         self._state = state
+        logger.info("Committed version %d of %s", self.version, self.path)
 
     def _write_folders(self, frame: DataFrame) -> list[str]:
-        name = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        target = f"{self.path}/data/{name}"
-        if self.partition_by is None:
-            frame.hint("rebalance").write.parquet(target)
-            return [name]
-        if self._small_partitions:
-            gathered = spread(frame, self.partition_by)
-        else:
-            gathered = frame.hint("rebalance", self.partition_by)
-        gathered.write.partitionBy(self.partition_by).parquet(target)
-        return [f"{name}/{folder}" for folder in files.list_names(self.spark, target) if "=" in folder]
+        write = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        keys = [self.partition_by] if self.partition_by else []
+        gathered = spread(frame, *keys) if self._small_partitions else frame.hint("rebalance", *keys)
+        if self._sort_by:
+            gathered = gathered.sortWithinPartitions(*keys, *self._sort_by)
+        gathered.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
+        return self._partition_folders(write) if self.partition_by else [write]
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/data/{write}") if "=" in name]

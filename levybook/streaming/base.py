@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from levybook.configuration import Configuration
-from levybook.runtime import temporary_setting
+from levybook.runtime import checkpoint, temporary_setting
 from levybook.sinks.stored_table import StoredTable
 from levybook.sources.tables import SCHEMAS
 
@@ -21,13 +21,15 @@ _MAX_STATE_PARTITIONS = 32
 
 
 class StreamJob(ABC):
-    """Watches a folder for Parquet files of the table ``source`` and keeps its outputs below ``out``."""
+    """Watches a folder for Parquet files of the table ``source`` and keeps its outputs in ``<out>/<name>``."""
 
+    name: ClassVar[str]
     source: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
+    # Whether :meth:`transform` aggregates, so that each micro-batch holds the groups that changed.
+    stateful: ClassVar[bool] = False
 
     def __init__(self, config: Configuration, out: str):
-        self.spark, self.config, self.out = config.spark, config, out
+        self.spark, self.config, self.out = config.spark, config, f"{out}/{self.name}"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally; its output goes to :meth:`store`."""
@@ -52,18 +54,22 @@ class StreamJob(ABC):
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         writer = (
             self.transform(reader.parquet(folder))
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.stateful else "append")
             .option("checkpointLocation", f"{self.out}/checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(self._process)
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
-        if self.output_mode == "append":
+        if not self.stateful:
             return writer.start()
         # Every state partition writes files in every batch, and this state is small by design.
         state_partitions = min(self.spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
         with temporary_setting(self.spark, "spark.sql.shuffle.partitions", state_partitions):
             return writer.start()
 
-    def _summary_table(self, name: str, partition_by: str | None = "month") -> StoredTable:
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        # State advances as the rows are computed. That must happen once, even for a batch already stored.
+        self.store(checkpoint(rows) if self.stateful else rows, batch)
+
+    def _summary_table(self, name: str, partition_by: str = "month") -> StoredTable:
         return StoredTable(self.spark, f"{self.out}/{name}", partition_by, small_partitions=True)

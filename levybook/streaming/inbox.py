@@ -11,7 +11,7 @@ from levybook.operators.digest import InboxDigest
 from levybook.operators.file_audit import STATEMENT_KEY, VERSION_ORDER
 from levybook.operators.layout import MAIN, in_block
 from levybook.operators.report import REPORT_COLUMNS, cross_table, in_units
-from levybook.runtime import checkpoint, distinct_dates, spread, stage, together
+from levybook.runtime import checkpoint, distinct_dates, spread, together
 from levybook.sinks import quarantine
 from levybook.sinks.merges import accumulate, upsert
 from levybook.sinks.stored_table import StoredTable
@@ -36,10 +36,12 @@ class StatementJob(StreamJob):
 class StatementIngest(StatementJob):
     """Appends each accepted statement to the ledger, and each refused one to the quarantine."""
 
+    name = "ingest"
+
     def __init__(self, config: Configuration, out: str, year: int):
         super().__init__(config, out, year)
-        self.ledger = StoredTable(self.spark, f"{out}/ledger", "bank_date")
-        self.refused = quarantine.table(self.spark, out, quarantine.STATEMENTS)
+        self.ledger = StoredTable(self.spark, f"{self.out}/ledger", "bank_date")
+        self.refused = quarantine.table(self.spark, self.out, quarantine.STATEMENTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return super().transform(stream).drop("amount")
@@ -66,11 +68,13 @@ class StatementIngest(StatementJob):
 class LiveReport(StatementJob):
     """Keeps each date's main report current. Exact totals are stored too, so rounded figures never add up."""
 
+    name = "report"
+
     def __init__(self, config: Configuration, out: str, year: int):
         super().__init__(config, out, year)
         self.totals = self._summary_table("line_totals")
         self.reports = self._summary_table("daily_reports", "bank_date")
-        self.refused = quarantine.table(self.spark, out, quarantine.STATEMENTS)
+        self.refused = quarantine.table(self.spark, self.out, quarantine.STATEMENTS)
         self._rows = checkpoint(in_block(config.styled_rows, MAIN))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -97,9 +101,11 @@ class LiveReport(StatementJob):
 class LatestStatements(StatementJob):
     """Tracks the first and the current version of every statement, in whatever order they arrive."""
 
+    name = "latest-statements"
+
     def __init__(self, config: Configuration, out: str, year: int):
         super().__init__(config, out, year)
-        self.versions = StoredTable(self.spark, f"{out}/statement_versions", "bank_date")
+        self.versions = StoredTable(self.spark, f"{self.out}/statement_versions", "bank_date")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         version = F.struct(*VERSION_ORDER, "records", "amount")
@@ -124,7 +130,8 @@ class LatestStatements(StatementJob):
 class BudgetPairing(StatementJob):
     """Tells whether an office has delivered both its state and its local statement for a date, and in time."""
 
-    output_mode = "update"
+    name = "budget-pairing"
+    stateful = True
 
     def __init__(self, config: Configuration, out: str, year: int):
         super().__init__(config, out, year)
@@ -149,7 +156,7 @@ class BudgetPairing(StatementJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        upsert(self.statuses, checkpoint(rows).withColumn("month", month_of()), ["bank_date", "office"], batch)
+        upsert(self.statuses, rows.withColumn("month", month_of()), ["bank_date", "office"], batch)
 
     def result(self) -> DataFrame:
         return self.statuses.read().drop("month")
@@ -158,15 +165,16 @@ class BudgetPairing(StatementJob):
 class ContributionTotals(StreamJob):
     """Keeps each date's social contribution per district current."""
 
+    name = "contribution-totals"
     source = "contribution_archives"
 
     def __init__(self, config: Configuration, out: str):
         super().__init__(config, out)
         self.totals = self._summary_table("contribution_totals")
-        self.refused = quarantine.table(self.spark, out, quarantine.ARCHIVES)
+        self.refused = quarantine.table(self.spark, self.out, quarantine.ARCHIVES)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        triaged = stage(archives.triage(rows, self.config.offices))
+        triaged = checkpoint(archives.triage(rows, self.config.offices))
         entries = archives.members(triaged.where(is_accepted()), self.config.offices)
         counted = entries.withColumns({"month": month_of(), "entries": F.lit(1)})
         measures = {"entries": F.sum, "records": F.sum, "amount": F.sum}

@@ -9,7 +9,7 @@ from levybook.functions.money import total
 from levybook.operators import replays
 from levybook.operators.ledger import usable_rows, with_district
 from levybook.operators.rules import ACCOUNT, line_totals, match
-from levybook.runtime import checkpoint, distinct_dates, stage
+from levybook.runtime import checkpoint, distinct_dates
 from levybook.sinks.merges import accumulate, upsert
 from levybook.sinks.stored_table import StoredTable
 from levybook.streaming.base import StreamJob
@@ -22,12 +22,13 @@ class LiveLineTotals(StreamJob):
     copy has its original's ``received_at``, so a batch is checked against its own arrival months only.
     """
 
+    name = "line-totals"
     source = "ledger_records"
 
     def __init__(self, config: Configuration, out: str):
         super().__init__(config, out)
         self.totals = self._summary_table("line_totals")
-        self.counted = StoredTable(self.spark, f"{out}/counted_records", "arrival_month")
+        self.counted = StoredTable(self.spark, f"{self.out}/counted_records", "arrival_month")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rows = replays.with_bits(usable_rows(stream, self.config.offices))
@@ -36,7 +37,7 @@ class LiveLineTotals(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         if self.counted.has_batch(batch):
             return
-        words = stage(replays.words_of(rows))
+        words = checkpoint(replays.words_of(rows))
         earlier = self.counted.read(distinct_dates(words, "arrival_month")) if self.counted.version else words.limit(0)
         unseen = replays.unseen_amounts(rows, words, earlier, by=["bank_date", *ACCOUNT])
         additions = line_totals(unseen, self.config.rules).withColumn("month", month_of())
@@ -51,8 +52,9 @@ class LiveLineTotals(StreamJob):
 class ArrivalWindows(StreamJob):
     """Counts the inflow of records per district and clock hour, and how much is late or unreadable."""
 
+    name = "arrivals"
     source = "ledger_records"
-    output_mode = "update"
+    stateful = True
 
     def __init__(self, config: Configuration, out: str):
         super().__init__(config, out)
@@ -72,8 +74,7 @@ class ArrivalWindows(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        changed = checkpoint(rows).withColumn("month", month_of("hour_start"))
-        upsert(self.hours, changed, ["district", "hour_start"], batch)
+        upsert(self.hours, rows.withColumn("month", month_of("hour_start")), ["district", "hour_start"], batch)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("month")
@@ -82,14 +83,15 @@ class ArrivalWindows(StreamJob):
 class UnmatchedCodeAlerts(StreamJob):
     """Raises one alert for each code that brings money which no rule covers, and keeps its running total."""
 
+    name = "unmatched-codes"
     source = "ledger_records"
-    output_mode = "update"
+    stateful = True
     _KEY = ["budget", "code"]
 
     def __init__(self, config: Configuration, out: str):
         super().__init__(config, out)
-        self.alerts = StoredTable(self.spark, f"{out}/alerts")
-        self.codes = StoredTable(self.spark, f"{out}/unmatched_codes")
+        self.alerts = StoredTable(self.spark, f"{self.out}/alerts")
+        self.codes = StoredTable(self.spark, f"{self.out}/unmatched_codes")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rows = usable_rows(stream, self.config.offices).where(F.col("code").isNotNull() & (F.col("amount") != 0))
@@ -106,10 +108,9 @@ class UnmatchedCodeAlerts(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        changed = checkpoint(rows)
-        new = changed.join(self.alerts.read(), self._KEY, "left_anti") if self.alerts.version else changed
+        new = rows.join(self.alerts.read(), self._KEY, "left_anti") if self.alerts.version else rows
         self.alerts.append(new.withColumn("batch", F.lit(batch).cast("long")), batch)
-        upsert(self.codes, changed, self._KEY, batch)
+        upsert(self.codes, rows, self._KEY, batch)
 
     def result(self) -> DataFrame:
         return self.codes.read()

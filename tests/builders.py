@@ -108,6 +108,14 @@ def ledger_row(
     return statement_id, record_no, day, office, budget, section, code, amount, at
 
 
+def drop(root: Path, files: dict[str, bytes]) -> str:
+    """Lay out plain files below a folder, by their relative paths."""
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    return str(root)
+
+
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

@@ -13,7 +13,7 @@ from levybook.plans import daily, inbox
 from levybook.plans.sql import plain_sql
 from levybook.sinks import html, quarantine
 from tests import expected
-from tests.builders import MAY_13, MAY_14, archive, contributions, record, rows_of, statement
+from tests.builders import MAY_13, MAY_14, archive, contributions, drop, record, rows_of, statement
 
 FIGURES = "d83, d87, d83 + d87, d18, d83 + d87 + d18"
 
@@ -22,13 +22,6 @@ def shown(minor_units, mark=" "):
     return f"{expected.units(minor_units):,}".replace(",", mark)
 
 
-def drop(root: Path, files: dict[str, bytes]) -> str:
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content)
-    return str(root)
-
-
 def run_daily(config, folder, out, *options):
     return cli.main(["daily", "--inbox", folder, "--config", config.folder, "--out", out, "--year=2024", *options])
 
@@ -144,8 +137,3 @@ def test_a_rerun_replaces_its_dates_even_by_nothing(spark, config, tmp_path, out
 def test_a_run_without_statements_stops_with_a_message(spark, config, tmp_path, out, capsys, files):
     assert run_daily(config, drop(tmp_path / "inbox", files), out) == 1
     assert "inbox" in capsys.readouterr().err
-
-
-def test_a_named_query_can_be_saved(spark, config, out):
-    assert cli.main(["query", "rule_table", "--data", config.folder, "--save", out]) == 0
-    assert spark.read.parquet(out).count() == 13

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def test_clipping_is_exact_when_limits_fall_inside_cells(spark):
         "equal": np.full(50_000, 777),
     }
     table = pd.concat(pd.DataFrame({"office": name, "amount": amounts}) for name, amounts in groups.items())
-    rows = spark.createDataFrame(table.assign(budget=0, chapter="1101", code="11010100"))
+    rows = spark.createDataFrame(pa.table(table.assign(budget=0, chapter="1101", code="11010100")))
     for office, _, _, *result in rows_of(clipping.clipped_baselines(rows)):
         kept, repeats = groups[office], 0
         while (far := np.abs(np.log(kept) - np.log(kept).mean()) > 3 * np.log(kept).std() + 1e-9).any():
@@ -160,14 +161,17 @@ def test_suggestions_recover_the_lines_of_held_out_codes(spark, generated_dir):
 
 
 def test_suggestions_come_from_the_nearest_relative(spark, tmp_path):
-    covered = ["11010100", "11020401"]
+    covered = [(0, "11010100"), (0, "11020401")]
     uncovered = {
-        "11О10100": ("L01", "code"),
-        "11020499": ("L02", "paragraph"),
-        "11029900": ("L02", "chapter"),
-        "99999999": ("L01", "budget"),
+        (0, "11О10100"): ("L01", "code", 1, 1),
+        (0, "11020499"): ("L02", "paragraph", 1, 1),
+        (0, "11029900"): ("L02", "chapter", 1, 1),
+        (2, "11020401"): ("L02", "code_in_any_budget", 1, 1),
+        (0, "99999999"): ("L01", "budget", 2, 0.5),
+        (2, ""): ("L01", "any", 2, 0.5),
     }
-    rows = [ledger_row(1, n, 5, code=code) for n, code in enumerate([*covered, *uncovered, None])]
-    folder = write_tables(tmp_path, ledger_records=[*rows, ledger_row(2, 1, 5, budget=2, code="00000000")])
-    found = rows_of(estimates.unmatched_code_suggestions(spark, folder), "code", "line_code", "basis")
-    assert {code: tuple(rest) for code, *rest in found} == {**uncovered, "00000000": (None, None)}
+    accounts = [*covered, *uncovered, (0, None)]
+    rows = [ledger_row(1, n, 5, budget=budget, code=code) for n, (budget, code) in enumerate(accounts)]
+    result = estimates.unmatched_code_suggestions(spark, write_tables(tmp_path, ledger_records=rows))
+    found = rows_of(result, "budget", "code", "line_code", "basis", "relatives", "agreement")
+    assert {row[:2]: row[2:] for row in found} == uncovered

@@ -1,11 +1,13 @@
 """Properties of the plans that decide whether the jobs hold up on a large cluster."""
 
 from itertools import accumulate
+from unittest import mock
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 
 from levybook import runtime
+from levybook.errors import ConfigurationError
 from levybook.operators.prefix_sum import with_running_sum
 from levybook.plans import allocation, inbox, reports
 from tests.builders import rows_of
@@ -73,7 +75,7 @@ def test_only_a_frame_within_the_size_limit_is_marked_for_broadcast(spark, confi
 
 def test_an_oversized_grid_fails_rather_than_being_cut(spark):
     assert len(spark.range(1).select(runtime.as_array(spark.range(3), limit_rows=3)).first()[0]) == 3
-    with pytest.raises(PySparkException, match="at most 3 rows"):
+    with pytest.raises(Py4JJavaError, match="at most 3 rows"):
         spark.range(1).select(runtime.as_array(spark.range(4), limit_rows=3)).collect()
 
 
@@ -82,6 +84,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert runtime.shared_folder(spark).removeprefix("file:") in path
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(cluster)
+
+
 def test_a_running_sum_spans_the_ranges_of_a_hot_group(spark):
     size = 400_000
     rows = spark.range(size).selectExpr("if(id < 9, 'cold', 'hot') AS key", "id", "abs(hash(id)) AS value")

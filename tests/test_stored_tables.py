@@ -36,6 +36,7 @@ def test_replacing_touches_only_the_named_partitions(spark, out):
     assert rows_of(table.read({None, may_15})) == [(None, 0)]
     assert rows_of(table.read(set())) == []
     assert before <= files_below(out)
+    assert [folder[-10:] for folder in table.obsolete_folders()] == ["2024-05-14", "2024-05-15"]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, out):
@@ -62,6 +63,15 @@ def test_the_second_of_two_writers_is_refused(spark, out):
     assert rows_of(StoredTable(spark, out).read()) == [(MAY_13, 1)]
 
 
+def test_rows_of_another_shape_cannot_join_the_stored_ones(spark, out):
+    table = StoredTable(spark, out)
+    table.append(dated(spark, (MAY_13, 1)))
+    with pytest.raises(StorageError, match="columns"):
+        table.append(spark.range(1))
+    table.overwrite(spark.range(1))
+    assert rows_of(table.read()) == [(0,)]
+
+
 def test_late_files_rebuild_only_their_dates(spark, config, out):
     def refresh(files):
         return InboxTotals(config, out, YEAR).refresh(frame(spark, "statement_files", files))
@@ -85,7 +95,7 @@ def test_a_stopped_batch_of_ledger_rows_counts_once(spark, config, out):
         LedgerTotals(config, out).add_batch(frame(spark, "ledger_records", [ledger_row(batch, 1, amount)]), batch)
 
     add(1, 100)
-    with stop_before_commit("line_totals"):
+    with stop_before_commit("ledger_totals"):
         add(2, 20)
     assert rows_of(LedgerTotals(config, out).read(), "value") == [(100,)]
     add(2, 20)
