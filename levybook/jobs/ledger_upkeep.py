@@ -7,8 +7,8 @@ from levybook.configuration import Configuration
 from levybook.functions.dates import month_of
 from levybook.functions.money import total
 from levybook.jobs.intake import triage_inbox
-from levybook.operators.file_audit import latest_versions
 from levybook.operators.ledger import RECORD_KEY, with_fault
+from levybook.operators.versions import latest_versions
 from levybook.runtime import distinct_dates, lookup, stage, together
 from levybook.sinks import quarantine
 from levybook.sinks.stored_table import StoredTable

@@ -25,8 +25,11 @@ class InboxTotals:
         self.totals = StoredTable(config.spark, f"{out}/inbox_totals", "bank_date", small_partitions=True)
         self.seen_files = StoredTable(config.spark, f"{out}/seen_files")
 
-    def refresh(self, files: DataFrame) -> set[date]:
-        """Catch up with the whole inbox as it is now, and return the dates that were rebuilt."""
+    def refresh(self, files: DataFrame, run_no: int | None = None) -> set[date]:
+        """Catch up with the whole inbox as it is now, and return the dates that were rebuilt.
+
+        Without a ``run_no``, the runs that find new files are numbered from 1.
+        """
         selected = statements.select_statements(files, self._config.offices, self._year)
         # A file that is overwritten in a drop folder keeps its id, but arrives anew.
         delivery = ["file_id", "received_at"]
@@ -41,15 +44,15 @@ class InboxTotals:
         affected = selected.where(is_among("bank_date", named_dates - {None}) | F.col("bank_date").isNull())
         digest = InboxDigest(statements.triage(affected), self._config.rules)
         rebuilt = distinct_dates(new.join(digest.refusals().select("file_id"), "file_id", "left_anti"))
-        run_no = F.lit(self.seen_files.version + 1).alias("run_no")
-        totals = digest.line_totals().where(is_among("bank_date", rebuilt)).select("*", run_no)
+        this_run = F.lit(run_no or self.seen_files.version + 1).alias("run_no")
+        totals = digest.line_totals().where(is_among("bank_date", rebuilt)).select("*", this_run)
         together(
             self._config.spark,
             lambda: quarantine.add(digest.refusals(), self._out, quarantine.STATEMENTS),
             lambda: self.totals.replace(totals, rebuilt),
         )
         # Files count as seen last, so a run that stops earlier is simply done again.
-        self.seen_files.append(new.select("*", run_no))
+        self.seen_files.append(new.select("*", this_run))
         return rebuilt
 
     def read(self) -> DataFrame:

@@ -1,118 +1,15 @@
-"""Comparisons between the statements of an inbox: copies, resends, scopes and layouts."""
+"""What an inbox holds besides sound money: refused files, deleted records and unusual layouts."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levybook.functions import codes
-from levybook.functions.money import or_zero, total, weighted
+from levybook.functions.money import total, weighted
 from levybook.operators.rules import MATCH_FIELDS, match, rule_value
-from levybook.runtime import checkpoint, lookup, stage
+from levybook.runtime import checkpoint
 from levybook.sources import dbase, statements
-from levybook.sources.statements import is_accepted, triage
-
-# Files that agree in these columns are versions of one statement, in this order. They lie in one folder
-# under names that differ in little but the running number, so the size of the inbox does not add to them.
-STATEMENT_KEY = ("folder", "bank_date", "office", "budget", "scope")
-VERSION_ORDER = ("received_at", "file_name", "file_id")
-
-
-def latest_versions(triaged: DataFrame) -> DataFrame:
-    """The latest accepted file of each statement. Spark drops older ones before the shuffle."""
-    newest_first = Window.partitionBy(*STATEMENT_KEY).orderBy(*[F.desc(name) for name in VERSION_ORDER])
-    ranked = triaged.where(is_accepted()).withColumn("age", F.row_number().over(newest_first))
-    return ranked.where(F.col("age") == 1).drop("age")
-
-
-def duplicate_files(selected: DataFrame) -> DataFrame:
-    """The accepted files that repeat an earlier one unchanged. Only a SHA-256 digest is shuffled."""
-    copy = ["bank_date", "office", "budget", "digest"]
-    accepted = triage(selected.withColumn("digest", F.sha2("content", 256))).where(is_accepted())
-    files = stage(accepted.select("file_id", "received_at", *copy, "records", "amount"))
-    originals = lookup(
-        files.groupBy(*copy)
-        .agg(F.min(F.struct("received_at", "file_id"))["file_id"].alias("original_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    return (
-        files.join(originals, copy)
-        .where(F.col("file_id") != F.col("original_id"))
-        .select("file_id", "original_id", "bank_date", "office", "budget", "records", "amount")
-    )
-
-
-def _side_by_side(pairs: DataFrame, keys: Sequence[str], sides: tuple[str, str]) -> DataFrame:
-    """Replace the two ``sides``, columns of raw records, by their sums per section and code."""
-    left, right = sides
-    records = pairs.withColumn("on_the_left", F.size(left)).select(
-        *keys, "on_the_left", F.posexplode_outer(F.concat(left, right)).alias("position", "raw")
-    )
-    is_left = F.col("position") < F.col("on_the_left")
-    return (
-        statements.with_record_fields(records)
-        .groupBy(*keys, "section", "code")
-        .agg(
-            F.sum(F.when(is_left, F.col("amount"))).alias(left),
-            F.sum(F.when(~is_left, F.col("amount"))).alias(right),
-        )
-    )
 
 
-def _resent_versions(selected: DataFrame) -> DataFrame:
-    """The accepted files of statements that came more than once. Names tell which, so no others are decoded."""
-    key = list(STATEMENT_KEY)
-    resent = lookup(selected.groupBy(*key).count().where("count > 1").drop("count"))
-    return triage(selected.join(resent, key, "left_semi")).where(is_accepted())
-
-
-def revision_diff(selected: DataFrame) -> DataFrame:
-    """What each accepted version of a statement changed against the one before it."""
-    versions = _resent_versions(selected)
-    history = Window.partitionBy(*STATEMENT_KEY).orderBy(*VERSION_ORDER)
-    pairs = versions.withColumns(
-        {
-            "previous_id": F.lag("file_id").over(history),
-            "old_amount": F.lag("raw_records").over(history),
-            "new_amount": F.col("raw_records"),
-        }
-    ).where(F.col("previous_id").isNotNull())
-    old, new = F.col("old_amount"), F.col("new_amount")
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    return (
-        _side_by_side(pairs, [*STATEMENT_KEY, "file_id", "previous_id"], ("old_amount", "new_amount"))
-        .where(~old.eqNullSafe(new))
-        .select("file_id", "section", "code", "previous_id", "bank_date", "office", change.alias("change"), old, new)
-    )
-
-
-def compare_scopes(named: DataFrame) -> DataFrame:
-    """The latest consolidated against the latest territorial statement, wherever an office sent both."""
-    key = [name for name in STATEMENT_KEY if name != "scope"]
-    scopes = {"consolidated_amount": codes.CONSOLIDATED_SCOPE, "territorial_amount": codes.TERRITORIAL_SCOPE}
-    candidates = named.where((F.col("kind") == codes.STATEMENT_KIND) & F.col("scope").isin(*scopes.values()))
-    # Names alone tell which statements came in both scopes, and no others are decoded.
-    in_scope = [F.bool_or(F.col("scope") == scope) for scope in scopes.values()]
-    paired = lookup(candidates.groupBy(*key).agg((in_scope[0] & in_scope[1]).alias("both")).where("both"))
-    latest = [
-        F.max_by("raw_records", F.when(F.col("scope") == scope, F.struct(*VERSION_ORDER))).alias(name)
-        for name, scope in scopes.items()
-    ]
-    accepted = triage(candidates.join(paired, key, "left_semi")).where(is_accepted())
-    pairs = accepted.groupBy(*key).agg(*latest).dropna(subset=list(scopes))
-    left, right = scopes
-    return (
-        _side_by_side(pairs, key, (left, right))
-        .groupBy(*key)
-        .agg(
-            total(left).alias(left),
-            total(right).alias(right),
-            F.count_if(or_zero(left) != or_zero(right)).alias("differing"),
-        )
-    )
-
-
-def _line_values(records: DataFrame, rules: DataFrame, name: str) -> DataFrame:
+def line_values(records: DataFrame, rules: DataFrame, name: str) -> DataFrame:
     """What statement records give each line per date and office, as ``name``, and from how many ``files``."""
     figure = ("bank_date", "office", "line_code", "district")
     return (
@@ -124,31 +21,14 @@ def _line_values(records: DataFrame, rules: DataFrame, name: str) -> DataFrame:
     )
 
 
-def consolidated_excess(selected: DataFrame, rules: DataFrame) -> DataFrame:
-    """The money counted twice because a consolidated office's state files load in every scope."""
-    day = ["folder", "bank_date", "office"]
-    state_files = selected.where(F.col("consolidated") & (F.col("budget") == codes.STATE_BUDGET))
-    is_consolidated = F.col("scope") == codes.CONSOLIDATED_SCOPE
-    covered = lookup(triage(state_files.where(is_consolidated)).where(is_accepted()).select(*day).distinct())
-    surplus = triage(state_files.where(~is_consolidated).join(covered, day, "left_semi"))
-    return _line_values(statements.records(surplus), rules, "excess")
-
-
-def superseded_money(selected: DataFrame, rules: DataFrame) -> DataFrame:
-    """The money of accepted statements that a later accepted version has replaced."""
-    history = Window.partitionBy(*STATEMENT_KEY).orderBy(*VERSION_ORDER)
-    replaced = _resent_versions(selected).withColumn("successor", F.lead("file_id").over(history))
-    return _line_values(statements.records(replaced.dropna(subset="successor")), rules, "excess")
-
-
 def refused_money(triaged: DataFrame, rules: DataFrame) -> DataFrame:
     """What the readable records of cut or garbled statements would add to each line."""
-    return _line_values(statements.salvage(triaged), rules, "withheld")
+    return line_values(statements.salvage(triaged), rules, "withheld")
 
 
 def delivery_per_date(triaged: DataFrame, offices: DataFrame) -> DataFrame:
     """Each date with an accepted statement: its files, its refusals and how many offices are still silent."""
-    accepted = is_accepted()
+    accepted = statements.is_accepted()
     return (
         triaged.groupBy("bank_date")
         .agg(

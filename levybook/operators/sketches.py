@@ -1,6 +1,6 @@
 """Profiles of the ledger from mergeable summaries, which tasks build before anything is shuffled."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levybook.functions.dates import month_of
@@ -20,6 +20,11 @@ def amount_quantiles(rows: DataFrame, accuracy: int = 4000) -> DataFrame:
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its input; a merged one does not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def active_accounts(rows: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Distinct accounts that moved money per district: in each month, and in the year up to it.
 
@@ -37,8 +42,8 @@ def active_accounts(rows: DataFrame, precision_bits: int = 14) -> DataFrame:
             "district",
             "month",
             "records",
-            F.hll_sketch_estimate("sketch").alias("accounts"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(year_so_far)).alias("accounts_year_to_date"),
+            _estimate(F.col("sketch")).alias("accounts"),
+            _estimate(F.hll_union_agg("sketch").over(year_so_far)).alias("accounts_year_to_date"),
         )
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from levybook.configuration import Configuration
 from levybook.jobs import intake
-from levybook.operators import file_audit, ledger
+from levybook.operators import file_audit, ledger, versions
 from levybook.plans.dataset import INBOX_YEAR, Dataset, output_folder
 from levybook.sources import dbase, statements
 from levybook.sources.inbox import open_inbox
@@ -60,7 +60,7 @@ def refused_statement_exposure(spark: SparkSession, data_dir: str, *, year: int
 def superseded_statement_impact(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
     """The money that the report still counts from statements that a later version has replaced."""
     data = Dataset(spark, data_dir)
-    return file_audit.superseded_money(data.selected_statements(year), data.config.rules)
+    return versions.superseded_money(data.selected_statements(year), data.config.rules)
 
 
 def statement_bad_records(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
@@ -91,21 +91,21 @@ def deleted_record_impact(spark: SparkSession, data_dir: str, *, year: int = INB
 
 def duplicate_statement_files(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
     """Statements delivered more than once unchanged, and the money that is counted again for them."""
-    return file_audit.duplicate_files(Dataset(spark, data_dir).selected_statements(year))
+    return versions.duplicate_files(Dataset(spark, data_dir).selected_statements(year))
 
 
 def statement_revision_diff(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
     """What changed, code by code, each time that an office sent a statement again."""
-    return file_audit.revision_diff(Dataset(spark, data_dir).selected_statements(year))
+    return versions.revision_diff(Dataset(spark, data_dir).selected_statements(year))
 
 
 def consolidated_double_count(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
     """The money counted twice because a consolidated office's state files load in every scope."""
     data = Dataset(spark, data_dir)
-    return file_audit.consolidated_excess(data.selected_statements(year), data.config.rules)
+    return versions.consolidated_excess(data.selected_statements(year), data.config.rules)
 
 
 def scope_reconciliation(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
     """An office's consolidated against its territorial statement, to show what its flag decides."""
     data = Dataset(spark, data_dir)
-    return file_audit.compare_scopes(statements.decode_names(data.inbox(), data.config.offices, year))
+    return versions.compare_scopes(statements.decode_names(data.inbox(), data.config.offices, year))

@@ -30,8 +30,8 @@ def late_file_rerun(
     """Store the inbox's totals as of a first run, then rebuild only the dates that later files touch."""
     data = Dataset(spark, data_dir)
     totals = InboxTotals(data.config, output_folder(spark, out), year)
-    totals.refresh(data.inbox().where(received_between(None, first_run_at)))
-    totals.refresh(data.inbox())
+    totals.refresh(data.inbox().where(received_between(None, first_run_at)), run_no=1)
+    totals.refresh(data.inbox(), run_no=2)
     return totals.read()
 
 

@@ -8,9 +8,9 @@ from levybook.functions.codes import LOCAL_BUDGET, STATE_BUDGET
 from levybook.functions.dates import is_among, month_of, reporting_deadline
 from levybook.jobs.intake import triage_inbox
 from levybook.operators.digest import InboxDigest
-from levybook.operators.file_audit import STATEMENT_KEY, VERSION_ORDER
 from levybook.operators.layout import MAIN, in_block
 from levybook.operators.report import REPORT_COLUMNS, cross_table, in_units
+from levybook.operators.versions import STATEMENT_KEY, VERSION_ORDER
 from levybook.runtime import checkpoint, distinct_dates, spread, together
 from levybook.sinks import quarantine
 from levybook.sinks.merges import accumulate, upsert

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from levybook.models import forecast, lateness, peers, suggestions
-from levybook.operators import clipping, rules
+from levybook.operators import clipping, rules, sketches
 from levybook.plans import estimates, reports
 from levybook.plans.dataset import Dataset
 from tests.builders import ledger_row, rows_of, write_tables
@@ -49,6 +49,15 @@ def test_account_counts_are_within_five_percent(spark, data_dir):
     assert [row[3:] for row in rows] == [pytest.approx(row[3:], rel=0.05, abs=2) for row in exact]
 
 
+def test_account_counts_do_not_depend_on_repeats_or_row_order(spark):
+    rows = spark.range(40_000, numPartitions=1).selectExpr(
+        "make_date(2024, 1 + int(id % 2), 1) AS bank_date", "83 AS district", "'101' AS office", "0 AS budget",
+        "'1' AS section", "string(id) AS code", "1 AS amount",
+    )
+    scattered = rows.union(rows).repartition(50)
+    assert rows_of(sketches.active_accounts(scattered)) == rows_of(sketches.active_accounts(rows))
+
+
 def test_balanced_units_add_up_in_every_direction(spark, data_dir):
     rows = rows_of(reports.balanced_rounding(spark, data_dir))
     exact = select(data_dir, "SELECT monthly.* FROM monthly JOIN lines USING (line_code) WHERE block = 'main'")
