@@ -2,6 +2,9 @@
 
 Those that write take an ``out`` folder, and use a new one in the shared folder if none is given.
 Those that take an ``inbox`` read it in place of the inbox tables; it may be a folder of plain files.
+
+Unless a query says otherwise, money is in minor units, and the ledger history means its usable rows:
+those with a date, an amount and a configured office, repeats included.
 """
 
 import inspect

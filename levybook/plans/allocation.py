@@ -19,7 +19,10 @@ def rule_filter(
     article: str | None = None,
     district: int | None = None,
 ) -> DataFrame:
-    """Drill down to the ledger rows that one ad hoc rule selects."""
+    """Drill down to the ledger rows that one ad hoc rule selects.
+
+    A field that is ``None`` matches anything. Rows come as often as they are stored.
+    """
     rows = Dataset(spark, data_dir).usable_rows()
     selected = rules.select_rows(
         rows, budget=budget, chapter=chapter, section=section, paragraph=paragraph, article=article, district=district
@@ -36,60 +39,91 @@ def rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weighted sum that each rule yields per day and district."""
+    """The weighted sum that each rule yields per day and district.
+
+    A rule is named by its entry and its position there. ``amount`` is unweighted and ``value`` weighted.
+    """
     data = Dataset(spark, data_dir)
     return rules.rule_totals(data.usable_rows(), data.config.rules)
 
 
 def line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each district received on each report line each day."""
+    """How much each district received on each report line each day.
+
+    One row wherever a rule matched, also for lines outside the layout and for sums of 0.
+    """
     return Dataset(spark, data_dir).line_totals()
 
 
 def unknown_offices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger money from offices that the configuration lacks."""
+    """Ledger money from offices that the configuration lacks.
+
+    One row per such office, counting all its rows, also those without a date or an amount.
+    """
     data = Dataset(spark, data_dir)
     return ledger.unknown_offices(data.ledger(), data.config.offices)
 
 
 def unmatched_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The money that no rule picks up, and that therefore drops out of every report."""
+    """The money that no rule picks up, and that therefore drops out of every report.
+
+    One row per account, which is a district, budget, section and code.
+    """
     data = Dataset(spark, data_dir)
     return coverage.unmatched_receipts(data.usable_rows(), data.config.rules)
 
 
 def allocation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each account's shares add up to one across the state and town budget totals."""
+    """Whether each account's shares add up to one across the state and town budget totals.
+
+    ``verdict`` is ``none``, ``under``, ``full`` or ``over``, and ``unallocated`` the money that is left over.
+    """
     data = Dataset(spark, data_dir)
     return coverage.allocation_coverage(data.usable_rows(), data.config.rules, data.config.subtotals)
 
 
 def ledger_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A bridge from each day's ledger total to its printed main lines, naming where every unit goes."""
+    """A bridge from each day's ledger total to its printed main lines, naming where every unit goes.
+
+    Each row of the ledger falls into exactly one of five buckets. ``weighting`` is what shares and repeated
+    counting then make of the last one, ``in_main``.
+    """
     data = Dataset(spark, data_dir)
     return coverage.reconcile(data.ledger(), data.config.offices, data.config.rules, data.config.layout)
 
 
 def rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of rules that count the same records, and how much money they share."""
+    """The pairs of rules that count the same records, and how much money they share.
+
+    ``same_line`` marks the pairs that count money twice within one line, which is rarely intended.
+    """
     data = Dataset(spark, data_dir)
     return coverage.rule_overlaps(data.usable_rows(), data.config.rules)
 
 
 def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much and how recently each rule is used, to find dead and stale ones."""
+    """How much and how recently each rule is used, to find dead and stale ones.
+
+    Every rule has a row. ``idle_days`` runs from its last match to the last date of the ledger.
+    """
     data = Dataset(spark, data_dir)
     return coverage.rule_usage(data.usable_rows(), data.config.rules)
 
 
 def linked_line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of lines that share receipts, and so must be looked at together when a share changes."""
+    """The groups of lines that share receipts, and so must be looked at together when a share changes.
+
+    One row per line of the rule file. A group is named after its smallest line; ``links`` counts direct links.
+    """
     data = Dataset(spark, data_dir)
     return coverage.linked_lines(data.usable_rows(), data.config.rules, data.config.table("tax_rules"))
 
 
 def rule_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly figures of the whole history that the proposed rules would change."""
+    """The monthly figures of the whole history that the proposed rules would change.
+
+    The proposal is applied as it stands, faults included. Figures that stay equal give no row.
+    """
     data = Dataset(spark, data_dir)
     proposed = rules.flatten(data.config.table("draft_rules"))
     return coverage.restatement(data.usable_rows(), data.config.rules, proposed)

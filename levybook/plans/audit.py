@@ -7,43 +7,69 @@ from levybook.plans.dataset import Dataset
 
 
 def largest_receipts(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
-    """The largest receipts and the largest refunds of each district and month."""
+    """The largest receipts and the largest refunds of each district and month.
+
+    A replayed record counts once, and of equal amounts the earlier statement and record places first.
+    """
     return record_audit.largest_records(Dataset(spark, data_dir).usable_rows(), top)
 
 
 def refund_matching(spark: SparkSession, data_dir: str, *, within_days: int = 30) -> DataFrame:
-    """Each refund traced to the latest earlier receipt that it reverses, if there is one."""
+    """Each refund traced to the latest earlier receipt that it reverses, if there is one.
+
+    The receipt has the same office, budget and code and exactly the opposite amount. It may serve several
+    refunds.
+    """
     return record_audit.match_refunds(Dataset(spark, data_dir).usable_rows(), within_days)
 
 
 def monetary_unit_sample(spark: SparkSession, data_dir: str, *, draws: int = 200) -> DataFrame:
-    """A systematic sample of each district's receipts, in which a record's chance grows with its amount."""
+    """A systematic sample of each district's receipts, in which a record's chance grows with its amount.
+
+    ``step`` is the district's total divided by ``draws``. A receipt of at least one step is always drawn.
+    """
     return record_audit.monetary_unit_sample(Dataset(spark, data_dir).usable_rows(), draws)
 
 
 def clipped_amount_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normal range of single receipts per office and chapter, with extreme amounts set aside."""
+    """The normal range of single receipts per office and chapter, with extreme amounts set aside.
+
+    Amounts whose logarithm is over three deviations from the mean are dropped, again and again until none is.
+    """
     return clipping.clipped_baselines(Dataset(spark, data_dir).usable_rows())
 
 
 def daily_revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a district's receipts on a line are far from what is usual for it."""
+    """The days on which a district's receipts on a line are far from what is usual for it.
+
+    ``usual`` is the median of a series of at least ten days, and ``spread`` the median distance from it. A day
+    is flagged beyond ten spreads.
+    """
     return trends.outliers(Dataset(spark, data_dir).line_totals())
 
 
 def missing_statement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of business days on which a configured office has no statement for a budget."""
+    """The runs of business days on which a configured office has no statement for a budget.
+
+    Business days are the weekdays that occur in the ledger. An ``ongoing`` run includes the last of them.
+    """
     data = Dataset(spark, data_dir)
     return delivery.statement_gaps(data.ledger(), data.config.offices)
 
 
 def office_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly scorecard of how promptly each office delivers its statements."""
+    """A monthly scorecard of how promptly each office delivers its statements.
+
+    A delay is counted in calendar days from the bank date, and two or more make a statement late.
+    """
     data = Dataset(spark, data_dir)
     return delivery.timeliness(delivery.statement_delays(data.ledger(), data.config.offices))
 
 
 def late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's figures as known at the reporting deadline, against the final ones."""
+    """Each day's figures as known at the reporting deadline, against the final ones.
+
+    The deadline is noon of the next day. One row per date, line and district that a later row touched.
+    """
     data = Dataset(spark, data_dir)
     return delivery.late_revisions(data.usable_rows(), data.config.rules)

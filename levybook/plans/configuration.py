@@ -13,14 +13,21 @@ def rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_skeleton(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report without money: ordered lines, inserted subtotals, row numbers and styles."""
+    """The report without money: ordered lines, inserted subtotals, row numbers and styles.
+
+    A row has either a ``line_code`` or a ``subtotal_id``; ``members`` counts the lines that it adds up.
+    """
     members = F.size("line_codes").alias("members")
     rows = Configuration(spark, data_dir).styled_rows
     return rows.select("block", "row_no", "line_code", "subtotal_id", "name", members, "style")
 
 
 def configuration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loose ends between the configuration tables that would leave money or rows out of the report."""
+    """Loose ends between the configuration tables that would leave money or rows out of the report.
+
+    One row per kind of finding and the line, district, subtotal or style concerned. A missing table or a
+    repeated key is an error instead.
+    """
     config = Configuration(spark, data_dir)
     config.validate()
     return config_checks.audit(
@@ -34,6 +41,9 @@ def configuration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def draft_rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every way in which the proposed rule file breaks the rule format."""
+    """Every way in which the proposed rule file breaks the rule format.
+
+    One row per problem of an entry or clause, so an empty result means that the file can go into force.
+    """
     config = Configuration(spark, data_dir)
     return config_checks.rule_file_problems(config.table("draft_rules"), config.layout, config.offices)

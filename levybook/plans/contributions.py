@@ -13,14 +13,20 @@ from levybook.sources.statements import is_accepted
 
 
 def archive_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, validate and total the entries of configured offices in every archive."""
+    """List, validate and total the entries of configured offices in every archive.
+
+    An entry is ``corrupt``, ``short``, has a ``bad_amount`` or is ``sound``; only a sound one has totals.
+    """
     data = Dataset(spark, data_dir)
     members = archives.members(data.triaged_archives(), data.config.offices)
     return members.select("archive_id", "entry_no", "entry_name", "office", "status", "records", "amount")
 
 
 def archive_triage(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Accept or refuse each archive, and quarantine the refused ones with their reason."""
+    """Accept or refuse each archive, and quarantine the refused ones with their reason.
+
+    An archive is refused as ``not_zip``, or as ``damaged`` if an entry of a configured office is unsound.
+    """
     data = Dataset(spark, data_dir)
     verdicts = intake.judge_archives(data.archives(), data.config, output_folder(spark, out))
     return verdicts.select("archive_id", "bank_date", "status", "entries", "counted", "damaged")
@@ -33,7 +39,10 @@ def contribution_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contribution_record_load(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Load the single payments of the accepted archives into a table, and return it."""
+    """Load the single payments of the accepted archives into a table, and return it.
+
+    The table is divided by bank date. An archive loads wholly or not at all, and only once.
+    """
     data = Dataset(spark, data_dir)
     return intake.load_contributions(data.archives(), data.config, output_folder(spark, out)).read()
 
@@ -41,7 +50,10 @@ def contribution_record_load(spark: SparkSession, data_dir: str, *, out: str | N
 def contribution_to_tax_ratio(
     spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR, budget: int = STATE_BUDGET, chapter: str = "4130"
 ) -> DataFrame:
-    """Each district's monthly contributions against its wage levy; both follow wages, so they should agree."""
+    """Each district's monthly contributions against its wage levy; both follow wages, so they should agree.
+
+    ``budget`` and ``chapter`` say which records are the wage levy. A side without records is null, not 0.
+    """
     data = Dataset(spark, data_dir)
     entries = archives.members(data.triaged_archives().where(is_accepted()), data.config.offices)
     contributions = entries.where(F.col("records") > 0).select("bank_date", "district", F.col("amount").alias("paid"))

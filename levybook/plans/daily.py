@@ -50,7 +50,11 @@ def daily_run(
 def daily_revenue_report(
     spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
-    """Each day's revenue report from the raw statements, with subtotals and styles, in whole units."""
+    """Each day's revenue report from the raw statements, with subtotals and styles, in whole units.
+
+    Every date with an accepted statement gets all main rows, with 0 where there is no money. Refused statements
+    go to the quarantine.
+    """
     data = Dataset(spark, data_dir)
     data.config.validate()
     report = _exact_report(data, in_block(data.config.styled_rows, MAIN), year, output_folder(spark, out))
@@ -60,7 +64,10 @@ def daily_revenue_report(
 def daily_footer_report(
     spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
-    """Each day's footer: lines for information that reweight money of the main report."""
+    """Each day's footer: lines for information that reweight money of the main report.
+
+    It has the dates and district columns of the main report, but neither subtotals nor styles.
+    """
     data = Dataset(spark, data_dir)
     report = _exact_report(data, in_block(detail_rows(data.config.layout), FOOTER), year, output_folder(spark, out))
     row_no = (F.col("line_position") + 1).alias("row_no")
@@ -70,7 +77,10 @@ def daily_footer_report(
 def contribution_daily_total(
     spark: SparkSession, data_dir: str, *, inbox: str | None = None, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
-    """Each day's social contribution from the raw archives: the figure printed under the report."""
+    """Each day's social contribution from the raw archives: the figure printed under the report.
+
+    One row per date with an archive. Refused archives add nothing and go to the quarantine.
+    """
     zips = open_inbox(spark, inbox or data_dir, year).contribution_archives()
     return archives.daily_total(intake.judge_archives(zips, Configuration(spark, data_dir), output_folder(spark, out)))
 
@@ -78,7 +88,10 @@ def contribution_daily_total(
 def html_report_publish(
     spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Publish one HTML page per bank date, and return what the written pages show."""
+    """Publish one HTML page per bank date, and return what the written pages show.
+
+    One row per row of a page's main table, footer and contribution, with the figures as printed.
+    """
     data, out = Dataset(spark, data_dir), output_folder(spark, out)
     daily.run(data.inbox(), data.archives(), data.config, out, daily.RunOptions(year, run_date, allow_empty_inbox=True))
     return html.read_pages(spark, f"{out}/{daily.REPORTS_FOLDER}")
@@ -87,7 +100,10 @@ def html_report_publish(
 def xml_report_export(
     spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
-    """Export one XML exchange file per bank date, and return what the written files hold."""
+    """Export one XML exchange file per bank date, and return what the written files hold.
+
+    One row per main report row, in exact minor units. The files are encoded as windows-1251.
+    """
     data, out = Dataset(spark, data_dir), output_folder(spark, out)
     folder = f"{out}/{daily.REPORTS_FOLDER}"
     documents.publish(xml.exchange_files(_exact_report(data, data.config.report_rows, year, out)), folder)
@@ -97,7 +113,10 @@ def xml_report_export(
 def daily_snapshot_save(
     spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
-    """Save each date's ledger and totals, save the latest date once more, and measure what is stored."""
+    """Save each date's ledger and totals, save the latest date once more, and measure what is stored.
+
+    Five rows per date, one for each saved table. The second save must leave all of them as they were.
+    """
     data, out = Dataset(spark, data_dir), output_folder(spark, out)
     config, snapshots = data.config, Snapshots(spark, f"{out}/{daily.SNAPSHOTS_FOLDER}")
     digest = intake.digest_statements(data.inbox(), config, year, out)

@@ -11,54 +11,86 @@ from levybook.plans.dataset import Dataset
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and upper quantiles of amounts per year and chapter, for setting thresholds."""
+    """Approximate median and upper quantiles of amounts per year and chapter, for setting thresholds.
+
+    Each quantile is an amount that occurs; its rank is off by less than a thousandth of ``records``.
+    """
     return sketches.amount_quantiles(Dataset(spark, data_dir).usable_rows())
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate number of accounts that moved money per district, in a month and in its year so far."""
+    """The approximate number of accounts that moved money per district, in a month and in its year so far.
+
+    An account here is an office, budget, section and code. The estimates are typically within 1%.
+    """
     return sketches.active_accounts(Dataset(spark, data_dir).usable_rows())
 
 
 def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of office and code that fill at least a thousandth of the ledger's records."""
+    """The pairs of office and code that fill at least a thousandth of the ledger's records.
+
+    An estimate would do for this, but exact counts cost no more, so ``estimated_records`` has no error.
+    """
     return sketches.frequent_codes(Dataset(spark, data_dir).usable_rows())
 
 
 def line_trend_fit(spark: SparkSession, data_dir: str, *, origin: date = date(2023, 1, 1)) -> DataFrame:
-    """A straight-line trend through each line's daily receipts in each district."""
+    """A straight-line trend through each line's daily receipts in each district.
+
+    ``slope`` is in major units per day, and ``intercept`` the value at ``origin``. Days without a match are no
+    points.
+    """
     return trends.straight_line_fit(Dataset(spark, data_dir).line_totals(), origin)
 
 
 def month_end_projection(spark: SparkSession, data_dir: str, *, month: date = date(2024, 9, 1)) -> DataFrame:
-    """A month's receipts projected from its first half, by how the earlier months ended."""
+    """A month's receipts projected from its first half, by how the earlier months ended.
+
+    One row per line and district, in major units, with the ``actual`` outcome to compare with.
+    """
     return trends.month_end_projection(Dataset(spark, data_dir).line_totals(), month)
 
 
 def missing_day_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts behind missing statements, estimated from the office's size and the day's activity."""
+    """The receipts behind missing statements, estimated from the office's size and the day's activity.
+
+    One row per office and weekday without receipts, provided that both have some elsewhere.
+    """
     return delivery.missing_day_estimates(Dataset(spark, data_dir).usable_rows())
 
 
 def line_revenue_forecast(spark: SparkSession, data_dir: str, *, start: date = date(2024, 9, 1)) -> DataFrame:
-    """Each main line's daily receipts from ``start`` on, forecast from its history and the calendar."""
+    """Each main line's daily receipts from ``start`` on, forecast from its history and the calendar.
+
+    Nothing dated from ``start`` on is learnt from, so ``actual`` shows how the forecast and a plain median
+    fare.
+    """
     data = Dataset(spark, data_dir)
     actuals = forecast.daily_actuals(data.usable_rows(), data.config.rules, in_block(data.config.layout, MAIN))
     return forecast.forecast_lines(actuals, start)
 
 
 def late_statement_risk(spark: SparkSession, data_dir: str, *, start: date = date(2024, 7, 1)) -> DataFrame:
-    """The chance that each statement from ``start`` on is late, to mark reports that are likely to change."""
+    """The chance that each statement from ``start`` on is late, to mark reports that are likely to change.
+
+    Only earlier statements are learnt from, so ``late`` shows how the ``risk`` and the ``base_rate`` fare.
+    """
     data = Dataset(spark, data_dir)
     return lateness.late_risk(delivery.statement_delays(data.ledger(), data.config.offices), start)
 
 
 def office_mix_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:
-    """A peer group for each office, by the mix of taxes that it reports."""
+    """A peer group for each office, by the mix of taxes that it reports.
+
+    A large ``distance`` marks an office that is unlike even its peers.
+    """
     return peers.peer_groups(Dataset(spark, data_dir).usable_rows(), clusters)
 
 
 def unmatched_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A main line for each code that no rule covers, learnt from the codes that the rules do cover."""
+    """A main line for each code that no rule covers, learnt from the codes that the rules do cover.
+
+    ``basis`` says how close the covered relatives are, and ``agreement`` how much of their vote the line won.
+    """
     data = Dataset(spark, data_dir)
     return suggestions.suggestions_for_unmatched(data.usable_rows(), data.config.rules, data.config.layout)

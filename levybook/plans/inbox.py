@@ -11,7 +11,10 @@ from levybook.sources.inbox import open_inbox
 
 
 def statement_select(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
-    """What each inbox file's name says, and whether the file belongs in the report."""
+    """What each inbox file's name says, and whether the file belongs in the report.
+
+    A name of any other shape than ``FT010BL1.360`` has null fields and is not selected.
+    """
     data = Dataset(spark, data_dir)
     named = statements.decode_names(data.inbox(), data.config.offices, year)
     return named.select("file_id", "file_name", "budget", "scope", "kind", "office", "bank_date", "selected")
@@ -20,7 +23,11 @@ def statement_select(spark: SparkSession, data_dir: str, *, year: int = INBOX_YE
 def statement_file_triage(
     spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
-    """Accept or refuse each selected statement, and quarantine the refused ones with their reason."""
+    """Accept or refuse each selected statement, and quarantine the refused ones with their reason.
+
+    ``status`` is ``accepted`` or the first that applies of ``unknown_office``, ``bad_date``, ``bad_header``,
+    ``truncated`` and ``bad_amount``.
+    """
     data = Dataset(spark, data_dir)
     verdicts = intake.judge_statements(data.inbox(), data.config, year, output_folder(spark, out))
     return verdicts.select("file_id", "office", "bank_date", "status", "records", "amount")
@@ -34,7 +41,10 @@ def statement_scan(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR
 def statement_ledger_load(
     spark: SparkSession, data_dir: str, *, inbox: str | None = None, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
-    """Load the accepted statements into a ledger table with one typed row per record, and return it."""
+    """Load the accepted statements into a ledger table with one typed row per record, and return it.
+
+    The table is divided by bank date. A file loads wholly or not at all, and only once.
+    """
     files = open_inbox(spark, inbox or data_dir, year).statement_files()
     return intake.load_statements(files, Configuration(spark, data_dir), year, output_folder(spark, out)).read()
 
@@ -64,12 +74,19 @@ def superseded_statement_impact(spark: SparkSession, data_dir: str, *, year: int
 
 
 def statement_bad_records(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
-    """The broken records inside refused statements, for the office that must send them again."""
+    """The broken records inside refused statements, for the office that must send them again.
+
+    ``reason`` is ``blank`` or ``not_integer`` for an amount, whose bytes are shown in hexadecimal, and ``cut``
+    for the first record that a truncated file lacks.
+    """
     return statements.bad_records(statements.triage(Dataset(spark, data_dir).selected_statements(year)))
 
 
 def dbf_header_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dBASE header of every inbox file, beside the file's real size."""
+    """The dBASE header of every inbox file, beside the file's real size.
+
+    ``spare_bytes`` is negative for a cut file, and ``end_mark`` says whether the closing byte is there.
+    """
     return dbase.header_profile(Dataset(spark, data_dir).inbox())
 
 
@@ -79,33 +96,51 @@ def dbf_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_layout_drift(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
-    """The field layouts that offices declare, and whether the fixed byte offsets hold for them."""
+    """The field layouts that offices declare, and whether the fixed byte offsets hold for them.
+
+    One row per office and layout among the selected files. ``usual`` marks the most common layout overall.
+    """
     return file_audit.layout_drift(Dataset(spark, data_dir).selected_statements(year))
 
 
 def deleted_record_impact(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
-    """How far line totals would move if records flagged as deleted, which count, were skipped."""
+    """How far line totals would move if records flagged as deleted, which count, were skipped.
+
+    One row per date, line and district that a deleted record feeds, with its value with and without them.
+    """
     data = Dataset(spark, data_dir)
     return file_audit.deleted_record_impact(data.statement_records(year), data.config.rules)
 
 
 def duplicate_statement_files(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
-    """Statements delivered more than once unchanged, and the money that is counted again for them."""
+    """Statements delivered more than once unchanged, and the money that is counted again for them.
+
+    Copies agree in date, office, budget and every byte. Each but the first received gives a row.
+    """
     return versions.duplicate_files(Dataset(spark, data_dir).selected_statements(year))
 
 
 def statement_revision_diff(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
-    """What changed, code by code, each time that an office sent a statement again."""
+    """What changed, code by code, each time that an office sent a statement again.
+
+    Each accepted version is compared with the one before it; a resend without changes gives no rows.
+    """
     return versions.revision_diff(Dataset(spark, data_dir).selected_statements(year))
 
 
 def consolidated_double_count(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
-    """The money counted twice because a consolidated office's state files load in every scope."""
+    """The money counted twice because a consolidated office's state files load in every scope.
+
+    That is the money of its other state files on days when the same folder also has a consolidated one.
+    """
     data = Dataset(spark, data_dir)
     return versions.consolidated_excess(data.selected_statements(year), data.config.rules)
 
 
 def scope_reconciliation(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
-    """An office's consolidated against its territorial statement, to show what its flag decides."""
+    """An office's consolidated against its territorial statement, to show what its flag decides.
+
+    One row per folder, date, office and budget with both: the two sums, and how many accounts differ.
+    """
     data = Dataset(spark, data_dir)
     return versions.compare_scopes(statements.decode_names(data.inbox(), data.config.offices, year))

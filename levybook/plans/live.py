@@ -26,7 +26,10 @@ def stream_daily_report(
 def stream_latest_statements(
     spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
-    """Track the current version of every statement as resends and corrections arrive."""
+    """Track the current version of every statement as resends and corrections arrive.
+
+    ``correction`` is how much the current version's sum differs from the first one's.
+    """
     data = Dataset(spark, data_dir)
     return replay(inbox.LatestStatements(data.config, output_folder(spark, out), year), data.inbox())
 
@@ -34,7 +37,10 @@ def stream_latest_statements(
 def stream_budget_pairing(
     spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
-    """Tell, as files arrive, whether each office has delivered both budgets' statements for a day."""
+    """Tell, as files arrive, whether each office has delivered both budgets' statements for a day.
+
+    ``status`` is ``state_only``, ``local_only``, or with both ``on_time`` or ``late`` by noon of the next day.
+    """
     data = Dataset(spark, data_dir)
     return replay(inbox.BudgetPairing(data.config, output_folder(spark, out), year), data.inbox())
 
@@ -58,6 +64,9 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str, *, out: str | Non
 
 
 def stream_unmatched_code_alerts(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Raise one alert for each code that arrives with money which no rule covers."""
+    """Raise one alert for each code that arrives with money which no rule covers.
+
+    Returns each such budget and code with when and where it first arrived, and its money so far.
+    """
     data = Dataset(spark, data_dir)
     return replay(ledger.UnmatchedCodeAlerts(data.config, output_folder(spark, out)), data.ledger())

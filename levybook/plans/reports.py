@@ -15,21 +15,30 @@ def _daily_totals(data: Dataset) -> DataFrame:
 
 
 def district_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unrounded daily cross table of layout lines by report district."""
+    """The unrounded daily cross table of layout lines by report district.
+
+    Every date with a usable row gets every line of both blocks, with 0 where there is no money.
+    """
     data = Dataset(spark, data_dir)
     grid = report.cross_table(_daily_totals(data), detail_rows(data.config.layout))
     return grid.select("bank_date", "line_code", "block", "line_position", "name", *REPORT_COLUMNS)
 
 
 def named_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every named subtotal, printed or not, per day and district."""
+    """Every named subtotal, printed or not, per day and district.
+
+    Every date and district with a usable row gets every subtotal, in exact minor units.
+    """
     data = Dataset(spark, data_dir)
     grid = report.per_group(_daily_totals(data), data.config.subtotals, ["bank_date", "district"])
     return grid.select("bank_date", "district", "subtotal_id", "name", "value")
 
 
 def all_district_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily main report for every district of the office list, in place of fixed columns."""
+    """The daily main report for every district of the office list, in place of fixed columns.
+
+    One row per date, district and main report row, with the exact ``value`` and the printed ``units``.
+    """
     data = Dataset(spark, data_dir)
     districts = data.config.offices.select("district").distinct()
     grid = report.long_table(_daily_totals(data), in_block(data.config.report_rows, MAIN), districts)
@@ -37,7 +46,10 @@ def all_district_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily line values for each configured group of districts."""
+    """Daily line values for each configured group of districts.
+
+    Groups may overlap or be empty. ``units`` is rounded after the districts have been added.
+    """
     data = Dataset(spark, data_dir)
     groups = data.config.table("district_groups")
     totals = report.group_totals(_daily_totals(data), groups)
@@ -54,14 +66,20 @@ def monthly_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rounding_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The printed totals that are not the sum of the printed cells, because each is rounded alone."""
+    """The printed totals that are not the sum of the printed cells, because each is rounded alone.
+
+    ``across`` is the gap to the row's district cells, and ``down`` the gap to a subtotal's member lines.
+    """
     data = Dataset(spark, data_dir)
     grid = report.cross_table(_daily_totals(data), in_block(data.config.report_rows, MAIN))
     return report.rounding_differences(grid).select("bank_date", "row_no", "name", "shown_total", "across", "down")
 
 
 def balanced_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's main lines by district in whole units whose rows, columns and total still add up."""
+    """Each month's main lines by district in whole units whose rows, columns and total still add up.
+
+    Each cell and each sum is rounded either down or up, so not always to the nearest unit.
+    """
     data = Dataset(spark, data_dir)
     rows = data.usable_rows().withColumn("month", month_of())
     totals = line_totals(rows, data.config.main_rules, ("month", "line_code", "district"))
@@ -69,28 +87,43 @@ def balanced_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_to_date_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running receipts of each line and district: month to date, year to date and the last 30 days."""
+    """Running receipts of each line and district: month to date, year to date and the last 30 days.
+
+    There is a row for each day on which the line had a match in the district.
+    """
     return periods.running_totals(Dataset(spark, data_dir).line_totals())
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's monthly receipts per district against the same month a year earlier."""
+    """Each line's monthly receipts per district against the same month a year earlier.
+
+    Only months that have data in both years are compared. ``growth`` is null when the earlier value is 0.
+    """
     data = Dataset(spark, data_dir)
     return periods.year_over_year(data.usable_rows(), data.config.rules)
 
 
 def line_change_drivers(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
-    """Each line's change from month to month, explained by the offices and codes that moved most."""
+    """Each line's change from month to month, explained by the offices and codes that moved most.
+
+    ``place`` ranks them by the size of their change, up or down; those that did not move are left out.
+    """
     data = Dataset(spark, data_dir)
     return periods.biggest_movers(data.usable_rows(), data.config.rules, top)
 
 
 def district_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The districts ranked by their monthly receipts on each main line, with their share of it."""
+    """The districts ranked by their monthly receipts on each main line, with their share of it.
+
+    Equal values share a place. Refunds can push a share below 0 or above 1.
+    """
     data = Dataset(spark, data_dir)
     return periods.rank_districts(data.usable_rows(), data.config.main_rules)
 
 
 def classification_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly receipts and refunds at every level of the budget classification, before any rule."""
+    """Monthly receipts and refunds at every level of the budget classification, before any rule.
+
+    A code that is not eight digits counts as ``unclassified``, so the chapters and that add up to the budget.
+    """
     return periods.classification_rollup(Dataset(spark, data_dir).usable_rows())

@@ -27,7 +27,10 @@ def late_file_rerun(
     year: int = INBOX_YEAR,
     first_run_at: datetime = datetime(2024, 11, 15, 8),
 ) -> DataFrame:
-    """Store the inbox's totals as of a first run, then rebuild only the dates that later files touch."""
+    """Store the inbox's totals as of a first run, then rebuild only the dates that later files touch.
+
+    Returns the stored line totals, in which ``run_no`` tells the run that last wrote each date.
+    """
     data = Dataset(spark, data_dir)
     totals = InboxTotals(data.config, output_folder(spark, out), year)
     totals.refresh(data.inbox().where(received_between(None, first_run_at)), run_no=1)
@@ -36,7 +39,10 @@ def late_file_rerun(
 
 
 def line_totals_incremental_merge(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Build stored line totals from four batches of the ledger, the third offered twice as after a stop."""
+    """Build stored line totals from four batches of the ledger, the third offered twice as after a stop.
+
+    Returns the stored totals, with the first and the last batch that added to each.
+    """
     data = Dataset(spark, data_dir)
     totals = LedgerTotals(data.config, output_folder(spark, out))
     for batch in (1, 2, 3, 3, 4):
@@ -47,7 +53,10 @@ def line_totals_incremental_merge(spark: SparkSession, data_dir: str, *, out: st
 def report_backfill_resume(
     spark: SparkSession, data_dir: str, *, out: str | None = None, stop_before: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Rebuild every date's report from the ledger history, stopping once and resuming."""
+    """Rebuild every date's report from the ledger history, stopping once and resuming.
+
+    Returns the stored main and footer rows, in which ``attempt`` tells who finished each date.
+    """
     data, out = Dataset(spark, data_dir), output_folder(spark, out)
     backfill(data.ledger(), data.config, out, stop_before)
     return backfill(data.ledger(), data.config, out).read()
@@ -56,7 +65,11 @@ def report_backfill_resume(
 def ledger_statement_upsert(
     spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
-    """Merge the inbox into a copy of the ledger: new statements are added and reissued ones replace."""
+    """Merge the inbox into a copy of the ledger: new statements are added and reissued ones replace.
+
+    Returns the merged table per date, office and budget, whose rows were ``kept``, ``replaced`` or
+    ``inserted``.
+    """
     data = Dataset(spark, data_dir)
     merged = MergedLedger(data.config, output_folder(spark, out))
     merged.start_from(data.ledger())
@@ -65,6 +78,9 @@ def ledger_statement_upsert(
 
 
 def ledger_compaction(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Rewrite the history without replays and unusable rows, accounting for every row."""
+    """Rewrite the history without replays and unusable rows, accounting for every row.
+
+    Returns rows and money per office and outcome: ``kept``, ``replay`` or the reason for the quarantine.
+    """
     data = Dataset(spark, data_dir)
     return compact(data.ledger(), data.config, output_folder(spark, out))

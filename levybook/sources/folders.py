@@ -23,6 +23,7 @@ ARCHIVE_NAME = "ev.83"
 _FOLDER_DATE = r"(?s).*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 _LISTING = "folder string, file_name string, is_folder boolean, modified_micros bigint"
+_FILES_PER_TASK = 20_000
 _BYTES_PER_BATCH = 32 * 1024 * 1024
 
 
@@ -99,7 +100,9 @@ class DropFolder:
         )
 
     def _with_content(self, listing: DataFrame) -> DataFrame:
-        return spread(listing, "file_id").withColumn("content", _content_of(_path_below_root(), self._root_uri))
+        tasks = max(listing.sparkSession.sparkContext.defaultParallelism, listing.count() // _FILES_PER_TASK)
+        content = _content_of(_path_below_root(), self._root_uri)
+        return listing.repartition(tasks, "file_id").withColumn("content", content)
 
     def statement_files(self) -> DataFrame:
         """The files that are named like statements. Stray files are never opened."""

@@ -67,6 +67,10 @@ class StreamJob(ABC):
         with temporary_setting(self.spark, "spark.sql.shuffle.partitions", state_partitions):
             return writer.start()
 
+    def work_off(self, folder: str) -> None:
+        """Process the files that are new in ``folder``, and return when that is done."""
+        self.start(folder, available_now=True).awaitTermination()
+
     def _process(self, rows: DataFrame, batch: int) -> None:
         # State advances as the rows are computed. That must happen once, even for a batch already stored.
         self.store(checkpoint(rows) if self.stateful else rows, batch)

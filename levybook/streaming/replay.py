@@ -1,33 +1,48 @@
 """Feeding a stored table to a streaming job, to build up the job's state from the history."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook import files
-from levybook.runtime import distinct_dates, fresh_folder
+from levybook.runtime import distinct_dates
 from levybook.streaming.base import StreamJob
 
 
-def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Deliver the table's rows unchanged, one period of arrival after another, and return the result.
+def _deliveries_in(job: StreamJob, folder: str) -> list[str]:
+    return [name for name in files.list_names(job.spark, folder) if name.startswith("delivery=")]
 
-    The job runs once per delivery, as under a scheduler: it resumes from its checkpoint, works off
-    what is new and stops.
-    """
-    spark, folder = job.spark, fresh_folder(job.spark, "replay")
+
+def _split(job: StreamJob, table: DataFrame, deliveries: int, folder: str) -> None:
+    """Write the rows unchanged, with a subfolder per period of arrival. ``folder`` appears only when complete."""
     arrival = F.col("received_at").cast("date")
     days = sorted(distinct_dates(table.select(arrival), "received_at"))
     later_starts = [days[len(days) * part // deliveries] for part in range(1, deliveries) if days]
     delivery = sum(((arrival >= F.lit(day)).cast("int") for day in later_starts), F.lit(0))
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
 
-    parts = [name for name in files.list_names(spark, f"{folder}/waiting") if name.startswith("delivery=")]
-    if not parts:
+    draft = f"{folder}-{uuid.uuid4().hex}"
+    if days:
+        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
+    else:
         # An empty delivery still makes the job create its tables.
-        parts = ["delivery=0"]
-        table.write.parquet(f"{folder}/waiting/{parts[0]}")
-    files.make_folder(spark, f"{folder}/delivered")
-    for part in parts:
-        files.move(spark, f"{folder}/waiting/{part}", f"{folder}/delivered/{part}")
-        job.start(f"{folder}/delivered", available_now=True).awaitTermination()
+        table.write.parquet(f"{draft}/delivery=0")
+    files.move(job.spark, draft, folder)
+
+
+def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
+    """Deliver the table one period of arrival after another, and return the job's result.
+
+    The job runs once per delivery, as under a scheduler: it resumes from its checkpoint, works off
+    what is new and stops. Replaying into the same output again only finishes what is left.
+    """
+    waiting, delivered = f"{job.out}/replay/waiting", f"{job.out}/replay/delivered"
+    if not files.exists(job.spark, waiting):
+        _split(job, table, deliveries, waiting)
+    files.make_folder(job.spark, delivered)
+    if _deliveries_in(job, delivered):
+        job.work_off(delivered)
+    for name in _deliveries_in(job, waiting):
+        files.move(job.spark, f"{waiting}/{name}", f"{delivered}/{name}")
+        job.work_off(delivered)
     return job.result()

@@ -1,8 +1,11 @@
 """The commands that maintain stored tables and run named queries."""
 
+from pathlib import Path
+
 import pytest
 
 from levybook import cli
+from levybook.plans import named_queries
 from levybook.sinks.stored_table import StoredTable
 from tests.builders import MAY_14, archive, contributions, drop, ledger_row, record, rows_of, statement, write_tables
 
@@ -39,3 +42,11 @@ def test_a_named_query_takes_parameters_and_can_be_saved(spark, tmp_path, out):
 def test_a_wrong_parameter_is_explained(spark, config, capsys, setting, message):
     assert cli.main(["query", "largest_receipts", "--data", config.folder, "--set", setting]) == 1
     assert message in capsys.readouterr().err
+
+
+def test_the_readme_and_the_help_name_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    help_text = capsys.readouterr().out
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`:" not in readme or f"{name}:" not in help_text] == []

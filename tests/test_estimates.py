@@ -54,8 +54,9 @@ def test_account_counts_do_not_depend_on_repeats_or_row_order(spark):
         "make_date(2024, 1 + int(id % 2), 1) AS bank_date", "83 AS district", "'101' AS office", "0 AS budget",
         "'1' AS section", "string(id) AS code", "1 AS amount",
     )
-    scattered = rows.union(rows).repartition(50)
-    assert rows_of(sketches.active_accounts(scattered)) == rows_of(sketches.active_accounts(rows))
+    once = sketches.active_accounts(rows)
+    twice = sketches.active_accounts(rows.union(rows).repartition(50))
+    assert rows_of(twice) == rows_of(once.withColumn("records", 2 * F.col("records")))
 
 
 def test_balanced_units_add_up_in_every_direction(spark, data_dir):

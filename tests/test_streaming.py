@@ -5,6 +5,7 @@ import pytest
 
 from levybook import cli
 from levybook.configuration import Configuration
+from levybook.plans import live
 from levybook.plans.sql import plain_sql
 from levybook.streaming import inbox, ledger
 from tests.builders import MAY_13, MAY_14, YEAR, arrow_table, inbox_file, ledger_row, record, rows_of, statement
@@ -29,11 +30,6 @@ def watched(tmp_path):
     return tmp_path / "watched"
 
 
-def work_off(job, folder):
-    job.start(str(folder), available_now=True).awaitTermination()
-    return job
-
-
 @pytest.mark.parametrize("query", JOBS)
 def test_a_stop_within_a_batch_loses_and_repeats_nothing(spark, awkward_dir, watched, out, query):
     make, last_table = JOBS[query]
@@ -42,11 +38,12 @@ def test_a_stop_within_a_batch_loses_and_repeats_nothing(spark, awkward_dir, wat
     table = pq.read_table(f"{awkward_dir}/{job.source}.parquet")
 
     pq.write_table(table[::2], watched / "first.parquet")
-    work_off(job, watched)
+    job.work_off(str(watched))
     pq.write_table(table[1::2], watched / "second.parquet")
     with stop_before_commit(last_table):
-        work_off(job, watched)
-    job = work_off(make(config, out), watched)
+        job.work_off(str(watched))
+    job = make(config, out)
+    job.work_off(str(watched))
 
     assert_same_rows(job.result().toArrow(), run_sql(awkward_dir, plain_sql(query)))
     if isinstance(job, (inbox.StatementIngest, inbox.LiveReport)):
@@ -66,13 +63,21 @@ def test_streaming_the_same_records_twice_counts_them_once(spark, config, watche
     assert rows_of(ledger.LiveLineTotals(config, out).result()) == [(MAY_13, "L01", 83, 200)]
 
 
+def test_a_replay_that_is_run_again_only_finishes_its_work(spark, awkward_dir, out):
+    with stop_before_commit("arrival_windows", after=2):
+        live.stream_arrival_windows(spark, awkward_dir, out=out)
+    result = live.stream_arrival_windows(spark, awkward_dir, out=out)
+    assert_same_rows(result.toArrow(), run_sql(awkward_dir, plain_sql("stream_arrival_windows")))
+
+
 def test_the_live_report_rewrites_only_touched_dates_and_rounds_last(spark, config, watched, out):
     job = inbox.LiveReport(config, out, YEAR)
 
     def deliver(batch, *names):
         files = [inbox_file(10 * batch + n, name, statement(record(250))) for n, name in enumerate(names)]
         pq.write_table(arrow_table("statement_files", files), watched / f"{batch}.parquet")
-        return work_off(job, watched).reports.read({MAY_14}).inputFiles()
+        job.work_off(str(watched))
+        return job.reports.read({MAY_14}).inputFiles()
 
     assert deliver(1, "FT0105D1.101", "FT0105E1.101") == deliver(2, "FT0105D2.101") == deliver(3, "notes.txt")
     assert rows_of(job.result().where("row_no = 1"), "bank_date", "d83") == [(MAY_13, 5), (MAY_14, 2)]
