@@ -121,18 +121,25 @@ fields AS (
     WINDOW so_far AS (PARTITION BY file_id ORDER BY field_no)
     QUALIFY NOT bool_or(bytes[1] = 13) OVER so_far
 ),
+-- Files are cut into blocks of 100 records first, so that a large one is not copied for every record.
+record_blocks AS (
+    SELECT file_id, header_length, record_length, skipped, least(present - skipped, 100) AS held,
+        content[header_length + skipped * record_length + 1:header_length + (skipped + 100) * record_length] AS bytes
+    FROM (
+        SELECT *, unnest(range(0, present, 100)) AS skipped
+        FROM (SELECT *, least(record_count, (size_bytes - header_length) // record_length) AS present FROM headers)
+        WHERE record_length >= 41
+    )
+),
 whole_records AS (
-    SELECT file_id, record_no, byte_offset, digits[49:82] AS amount_hex, text[1] = '*' AS deleted,
-        text[13] AS section, text[17:24] AS code,
-        CASE WHEN regexp_full_match(text[25:41], ' *[+-]?[0-9]+ *') THEN try_cast(text[25:41] AS BIGINT) END AS amount
+    SELECT file_id, (skipped + n + 1)::INT AS record_no, header_length + (skipped + n) * record_length AS byte_offset,
+        hex(raw[25:41]) AS amount_hex, raw[1:1] = '*' AS deleted, chr(('0x' || hex(raw[13:13]))::INT) AS section,
+        array_to_string([chr(('0x' || hex(raw[i:i]))::INT) FOR i IN range(17, 25)], '') AS code,
+        CASE WHEN regexp_full_match(raw[25:41]::TEXT, ' *[+-]?[0-9]+ *') THEN try_cast(raw[25:41]::TEXT AS BIGINT) END
+            AS amount
     FROM (
-        SELECT file_id, (n + 1)::INT AS record_no, header_length + n * record_length AS byte_offset,
-            hex(content[byte_offset + 1:byte_offset + 41]) AS digits,
-            array_to_string([chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(digits, '..')], '') AS text
-        FROM (
-            SELECT *, unnest(range(least(record_count, (size_bytes - header_length) // record_length))) AS n
-            FROM headers WHERE record_length >= 41
-        )
+        SELECT * EXCLUDE (bytes), bytes[n * record_length + 1:n * record_length + 41] AS raw
+        FROM (SELECT *, unnest(range(held)) AS n FROM record_blocks)
     )
 ),
 verdicts AS (
