@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from levybook.configuration import Configuration
 from levybook.functions.dates import is_among
 from levybook.operators.ledger import usable_rows, with_fault
-from levybook.operators.report import REPORT_COLUMNS, cross_table, in_units, report_totals
+from levybook.operators.report import REPORT_COLUMNS, cross_table, in_units, printed_districts, report_totals
 from levybook.runtime import checkpoint, distinct_dates, together
 from levybook.sinks import quarantine
 from levybook.sinks.stored_table import StoredTable
@@ -40,7 +40,8 @@ def backfill(
     attempt = next(number for number in count(1) if not reports.has_batch(number))
     for first in range(0, max(len(due), 1), dates_per_step):
         step = ledger.where(is_among("bank_date", due[first : first + dates_per_step]))
-        report = in_units(cross_table(report_totals(usable_rows(step, config.offices), config.rules), rows))
+        totals = report_totals(usable_rows(step, config.offices), config.rules, districts=printed_districts())
+        report = in_units(cross_table(totals, rows))
         printed = report.select("bank_date", "block", "row_no", "name", "style", *REPORT_COLUMNS)
         reports.append(printed.withColumn("attempt", F.lit(attempt)), batch=None if first else attempt)
     return reports

@@ -13,7 +13,7 @@ from levybook.jobs import intake
 from levybook.jobs.snapshots import Snapshots
 from levybook.operators.digest import InboxDigest
 from levybook.operators.layout import MAIN, in_block
-from levybook.operators.report import REPORT_COLUMNS, ReportColumns, cross_table
+from levybook.operators.report import REPORT_COLUMNS, ReportColumns, cross_table, printed_districts
 from levybook.runtime import checkpoint, together
 from levybook.sinks import documents, html, xml
 from levybook.sources import archives, statements
@@ -43,9 +43,13 @@ def run(files: DataFrame, zips: DataFrame, config: Configuration, out: str, opti
     spark = config.spark
     config.require("tax_rules", "report_subtotals", "subtotal_placements", "report_styles")
     config.validate()
+    # The saved tables cover every district; the documents need only the printed ones.
+    districts = None if options.save_tables else printed_districts(options.columns)
     digest, verdicts, rows = together(
         spark,
-        lambda: intake.digest_statements(files, config, options.year, out, skip_deleted=options.skip_deleted),
+        lambda: intake.digest_statements(
+            files, config, options.year, out, districts=districts, skip_deleted=options.skip_deleted
+        ),
         lambda: intake.judge_archives(zips, config, out),
         lambda: checkpoint(config.styled_rows),
     )

@@ -1,5 +1,7 @@
 """Taking in statements and archives: judge them, quarantine the refused ones and load the rest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,17 @@ def triage_inbox(files: DataFrame, config: Configuration, year: int) -> DataFram
 
 
 def digest_statements(
-    files: DataFrame, config: Configuration, year: int, out: str, *, skip_deleted: bool = False
+    files: DataFrame,
+    config: Configuration,
+    year: int,
+    out: str,
+    *,
+    districts: Sequence[int] | None = None,
+    skip_deleted: bool = False,
 ) -> InboxDigest:
     """Reduce an inbox to its totals in one pass, and quarantine its refused statements."""
-    digest = InboxDigest(triage_inbox(files, config, year), config.rules, skip_deleted=skip_deleted)
+    triaged = triage_inbox(files, config, year)
+    digest = InboxDigest(triaged, config.rules, districts=districts, skip_deleted=skip_deleted)
     quarantine.add(digest.refusals(), out, quarantine.STATEMENTS)
     return digest
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.codes import LOCAL_BUDGET, STATE_BUDGET, is_digits
 from levybook.operators.layout import MAIN, MARKER_OFFSET, in_block, report_rows
-from levybook.operators.report import REPORT_COLUMNS, ReportColumns
+from levybook.operators.report import REPORT_COLUMNS, ReportColumns, printed_districts
 from levybook.operators.rules import MATCH_FIELDS, clauses_as_written
 from levybook.runtime import as_array
 
@@ -44,7 +44,6 @@ def audit(
     clauses = clauses_as_written(entries)
     line_nos = _values(in_block(layout, MAIN), "line_no")
     row_count = in_block(report_rows(layout, subtotals, placements), MAIN).agg(F.count("*")).scalar()
-    printed = sorted({district for districts in columns.values() for district in districts})
 
     def absent_from(table: DataFrame, column: str) -> Column:
         return ~F.array_contains(_values(table, column), F.col(column))
@@ -61,7 +60,7 @@ def audit(
             repeated_clause=F.col("count") > 1,
         ),
         _findings(clauses, "district", unknown_district=absent_from(offices, "district")),
-        _findings(offices, "district", district_without_column=~F.col("district").isin(printed)),
+        _findings(offices, "district", district_without_column=~F.col("district").isin(printed_districts(columns))),
         _findings(
             subtotals,
             "subtotal_id",

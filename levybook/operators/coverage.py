@@ -9,7 +9,7 @@ from levybook.functions.money import VALUE_TYPE, total, weighted
 from levybook.operators.graph import connected_components
 from levybook.operators.layout import MAIN
 from levybook.operators.ledger import with_district
-from levybook.operators.report import REPORT_COLUMNS
+from levybook.operators.report import REPORT_COLUMNS, ReportColumns, printed_districts
 from levybook.operators.rules import ACCOUNT, MATCH_FIELDS, RULE_KEY, accounts, line_totals, match, rule_value
 from levybook.runtime import broadcast_if_small, checkpoint
 
@@ -53,11 +53,11 @@ def reconcile(
     offices: DataFrame,
     rules: DataFrame,
     layout: DataFrame,
-    districts: tuple[int, ...] = REPORT_COLUMNS["total"],
+    columns: ReportColumns = REPORT_COLUMNS,
 ) -> DataFrame:
-    """Bridge each date's ledger total to the sum of the main lines printed for ``districts``."""
+    """Bridge each date's ledger total to the sum of the main lines in the printed districts."""
     complete = ledger.where(F.col("bank_date").isNotNull() & F.col("amount").isNotNull())
-    printed = F.col("district").isin(*districts)
+    printed = F.col("district").isin(printed_districts(columns))
     # Money outside the printed districts needs no account, so it collapses before the shuffle.
     account = [F.when(printed, F.col(name)).alias(name) for name in ("budget", "section", "code")]
     daily = (

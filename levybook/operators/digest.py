@@ -1,5 +1,7 @@
 """Everything that reports need from an inbox, from a single pass over its bytes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +16,23 @@ class InboxDigest:
     Each file gives one row that stands for the file and, if it is accepted, one more per record.
     Both kinds go through the same aggregation. What is kept has a row per date, district and rule,
     per distinct name of an accepted file, and per refused file.
+
+    Given ``districts``, the files of all others are judged and counted, but their money is not added up.
     """
 
-    def __init__(self, triaged: DataFrame, rules: DataFrame, *, skip_deleted: bool = False):
+    def __init__(
+        self,
+        triaged: DataFrame,
+        rules: DataFrame,
+        *,
+        districts: Sequence[int] | None = None,
+        skip_deleted: bool = False,
+    ):
         accepted = statements.is_accepted()
+        wanted = accepted if districts is None else accepted & F.col("district").isin(*districts)
         file_row = F.array(F.lit(None).cast("binary"))
         rows = triaged.withColumn(
-            "raw", F.explode(F.when(accepted, F.concat(file_row, "raw_records")).otherwise(file_row))
+            "raw", F.explode(F.when(wanted, F.concat(file_row, "raw_records")).otherwise(file_row))
         )
         is_file = F.col("raw").isNull()
         refusal = F.struct(*statements.REFUSAL_COLUMNS, F.col("status").alias("reason"))

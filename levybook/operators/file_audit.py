@@ -45,10 +45,10 @@ def delivery_per_date(triaged: DataFrame, offices: DataFrame) -> DataFrame:
 def deleted_record_impact(records: DataFrame, rules: DataFrame) -> DataFrame:
     """The line totals that records flagged as deleted contribute to, with and without them."""
     sums = {"amount": F.sum("amount"), "live": total("amount", ~F.col("deleted")), "deleted": F.count_if("deleted")}
-    accounts = records.groupBy("bank_date", *MATCH_FIELDS).agg(*[sum_.alias(name) for name, sum_ in sums.items()])
+    per_account = records.groupBy("bank_date", *MATCH_FIELDS).agg(*[sum_.alias(name) for name, sum_ in sums.items()])
     # A line's rules are folded into one weight, so that a record counts once for the line.
     weighed = (
-        match(accounts, rules)
+        match(per_account, rules)
         .groupBy("bank_date", *MATCH_FIELDS, *sums, "line_code")
         .agg(F.sum("coef").alias("weight"))
     )

@@ -31,8 +31,20 @@ def single_districts(columns: ReportColumns) -> dict[str, int]:
     return {name: districts[0] for name, districts in columns.items() if len(districts) == 1}
 
 
-def report_totals(rows: DataFrame, rules: DataFrame, period: str = "bank_date") -> DataFrame:
-    """Line totals as the grids below want them: with every period that has rows, each in one task."""
+def printed_districts(columns: ReportColumns = REPORT_COLUMNS) -> list[int]:
+    """The districts that some column shows."""
+    return sorted({district for districts in columns.values() for district in districts})
+
+
+def report_totals(
+    rows: DataFrame, rules: DataFrame, period: str = "bank_date", districts: Sequence[int] | None = None
+) -> DataFrame:
+    """Line totals as the grids below want them: with every period that has rows, each in one task.
+
+    Given ``districts``, the rows of all others only mark their period, and collapse before the shuffle.
+    """
+    if districts is not None:
+        rows = rows.withColumn("code", F.when(F.col("district").isin(*districts), F.col("code")))
     return spread(line_totals(rows, rules, (period, "line_code", "district"), keep_unmatched=True), period)
 
 

@@ -10,7 +10,7 @@ from levybook.jobs import daily, intake
 from levybook.jobs.snapshots import Snapshots
 from levybook.operators.digest import InboxDigest
 from levybook.operators.layout import FOOTER, MAIN, detail_rows, in_block
-from levybook.operators.report import REPORT_COLUMNS, cross_table, in_units
+from levybook.operators.report import REPORT_COLUMNS, cross_table, in_units, printed_districts
 from levybook.plans.dataset import INBOX_YEAR, Dataset, output_folder
 from levybook.runtime import checkpoint, together
 from levybook.sinks import documents, html, xml
@@ -22,7 +22,9 @@ RUN_DATE = date(2025, 2, 3)
 
 def _exact_report(data: Dataset, rows: DataFrame, year: int, out: str) -> DataFrame:
     digest, rows = together(
-        data.spark, lambda: intake.digest_statements(data.inbox(), data.config, year, out), lambda: checkpoint(rows)
+        data.spark,
+        lambda: intake.digest_statements(data.inbox(), data.config, year, out, districts=printed_districts()),
+        lambda: checkpoint(rows),
     )
     return cross_table(digest.line_totals(keep_unmatched=True), rows)
 

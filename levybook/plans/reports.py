@@ -14,13 +14,19 @@ def _daily_totals(data: Dataset) -> DataFrame:
     return report.report_totals(data.usable_rows(), data.config.rules)
 
 
+def _printed_grid(data: Dataset, rows: DataFrame, period: str = "bank_date") -> DataFrame:
+    ledger = data.usable_rows().withColumn("month", month_of())
+    totals = report.report_totals(ledger, data.config.rules, period, report.printed_districts())
+    return report.cross_table(totals, rows, period)
+
+
 def district_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded daily cross table of layout lines by report district.
 
     Every date with a usable row gets every line of both blocks, with 0 where there is no money.
     """
     data = Dataset(spark, data_dir)
-    grid = report.cross_table(_daily_totals(data), detail_rows(data.config.layout))
+    grid = _printed_grid(data, detail_rows(data.config.layout))
     return grid.select("bank_date", "line_code", "block", "line_position", "name", *REPORT_COLUMNS)
 
 
@@ -60,8 +66,7 @@ def district_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main and footer report for whole calendar months, rounded from exact monthly sums."""
     data = Dataset(spark, data_dir)
-    totals = report.report_totals(data.usable_rows().withColumn("month", month_of()), data.config.rules, "month")
-    grid = report.in_units(report.cross_table(totals, data.config.styled_rows, "month"))
+    grid = report.in_units(_printed_grid(data, data.config.styled_rows, "month"))
     return grid.select("month", "block", "row_no", "name", "style", *REPORT_COLUMNS)
 
 
@@ -71,7 +76,7 @@ def rounding_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     ``across`` is the gap to the row's district cells, and ``down`` the gap to a subtotal's member lines.
     """
     data = Dataset(spark, data_dir)
-    grid = report.cross_table(_daily_totals(data), in_block(data.config.report_rows, MAIN))
+    grid = _printed_grid(data, in_block(data.config.report_rows, MAIN))
     return report.rounding_differences(grid).select("bank_date", "row_no", "name", "shown_total", "across", "down")
 
 

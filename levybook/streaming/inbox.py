@@ -9,7 +9,7 @@ from levybook.functions.dates import is_among, month_of, reporting_deadline
 from levybook.jobs.intake import triage_inbox
 from levybook.operators.digest import InboxDigest
 from levybook.operators.layout import MAIN, in_block
-from levybook.operators.report import REPORT_COLUMNS, cross_table, in_units
+from levybook.operators.report import REPORT_COLUMNS, cross_table, in_units, printed_districts
 from levybook.operators.versions import STATEMENT_KEY, VERSION_ORDER
 from levybook.runtime import checkpoint, distinct_dates, spread, together
 from levybook.sinks import quarantine
@@ -81,7 +81,7 @@ class LiveReport(StatementJob):
         return super().transform(stream).drop("amount")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        digest = InboxDigest(rows, self.config.rules)
+        digest = InboxDigest(rows, self.config.rules, districts=printed_districts())
         additions = digest.line_totals(keep_unmatched=True).withColumn("month", month_of())
         keys = ["month", "bank_date", "line_code", "district"]
         touched, _, _ = together(

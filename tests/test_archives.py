@@ -88,7 +88,7 @@ def test_streamed_totals(spark, data_dir, out):
         entries[found.bank_date, member.district].append(member.amounts)
     wanted = [(*key, len(lists), sum(map(len, lists)), sum(map(sum, lists))) for key, lists in entries.items()]
     assert rows_of(live.stream_contribution_total(spark, data_dir, out=out)) == sorted(wanted)
-    assert quarantined(spark, out) == refused(data_dir)
+    assert quarantined(spark, f"{out}/contribution-totals") == refused(data_dir)
 
 
 def test_ratio_to_the_wage_levy(spark, data_dir):
