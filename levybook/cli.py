@@ -51,6 +51,18 @@ def _column(text: str) -> tuple[str, tuple[int, ...]]:
     return name, tuple(int(district) for district in districts.split(","))
 
 
+def _heading(text: str) -> tuple[str, str]:
+    column, _, title = text.partition("=")
+    return column, title
+
+
+def _stylesheet(path: str) -> str:
+    try:
+        return Path(path).read_text(encoding="utf-8")
+    except OSError as fault:
+        raise argparse.ArgumentTypeError(str(fault)) from fault
+
+
 def _parameter(query: Callable, text: str) -> tuple[str, Any]:
     """A keyword argument of a query from ``name=value``. An optional one is unset by an empty value."""
     name, _, value = text.partition("=")
@@ -81,14 +93,13 @@ def _mention_quarantine(spark: SparkSession, out: str) -> None:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.grouping and usable_mark(args.mark) != args.mark:
         print(f"{args.mark!r} cannot set thousands apart; using {usable_mark(args.mark)!r}.", file=sys.stderr)
-    stylesheet = args.stylesheet.read_text(encoding="utf-8") if args.stylesheet else STYLESHEET
     options = daily.RunOptions(
         year=args.year,
         run_date=args.run_date,
         write_xml=args.xml,
         save_tables=args.save_tables,
         skip_deleted=args.skip_deleted,
-        style=PageStyle(args.mark if args.grouping else None, stylesheet),
+        style=PageStyle(args.mark if args.grouping else None, args.stylesheet or STYLESHEET, dict(args.heading)),
         columns=dict(args.column) if args.column else REPORT_COLUMNS,
     )
     delivered, config = open_inbox(spark, args.inbox, args.year), Configuration(spark, args.config)
@@ -162,8 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--skip-deleted", action="store_true", help="leave out records that are flagged as deleted")
     run.add_argument("--mark", default=" ", help="character between thousands; default: a space")
     run.add_argument("--no-grouping", dest="grouping", action="store_false", help="do not set thousands apart")
-    run.add_argument("--stylesheet", type=Path, help="CSS file to embed in the pages")
+    run.add_argument("--stylesheet", type=_stylesheet, help="CSS file to embed in the pages")
     run.add_argument("--column", type=_column, action="append", help="a report column, as in north=83,87")
+    run.add_argument("--heading", type=_heading, action="append", default=[], help="its title, as in north=North")
 
     command("load", _load, "store the records of new statements and archives", delivered, dated, job)
     command("refresh", _refresh, "rebuild the line totals of dates with new statements", delivered, dated, job)

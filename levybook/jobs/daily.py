@@ -50,7 +50,7 @@ def run(files: DataFrame, zips: DataFrame, config: Configuration, out: str, opti
         lambda: intake.digest_statements(
             files, config, options.year, out, districts=districts, skip_deleted=options.skip_deleted
         ),
-        lambda: intake.judge_archives(zips, config, out),
+        lambda: intake.check_archives(zips, config, out),
         lambda: checkpoint(config.styled_rows),
     )
     if not options.allow_empty_inbox and digest.is_empty():

@@ -1,4 +1,4 @@
-"""Taking in statements and archives: judge them, quarantine the refused ones and load the rest."""
+"""Taking in statements and archives: check them, quarantine the refused ones and load the rest."""
 
 from collections.abc import Sequence
 
@@ -14,7 +14,7 @@ from levybook.sources import archives, statements
 
 
 def triage_inbox(files: DataFrame, config: Configuration, year: int) -> DataFrame:
-    """Select an inbox's statements by name and judge them."""
+    """Select an inbox's statements by name and check them."""
     return statements.triage(statements.select_statements(files, config.offices, year))
 
 
@@ -34,7 +34,7 @@ def digest_statements(
     return digest
 
 
-def judge_statements(files: DataFrame, config: Configuration, year: int, out: str) -> DataFrame:
+def check_statements(files: DataFrame, config: Configuration, year: int, out: str) -> DataFrame:
     """The verdict on each selected statement, with the refused ones quarantined."""
     triaged = triage_inbox(files, config, year)
     verdicts = stage(triaged.select(*statements.REFUSAL_COLUMNS, "status", "records", "amount"))
@@ -42,7 +42,7 @@ def judge_statements(files: DataFrame, config: Configuration, year: int, out: st
     return verdicts
 
 
-def judge_archives(zips: DataFrame, config: Configuration, out: str) -> DataFrame:
+def check_archives(zips: DataFrame, config: Configuration, out: str) -> DataFrame:
     """The verdict on each archive, with the refused ones quarantined."""
     verdicts = stage(archives.triage(zips, config.offices).drop("members"))
     quarantine.add(archives.refusals(verdicts), out, quarantine.ARCHIVES)

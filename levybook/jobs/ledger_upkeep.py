@@ -27,9 +27,9 @@ def compact(ledger: DataFrame, config: Configuration, out: str) -> DataFrame:
     """
     clean = StoredTable(config.spark, f"{out}/clean_ledger", "month", sort_by=["bank_date", *RECORD_KEY])
     set_aside = quarantine.table(config.spark, out, quarantine.COMPACTION)
-    judged = with_fault(ledger, config.offices)
+    checked = with_fault(ledger, config.offices)
     # Copies agree in every column, so counting equal rows removes them, partly before the shuffle.
-    counted = judged.groupBy(*judged.columns).agg((F.count("*") - 1).alias("replays"))
+    counted = checked.groupBy(*checked.columns).agg((F.count("*") - 1).alias("replays"))
     is_usable = F.col("reason").isNull()
     together(
         config.spark,

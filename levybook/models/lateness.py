@@ -1,7 +1,7 @@
 """The chance that a statement arrives late, from its office, its weekday and the month's end.
 
 The model adds up log-odds, as naive Bayes does. Each factor's late rate is pulled toward the overall
-one, so an office with little history is judged mostly by the others. It is fitted from integer
+one, so an office with little history is scored mostly by the others. It is fitted from integer
 counts alone, which makes it a single aggregation and exactly repeatable.
 """
 

@@ -17,7 +17,7 @@ class InboxDigest:
     Both kinds go through the same aggregation. What is kept has a row per date, district and rule,
     per distinct name of an accepted file, and per refused file.
 
-    Given ``districts``, the files of all others are judged and counted, but their money is not added up.
+    Given ``districts``, the files of all others are checked and counted, but their money is not added up.
     """
 
     def __init__(

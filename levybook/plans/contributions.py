@@ -28,7 +28,7 @@ def archive_triage(spark: SparkSession, data_dir: str, *, out: str | None = None
     An archive is refused as ``not_zip``, or as ``damaged`` if an entry of a configured office is unsound.
     """
     data = Dataset(spark, data_dir)
-    verdicts = intake.judge_archives(data.archives(), data.config, output_folder(spark, out))
+    verdicts = intake.check_archives(data.archives(), data.config, output_folder(spark, out))
     return verdicts.select("archive_id", "bank_date", "status", "entries", "counted", "damaged")
 
 

@@ -84,7 +84,7 @@ def contribution_daily_total(
     One row per date with an archive. Refused archives add nothing and go to the quarantine.
     """
     zips = open_inbox(spark, inbox or data_dir, year).contribution_archives()
-    return archives.daily_total(intake.judge_archives(zips, Configuration(spark, data_dir), output_folder(spark, out)))
+    return archives.daily_total(intake.check_archives(zips, Configuration(spark, data_dir), output_folder(spark, out)))
 
 
 def html_report_publish(

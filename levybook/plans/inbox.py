@@ -29,7 +29,7 @@ def statement_file_triage(
     ``truncated`` and ``bad_amount``.
     """
     data = Dataset(spark, data_dir)
-    verdicts = intake.judge_statements(data.inbox(), data.config, year, output_folder(spark, out))
+    verdicts = intake.check_statements(data.inbox(), data.config, year, output_folder(spark, out))
     return verdicts.select("file_id", "office", "bank_date", "status", "records", "amount")
 
 

@@ -40,16 +40,20 @@ _PAGE = """<!DOCTYPE html>
 </html>
 """
 _TABLE = '<table id="%s">\n%s\n</table>'
+_HEADINGS = {"name": "Receipt", "total": "Total"}
 _CONTRIBUTION_CAPTION = "<caption>Social contribution of the day</caption>"
 
 
 @dataclass(frozen=True)
 class PageStyle:
-    """How a page looks. ``mark`` sets thousands apart, or nothing does if it is ``None``."""
+    """How a page looks. ``mark`` sets thousands apart, or nothing does if it is ``None``.
+
+    ``headings`` gives titles to ``name`` and to report columns, which otherwise show their districts.
+    """
 
     mark: str | None = " "
     stylesheet: str = STYLESHEET
-    headings: Mapping[str, str] = field(default_factory=lambda: {"total": "Total"})
+    headings: Mapping[str, str] = field(default_factory=dict)
 
     def figure(self, minor_units: Column) -> Column:
         return group_digits(to_units(minor_units), self.mark)
@@ -65,8 +69,9 @@ def _row(css_class: Column, name: Column, figures: list[Column]) -> Column:
 
 
 def _heading_row(columns: ReportColumns, style: PageStyle) -> str:
-    titles = [style.headings.get(name, " + ".join(map(str, districts))) for name, districts in columns.items()]
-    return "<tr>" + "".join(f"<th>{escape_text(title)}</th>" for title in ["Receipt", *titles]) + "</tr>\n"
+    defaults = {name: " + ".join(map(str, districts)) for name, districts in columns.items()} | _HEADINGS
+    titles = [style.headings.get(name, defaults[name]) for name in ["name", *columns]]
+    return "<tr>" + "".join(f"<th>{escape_text(title)}</th>" for title in titles) + "</tr>\n"
 
 
 def pages(

@@ -1,6 +1,6 @@
 """Contribution archives: a day's ZIP with one dBASE entry of social contributions per office.
 
-An archive stays one row until it has been judged, so it loads wholly or not at all without a shuffle.
+An archive stays one row until it has been checked, so it loads wholly or not at all without a shuffle.
 """
 
 from functools import partial
@@ -17,7 +17,7 @@ from levybook.sources.statements import ACCEPTED, is_accepted
 SOUND = "sound"
 
 
-def _judged(member: Column) -> Column:
+def _checked(member: Column) -> Column:
     """An unpacked entry with its office, its status and its amounts."""
     name, fields = member["entry_name"], member["fields"]
     readable = F.when(F.forall(fields, is_amount), SOUND).otherwise("bad_amount")
@@ -31,7 +31,7 @@ def _judged(member: Column) -> Column:
 
 
 def triage(archives: DataFrame, offices: DataFrame) -> DataFrame:
-    """Judge each archive by the entries of configured offices. No content can make this fail.
+    """Accept or refuse each archive by the entries of configured offices. No content can make this fail.
 
     ``content`` gives way to ``members``, those entries. ``amount`` is set for an accepted archive.
     """
@@ -49,10 +49,10 @@ def triage(archives: DataFrame, offices: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     # A filter cannot be pushed through a generator, so asking for one status does not parse twice.
-    judged = unpacked.withColumn("members", F.transform("members", _judged)).withColumn(
+    checked = unpacked.withColumn("members", F.transform("members", _checked)).withColumn(
         "status", F.explode(F.array(status))
     )
-    return judged.withColumns(
+    return checked.withColumns(
         {
             "counted": F.when(is_zip, F.size("members")),
             "damaged": F.when(is_zip, damaged),

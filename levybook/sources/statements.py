@@ -60,7 +60,7 @@ def select_statements(files: DataFrame, offices: DataFrame, year: int) -> DataFr
 
 
 def triage(named: DataFrame) -> DataFrame:
-    """Judge files from :func:`decode_names`. No content can make this fail.
+    """Accept or refuse files from :func:`decode_names`. No content can make this fail.
 
     ``content`` gives way to ``raw_records``, the used bytes of each counted record that is wholly
     present. ``status`` names the first fault; ``records`` and ``amount`` are set if there is none.
@@ -84,9 +84,9 @@ def triage(named: DataFrame) -> DataFrame:
     )
     sliced = dbase.with_header(named).withColumn("raw_records", raw_records).drop("content")
     # A filter cannot be pushed through a generator, so asking for one status does not slice twice.
-    judged = sliced.withColumn("status", F.explode(F.array(status)))
+    checked = sliced.withColumn("status", F.explode(F.array(status)))
     amounts = F.transform("raw_records", lambda raw: to_amount(byte_slice(raw, *AMOUNT)))
-    return judged.withColumns(
+    return checked.withColumns(
         {
             "records": F.when(is_accepted(), F.col("record_count")),
             "amount": F.when(is_accepted(), array_total(amounts)),

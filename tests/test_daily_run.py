@@ -93,7 +93,11 @@ def test_plain_files_are_reported_or_quarantined_whatever_their_name_or_size(spa
         "2024-05-13/ev.83": archive(("a.101", contributions(23400))),
         "undated/ev.83": archive(("a.101", contributions(1))),
     }
-    assert run_daily(config, drop(tmp_path / "in box", files), out, "--no-grouping") == 0
+    (tmp_path / "own.css").write_text("td { width: 100% }")
+    look = ["--no-grouping", "--heading=d83=Hills & dales", f"--stylesheet={tmp_path}/own.css"]
+    assert run_daily(config, drop(tmp_path / "in box", files), out, *look) == 0
+    page = Path(out, "reports", "bank0513.html").read_text(encoding="utf-8")
+    assert "<th>Hills &amp; dales</th><th>87</th>" in page and "<style>td { width: 100% }</style>" in page
     assert os.listdir(f"{out}/reports") == ["bank0513.html"]
     assert not os.path.exists(f"{out}/snapshots")
     first_rows = html.read_pages(spark, f"{out}/reports").where("row_no = 1")

@@ -39,7 +39,7 @@ def test_each_refusal_is_quarantined_once_with_its_first_fault(spark, config, ou
         "bad_amount": ("FT0105D3.101", garbled),
     }
     for _ in range(2):
-        intake.judge_statements(inbox(spark, *files.values(), ("FT0105D4.101", statement())), config, YEAR, out)
+        intake.check_statements(inbox(spark, *files.values(), ("FT0105D4.101", statement())), config, YEAR, out)
     refused = quarantine.table(spark, out, quarantine.STATEMENTS).read()
     assert rows_of(refused, "reason", "file_name") == sorted((reason, name) for reason, (name, _) in files.items())
 
