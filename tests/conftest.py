@@ -13,7 +13,8 @@ from tests import awkward
 from tests.builders import write_tables
 
 SETTINGS = {
-    "spark.master": "local[*]",
+    # A task may fail once and be tried again, as on a cluster.
+    "spark.master": "local[*,2]",
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "8",
     # A zone with daylight saving, to show that no result depends on it.

@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from levybook.models import forecast, lateness, peers, suggestions
-from levybook.operators import clipping, rules, sketches
+from levybook.operators import balancing, clipping, rules, sketches
 from levybook.plans import estimates, reports
 from levybook.plans.dataset import Dataset
 from tests.builders import ledger_row, rows_of, write_tables
@@ -59,18 +60,31 @@ def test_account_counts_do_not_depend_on_repeats_or_row_order(spark):
     assert rows_of(twice) == rows_of(once.withColumn("records", 2 * F.col("records")))
 
 
-def test_balanced_units_add_up_in_every_direction(spark, data_dir):
-    rows = rows_of(reports.balanced_rounding(spark, data_dir))
-    exact = select(data_dir, "SELECT monthly.* FROM monthly JOIN lines USING (line_code) WHERE block = 'main'")
-    assert [row[:4] for row in rows] == sorted(exact)
+def assert_balanced(rows):
     errors = defaultdict(int)
     for month, line, district, value, units in rows:
         for scope in [(line, district), (line, None), (None, district), (None, None)]:
             errors[month, scope] += 100 * units - value
     assert max(map(abs, errors.values())) < 100
+
+
+def test_balanced_units_add_up_in_every_direction(spark, data_dir):
+    rows = rows_of(reports.balanced_rounding(spark, data_dir))
+    exact = select(data_dir, "SELECT monthly.* FROM monthly JOIN lines USING (line_code) WHERE block = 'main'")
+    assert [row[:4] for row in rows] == sorted(exact)
+    assert_balanced(rows)
     assert rows_of(reports.balanced_rounding(spark, data_dir)) == rows
 
 
+def test_sparse_tables_full_of_ties_and_near_wholes_can_be_balanced(spark):
+    random = np.random.default_rng(5)
+    values = ["50", "-50", "150", "0", "100", "0.000001", "-0.000001", "99.999999", "33.333333", "1e20"]
+    places = np.argwhere(random.random((60, 5, 4)) < 0.6).tolist()
+    cells = [(*place, Decimal(random.choice(values))) for place in places]
+    totals = spark.createDataFrame(cells, "month int, line_code string, district int, value decimal(38,6)")
+    assert_balanced(rows_of(balancing.balanced_units(totals)))
+
+
 def test_clipping_is_exact_when_limits_fall_inside_cells(spark):
     random = np.random.default_rng(3)
     groups = {

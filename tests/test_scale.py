@@ -1,15 +1,20 @@
 """Properties of the plans that decide whether the jobs hold up on a large cluster."""
 
 from itertools import accumulate
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 
 from levybook import runtime
 from levybook.errors import ConfigurationError
+from levybook.operators.graph import connected_components
 from levybook.operators.prefix_sum import with_running_sum
 from levybook.plans import allocation, inbox, reports
+from levybook.sinks import documents
+from levybook.sinks.stored_table import StoredTable
 from tests.builders import rows_of
 
 
@@ -92,6 +97,30 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(cluster)
 
 
+def test_tasks_that_die_and_are_retried_leave_whole_outputs_once(spark, out):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a lost executor, made up for the test")
+
+    pages = spark.range(6, numPartitions=2).selectExpr("concat(id, '.html') file_name", "binary(string(id)) content")
+    shaky = pages.mapInArrow(die_on_first_attempt, pages.schema)
+    assert documents.publish(shaky, f"{out}/pages") == 6
+    assert {page.name: page.read_text() for page in Path(out, "pages").glob("*.html")} == {
+        f"{number}.html": str(number) for number in range(6)
+    }
+    table = StoredTable(spark, f"{out}/table")
+    table.append(shaky)
+    for kept in (table.read(), runtime.stage(shaky), runtime.checkpoint(shaky)):
+        assert rows_of(kept) == rows_of(pages)
+
+
+def test_components_follow_a_chain_of_any_length(spark):
+    chain = [(node, [other for other in (node - 1, node, node + 1) if 0 <= other < 12]) for node in range(12)]
+    graph = spark.createDataFrame([*chain, (20, [20])], "node int, neighbours array<int>")
+    assert rows_of(connected_components(graph), "node", "component") == [*((node, 0) for node in range(12)), (20, 20)]
+
+
 def test_a_running_sum_spans_the_ranges_of_a_hot_group(spark):
     size = 400_000
     rows = spark.range(size).selectExpr("if(id < 9, 'cold', 'hot') AS key", "id", "abs(hash(id)) AS value")
