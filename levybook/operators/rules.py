@@ -6,12 +6,12 @@ only the first. All rules are applied in one join, so the ledger is read once ho
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levybook.functions.codes import classification
 from levybook.functions.money import weighted
-from levybook.runtime import broadcast_if_small
+from levybook.runtime import as_array, broadcast_if_small
 
 REQUIRED_FIELDS = ("budget", "chapter")
 OPTIONAL_FIELDS = ("section", "paragraph", "article", "district")
@@ -37,11 +37,10 @@ def flatten(entries: DataFrame) -> DataFrame:
 
 
 def numbered(rules: DataFrame) -> DataFrame:
-    """Put ``rule_id``, the rule's position in the whole file, before the other columns.
-
-    A rule file is written by hand and does not grow with the ledger, so one task can number it.
-    """
-    return rules.select(F.row_number().over(Window.orderBy(*RULE_KEY)).alias("rule_id"), "*")
+    """Put ``rule_id``, the rule's position in the whole file, before the other columns."""
+    in_file_order = as_array(rules.select(*RULE_KEY, *rules.drop(*RULE_KEY).columns))
+    listed = rules.sparkSession.range(1).withColumn("rules", in_file_order).select(F.posexplode("rules"))
+    return listed.select((F.col("pos") + 1).alias("rule_id"), "col.*")
 
 
 def match(rows: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
