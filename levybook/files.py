@@ -5,7 +5,10 @@ JVM to call, so they reach the same storage through :func:`open_in_task`.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -42,6 +45,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove that folder again after the block."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -82,3 +97,12 @@ def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path behind a URI from :func:`qualify`."""
     scheme, rest = uri.split(":", 1)
     return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
+def publish_in_task(folder_uri: str, name: str, content: bytes | pa.Buffer) -> None:
+    """Write a file under a hidden name and rename it, so that it appears whole and a retry does no harm."""
+    system, folder = open_in_task(folder_uri)
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+    with system.open_output_stream(draft) as stream:
+        stream.write(content)
+    system.move(draft, f"{folder}/{name}")

@@ -14,6 +14,7 @@ from urllib.parse import unquote
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from levybook import files
 from levybook.errors import ConfigurationError
@@ -21,6 +22,7 @@ from levybook.errors import ConfigurationError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 1_000_000
+LOOKUP_LIMIT_BYTES = 32 * 1024 * 1024
 
 _settings_lock = threading.Lock()
 
@@ -73,14 +75,37 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(frame) if paths and all(total <= limit_bytes for total in sizes) else frame
 
 
-def lookup(frame: DataFrame, limit_rows: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
-    """Prepare a narrow computed frame for a join: keep it, count it, and broadcast it within the limit.
+def measure_bytes(frame: DataFrame) -> int:
+    """About how much memory the rows of ``frame`` take, with their texts, arrays and maps."""
+    row = _value_bytes(F.struct("*"), frame.schema)
+    return frame.agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """Eight bytes for each value, as in Spark's own row format, and whatever it points to."""
+    nothing = F.lit(0).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), nothing)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda total, item: total + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        content = _value_bytes(F.map_keys(value), keys) + _value_bytes(F.map_values(value), values)
+    else:
+        content = nothing
+    return F.coalesce(content, nothing) + 8
+
+
+def lookup(frame: DataFrame, limit_bytes: int = LOOKUP_LIMIT_BYTES) -> DataFrame:
+    """Prepare a computed frame for a join: keep it, measure it, and broadcast it within the limit.
 
     Beyond the limit both sides reach the join straight from a shuffle, which is what Spark needs in
     order to split a hot key. An aggregate that is joined on its own keys would prevent that.
     """
     kept = checkpoint(frame)
-    return F.broadcast(kept) if kept.count() <= limit_rows else kept
+    return F.broadcast(kept) if measure_bytes(kept) <= limit_bytes else kept
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -108,7 +133,7 @@ def distinct_dates(frame: DataFrame, column: str = "bank_date") -> set[date | No
 
 
 @contextmanager
-def temporary_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+def temporary_setting(spark: SparkSession, key: str, value: int | bool) -> Iterator[None]:
     """Change a tuning setting that has no per-call option, for one short call only."""
     with _settings_lock:
         before = spark.conf.get(key)

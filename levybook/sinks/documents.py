@@ -1,6 +1,5 @@
 """Publishing documents under names of their own, which Spark's writers cannot give them."""
 
-import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -11,13 +10,9 @@ from levybook import files
 
 
 def _write_batches(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    system, folder = files.open_in_task(folder_uri)
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            draft = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
-            with system.open_output_stream(draft) as stream:
-                stream.write(content.as_buffer())
-            system.move(draft, f"{folder}/{name}")
+            files.publish_in_task(folder_uri, name, content.as_buffer())
         yield batch.select(["file_name"])
 
 

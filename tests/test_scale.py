@@ -74,8 +74,14 @@ def test_only_a_frame_within_the_size_limit_is_marked_for_broadcast(spark, confi
     assert "ResolvedHint" in plan_of(runtime.broadcast_if_small(config.rules), "extended")
     assert "ResolvedHint" not in plan_of(runtime.broadcast_if_small(config.rules, limit_bytes=100), "extended")
     assert "ResolvedHint" not in plan_of(runtime.broadcast_if_small(spark.range(3)), "extended")
-    assert "ResolvedHint" in plan_of(runtime.lookup(spark.range(3), limit_rows=3), "extended")
-    assert "ResolvedHint" not in plan_of(runtime.lookup(spark.range(4), limit_rows=3), "extended")
+    assert "ResolvedHint" in plan_of(runtime.lookup(spark.range(3), limit_bytes=48), "extended")
+    assert "ResolvedHint" not in plan_of(runtime.lookup(spark.range(4), limit_bytes=48), "extended")
+
+
+@pytest.mark.parametrize("wide", ["repeat('x', 999)", "array_repeat(struct(id), 99)", "map(id, sequence(1, 200))"])
+def test_a_few_wide_rows_are_not_broadcast(spark, plan_of, wide):
+    rows = spark.range(1).selectExpr(f"{wide} AS value")
+    assert "ResolvedHint" not in plan_of(runtime.lookup(rows, limit_bytes=1000), "extended")
 
 
 def test_an_oversized_grid_fails_rather_than_being_cut(spark):
