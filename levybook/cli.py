@@ -14,8 +14,9 @@ from levybook import __version__
 from levybook.configuration import Configuration
 from levybook.errors import LevybookError
 from levybook.functions.money import usable_mark
-from levybook.jobs import daily, intake
+from levybook.jobs import daily
 from levybook.jobs.backfill import backfill
+from levybook.jobs.loading import ContributionLoad, StatementLoad, read_ledger
 from levybook.jobs.totals import InboxTotals
 from levybook.operators.report import REPORT_COLUMNS
 from levybook.plans import named_queries
@@ -24,7 +25,6 @@ from levybook.sinks import quarantine
 from levybook.sinks.html import STYLESHEET, PageStyle
 from levybook.sources.config_documents import import_yaml
 from levybook.sources.inbox import open_inbox
-from levybook.sources.tables import SCHEMAS
 from levybook.streaming import inbox, ledger
 
 _STREAM_JOBS = {
@@ -110,8 +110,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     config, delivered = _valid_configuration(spark, args), open_inbox(spark, args.inbox, args.year)
-    intake.load_statements(delivered.statement_files(), config, args.year, args.out)
-    intake.load_contributions(delivered.contribution_archives(), config, args.out)
+    StatementLoad(config, args.out, args.year).run(delivered.statement_files(), withdraw=args.withdraw)
+    ContributionLoad(config, args.out).run(delivered.contribution_archives(), withdraw=args.withdraw)
     _mention_quarantine(spark, args.out)
 
 
@@ -123,7 +123,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    history = spark.read.schema(SCHEMAS["ledger_records"]).parquet(args.ledger)
+    history = read_ledger(spark, args.ledger)
     reports = backfill(history, _valid_configuration(spark, args), args.out, args.stop_before, args.dates_per_step)
     print(f"Dates finished: {len(reports.partitions)}")
     _mention_quarantine(spark, args.out)
@@ -133,7 +133,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     job_type = _STREAM_JOBS[args.job]
     year = [args.year] if issubclass(job_type, inbox.StatementJob) else []
     job = job_type(_valid_configuration(spark, args), args.out, *year)
-    job.start(args.folder, available_now=args.once, batch_bytes=args.batch_bytes).awaitTermination()
+    sizes = {"batch_bytes": args.batch_bytes, "state_partitions": args.state_partitions}
+    job.start(args.folder, available_now=args.once, **sizes).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -177,11 +178,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--column", type=_column, action="append", help="a report column, as in north=83,87")
     run.add_argument("--heading", type=_heading, action="append", default=[], help="its title, as in north=North")
 
-    command("load", _load, "store the records of new statements and archives", delivered, dated, job)
+    load = command("load", _load, "store the records of new and changed statements and archives", delivered, dated, job)
+    load.add_argument("--withdraw", action="store_true", help="also remove the records of files that have gone")
     command("refresh", _refresh, "rebuild the line totals of dates with new statements", delivered, dated, job)
 
     rebuild = command("backfill", _backfill, "build the report of each unfinished date of a ledger", job)
-    rebuild.add_argument("--ledger", required=True, help="Parquet file or folder of ledger records")
+    rebuild.add_argument("--ledger", required=True, help="Parquet ledger records, or the ledger that load keeps")
     rebuild.add_argument("--stop-before", type=date.fromisoformat, default=date.max, help="leave later dates undone")
     rebuild.add_argument("--dates-per-step", type=int, default=31, help="how many dates each commit finishes")
 
@@ -190,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--folder", required=True, help="folder in which the files arrive")
     watch.add_argument("--once", action="store_true", help="work off the files present, then stop")
     watch.add_argument("--batch-bytes", type=int, help="spread a backlog over batches of about this size")
+    watch.add_argument("--state-partitions", type=int, help="fixed at the first start; default: one per core")
 
     purposes = "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in named_queries().items())
     ask = command("query", _query, "run a named query", epilog=purposes, formatter_class=argparse.RawTextHelpFormatter)

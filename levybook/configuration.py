@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from levybook import files
 from levybook.errors import ConfigurationError
 from levybook.operators import layout, rules
+from levybook.runtime import local_rows
 from levybook.sources.tables import read_table, table_path
 
 _REPEATS_NAMED = 20
@@ -34,6 +35,11 @@ class Configuration:
     def offices(self) -> DataFrame:
         return self.table("offices")
 
+    @cached_property
+    def districts_by_office(self) -> dict[str, int]:
+        """With this at hand, tasks leave the archive entries of other offices packed."""
+        return {row.office: row.district for row in local_rows(self.offices)}
+
     @cached_property
     def rules(self) -> DataFrame:
         """The rules in force, one row per clause."""
@@ -65,12 +71,19 @@ class Configuration:
 
     def validate(self) -> None:
         """Refuse repeated keys, which would count money twice or leave the order of rows open."""
-        keys = [
-            self.offices.select(F.format_string("office %s", "office").alias("key")),
-            self.layout.select(F.format_string("line code %s", "line_code").alias("key")),
-            self.layout.select(F.format_string("line number %s of block %s", "line_no", "block").alias("key")),
-        ]
-        repeated = reduce(DataFrame.union, keys).groupBy("key").count().where("count > 1")
-        names = [row.key for row in repeated.orderBy("key").take(_REPEATS_NAMED)]
-        if names:
-            raise ConfigurationError(f"The configuration in {self.folder} repeats {', '.join(names)}.")
+        refuse_repeated_keys(self.offices, self.layout, self.folder)
+
+
+def refuse_repeated_keys(offices: DataFrame, lines: DataFrame, origin: str) -> None:
+    """Stop if an office, a line code or a block's line number occurs twice, and name the first such keys."""
+    keys = [
+        offices.select(F.format_string("office %s", "office").alias("key")),
+        lines.select(F.format_string("line code %s", "line_code").alias("key")),
+        lines.select(F.format_string("line number %s of block %s", "line_no", "block").alias("key")),
+    ]
+    repeated = reduce(DataFrame.union, keys).groupBy("key").count().where("count > 1")
+    names = [row.key for row in repeated.orderBy("key").take(_REPEATS_NAMED)]
+    if names:
+        more = repeated.count() - len(names)
+        listed = ", ".join(names) + (f" and {more} more" if more else "")
+        raise ConfigurationError(f"The configuration in {origin} repeats {listed}.")

@@ -66,7 +66,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename ``source`` to ``target``, which must not exist yet."""
+    """Rename ``source`` to ``target``, which must not exist yet.
+
+    This is no lock: where a rename overwrites, as on object stores, two writers at one moment can both succeed.
+    """
     system, location = _locate(spark, target)
     if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
         raise StorageError(f"Cannot create {target}; has another writer done so already?")

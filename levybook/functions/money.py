@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VALUE_TYPE = "decimal(38,6)"
+# Holds the sum of any file, however its amounts cancel.
+SUM_TYPE = "decimal(38,0)"
 MINOR_PER_MAJOR = 100
 FALLBACK_MARK = "'"
 
@@ -22,9 +24,16 @@ def total(number: Column | str, where: Column | None = None) -> Column:
     return or_zero(F.sum(column if where is None else F.when(where, column)))
 
 
-def array_total(numbers: Column, data_type: str = "long") -> Column:
-    """The sum of an array: 0 when it is empty, null when it holds a null or overflows."""
-    return F.aggregate(numbers, F.lit(0).cast(data_type), lambda sum_, number: F.try_add(sum_, number))
+def array_total(numbers: Column, data_type: str = SUM_TYPE) -> Column:
+    """The sum of an array: 0 when it is empty, null when it holds a null."""
+    return F.aggregate(numbers, F.lit(0).cast(data_type), lambda sum_, number: sum_ + number)
+
+
+def as_bigint(exact_sum: Column | str) -> Column:
+    """An exact sum as the 64-bit integer of a result. One that does not fit is an error in any SQL mode."""
+    value = F.col(exact_sum) if isinstance(exact_sum, str) else exact_sum
+    too_large = F.raise_error(F.concat(F.lit("The sum "), value.cast("string"), F.lit(" does not fit in 64 bits.")))
+    return F.when(value.isNotNull(), F.coalesce(value.try_cast("bigint"), too_large))
 
 
 def weighted(amount: Column, weight: Column) -> Column:

@@ -1,15 +1,13 @@
-"""Taking in statements and archives: check them, quarantine the refused ones and load the rest."""
+"""Taking in statements and archives: check them and quarantine the refused ones."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from levybook.configuration import Configuration
 from levybook.operators.digest import InboxDigest
-from levybook.runtime import distinct_dates, lookup, stage, together
+from levybook.runtime import stage
 from levybook.sinks import quarantine
-from levybook.sinks.stored_table import StoredTable
 from levybook.sources import archives, statements
 
 
@@ -44,40 +42,6 @@ def check_statements(files: DataFrame, config: Configuration, year: int, out: st
 
 def check_archives(zips: DataFrame, config: Configuration, out: str) -> DataFrame:
     """The verdict on each archive, with the refused ones quarantined."""
-    verdicts = stage(archives.triage(zips, config.offices).drop("members"))
+    verdicts = stage(archives.triage(zips, config.districts_by_office).drop("members", "chunk"))
     quarantine.add(archives.refusals(verdicts), out, quarantine.ARCHIVES)
     return verdicts
-
-
-def _not_loaded(deliveries: DataFrame, table: StoredTable, id_column: str) -> DataFrame:
-    """The files that have no rows in the table yet. Only their own dates of it are looked at."""
-    if not table.version:
-        return deliveries
-    key = ["bank_date", id_column]
-    loaded = table.read(distinct_dates(deliveries)).where(F.col("record_no") == 1).select(*key)
-    return deliveries.join(lookup(deliveries.select(*key).join(loaded, key, "left_anti")), key, "left_semi")
-
-
-def load_statements(files: DataFrame, config: Configuration, year: int, out: str) -> StoredTable:
-    """Append the records of new accepted statements to ``<out>/ledger``, and return that table."""
-    ledger = StoredTable(config.spark, f"{out}/ledger", "bank_date")
-    selected = statements.select_statements(files, config.offices, year)
-    triaged = statements.triage(_not_loaded(selected, ledger, "file_id"))
-    together(
-        config.spark,
-        lambda: quarantine.add(statements.refusals(triaged), out, quarantine.STATEMENTS),
-        lambda: ledger.append(statements.records(triaged)),
-    )
-    return ledger
-
-
-def load_contributions(zips: DataFrame, config: Configuration, out: str) -> StoredTable:
-    """Append the payments of new accepted archives to ``<out>/contributions``, and return that table."""
-    payments = StoredTable(config.spark, f"{out}/contributions", "bank_date")
-    triaged = stage(archives.triage(_not_loaded(zips, payments, "archive_id"), config.offices))
-    together(
-        config.spark,
-        lambda: quarantine.add(archives.refusals(triaged), out, quarantine.ARCHIVES),
-        lambda: payments.append(archives.payments(triaged, config.offices)),
-    )
-    return payments

@@ -65,18 +65,18 @@ class MergedLedger:
 
     def merge(self, files: DataFrame, year: int) -> None:
         """Replace the rows of each date, office and budget that has an accepted file, in one commit."""
-        triaged = triage_inbox(files, self._config, year)
-        latest = latest_versions(triaged).select(*_SLOT, "file_id", "received_at", "status", "raw_records")
+        triaged = stage(triage_inbox(files, self._config, year).drop("amount"))
         incoming, _ = together(
             self._config.spark,
-            lambda: stage(latest),
+            lambda: stage(latest_versions(triaged).select(*_SLOT, "file_id")),
             lambda: quarantine.add(statements.refusals(triaged), self._out, quarantine.STATEMENTS),
         )
         dates = distinct_dates(incoming)
         stored = self.table.read(dates)
         actions = lookup(self._actions(stored, incoming))
         columns = [name for name in stored.columns if name != "statement_id"]
-        records = statements.records(incoming.join(actions, _SLOT), columns)
+        chosen = lookup(incoming.join(actions, _SLOT).select("file_id", "action"))
+        records = statements.records(triaged.join(chosen, "file_id"), columns)
         untouched = stored.join(actions, _SLOT, "left_anti").select(*stored.columns)
         self.table.replace(untouched.unionByName(records, allowMissingColumns=True), dates)
 

@@ -137,7 +137,7 @@ def rounding_differences(
         {
             "shown_total": shown,
             "across": shown - sum(to_units(F.col(name)) for name in single_districts(columns)),
-            "down": shown - array_total(shown_members),
+            "down": shown - array_total(shown_members, "long"),
         }
     )
     return compared.where((F.col("across") != 0) | (F.col("down") != 0))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levybook.functions import codes
-from levybook.functions.money import total
+from levybook.functions.money import as_bigint, total
 from levybook.operators.file_audit import line_values
 from levybook.runtime import checkpoint, lookup, stage
 from levybook.sources.statements import is_accepted, records, triage
@@ -33,6 +33,7 @@ def duplicate_files(selected: DataFrame) -> DataFrame:
         files.join(originals, copy)
         .where(F.col("file_id") != F.col("original_id"))
         .select("file_id", "original_id", "bank_date", "office", "budget", "records", "amount")
+        .withColumn("amount", as_bigint("amount"))
     )
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from levybook.functions.codes import STATE_BUDGET
 from levybook.functions.dates import month_of
-from levybook.functions.money import ratio
+from levybook.functions.money import as_bigint, ratio
 from levybook.jobs import intake
+from levybook.jobs.loading import ContributionLoad
 from levybook.plans.dataset import INBOX_YEAR, Dataset, output_folder
 from levybook.sources import archives
 from levybook.sources.statements import is_accepted
@@ -19,7 +20,8 @@ def archive_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     members = archives.members(data.triaged_archives(), data.config.offices)
-    return members.select("archive_id", "entry_no", "entry_name", "office", "status", "records", "amount")
+    amount = as_bigint("amount").alias("amount")
+    return members.select("archive_id", "entry_no", "entry_name", "office", "status", "records", amount)
 
 
 def archive_triage(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -35,7 +37,7 @@ def archive_triage(spark: SparkSession, data_dir: str, *, out: str | None = None
 def contribution_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single payments of the accepted archives, unpacked on the fly and stored nowhere."""
     data = Dataset(spark, data_dir)
-    return archives.payments(data.triaged_archives(), data.config.offices)
+    return archives.payments(data.triaged_archives(with_payments=True), data.config.offices)
 
 
 def contribution_record_load(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -44,7 +46,7 @@ def contribution_record_load(spark: SparkSession, data_dir: str, *, out: str | N
     The table is divided by bank date. An archive loads wholly or not at all, and only once.
     """
     data = Dataset(spark, data_dir)
-    return intake.load_contributions(data.archives(), data.config, output_folder(spark, out)).read()
+    return ContributionLoad(data.config, output_folder(spark, out)).run(data.archives()).read()
 
 
 def contribution_to_tax_ratio(
@@ -61,6 +63,6 @@ def contribution_to_tax_ratio(
     return (
         contributions.unionByName(levy.select("bank_date", "district", "amount"), allowMissingColumns=True)
         .groupBy(month_of().alias("month"), "district")
-        .agg(F.sum("paid").alias("contribution"), F.sum("amount").alias("wage_levy"))
+        .agg(as_bigint(F.sum("paid")).alias("contribution"), F.sum("amount").alias("wage_levy"))
         .withColumn("ratio", ratio(F.col("contribution"), F.col("wage_levy")))
     )

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from levybook import files
 from levybook.configuration import Configuration
+from levybook.jobs.loading import LEDGER, read_ledger
 from levybook.operators.ledger import usable_rows
 from levybook.operators.rules import line_totals
 from levybook.runtime import fresh_folder
 from levybook.sources import archives, statements
-from levybook.sources.tables import read_table
+from levybook.sources.tables import read_table, table_path
 
 # File names carry no year. This is the one that the named queries assume unless told otherwise.
 INBOX_YEAR = 2024
@@ -27,7 +29,9 @@ class Dataset:
         return read_table(self.spark, self.folder, "contribution_archives")
 
     def ledger(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "ledger_records")
+        """The table ``ledger_records``, or without one the ledger that statements were loaded into."""
+        table = table_path(self.folder, "ledger_records")
+        return read_ledger(self.spark, table if files.exists(self.spark, table) else f"{self.folder}/{LEDGER}")
 
     def usable_rows(self) -> DataFrame:
         return usable_rows(self.ledger(), self.config.offices)
@@ -41,8 +45,8 @@ class Dataset:
     def statement_records(self, year: int) -> DataFrame:
         return statements.records(statements.triage(self.selected_statements(year)))
 
-    def triaged_archives(self) -> DataFrame:
-        return archives.triage(self.archives(), self.config.offices)
+    def triaged_archives(self, *, with_payments: bool = False) -> DataFrame:
+        return archives.triage(self.archives(), self.config.districts_by_office, with_payments=with_payments)
 
 
 def output_folder(spark: SparkSession, out: str | None) -> str:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from levybook.configuration import Configuration
+from levybook.functions.money import as_bigint
 from levybook.jobs import intake
+from levybook.jobs.loading import StatementLoad
 from levybook.operators import file_audit, ledger, versions
 from levybook.plans.dataset import INBOX_YEAR, Dataset, output_folder
 from levybook.sources import dbase, statements
@@ -30,7 +32,7 @@ def statement_file_triage(
     """
     data = Dataset(spark, data_dir)
     verdicts = intake.check_statements(data.inbox(), data.config, year, output_folder(spark, out))
-    return verdicts.select("file_id", "office", "bank_date", "status", "records", "amount")
+    return verdicts.select("file_id", "office", "bank_date", "status", "records", as_bigint("amount").alias("amount"))
 
 
 def statement_scan(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
@@ -46,7 +48,8 @@ def statement_ledger_load(
     The table is divided by bank date. A file loads wholly or not at all, and only once.
     """
     files = open_inbox(spark, inbox or data_dir, year).statement_files()
-    return intake.load_statements(files, Configuration(spark, data_dir), year, output_folder(spark, out)).read()
+    load = StatementLoad(Configuration(spark, data_dir), output_folder(spark, out), year)
+    return load.run(files).read().select(*statements.LEDGER_COLUMNS)
 
 
 def report_dates(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:

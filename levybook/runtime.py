@@ -12,7 +12,7 @@ from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -70,9 +70,12 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     Beyond the limit, or without files to measure, the join is left to Spark, which shuffles it and
     splits hot keys adaptively.
     """
-    paths = frame.inputFiles()
-    sizes = accumulate(files.size(frame.sparkSession, unquote(path)) for path in paths)
-    return F.broadcast(frame) if paths and all(total <= limit_bytes for total in sizes) else frame
+    return F.broadcast(frame) if frame.inputFiles() and _files_fit(frame, limit_bytes) else frame
+
+
+def _files_fit(frame: DataFrame, limit_bytes: int) -> bool:
+    sizes = accumulate(files.size(frame.sparkSession, unquote(path)) for path in frame.inputFiles())
+    return all(total <= limit_bytes for total in sizes)
 
 
 def measure_bytes(frame: DataFrame) -> int:
@@ -120,11 +123,18 @@ def as_array(frame: DataFrame, limit_rows: int = BROADCAST_LIMIT_ROWS) -> Column
     """All rows of a frame as one sorted array of structs, for laying a fixed grid over results.
 
     Only for frames whose size is set by the configuration or the calendar, never by the ledger.
-    One that exceeds the limit fails the query before it is sent to any task.
+    One that exceeds the limit fails the query, and no task gathers more rows than that to find out.
     """
     rows = F.sort_array(F.collect_list(F.struct(*frame.columns)))
     too_many = F.raise_error(f"Expected at most {limit_rows} rows of {', '.join(frame.columns)}.")
-    return frame.agg(F.when(F.count("*") <= limit_rows, rows).otherwise(too_many)).scalar()
+    return frame.limit(limit_rows + 1).agg(F.when(F.count("*") <= limit_rows, rows).otherwise(too_many)).scalar()
+
+
+def local_rows(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> list[Row]:
+    """The rows of a configuration table in Python, once its files have been found to fit within the limit."""
+    if not _files_fit(frame, limit_bytes):
+        raise ConfigurationError(f"The table of {', '.join(frame.columns)} has more than {limit_bytes} bytes.")
+    return frame.collect()
 
 
 def distinct_dates(frame: DataFrame, column: str = "bank_date") -> set[date | None]:

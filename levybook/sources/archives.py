@@ -1,96 +1,70 @@
 """Contribution archives: a day's ZIP with one dBASE entry of social contributions per office.
 
-An archive stays one row until it has been checked, so it loads wholly or not at all without a shuffle.
+An archive is checked by the task that reads it, so it loads wholly or not at all without a shuffle.
 """
 
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levybook.functions.binary import is_amount, to_amount
-from levybook.functions.money import array_total, to_units
-from levybook.runtime import broadcast_if_small
+from levybook.functions.money import array_total, as_bigint, to_units
+from levybook.operators.ledger import with_district
 from levybook.sources import unzip
+from levybook.sources.folders import with_content
 from levybook.sources.statements import ACCEPTED, is_accepted
 
-SOUND = "sound"
+REFUSAL_COLUMNS = ("archive_id", "folder", "bank_date", "received_at")
 
 
-def _checked(member: Column) -> Column:
-    """An unpacked entry with its office, its status and its amounts."""
-    name, fields = member["entry_name"], member["fields"]
-    readable = F.when(F.forall(fields, is_amount), SOUND).otherwise("bad_amount")
-    return F.struct(
-        member["entry_no"].alias("entry_no"),
-        name.alias("entry_name"),
-        F.right(name, F.lit(3)).alias("office"),
-        F.coalesce(member["fault"], readable).alias("status"),
-        F.transform(fields, to_amount).alias("amounts"),
-    )
-
-
-def triage(archives: DataFrame, offices: DataFrame) -> DataFrame:
+def triage(archives: DataFrame, office_codes: Collection[str], *, with_payments: bool = False) -> DataFrame:
     """Accept or refuse each archive by the entries of configured offices. No content can make this fail.
 
-    ``content`` gives way to ``members``, those entries. ``amount`` is set for an accepted archive.
+    ``content`` gives way to ``members``, the status and totals of those entries. The exact ``amount`` is set for
+    an accepted archive. ``with_payments`` adds rows without a status, from which :func:`payments` reads.
     """
-    # The office list is configuration. With it, tasks leave the entries of other offices packed.
-    codes = frozenset(row.office for row in offices.select("office").collect())
-    schema = f"{archives.drop('content').schema.toDDL()}, {unzip.UNPACKED_COLUMNS}"
-    unpacked = archives.mapInArrow(partial(unzip.unpack_batches, offices=codes), schema)
+    archives = with_content(archives)
+    schema = f"{archives.drop('content').schema.toNullable().toDDL()}, {unzip.UNPACKED_COLUMNS}"
+    unpacked = archives.mapInArrow(partial(unzip.unpack_batches, offices=office_codes, payments=with_payments), schema)
 
     is_zip = F.col("entries").isNotNull()
-    damaged = F.size(F.filter("members", lambda member: member["status"] != SOUND))
+    damaged = F.size(F.filter("members", lambda member: member["status"] != unzip.SOUND))
     status = (
         F.when(~is_zip, "not_zip")
         .when(damaged > 0, "damaged")
         .when(F.col("bank_date").isNull(), "bad_date")
         .otherwise(ACCEPTED)
     )
-    # A filter cannot be pushed through a generator, so asking for one status does not parse twice.
-    checked = unpacked.withColumn("members", F.transform("members", _checked)).withColumn(
-        "status", F.explode(F.array(status))
-    )
-    return checked.withColumns(
+    return unpacked.withColumn("status", F.when(F.col("members").isNotNull(), status)).withColumns(
         {
             "counted": F.when(is_zip, F.size("members")),
             "damaged": F.when(is_zip, damaged),
-            "amount": F.when(is_accepted(), array_total(F.flatten(F.col("members")["amounts"]))),
+            "amount": F.when(is_accepted(), array_total(F.col("members")["amount"])),
         }
     )
 
 
 def refusals(triaged: DataFrame) -> DataFrame:
     """The refused archives, each with its reason."""
-    return triaged.where(~is_accepted()).select(
-        "archive_id", "folder", "bank_date", "received_at", F.col("status").alias("reason")
-    )
+    return triaged.where(~is_accepted()).select(*REFUSAL_COLUMNS, F.col("status").alias("reason"))
+
+
+def _with_office(entries: DataFrame, offices: DataFrame) -> DataFrame:
+    return with_district(entries.withColumn("office", F.right("entry_name", F.lit(3))), offices)
 
 
 def members(triaged: DataFrame, offices: DataFrame) -> DataFrame:
-    """One row per entry of a configured office, with its own status and, if it is sound, its totals."""
-    sound = F.col("status") == SOUND
-    return (
-        triaged.select("archive_id", "bank_date", F.inline_outer("members"))
-        .join(broadcast_if_small(offices.select("office", "district")), "office")
-        .withColumn("records", F.when(sound, F.size("amounts").cast("long")))
-        .withColumn("amount", F.when(sound, array_total(F.col("amounts"))))
-    )
+    """One row per entry of a configured office, with its own status and, if it is sound, its exact totals."""
+    return _with_office(triaged.select("archive_id", "bank_date", F.inline_outer("members")), offices)
 
 
 def payments(triaged: DataFrame, offices: DataFrame) -> DataFrame:
-    """One row per payment in each accepted archive."""
-    entries = members(triaged.where(is_accepted()), offices).drop("amount")
-    return entries.select("*", F.posexplode("amounts").alias("position", "amount")).select(
-        "archive_id",
-        "entry_no",
-        (F.col("position") + 1).alias("record_no"),
-        "bank_date",
-        "office",
-        "district",
-        "amount",
-    )
+    """One row per payment in each accepted archive of a :func:`triage` with payments."""
+    chunks = triaged.dropna(subset=["chunk", "bank_date"]).select("archive_id", "bank_date", "chunk.*")
+    exploded = _with_office(chunks, offices).select("*", F.posexplode("amounts").alias("position", "amount"))
+    record_no = (F.col("before") + F.col("position") + 1).alias("record_no")
+    return exploded.select("archive_id", "entry_no", record_no, "bank_date", "office", "district", "amount")
 
 
 def daily_total(triaged: DataFrame) -> DataFrame:
@@ -98,6 +72,6 @@ def daily_total(triaged: DataFrame) -> DataFrame:
     return triaged.groupBy("bank_date").agg(
         F.count("*").alias("archives"),
         F.count_if(is_accepted()).alias("accepted"),
-        F.sum("amount").alias("amount"),
+        as_bigint(F.sum("amount")).alias("amount"),
         to_units(F.sum("amount")).alias("units"),
     )

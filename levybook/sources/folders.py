@@ -5,7 +5,7 @@ occur among statements and must be loaded or quarantined, so tasks list and read
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -22,7 +22,7 @@ ARCHIVE_NAME = "ev.83"
 # The last date in a folder's path, as in desk-7/2024-09-02 or bank_date=2024-09-02.
 _FOLDER_DATE = r"(?s).*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
-_LISTING = "folder string, file_name string, is_folder boolean, modified_micros bigint"
+_LISTING = "folder string, file_name string, is_folder boolean, size bigint, modified_micros bigint"
 _FILES_PER_TASK = 20_000
 _BYTES_PER_BATCH = 32 * 1024 * 1024
 
@@ -31,36 +31,48 @@ def _list_batches(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[
     system, root = files.open_in_task(root_uri)
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            found = [
-                {
-                    "folder": folder,
-                    "file_name": info.base_name,
-                    "is_folder": info.type == arrow_fs.FileType.Directory,
-                    "modified_micros": (info.mtime_ns or 0) // 1000,
-                }
-                for info in system.get_file_info(arrow_fs.FileSelector(f"{root}/{folder}"))
-            ]
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
-
-
-def _content_of(path: Column, root_uri: str) -> Column:
-    """A file's bytes. Being a column, it costs nothing in the steps that only look at names."""
+            entries = system.get_file_info(arrow_fs.FileSelector(f"{root}/{folder}"))
+            for first in range(0, len(entries), _FILES_PER_TASK):
+                found = entries[first : first + _FILES_PER_TASK]
+                yield pa.record_batch(
+                    {
+                        "folder": [folder] * len(found),
+                        "file_name": [info.base_name for info in found],
+                        "is_folder": [info.type == arrow_fs.FileType.Directory for info in found],
+                        "size": [info.size or 0 for info in found],
+                        "modified_micros": [(info.mtime_ns or 0) // 1000 for info in found],
+                    }
+                )
+
+
+def is_unopened(deliveries: DataFrame) -> bool:
+    """Whether these are plain files that :func:`with_content` has yet to read."""
+    return "content" not in deliveries.columns
+
+
+def with_content(deliveries: DataFrame) -> DataFrame:
+    """Replace the ``location`` of plain files by their ``content``. Rows of an inbox table have it already.
+
+    Spark moves no join below a Python function, so this must come after every step that leaves files out.
+    """
+    if not is_unopened(deliveries):
+        return deliveries
 
     @F.arrow_udf("binary")
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, root = files.open_in_task(root_uri)
-        for paths in batches:
+        open_root = cache(files.open_in_task)
+        for locations in batches:
             contents, held = [], 0
-            for done, name in enumerate(paths.to_pylist(), start=1):
-                with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+            for done, location in enumerate(locations.to_pylist(), start=1):
+                system, root = open_root(location["root"])
+                with system.open_input_stream(f"{root}/{location['path']}", compression=None) as stream:
                     contents.append(stream.read())
                 held += len(contents[-1])
-                if held >= _BYTES_PER_BATCH or done == len(paths):
+                if held >= _BYTES_PER_BATCH or done == len(locations):
                     yield pa.array(contents, pa.binary())
                     contents, held = [], 0
 
-    return read_files(path)
+    return deliveries.withColumn("content", read_files("location")).drop("location")
 
 
 def _path_below_root() -> Column:
@@ -72,7 +84,7 @@ class DropFolder:
 
     Tasks list the tree one level at a time, and the listing is kept, so that every step of a run
     sees the same files. A file's id comes from its path below the root and its arrival time from
-    its last modification.
+    its last modification. Rows have a ``location`` in place of their content; see :func:`with_content`.
     """
 
     def __init__(self, spark: SparkSession, root: str, year: int):
@@ -96,17 +108,19 @@ class DropFolder:
                 "folder",
                 "file_name",
                 F.timestamp_micros("modified_micros").cast("timestamp_ntz").alias("received_at"),
+                F.struct(F.lit(self._root_uri).alias("root"), path.alias("path"), "size", "modified_micros").alias(
+                    "location"
+                ),
             )
         )
 
-    def _with_content(self, listing: DataFrame) -> DataFrame:
+    def _dealt(self, listing: DataFrame) -> DataFrame:
         tasks = max(listing.sparkSession.sparkContext.defaultParallelism, listing.count() // _FILES_PER_TASK)
-        content = _content_of(_path_below_root(), self._root_uri)
-        return listing.repartition(tasks, "file_id").withColumn("content", content)
+        return listing.repartition(tasks, "file_id")
 
     def statement_files(self) -> DataFrame:
         """The files that are named like statements. Stray files are never opened."""
-        return self._with_content(self._listing.where(F.col("file_name").rlike(FILE_NAME_PATTERN)))
+        return self._dealt(self._listing.where(F.col("file_name").rlike(FILE_NAME_PATTERN)))
 
     def contribution_archives(self) -> DataFrame:
         """The archives, dated by their folder's path or else by the latest statement beside them."""
@@ -118,10 +132,10 @@ class DropFolder:
         )
         folder_date = F.regexp_extract("folder", _FOLDER_DATE, 1).try_cast("date")
         dated = self._listing.where(F.col("file_name") == ARCHIVE_NAME).join(statement_dates, "folder", "left")
-        return self._with_content(dated).select(
+        return self._dealt(dated).select(
             F.col("file_id").alias("archive_id"),
             "folder",
             F.coalesce(folder_date, "statement_date").alias("bank_date"),
             "received_at",
-            "content",
+            "location",
         )

@@ -14,6 +14,7 @@ from levybook.functions.binary import byte_slice, is_amount, latin1, repeated_sl
 from levybook.functions.money import array_total
 from levybook.runtime import broadcast_if_small
 from levybook.sources import dbase
+from levybook.sources.folders import with_content
 
 # Offset and width of the fields of a statement record. The bytes between and after them are unused.
 DELETION_FLAG, SECTION, CODE, AMOUNT = (0, 1), (12, 1), (16, 8), (24, 17)
@@ -63,7 +64,7 @@ def triage(named: DataFrame) -> DataFrame:
     """Accept or refuse files from :func:`decode_names`. No content can make this fail.
 
     ``content`` gives way to ``raw_records``, the used bytes of each counted record that is wholly
-    present. ``status`` names the first fault; ``records`` and ``amount`` are set if there is none.
+    present. ``status`` names the first fault; ``records`` and the exact ``amount`` are set if there is none.
     """
     header_length, record_length = F.col("header_length"), F.col("record_length")
     sound_header = (
@@ -82,7 +83,7 @@ def triage(named: DataFrame) -> DataFrame:
         .when(~F.forall("raw_records", _has_amount), "bad_amount")
         .otherwise(ACCEPTED)
     )
-    sliced = dbase.with_header(named).withColumn("raw_records", raw_records).drop("content")
+    sliced = dbase.with_header(with_content(named)).withColumn("raw_records", raw_records).drop("content")
     # A filter cannot be pushed through a generator, so asking for one status does not slice twice.
     checked = sliced.withColumn("status", F.explode(F.array(status)))
     amounts = F.transform("raw_records", lambda raw: to_amount(byte_slice(raw, *AMOUNT)))

@@ -1,17 +1,24 @@
-"""The one step of reading contribution archives that Spark has no function for: unpacking a ZIP."""
+"""The one step of reading contribution archives that Spark has no function for: unpacking a ZIP.
+
+A small archive can unpack to any size, so entries are read, checked and added up one block at a time.
+"""
 
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
 from typing import IO
 
+import numpy as np
 import pyarrow as pa
 
 from levybook.sources.dbase import HEADER_FIELDS, HEADER_FIELDS_END
 
+SOUND = "sound"
+
 # Records of an entry start at this byte whatever its header says; each holds one amount.
 RECORDS_START = 226
 AMOUNT_OFFSET, AMOUNT_WIDTH = 63, 16
@@ -24,12 +31,19 @@ _UNREADABLE = (
     EOFError, OSError, OverflowError, RuntimeError, ValueError,
 )
 
-_MEMBER = pa.struct(
-    {"entry_no": pa.int32(), "entry_name": pa.string(), "fault": pa.string(), "fields": pa.list_(pa.binary())}
-)
-UNPACKED_COLUMNS = (
-    "entries int, members array<struct<entry_no int, entry_name string, fault string, fields array<binary>>>"
-)
+_VALID_LINES = re.compile(rb"(?: *+[+-]?[0-9]++ *+\n)*+")
+
+_ENTRY = {"entry_no": pa.int32(), "entry_name": pa.string()}
+_MEMBER = pa.struct({**_ENTRY, "status": pa.string(), "records": pa.int64(), "amount": pa.decimal128(38)})
+_CHUNK = pa.struct({**_ENTRY, "before": pa.int32(), "amounts": pa.list_(pa.int64())})
+_UNPACKED = pa.schema({"entries": pa.int32(), "members": pa.list_(_MEMBER), "chunk": _CHUNK})
+UNPACKED_COLUMNS = """entries int,
+    members array<struct<entry_no int, entry_name string, status string, records bigint, amount decimal(38,0)>>,
+    chunk struct<entry_no int, entry_name string, before int, amounts array<bigint>>"""
+
+
+class _Unsound(Exception):
+    """An entry that unpacks, but does not hold what it should. The argument is its status."""
 
 
 def _header_field(head: bytes, name: str) -> int:
@@ -37,31 +51,43 @@ def _header_field(head: bytes, name: str) -> int:
     return int.from_bytes(head[offset : offset + width], "little")
 
 
-def _amount_fields(entry: IO[bytes]) -> list[bytes] | None:
-    """The raw amounts of an entry, or ``None`` if it is too short to hold all that it promises.
-
-    The entry is streamed, and always to its end, because only then is its checksum verified.
-    """
-    head = entry.read(RECORDS_START + AMOUNT_OFFSET)
-    count, length = _header_field(head, "record_count"), _header_field(head, "record_length")
-    stride = max(length, AMOUNT_OFFSET + AMOUNT_WIDTH)
-    fields: list[bytes] = []
-    while block := entry.read(_READ_BYTES // stride * stride):
-        starts = range(0, len(block) - AMOUNT_WIDTH + 1, stride)[: count - len(fields)]
-        fields += [block[start : start + AMOUNT_WIDTH] for start in starts]
-    cut_header = 0 < len(head) < HEADER_FIELDS_END
-    cut_records = count > 0 and (length < stride or len(fields) < count)
-    return None if cut_header or cut_records else fields
-
-
-def _member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, entry_no: int) -> dict:
+def _parse(block: bytes, count: int, stride: int) -> list[int] | None:
+    """The first ``count`` amounts of a block, or ``None`` if any of them is not valid."""
+    lines = np.full((count, AMOUNT_WIDTH + 1), ord("\n"), np.uint8)
+    lines[:, :-1] = np.ndarray((count, AMOUNT_WIDTH), np.uint8, block, strides=(stride, 1))
+    text = lines.tobytes()
+    return list(map(int, text.split())) if text.count(b"\n") == count and _VALID_LINES.fullmatch(text) else None
+
+
+def _amount_blocks(entry: IO[bytes]) -> Iterator[list[int]]:
+    """The amounts of an entry. It is always read to its end, because only then is its checksum verified."""
+    with entry:
+        head = entry.read(RECORDS_START + AMOUNT_OFFSET)
+        count, length = _header_field(head, "record_count"), _header_field(head, "record_length")
+        stride, missing, valid = max(length, AMOUNT_OFFSET + AMOUNT_WIDTH), count, True
+        while block := entry.read(_READ_BYTES // stride * stride):
+            held = min(missing, (len(block) - AMOUNT_WIDTH) // stride + 1)
+            missing -= held
+            if held and valid:
+                amounts = _parse(block, held, stride)
+                if valid := amounts is not None:
+                    yield amounts
+    if 0 < len(head) < HEADER_FIELDS_END or (count and (length < stride or missing)):
+        raise _Unsound("short")
+    if not valid:
+        raise _Unsound("bad_amount")
+
+
+def _summary(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> dict:
+    records = amount = 0
     try:
-        with archive.open(info) as entry:
-            fields = _amount_fields(entry)
-        fault = "short" if fields is None else None
+        for amounts in _amount_blocks(archive.open(info)):
+            records, amount = records + len(amounts), amount + sum(amounts)
+    except _Unsound as fault:
+        return {"status": str(fault)}
     except _UNREADABLE:
-        fields, fault = None, "corrupt"
-    return {"entry_no": entry_no, "entry_name": info.filename, "fault": fault, "fields": fields or []}
+        return {"status": "corrupt"}
+    return {"status": SOUND, "records": records, "amount": amount}
 
 
 def _open(content: bytes) -> zipfile.ZipFile | None:
@@ -74,28 +100,49 @@ def _open(content: bytes) -> zipfile.ZipFile | None:
     return None
 
 
-def _unpack(content: bytes, offices: Collection[str]) -> tuple[int | None, list[dict]]:
+def _unpack(content: bytes, offices: Collection[str], payments: bool) -> Iterator[dict]:
     archive = _open(content)
     if archive is None:
-        return None, []
-    listing = list(enumerate(archive.infolist(), start=1))
-    return len(listing), [_member(archive, info, no) for no, info in listing if info.filename[-3:] in offices]
-
-
-def unpack_batches(batches: Iterator[pa.RecordBatch], offices: Collection[str]) -> Iterator[pa.RecordBatch]:
-    """Replace each archive's ``content`` by :data:`UNPACKED_COLUMNS`, in batches of bounded size."""
+        yield {"members": []}
+        return
+    counted = [
+        ({"entry_no": entry_no, "entry_name": info.filename}, info)
+        for entry_no, info in enumerate(archive.infolist(), start=1)
+        if info.filename[-3:] in offices
+    ]
+    members = [entry | _summary(archive, info) for entry, info in counted]
+    yield {"entries": len(archive.infolist()), "members": members}
+    # Payments are unpacked a second time, as none may leave before the whole archive has proved sound.
+    if payments and all(member["status"] == SOUND for member in members):
+        for entry, info in counted:
+            before = 0
+            for amounts in _amount_blocks(archive.open(info)):
+                yield {"chunk": entry | {"before": before, "amounts": amounts}}
+                before += len(amounts)
+
+
+def unpack_batches(
+    batches: Iterator[pa.RecordBatch], offices: Collection[str], payments: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Replace each archive's ``content`` by :data:`UNPACKED_COLUMNS`, in batches of bounded size.
+
+    An archive gives one row with ``entries`` and ``members``. With ``payments``, a sound one gives further
+    rows that have only a ``chunk`` of an entry's amounts.
+    """
     for batch in batches:
-        carried = batch.drop_columns("content")
-        entries, members, held = [], [], 0
-        for done, content in enumerate(batch["content"], start=1):
-            count, found = _unpack(content.as_py(), offices)
-            entries.append(count)
-            members.append(found)
-            held += sum(len(member["fields"]) for member in found)
-            if held >= _AMOUNTS_PER_BATCH or done == batch.num_rows:
-                yield (
-                    carried.slice(done - len(entries), len(entries))
-                    .append_column("entries", pa.array(entries, pa.int32()))
-                    .append_column("members", pa.array(members, pa.list_(_MEMBER)))
-                )
-                entries, members, held = [], [], 0
+        origins, rows, held = [], [], 0
+        for origin, content in enumerate(batch["content"]):
+            for row in _unpack(content.as_py(), offices, payments):
+                origins.append(origin)
+                rows.append(row)
+                held += len(row["chunk"]["amounts"] if "chunk" in row else row["members"])
+                if held >= _AMOUNTS_PER_BATCH:
+                    yield _beside(batch, origins, rows)
+                    origins, rows, held = [], [], 0
+        if rows:
+            yield _beside(batch, origins, rows)
+
+
+def _beside(batch: pa.RecordBatch, origins: list[int], rows: list[dict]) -> pa.RecordBatch:
+    carried, unpacked = batch.drop_columns("content").take(origins), pa.RecordBatch.from_pylist(rows, _UNPACKED)
+    return pa.record_batch(carried.columns + unpacked.columns, carried.schema.names + unpacked.schema.names)

@@ -17,7 +17,8 @@ from levybook.runtime import checkpoint, temporary_setting
 from levybook.sinks.stored_table import StoredTable
 from levybook.sources.tables import SCHEMAS
 
-_MAX_STATE_PARTITIONS = 32
+# By default Spark passes over a file that is a week older than the newest one that it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 class StreamJob(ABC):
@@ -43,13 +44,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The current state, read from the stored tables."""
 
-    def start(self, folder: str, *, available_now: bool = False, batch_bytes: int | None = None) -> StreamingQuery:
+    def start(
+        self,
+        folder: str,
+        *,
+        available_now: bool = False,
+        batch_bytes: int | None = None,
+        state_partitions: int | None = None,
+        file_pattern: str = "*",
+    ) -> StreamingQuery:
         """Start, or resume from the checkpoint.
 
         ``available_now`` stops once the files present are done, and ``batch_bytes`` spreads a backlog
-        over several micro-batches.
+        over several micro-batches. The first start fixes ``state_partitions``, by default at one per core.
+        Files whose names do not match ``file_pattern`` wait for a later start.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(SCHEMAS[self.source]).options(
+            recursiveFileLookup=True, pathGlobFilter=file_pattern, maxFileAge=_ANY_FILE_AGE
+        )
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         writer = (
@@ -63,7 +75,7 @@ class StreamJob(ABC):
         if not self.stateful:
             return writer.start()
         # Every state partition writes files in every batch, and this state is small by design.
-        state_partitions = min(self.spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
+        state_partitions = state_partitions or self.spark.sparkContext.defaultParallelism
         with temporary_setting(self.spark, "spark.sql.shuffle.partitions", state_partitions):
             return writer.start()
 

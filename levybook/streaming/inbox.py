@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from levybook.configuration import Configuration
 from levybook.functions.codes import LOCAL_BUDGET, STATE_BUDGET
 from levybook.functions.dates import is_among, month_of, reporting_deadline
+from levybook.functions.money import as_bigint
 from levybook.jobs.intake import triage_inbox
 from levybook.operators.digest import InboxDigest
 from levybook.operators.layout import MAIN, in_block
@@ -47,10 +48,11 @@ class StatementIngest(StatementJob):
         return super().transform(stream).drop("amount")
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        triaged = checkpoint(rows)
         together(
             self.spark,
-            lambda: self.refused.append(statements.refusals(rows), batch),
-            lambda: self.ledger.append(statements.records(rows), batch),
+            lambda: self.refused.append(statements.refusals(triaged), batch),
+            lambda: self.ledger.append(statements.records(triaged), batch),
         )
 
     def result(self) -> DataFrame:
@@ -122,8 +124,8 @@ class LatestStatements(StatementJob):
             "versions",
             "latest.file_id",
             "latest.records",
-            "latest.amount",
-            (F.col("latest.amount") - F.col("earliest.amount")).alias("correction"),
+            as_bigint("latest.amount").alias("amount"),
+            as_bigint(F.col("latest.amount") - F.col("earliest.amount")).alias("correction"),
         )
 
 
@@ -174,7 +176,7 @@ class ContributionTotals(StreamJob):
         self.refused = quarantine.table(self.spark, self.out, quarantine.ARCHIVES)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        triaged = checkpoint(archives.triage(rows, self.config.offices))
+        triaged = checkpoint(archives.triage(rows, self.config.districts_by_office))
         entries = archives.members(triaged.where(is_accepted()), self.config.offices)
         counted = entries.withColumns({"month": month_of(), "entries": F.lit(1)})
         measures = {"entries": F.sum, "records": F.sum, "amount": F.sum}
@@ -185,4 +187,4 @@ class ContributionTotals(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.totals.read().drop("month")
+        return self.totals.read().drop("month").withColumn("amount", as_bigint("amount"))

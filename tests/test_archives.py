@@ -1,5 +1,6 @@
 """The contribution queries against a plain Python reading of the same archives."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -32,16 +33,30 @@ def test_only_entries_of_configured_offices_count(spark, config):
     entries = {"a.101": [10000, 2550], "sub/b.301": [-500, 200], "c.102": [], "d.999": [777]}
     content = builders.archive(*[(name, builders.contributions(*amounts)) for name, amounts in entries.items()])
     zips = builders.frame(spark, "contribution_archives", [builders.inbox_archive(1, content)])
-    assert rows_of(archives.daily_total(archives.triage(zips, config.offices))) == [(MAY_13, 1, 1, 12250, 122)]
+    assert rows_of(archives.daily_total(archives.triage(zips, config.districts_by_office))) == [(MAY_13, 1, 1, 12250, 122)]
 
 
 def test_unpacking_keeps_rows_aligned_when_it_splits_a_batch():
     sizes = [300_000, 300_000, 1, 2]
     zips = [builders.archive(("a.101", builders.contributions(*[7] * size))) for size in sizes]
-    batches = list(unzip.unpack_batches(iter([pa.record_batch({"size": sizes, "content": zips})]), {"101"}))
-    rows = pa.Table.from_batches(batches).to_pylist()
+    batches = list(unzip.unpack_batches(iter([pa.record_batch({"size": sizes, "content": zips})]), {"101"}, True))
+    unpacked = Counter()
+    for row in pa.Table.from_batches(batches).to_pylist():
+        unpacked[row["size"]] += len(row["chunk"]["amounts"]) if row["chunk"] else 0
     assert len(batches) == 2
-    assert [(row["size"], len(row["members"][0]["fields"])) for row in rows] == list(zip(sizes, sizes))
+    assert unpacked == {300_000: 600_000, 1: 1, 2: 2}
+
+
+@pytest.mark.parametrize("amount, totals", [(7, ("sound", 5_000_000, 35_000_000)), (b"", ("bad_amount", None, None))])
+def test_an_entry_of_five_million_records_is_judged_in_a_few_megabytes(amount, totals):
+    first = builders.contributions(amount, count=5_000_000)
+    delivered = pa.record_batch({"id": [1], "content": [builders.archive(("a.101", first + first[-80:] * 4_999_999))]})
+    tracemalloc.start()
+    (batch,) = unzip.unpack_batches(iter([delivered]), {"101"})
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [tuple(member.values())[2:] for member in batch["members"][0].as_py()] == [totals]
+    assert peak < 20_000_000 and batch.nbytes < 1000
 
 
 def test_member_scan(spark, data_dir):

@@ -1,6 +1,7 @@
 """Selecting, judging and decoding statements. The damaged files are made up for the tests."""
 
 from levybook.jobs import intake
+from levybook.jobs.loading import StatementLoad
 from levybook.sinks import quarantine
 from levybook.sources import statements
 from tests.builders import MAY_13, MAY_14, YEAR, frame, inbox_file, record, rows_of, statement
@@ -54,7 +55,7 @@ def test_a_file_may_hold_more_than_65535_records(spark, config):
 def test_a_sum_beyond_64_bits_does_not_stop_the_triage(spark, config):
     huge = statement(*[record(10**17 - 1)] * 100)
     triaged = intake.triage_inbox(inbox(spark, ("FT0105D1.101", huge)), config, YEAR)
-    assert rows_of(triaged, "status", "records", "amount") == [("accepted", 100, None)]
+    assert rows_of(triaged, "status", "records", "amount") == [("accepted", 100, 10**19 - 100)]
 
 
 def test_loading_again_adds_only_new_files(spark, config, out):
@@ -62,6 +63,6 @@ def test_loading_again_adds_only_new_files(spark, config, out):
     late = inbox_file(2, "FT0105D1.102", statement(record(30)))
     next_day = inbox_file(3, "FT0105E1.102", statement(record(40)))
     for delivered in ([first], [first], [late, next_day], [first, late]):
-        ledger = intake.load_statements(frame(spark, "statement_files", delivered), config, YEAR, out)
+        ledger = StatementLoad(config, out, YEAR).run(frame(spark, "statement_files", delivered))
     assert rows_of(ledger.read(), "file_id", "amount") == [(1, 10), (1, 20), (2, 30), (3, 40)]
     assert ledger.partitions == {MAY_13, MAY_14}
