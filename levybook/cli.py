@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any, get_args
@@ -17,13 +18,12 @@ from levybook.functions.money import usable_mark
 from levybook.jobs import daily
 from levybook.jobs.backfill import backfill
 from levybook.jobs.loading import ContributionLoad, StatementLoad, read_ledger
+from levybook.jobs.reconfigure import export_yaml, import_yaml
 from levybook.jobs.totals import InboxTotals
-from levybook.operators.report import REPORT_COLUMNS
 from levybook.plans import named_queries
 from levybook.session import build_session
 from levybook.sinks import quarantine
 from levybook.sinks.html import STYLESHEET, PageStyle
-from levybook.sources.config_documents import import_yaml
 from levybook.sources.inbox import open_inbox
 from levybook.streaming import inbox, ledger
 
@@ -40,7 +40,13 @@ _STREAM_JOBS = {
         ledger.UnmatchedCodeAlerts,
     )
 }
-_READERS = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {
+    int: int,
+    str: str,
+    bool: lambda text: bool(["false", "true"].index(text.lower())),
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 _DAYS_IN_A_LEAP_YEAR = 366
 
 
@@ -51,9 +57,9 @@ def _column(text: str) -> tuple[str, tuple[int, ...]]:
     return name, tuple(int(district) for district in districts.split(","))
 
 
-def _heading(text: str) -> tuple[str, str]:
-    column, _, title = text.partition("=")
-    return column, title
+def _named_text(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    return name, value
 
 
 def _stylesheet(path: str) -> str:
@@ -78,9 +84,13 @@ def _parameter(query: Callable, text: str) -> tuple[str, Any]:
 
 
 def _valid_configuration(spark: SparkSession, args: argparse.Namespace) -> Configuration:
+    """The configuration, with the columns and wording that the command line gives in place of its own."""
     config = Configuration(spark, args.config)
     config.validate()
-    return config
+    shown = config.presentation
+    columns, headings, wording = (dict(getattr(args, option, [])) for option in ("column", "heading", "wording"))
+    changes = {"headings": {**shown.headings, **headings}, "wording": {**shown.wording, **wording}}
+    return Configuration(spark, args.config, replace(shown, columns=columns or shown.columns, **changes))
 
 
 def _mention_quarantine(spark: SparkSession, out: str) -> None:
@@ -99,10 +109,9 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
         write_xml=args.xml,
         save_tables=args.save_tables,
         skip_deleted=args.skip_deleted,
-        style=PageStyle(args.mark if args.grouping else None, args.stylesheet or STYLESHEET, dict(args.heading)),
-        columns=dict(args.column) if args.column else REPORT_COLUMNS,
+        style=PageStyle(args.mark if args.grouping else None, args.stylesheet or STYLESHEET),
     )
-    delivered, config = open_inbox(spark, args.inbox, args.year), Configuration(spark, args.config)
+    delivered, config = open_inbox(spark, args.inbox, args.year), _valid_configuration(spark, args)
     summary = daily.run(delivered.statement_files(), delivered.contribution_archives(), config, args.out, options)
     summary.orderBy("bank_date").show(_DAYS_IN_A_LEAP_YEAR, truncate=False)
     _mention_quarantine(spark, args.out)
@@ -148,7 +157,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_config(spark: SparkSession, args: argparse.Namespace) -> None:
     import_yaml(spark, args.yaml, args.config)
-    _valid_configuration(spark, args)
+
+
+def _export_config(spark: SparkSession, args: argparse.Namespace) -> None:
+    export_yaml(Configuration(spark, args.config), args.yaml)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -161,13 +173,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    job, dated, delivered = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    job, dated, delivered, printed = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     job.add_argument("--config", required=True, help="folder of the configuration tables")
     job.add_argument("--out", required=True, help="folder for everything that the job writes")
     dated.add_argument("--year", type=int, default=date.today().year, help="of the bank dates; default: this year")
     delivered.add_argument("--inbox", required=True, help="folder of plain files, or of the inbox tables")
+    printed.add_argument("--column", type=_column, action="append", default=[], help="a column, as in north=83,87")
 
-    run = command("daily", _daily, "publish the report of each bank date in an inbox", delivered, dated, job)
+    run = command("daily", _daily, "publish the report of each bank date in an inbox", delivered, dated, job, printed)
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     run.add_argument("--xml", action="store_true", help="also write the XML exchange files")
     run.add_argument("--save-tables", action="store_true", help="also save each date's ledger and totals")
@@ -175,19 +188,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--mark", default=" ", help="character between thousands; default: a space")
     run.add_argument("--no-grouping", dest="grouping", action="store_false", help="do not set thousands apart")
     run.add_argument("--stylesheet", type=_stylesheet, help="CSS file to embed in the pages")
-    run.add_argument("--column", type=_column, action="append", help="a report column, as in north=83,87")
-    run.add_argument("--heading", type=_heading, action="append", default=[], help="its title, as in north=North")
+    run.add_argument("--heading", type=_named_text, action="append", default=[], help="a title, as in north=North")
+    run.add_argument("--wording", type=_named_text, action="append", default=[], help="a term, as in title=Receipts")
 
     load = command("load", _load, "store the records of new and changed statements and archives", delivered, dated, job)
     load.add_argument("--withdraw", action="store_true", help="also remove the records of files that have gone")
     command("refresh", _refresh, "rebuild the line totals of dates with new statements", delivered, dated, job)
 
-    rebuild = command("backfill", _backfill, "build the report of each unfinished date of a ledger", job)
+    rebuild = command("backfill", _backfill, "build the report of each unfinished date of a ledger", job, printed)
     rebuild.add_argument("--ledger", required=True, help="Parquet ledger records, or the ledger that load keeps")
     rebuild.add_argument("--stop-before", type=date.fromisoformat, default=date.max, help="leave later dates undone")
     rebuild.add_argument("--dates-per-step", type=int, default=31, help="how many dates each commit finishes")
 
-    watch = command("watch", _watch, "keep tables current as Parquet files arrive", dated, job)
+    watch = command("watch", _watch, "keep tables current as Parquet files arrive", dated, job, printed)
     watch.add_argument("job", choices=_STREAM_JOBS)
     watch.add_argument("--folder", required=True, help="folder in which the files arrive")
     watch.add_argument("--once", action="store_true", help="work off the files present, then stop")
@@ -202,9 +215,13 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("--save", help="write the whole result to this new Parquet folder")
     ask.add_argument("--rows", type=int, default=50, help="how many rows to show when not saving")
 
-    convert = command("import-config", _import_config, "turn YAML configuration into the configuration tables")
+    convert = command("import-config", _import_config, "put YAML documents in force as the whole configuration")
     convert.add_argument("--yaml", required=True, help="folder of the YAML files")
-    convert.add_argument("--config", required=True, help="new folder for the tables")
+    convert.add_argument("--config", required=True, help="folder of the configuration, new or in use")
+
+    export = command("export-config", _export_config, "write the configuration in force as YAML documents")
+    export.add_argument("--config", required=True, help="folder of the configuration")
+    export.add_argument("--yaml", required=True, help="new folder for the YAML files")
     return parser
 
 

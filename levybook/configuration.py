@@ -1,6 +1,6 @@
-"""The report configuration: offices, rules, layout, subtotals, styles and district groups."""
+"""The report configuration: offices, rules, layout, subtotals, styles, district groups and presentation."""
 
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,28 +8,60 @@ from pyspark.sql import functions as F
 from levybook import files
 from levybook.errors import ConfigurationError
 from levybook.operators import layout, rules
+from levybook.operators.report import ReportColumns
+from levybook.presentation import Presentation
 from levybook.runtime import local_rows
-from levybook.sources.tables import read_table, table_path
+from levybook.sources.tables import PRESENTATION_SCHEMAS, read_table, table_path
 
+TABLES = (
+    "offices", "tax_rules", "draft_rules", "report_layout", "report_subtotals",
+    "subtotal_placements", "report_styles", "district_groups", *PRESENTATION_SCHEMAS,
+)
 _REPEATS_NAMED = 20
 
 
+def import_marker(folder: str, number: int) -> str:
+    """The file that names the subfolder with the tables of an import."""
+    return f"{folder}/imports/{number:06d}.txt"
+
+
+def latest_import(spark: SparkSession, folder: str) -> int:
+    return files.last_numbered(spark, partial(import_marker, folder))
+
+
 class Configuration:
-    """The configuration tables in one folder. Each is opened when it is first used."""
+    """The configuration tables in one folder, or of the latest import into it. Each is opened when it is first used.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    A ``presentation`` takes the place of the configured one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, presentation: Presentation | None = None):
+        self.spark, self.folder, self._presentation = spark, folder, presentation
+        imported = latest_import(spark, folder)
+        self._tables = f"{folder}/{files.read_text(spark, import_marker(folder, imported))}" if imported else folder
+
+    def has(self, name: str) -> bool:
+        return files.exists(self.spark, table_path(self._tables, name))
 
     def require(self, *names: str) -> None:
         """Stop unless all the named tables are there."""
-        missing = [name for name in names if not files.exists(self.spark, table_path(self.folder, name))]
+        missing = [name for name in names if not self.has(name)]
         if missing:
             raise ConfigurationError(f"The configuration in {self.folder} lacks {', '.join(missing)}.")
 
     def table(self, name: str) -> DataFrame:
         self.require(name)
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self._tables, name)
+
+    @cached_property
+    def presentation(self) -> Presentation:
+        """The columns, headings and wording of every report."""
+        tables = (local_rows(self.table(name)) if self.has(name) else [] for name in PRESENTATION_SCHEMAS)
+        return self._presentation or Presentation.of_tables(*tables)
+
+    @property
+    def columns(self) -> ReportColumns:
+        return self.presentation.columns
 
     @cached_property
     def offices(self) -> DataFrame:

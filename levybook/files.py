@@ -5,7 +5,8 @@ JVM to call, so they reach the same storage through :func:`open_in_task`.
 """
 
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -65,6 +66,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The highest number of files that are numbered from 1 without a gap, or 0. It takes no listing."""
+    beyond = 1
+    while exists(spark, path_of(beyond)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not exists(spark, path_of(number))) - 1
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet.
 

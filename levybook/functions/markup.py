@@ -18,6 +18,11 @@ def escape(text: Column) -> Column:
     return text
 
 
+def escape_text(text: str) -> str:
+    """:func:`escape` for a constant."""
+    return text.translate(str.maketrans(_ENTITIES))
+
+
 def unescape(text: Column) -> Column:
     """The inverse of :func:`escape`."""
     for character, entity in reversed(_ENTITIES.items()):

@@ -1,4 +1,4 @@
-"""Rebuilding the report of every date in the ledger history, in as many attempts as it takes."""
+"""Building the reports of every date and month in the ledger history."""
 
 from datetime import date
 from itertools import count
@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.configuration import Configuration
-from levybook.functions.dates import is_among
+from levybook.functions.dates import is_among, month_of
 from levybook.operators.ledger import usable_rows, with_fault
-from levybook.operators.report import REPORT_COLUMNS, cross_table, in_units, printed_districts, report_totals
+from levybook.operators.report import printed_report
 from levybook.runtime import checkpoint, distinct_dates, together
 from levybook.sinks import quarantine
 from levybook.sinks.stored_table import StoredTable
@@ -40,8 +40,25 @@ def backfill(
     attempt = next(number for number in count(1) if not reports.has_batch(number))
     for first in range(0, max(len(due), 1), dates_per_step):
         step = ledger.where(is_among("bank_date", due[first : first + dates_per_step]))
-        totals = report_totals(usable_rows(step, config.offices), config.rules, districts=printed_districts())
-        report = in_units(cross_table(totals, rows))
-        printed = report.select("bank_date", "block", "row_no", "name", "style", *REPORT_COLUMNS)
+        printed = printed_report(usable_rows(step, config.offices), config.rules, rows, config.columns)
         reports.append(printed.withColumn("attempt", F.lit(attempt)), batch=None if first else attempt)
     return reports
+
+
+def rebuild_reports(ledger: DataFrame, config: Configuration, out: str) -> StoredTable:
+    """Replace ``<out>/period_reports`` by the report of every ``day`` and every ``month`` of the ledger.
+
+    Each row also has the period's number of ``statements`` and, in ``as_of``, the arrival of its latest one.
+    """
+    day, month = (
+        F.struct(F.lit(name).alias("period"), start.alias("period_start"))
+        for name, start in (("day", F.col("bank_date")), ("month", month_of()))
+    )
+    rows = usable_rows(ledger, config.offices).withColumn("span", F.explode(F.array(day, month)))
+    basis = rows.groupBy("span").agg(
+        F.count_distinct("statement_id").alias("statements"), F.max("received_at").alias("as_of")
+    )
+    report = printed_report(rows, config.rules, config.styled_rows, config.columns, "span").join(basis, "span")
+    reports = StoredTable(config.spark, f"{out}/period_reports")
+    reports.overwrite(report.select("span.*", "*").drop("span"))
+    return reports

@@ -13,12 +13,14 @@ from levybook.jobs import intake
 from levybook.jobs.snapshots import Snapshots
 from levybook.operators.digest import InboxDigest
 from levybook.operators.layout import MAIN, in_block
-from levybook.operators.report import REPORT_COLUMNS, ReportColumns, cross_table, printed_districts
+from levybook.operators.report import cross_table
+from levybook.presentation import Presentation
 from levybook.runtime import checkpoint, together
 from levybook.sinks import documents, html, xml
 from levybook.sources import archives, statements
 
 REPORTS_FOLDER, SNAPSHOTS_FOLDER = "reports", "snapshots"
+_ALL_DISTRICTS = "all_districts"
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,6 @@ class RunOptions:
     skip_deleted: bool = False
     allow_empty_inbox: bool = False
     style: html.PageStyle = field(default_factory=html.PageStyle)
-    columns: ReportColumns = field(default_factory=lambda: REPORT_COLUMNS)
 
 
 def run(files: DataFrame, zips: DataFrame, config: Configuration, out: str, options: RunOptions) -> DataFrame:
@@ -43,12 +44,10 @@ def run(files: DataFrame, zips: DataFrame, config: Configuration, out: str, opti
     spark = config.spark
     config.require("tax_rules", "report_subtotals", "subtotal_placements", "report_styles")
     config.validate()
-    # The saved tables cover every district; the documents need only the printed ones.
-    districts = None if options.save_tables else printed_districts(options.columns)
     digest, verdicts, rows = together(
         spark,
         lambda: intake.digest_statements(
-            files, config, options.year, out, districts=districts, skip_deleted=options.skip_deleted
+            files, config, options.year, out, skip_deleted=options.skip_deleted, keep_records=options.save_tables
         ),
         lambda: intake.check_archives(zips, config, out),
         lambda: checkpoint(config.styled_rows),
@@ -57,24 +56,30 @@ def run(files: DataFrame, zips: DataFrame, config: Configuration, out: str, opti
         raise NoStatementsError("No file in the inbox is named like a statement that belongs in the report.")
 
     contributions = archives.daily_total(verdicts)
-    report = checkpoint(cross_table(digest.line_totals(keep_unmatched=True), rows, columns=options.columns))
-    published = html.pages(report, contributions, options.run_date, options.style, options.columns)
-    if options.write_xml:
-        published = published.unionByName(xml.exchange_files(report, options.columns))
-    steps = [lambda: documents.publish(published, f"{out}/{REPORTS_FOLDER}")]
+    steps = [lambda: _publish(digest, contributions, rows, config.presentation, out, options)]
     if options.save_tables:
-        records = statements.records(intake.triage_inbox(files, config, options.year))
-        if options.skip_deleted:
-            records = records.where(~F.col("deleted"))
-        snapshots = Snapshots(spark, f"{out}/{SNAPSHOTS_FOLDER}", options.columns)
-        steps.append(lambda: snapshots.save(records, digest, config.layout))
-    together(spark, *steps)
+        snapshots = Snapshots(spark, f"{out}/{SNAPSHOTS_FOLDER}", config.presentation)
+        steps.append(lambda: snapshots.save(digest, config.layout))
+    report, *_ = together(spark, *steps)
     return _summary(digest, report, contributions, options)
 
 
+def _publish(
+    digest: InboxDigest, contributions: DataFrame, rows: DataFrame, shown: Presentation, out: str, options: RunOptions
+) -> DataFrame:
+    """Write the documents, and return the exact report behind them."""
+    columns = {**shown.columns, **shown.district_columns, _ALL_DISTRICTS: shown.districts}
+    report = checkpoint(cross_table(digest.line_totals(keep_unmatched=True), rows, columns=columns).drop("cells"))
+    published = html.pages(report, contributions, options.run_date, options.style, shown)
+    if options.write_xml:
+        published = published.unionByName(xml.exchange_files(report, shown))
+    documents.publish(published, f"{out}/{REPORTS_FOLDER}")
+    return report
+
+
 def _summary(digest: InboxDigest, report: DataFrame, contributions: DataFrame, options: RunOptions) -> DataFrame:
     bank_date = F.col("bank_date")
-    first_total = options.style.figure(F.col(list(options.columns)[-1])).alias("first_total")
+    first_total = options.style.figure(F.col(_ALL_DISTRICTS)).alias("first_total")
     first_rows = in_block(report, MAIN).where(F.col("row_no") == 1).select("bank_date", first_total)
     return (
         digest.dates()

@@ -1,7 +1,5 @@
 """Taking in statements and archives: check them and quarantine the refused ones."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from levybook.configuration import Configuration
@@ -22,12 +20,21 @@ def digest_statements(
     year: int,
     out: str,
     *,
-    districts: Sequence[int] | None = None,
+    rules: DataFrame | None = None,
     skip_deleted: bool = False,
+    keep_records: bool = False,
 ) -> InboxDigest:
-    """Reduce an inbox to its totals in one pass, and quarantine its refused statements."""
-    triaged = triage_inbox(files, config, year)
-    digest = InboxDigest(triaged, config.rules, districts=districts, skip_deleted=skip_deleted)
+    """Reduce an inbox to its totals in one pass, and quarantine its refused statements.
+
+    Only the printed districts are added up, unless the records are kept. ``rules`` narrows the rules in force.
+    """
+    digest = InboxDigest(
+        triage_inbox(files, config, year),
+        rules or config.rules,
+        districts=None if keep_records else config.presentation.districts,
+        skip_deleted=skip_deleted,
+        keep_records=keep_records,
+    )
     quarantine.add(digest.refusals(), out, quarantine.STATEMENTS)
     return digest
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from levybook.configuration import Configuration
+from levybook.functions.money import or_zero
 from levybook.runtime import checkpoint, distinct_dates, lookup, stage, together
 from levybook.sinks import quarantine
 from levybook.sinks.stored_table import StoredTable
@@ -150,6 +151,12 @@ class StatementLoad(Load):
     def run(self, deliveries: DataFrame, *, withdraw: bool = False) -> StoredTable:
         return super().run(statements.select_statements(deliveries, self.config.offices, self._year), withdraw=withdraw)
 
+    def holdings(self) -> DataFrame:
+        """Each file's path, ``status`` and ``digest``, with the ``records`` and ``amount`` that are stored for it."""
+        sums = F.count("*").alias("records"), F.sum("amount").alias("amount")
+        held = self.files().join(self.table.read().groupBy("file_id").agg(*sums), "file_id", "left")
+        return held.select("folder", "file_name", "status", "digest", "records", "amount")
+
     def _context(self, deliveries: DataFrame) -> Column:
         return F.format_string("%s %s", _date_key(), "district")
 
@@ -161,6 +168,20 @@ class StatementLoad(Load):
         return records.withColumn("statement_id", F.col("file_id"))
 
 
+def compare_holdings(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How each path of two :meth:`StatementLoad.holdings` changed, with its stored records and money in both."""
+    old = {name: f"old_{name}" for name in ("digest", "records", "amount")}
+    change = (
+        F.when(F.col("old_digest").isNull(), "added")
+        .when(F.col("digest").isNull(), _WITHDRAWN)
+        .when(F.col("digest") == F.col("old_digest"), "unchanged")
+        .otherwise("changed")
+    )
+    both = before.drop("status").withColumnsRenamed(old).join(after, ["folder", "file_name"], "full")
+    measures = [or_zero(name).alias(name) for name in ("old_records", "old_amount", "records", "amount")]
+    return both.select("folder", "file_name", change.alias("change"), "status", *measures)
+
+
 class ContributionLoad(Load):
     """The payments of the accepted archives. A plain file keeps the date under which it was first loaded."""
 

@@ -10,7 +10,8 @@ from levybook.functions.dates import snapshot_name
 from levybook.functions.money import VALUE_TYPE, or_zero, total
 from levybook.operators.digest import InboxDigest
 from levybook.operators.layout import FOOTER, MAIN, in_block
-from levybook.operators.report import REPORT_COLUMNS, ReportColumns, cross_table, single_districts
+from levybook.operators.report import cross_table
+from levybook.presentation import Presentation
 from levybook.runtime import as_array, distinct_dates, together
 from levybook.sinks.merges import upsert
 from levybook.sinks.stored_table import StoredTable
@@ -19,9 +20,9 @@ from levybook.sinks.stored_table import StoredTable
 class Snapshots:
     """Five tables below one folder, divided by bank date, and ``layouts`` with a row per saved date."""
 
-    def __init__(self, spark: SparkSession, folder: str, columns: ReportColumns = REPORT_COLUMNS):
+    def __init__(self, spark: SparkSession, folder: str, presentation: Presentation = Presentation()):
         self.spark = spark
-        self._columns = {name: [district] for name, district in single_districts(columns).items()}
+        self._columns = presentation.district_columns
         self._money = {
             "ledger": ["amount"],
             "rule_totals": ["value"],
@@ -35,12 +36,12 @@ class Snapshots:
         }
         self.layouts = StoredTable(spark, f"{folder}/layouts")
 
-    def save(self, records: DataFrame, digest: InboxDigest, layout: DataFrame) -> set[date]:
+    def save(self, digest: InboxDigest, layout: DataFrame) -> set[date]:
         """Replace the digest's dates in every table, and return them. Other dates are not touched."""
         days = digest.dates().select("bank_date")
         dates = distinct_dates(days)
         contents = {
-            "ledger": records,
+            "ledger": digest.records(),
             "rule_totals": digest.rule_totals(),
             "line_totals": digest.line_totals(),
             "main_pivot": self._pivot(digest, in_block(layout, MAIN)),
@@ -62,7 +63,7 @@ class Snapshots:
         """From the saved data: how many rows and how much money each table holds for each saved date."""
 
         def measured(name: str) -> DataFrame:
-            money = sum(or_zero(column) for column in self._money[name])
+            money = sum(map(or_zero, self._money[name]), F.lit(0))
             return (
                 self.tables[name]
                 .read()

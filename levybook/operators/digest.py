@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.operators.rules import RULE_KEY, match, rule_value
-from levybook.runtime import checkpoint, spread
+from levybook.runtime import checkpoint, spread, stage
 from levybook.sources import statements
 
 
@@ -18,6 +18,8 @@ class InboxDigest:
     per distinct name of an accepted file, and per refused file.
 
     Given ``districts``, the files of all others are checked and counted, but their money is not added up.
+    ``keep_records`` writes the decoded rows down and adds them up from there, so that :meth:`records`
+    needs no second pass either.
     """
 
     def __init__(
@@ -27,25 +29,26 @@ class InboxDigest:
         *,
         districts: Sequence[int] | None = None,
         skip_deleted: bool = False,
+        keep_records: bool = False,
     ):
         accepted = statements.is_accepted()
         wanted = accepted if districts is None else accepted & F.col("district").isin(*districts)
         file_row = F.array(F.lit(None).cast("binary"))
-        rows = triaged.withColumn(
-            "raw", F.explode(F.when(wanted, F.concat(file_row, "raw_records")).otherwise(file_row))
-        )
-        is_file = F.col("raw").isNull()
+        raws = F.when(wanted, F.concat(file_row, "raw_records")).otherwise(file_row)
+        rows = triaged.select("*", F.posexplode(raws).alias("record_no", "raw"))
+        is_file = F.col("record_no") == 0
         refusal = F.struct(*statements.REFUSAL_COLUMNS, F.col("status").alias("reason"))
-        tagged = rows.withColumns(
-            {
-                "refusal": F.when(~accepted, refusal),
-                "accepted_name": F.when(accepted & is_file, F.col("file_name")),
-                "records": F.when(is_file, F.col("records")),
-            }
-        )
-        decoded = statements.with_record_fields(tagged)
+        tags = {
+            "refusal": F.when(~accepted, refusal),
+            "accepted_name": F.when(accepted & is_file, F.col("file_name")),
+            "records": F.when(is_file, F.col("records")),
+        }
+        decoded = statements.with_record_fields(rows.withColumns(tags)).select(*statements.LEDGER_COLUMNS, *tags)
         if skip_deleted:
             decoded = decoded.where(~F.col("deleted").eqNullSafe(True))
+        if keep_records:
+            decoded = stage(decoded)
+        self._records = decoded.where(~is_file).drop(*tags)
         self._sums = checkpoint(
             match(decoded, rules, "left")
             .groupBy("bank_date", "district", *RULE_KEY, "line_code", "coef", "accepted_name", "refusal")
@@ -57,6 +60,10 @@ class InboxDigest:
         """Whether no statement was selected at all, not even a refused one."""
         return self._sums.isEmpty()
 
+    def records(self) -> DataFrame:
+        """The records that were added up."""
+        return self._records
+
     def refusals(self) -> DataFrame:
         """The refused files, each with its reason."""
         return self._sums.where(F.col("refusal").isNotNull()).select("refusal.*")

@@ -16,7 +16,7 @@ from levybook.runtime import as_array, broadcast_if_small, spread
 
 ReportColumns = Mapping[str, Sequence[int]]
 
-# The printed report's columns, left to right, and the districts that each one adds up.
+# The columns that are printed unless others are configured, and the districts that each one adds up.
 REPORT_COLUMNS: ReportColumns = {
     "d83": (83,),
     "d87": (87,),
@@ -31,9 +31,9 @@ def single_districts(columns: ReportColumns) -> dict[str, int]:
     return {name: districts[0] for name, districts in columns.items() if len(districts) == 1}
 
 
-def printed_districts(columns: ReportColumns = REPORT_COLUMNS) -> list[int]:
-    """The districts that some column shows."""
-    return sorted({district for districts in columns.values() for district in districts})
+def printed_districts(columns: ReportColumns) -> list[int]:
+    """The districts that some column shows, in the order in which they are first named."""
+    return list(dict.fromkeys(district for districts in columns.values() for district in districts))
 
 
 def report_totals(
@@ -75,6 +75,8 @@ def cross_table(
     ``rows`` names in ``line_codes`` the lines that each row adds up, and its other columns are kept.
     Districts outside ``columns`` and lines outside ``rows`` appear nowhere.
     """
+    # A report without columns still has its periods and rows.
+    columns = columns or {"nothing": ()}
     sums = [
         F.sum(F.when(F.col("district").isin(*districts), F.col("value"))).alias(name)
         for name, districts in columns.items()
@@ -89,6 +91,15 @@ def in_units(report: DataFrame, columns: Iterable[str] = REPORT_COLUMNS) -> Data
     return report.withColumns({name: to_units(F.col(name)) for name in columns})
 
 
+def printed_report(
+    ledger_rows: DataFrame, rules: DataFrame, rows: DataFrame, columns: ReportColumns, period: str = "bank_date"
+) -> DataFrame:
+    """The styled ``rows`` of each period that has ledger rows, in whole units."""
+    totals = report_totals(ledger_rows, rules, period, printed_districts(columns))
+    report = in_units(cross_table(totals, rows, period, columns), columns)
+    return report.select(period, "block", "row_no", "name", "style", *columns)
+
+
 def _sheets(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     return totals.groupBy(*by).agg(_gather("line_code", F.struct("value")).alias("lines"))
 

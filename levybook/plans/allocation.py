@@ -89,7 +89,8 @@ def ledger_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     counting then make of the last one, ``in_main``.
     """
     data = Dataset(spark, data_dir)
-    return coverage.reconcile(data.ledger(), data.config.offices, data.config.rules, data.config.layout)
+    config = data.config
+    return coverage.reconcile(data.ledger(), config.offices, config.rules, config.layout, config.columns)
 
 
 def rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ def configuration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         subtotals=config.table("report_subtotals"),
         placements=config.table("subtotal_placements"),
         styles=config.table("report_styles"),
+        columns=config.columns,
     )
 
 

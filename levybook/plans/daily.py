@@ -9,10 +9,11 @@ from levybook.configuration import Configuration
 from levybook.jobs import daily, intake
 from levybook.jobs.snapshots import Snapshots
 from levybook.operators.digest import InboxDigest
-from levybook.operators.layout import FOOTER, MAIN, detail_rows, in_block
-from levybook.operators.report import REPORT_COLUMNS, cross_table, in_units, printed_districts
+from levybook.operators.layout import FOOTER, MAIN, detail_rows, in_block, only_lines_of
+from levybook.operators.report import ReportColumns, cross_table, in_units
 from levybook.plans.dataset import INBOX_YEAR, Dataset, output_folder
-from levybook.runtime import checkpoint, together
+from levybook.presentation import Presentation
+from levybook.runtime import checkpoint, local_rows, together
 from levybook.sinks import documents, html, xml
 from levybook.sources import archives, statements
 from levybook.sources.inbox import open_inbox
@@ -20,13 +21,15 @@ from levybook.sources.inbox import open_inbox
 RUN_DATE = date(2025, 2, 3)
 
 
-def _exact_report(data: Dataset, rows: DataFrame, year: int, out: str) -> DataFrame:
+def _exact_report(
+    data: Dataset, rows: DataFrame, columns: ReportColumns, year: int, out: str, rules: DataFrame | None = None
+) -> DataFrame:
     digest, rows = together(
         data.spark,
-        lambda: intake.digest_statements(data.inbox(), data.config, year, out, districts=printed_districts()),
+        lambda: intake.digest_statements(data.inbox(), data.config, year, out, rules=rules),
         lambda: checkpoint(rows),
     )
-    return cross_table(digest.line_totals(keep_unmatched=True), rows)
+    return cross_table(digest.line_totals(keep_unmatched=True), rows, columns=columns)
 
 
 def daily_run(
@@ -37,30 +40,33 @@ def daily_run(
     out: str | None = None,
     year: int = INBOX_YEAR,
     run_date: date = RUN_DATE,
-    mark: str = "ab",
+    mark: str = "'",
+    write_xml: bool = True,
+    save_tables: bool = True,
 ) -> DataFrame:
     """Publish each bank date's page, XML file and saved tables, and say what was written.
 
-    A ``mark`` that cannot set thousands apart, like the default one, gives way to an apostrophe.
+    A ``mark`` that cannot set thousands apart gives way to an apostrophe.
     """
     delivered = open_inbox(spark, inbox or data_dir, year)
     files, zips = delivered.statement_files(), delivered.contribution_archives()
-    options = daily.RunOptions(year, run_date, write_xml=True, save_tables=True, style=html.PageStyle(mark))
+    options = daily.RunOptions(year, run_date, write_xml, save_tables, style=html.PageStyle(mark))
     return daily.run(files, zips, Configuration(spark, data_dir), output_folder(spark, out), options)
 
 
 def daily_revenue_report(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR
+    spark: SparkSession, data_dir: str, *, config: str | None = None, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
     """Each day's revenue report from the raw statements, with subtotals and styles, in whole units.
 
     Every date with an accepted statement gets all main rows, with 0 where there is no money. Refused statements
-    go to the quarantine.
+    go to the quarantine. ``config`` names a folder with another configuration.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, config)
     data.config.validate()
-    report = _exact_report(data, in_block(data.config.styled_rows, MAIN), year, output_folder(spark, out))
-    return in_units(report).select("bank_date", "row_no", "name", "style", *REPORT_COLUMNS)
+    columns = data.config.columns
+    report = _exact_report(data, in_block(data.config.styled_rows, MAIN), columns, year, output_folder(spark, out))
+    return in_units(report, columns).select("bank_date", "row_no", "name", "style", *columns)
 
 
 def daily_footer_report(
@@ -71,9 +77,11 @@ def daily_footer_report(
     It has the dates and district columns of the main report, but neither subtotals nor styles.
     """
     data = Dataset(spark, data_dir)
-    report = _exact_report(data, in_block(detail_rows(data.config.layout), FOOTER), year, output_folder(spark, out))
+    layout, columns = data.config.layout, data.config.columns
+    rows, rules = in_block(detail_rows(layout), FOOTER), only_lines_of(data.config.rules, layout, FOOTER)
+    report = _exact_report(data, rows, columns, year, output_folder(spark, out), rules)
     row_no = (F.col("line_position") + 1).alias("row_no")
-    return in_units(report).select("bank_date", row_no, "line_code", "name", *REPORT_COLUMNS)
+    return in_units(report, columns).select("bank_date", row_no, "line_code", "name", *columns)
 
 
 def contribution_daily_total(
@@ -96,7 +104,7 @@ def html_report_publish(
     """
     data, out = Dataset(spark, data_dir), output_folder(spark, out)
     daily.run(data.inbox(), data.archives(), data.config, out, daily.RunOptions(year, run_date, allow_empty_inbox=True))
-    return html.read_pages(spark, f"{out}/{daily.REPORTS_FOLDER}")
+    return html.read_pages(spark, f"{out}/{daily.REPORTS_FOLDER}", data.config.columns)
 
 
 def xml_report_export(
@@ -107,9 +115,33 @@ def xml_report_export(
     One row per main report row, in exact minor units. The files are encoded as windows-1251.
     """
     data, out = Dataset(spark, data_dir), output_folder(spark, out)
+    folder, shown = f"{out}/{daily.REPORTS_FOLDER}", data.config.presentation
+    report = _exact_report(data, data.config.report_rows, shown.district_columns, year, out)
+    documents.publish(xml.exchange_files(report, shown), folder)
+    return xml.read_exchange_files(spark, folder, shown)
+
+
+def configured_column_publish(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    year: int = INBOX_YEAR,
+    run_date: date = RUN_DATE,
+    caption: str = "Внески & dues",
+) -> DataFrame:
+    """Publish pages and XML files with a column per district group, and return every figure that they hold.
+
+    ``caption`` heads the contribution. Pages show whole units under the groups' names; the XML files have the
+    exact minor units of each district in any group.
+    """
+    data, out = Dataset(spark, data_dir), output_folder(spark, out)
+    wording = {**data.config.presentation.wording, "contribution": caption}
+    shown = Presentation.of_groups(local_rows(data.config.table("district_groups")), wording)
+    options = daily.RunOptions(year, run_date, write_xml=True, allow_empty_inbox=True)
+    daily.run(data.inbox(), data.archives(), Configuration(spark, data_dir, shown), out, options)
     folder = f"{out}/{daily.REPORTS_FOLDER}"
-    documents.publish(xml.exchange_files(_exact_report(data, data.config.report_rows, year, out)), folder)
-    return xml.read_exchange_files(spark, folder)
+    return html.read_figures(spark, folder).unionByName(xml.read_figures(spark, folder, shown))
 
 
 def daily_snapshot_save(
@@ -120,10 +152,9 @@ def daily_snapshot_save(
     Five rows per date, one for each saved table. The second save must leave all of them as they were.
     """
     data, out = Dataset(spark, data_dir), output_folder(spark, out)
-    config, snapshots = data.config, Snapshots(spark, f"{out}/{daily.SNAPSHOTS_FOLDER}")
-    digest = intake.digest_statements(data.inbox(), config, year, out)
-    saved = snapshots.save(data.statement_records(year), digest, config.layout)
+    config, snapshots = data.config, Snapshots(spark, f"{out}/{daily.SNAPSHOTS_FOLDER}", data.config.presentation)
+    saved = snapshots.save(intake.digest_statements(data.inbox(), config, year, out, keep_records=True), config.layout)
     if saved:
         latest = statements.triage(data.selected_statements(year).where(F.col("bank_date") == F.lit(max(saved))))
-        snapshots.save(statements.records(latest), InboxDigest(latest, config.rules), config.layout)
+        snapshots.save(InboxDigest(latest, config.rules, keep_records=True), config.layout)
     return snapshots.summary()

@@ -16,11 +16,14 @@ INBOX_YEAR = 2024
 
 
 class Dataset:
-    """The inbox, the archives, the ledger history and the configuration, side by side in one folder."""
+    """The inbox, the archives, the ledger history and the configuration, side by side in one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``config`` names another folder for the configuration.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, config: str | None = None):
         self.spark, self.folder = spark, folder
-        self.config = Configuration(spark, folder)
+        self.config = Configuration(spark, config or folder)
 
     def inbox(self) -> DataFrame:
         return read_table(self.spark, self.folder, "statement_files")

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from levybook.functions.dates import month_of
 from levybook.operators import balancing, periods, report
 from levybook.operators.layout import MAIN, detail_rows, in_block
-from levybook.operators.report import REPORT_COLUMNS
 from levybook.operators.rules import line_totals
 from levybook.plans.dataset import Dataset
 
@@ -14,10 +13,9 @@ def _daily_totals(data: Dataset) -> DataFrame:
     return report.report_totals(data.usable_rows(), data.config.rules)
 
 
-def _printed_grid(data: Dataset, rows: DataFrame, period: str = "bank_date") -> DataFrame:
-    ledger = data.usable_rows().withColumn("month", month_of())
-    totals = report.report_totals(ledger, data.config.rules, period, report.printed_districts())
-    return report.cross_table(totals, rows, period)
+def _printed_grid(data: Dataset, rows: DataFrame, columns: report.ReportColumns) -> DataFrame:
+    totals = report.report_totals(data.usable_rows(), data.config.rules, districts=report.printed_districts(columns))
+    return report.cross_table(totals, rows, columns=columns)
 
 
 def district_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +24,8 @@ def district_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     Every date with a usable row gets every line of both blocks, with 0 where there is no money.
     """
     data = Dataset(spark, data_dir)
-    grid = _printed_grid(data, detail_rows(data.config.layout))
-    return grid.select("bank_date", "line_code", "block", "line_position", "name", *REPORT_COLUMNS)
+    grid = _printed_grid(data, detail_rows(data.config.layout), data.config.columns)
+    return grid.select("bank_date", "line_code", "block", "line_position", "name", *data.config.columns)
 
 
 def named_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +64,8 @@ def district_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main and footer report for whole calendar months, rounded from exact monthly sums."""
     data = Dataset(spark, data_dir)
-    grid = report.in_units(_printed_grid(data, data.config.styled_rows, "month"))
-    return grid.select("month", "block", "row_no", "name", "style", *REPORT_COLUMNS)
+    config, rows = data.config, data.usable_rows().withColumn("month", month_of())
+    return report.printed_report(rows, config.rules, config.styled_rows, config.columns, "month")
 
 
 def rounding_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +74,10 @@ def rounding_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     ``across`` is the gap to the row's district cells, and ``down`` the gap to a subtotal's member lines.
     """
     data = Dataset(spark, data_dir)
-    grid = _printed_grid(data, in_block(data.config.report_rows, MAIN))
-    return report.rounding_differences(grid).select("bank_date", "row_no", "name", "shown_total", "across", "down")
+    columns = data.config.presentation.district_columns | {"all_districts": data.config.presentation.districts}
+    grid = _printed_grid(data, in_block(data.config.report_rows, MAIN), columns)
+    differences = report.rounding_differences(grid, data.config.presentation.district_columns, "all_districts")
+    return differences.select("bank_date", "row_no", "name", "shown_total", "across", "down")
 
 
 def balanced_rounding(spark: SparkSession, data_dir: str) -> DataFrame:

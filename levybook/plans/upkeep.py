@@ -5,10 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from levybook.functions.dates import received_between
-from levybook.jobs.backfill import backfill
+from levybook.jobs.backfill import backfill, rebuild_reports
 from levybook.jobs.ledger_upkeep import MergedLedger, compact
+from levybook.jobs.loading import StatementLoad, read_ledger
 from levybook.jobs.totals import InboxTotals, LedgerTotals
 from levybook.plans.dataset import INBOX_YEAR, Dataset, output_folder
+from levybook.sources.inbox import open_inbox
 
 # From when and until when each batch of the ledger history arrived.
 BATCH_PERIODS = {
@@ -62,6 +64,26 @@ def report_backfill_resume(
     return backfill(data.ledger(), data.config, out).read()
 
 
+def loaded_ledger_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    out: str | None = None,
+    year: int = INBOX_YEAR,
+    first_run_at: datetime = datetime(2024, 11, 15, 8),
+) -> DataFrame:
+    """Build a ledger from statement files in two loads, and report each day and month from that ledger alone.
+
+    Returns the stored main and footer rows of each ``period``, with how many statements it rests on and as of when.
+    """
+    config, out = Dataset(spark, data_dir).config, output_folder(spark, out)
+    files = open_inbox(spark, inbox or data_dir, year).statement_files()
+    load = StatementLoad(config, out, year)
+    load.run(files.where(received_between(None, first_run_at)))
+    return rebuild_reports(read_ledger(spark, load.run(files).path), config, out).read()
+
+
 def ledger_statement_upsert(
     spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:

@@ -1,18 +1,17 @@
 """The daily page: both dates, the main table, the footer and the contribution, in whole major units."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
-from html import escape as escape_text
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.functions.dates import date_label, document_name
-from levybook.functions.markup import escape, join_in_order, unescape
-from levybook.functions.money import group_digits, to_units
+from levybook.functions.markup import escape, escape_text, join_in_order, unescape
+from levybook.functions.money import VALUE_TYPE, group_digits, to_units
 from levybook.operators.layout import FOOTER, MAIN
 from levybook.operators.report import REPORT_COLUMNS, ReportColumns
+from levybook.presentation import Presentation
 
 CONTRIBUTION = "contribution"
 
@@ -32,28 +31,22 @@ tr.italic, #footer { font-style: italic; }
 
 _PAGE = """<!DOCTYPE html>
 <html>
-<head><meta charset="utf-8"><title>Revenue report %2$s</title><style>%3$s</style></head>
+<head><meta charset="utf-8"><title>%5$s %2$s</title><style>%3$s</style></head>
 <body>
-<p>Prepared on <b id="run-date">%1$s</b> for bank date <b id="bank-date">%2$s</b></p>
+<p>%6$s <b id="run-date">%1$s</b> %7$s <b id="bank-date">%2$s</b></p>
 %4$s
 </body>
 </html>
 """
 _TABLE = '<table id="%s">\n%s\n</table>'
-_HEADINGS = {"name": "Receipt", "total": "Total"}
-_CONTRIBUTION_CAPTION = "<caption>Social contribution of the day</caption>"
 
 
 @dataclass(frozen=True)
 class PageStyle:
-    """How a page looks. ``mark`` sets thousands apart, or nothing does if it is ``None``.
-
-    ``headings`` gives titles to ``name`` and to report columns, which otherwise show their districts.
-    """
+    """How a page looks. ``mark`` sets thousands apart, or nothing does if it is ``None``."""
 
     mark: str | None = " "
     stylesheet: str = STYLESHEET
-    headings: Mapping[str, str] = field(default_factory=dict)
 
     def figure(self, minor_units: Column) -> Column:
         return group_digits(to_units(minor_units), self.mark)
@@ -68,10 +61,13 @@ def _row(css_class: Column, name: Column, figures: list[Column]) -> Column:
     return F.format_string(f'<tr class="%s">{cells}</tr>', escape(css_class), escape(name), *figures)
 
 
-def _heading_row(columns: ReportColumns, style: PageStyle) -> str:
-    defaults = {name: " + ".join(map(str, districts)) for name, districts in columns.items()} | _HEADINGS
-    titles = [style.headings.get(name, defaults[name]) for name in ["name", *columns]]
-    return "<tr>" + "".join(f"<th>{escape_text(title)}</th>" for title in titles) + "</tr>\n"
+def _wording(text: str) -> Column:
+    return F.lit(escape_text(text))
+
+
+def _heading_row(presentation: Presentation) -> Column:
+    titles = [presentation.term("name"), *map(presentation.heading, presentation.columns)]
+    return F.lit("<tr>" + "".join(f"<th>{escape_text(title)}</th>" for title in titles) + "</tr>\n")
 
 
 def pages(
@@ -79,9 +75,10 @@ def pages(
     contributions: DataFrame,
     run_date: date,
     style: PageStyle = PageStyle(),
-    columns: ReportColumns = REPORT_COLUMNS,
+    presentation: Presentation = Presentation(),
 ) -> DataFrame:
     """One UTF-8 page per date of an exact, styled report. ``contributions`` has each date's ``amount``."""
+    columns, term = presentation.columns, presentation.term
     row = _row(F.col("style"), F.col("name"), [style.figure(F.col(name)) for name in columns])
     blocks = {name: join_in_order(F.col("row_no"), F.when(F.col("block") == name, row)) for name in (MAIN, FOOTER)}
     days = (
@@ -91,21 +88,23 @@ def pages(
     )
 
     blank, figure = F.lit(""), style.contribution(F.col("amount"))
-    contribution = F.concat(F.lit(_CONTRIBUTION_CAPTION), _row(blank, blank, [blank] * (len(columns) - 1) + [figure]))
+    caption = F.format_string("<caption>%s</caption>", _wording(term("contribution")))
+    contribution = F.concat(caption, _row(blank, blank, [blank] * (len(columns) - 1) + [figure]))
     tables = F.concat_ws(
         "\n",
-        F.format_string(_TABLE, F.lit(MAIN), F.concat(F.lit(_heading_row(columns, style)), MAIN)),
+        F.format_string(_TABLE, F.lit(MAIN), F.concat(_heading_row(presentation), MAIN)),
         F.format_string(_TABLE, F.lit(FOOTER), FOOTER),
         F.when(figure.isNotNull(), F.format_string(_TABLE, F.lit(CONTRIBUTION), contribution)),
     )
     bank_date = F.col("bank_date")
-    page = F.format_string(_PAGE, date_label(F.lit(run_date)), date_label(bank_date), F.lit(style.stylesheet), tables)
+    dates = date_label(F.lit(run_date)), date_label(bank_date)
+    labels = [_wording(term(name)) for name in ("title", "run_date", "bank_date")]
+    page = F.format_string(_PAGE, *dates, F.lit(style.stylesheet), tables, *labels)
     return days.select(document_name(bank_date, "html").alias("file_name"), F.encode(page, "UTF-8").alias("content"))
 
 
-def read_pages(spark: SparkSession, folder: str, columns: ReportColumns = REPORT_COLUMNS) -> DataFrame:
-    """What the published pages show: one row per table row, its figures as printed."""
-    cells = F.col("cells")
+def _table_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each data row of the published pages, with its ``cells`` as they are written and the page's ``headings``."""
     return (
         spark.read.text(folder, wholetext=True, pathGlobFilter="*.html")
         .select(
@@ -115,17 +114,36 @@ def read_pages(spark: SparkSession, folder: str, columns: ReportColumns = REPORT
             F.regexp_extract_all("value", F.lit("(?s)<table .*?</table>"), 0).alias("tables"),
         )
         .withColumn("table", F.explode_outer("tables"))
-        .withColumn("block", F.regexp_extract("table", '<table id="(.*?)">', 1))
-        .select("*", F.posexplode(F.regexp_extract_all("table", F.lit("(?s)<tr class=.*?</tr>"), 0)).alias("at", "row"))
-        .withColumn("cells", F.regexp_extract_all("row", F.lit("(?s)<td>(.*?)</td>"), 1))
-        .select(
-            "file_name",
-            "block",
-            (F.col("at") + 1).alias("row_no"),
-            "run_label",
-            "date_label",
-            unescape(F.regexp_extract("row", '(?s)<tr class="(.*?)">', 1)).alias("css_class"),
-            unescape(cells[0]).alias("name"),
-            *[cells[position].alias(name) for position, name in enumerate(columns, start=1)],
+        .withColumns(
+            {
+                "block": F.regexp_extract("table", '<table id="(.*?)">', 1),
+                "caption": F.regexp_extract("table", "(?s)<caption>(.*?)</caption>", 1),
+                "headings": F.regexp_extract_all(F.get("tables", 0), F.lit("(?s)<th>(.*?)</th>"), 1),
+            }
         )
+        .select("*", F.posexplode(F.regexp_extract_all("table", F.lit("(?s)<tr class=.*?</tr>"), 0)).alias("at", "row"))
+        .withColumns({"row_no": F.col("at") + 1, "cells": F.regexp_extract_all("row", F.lit("(?s)<td>(.*?)</td>"), 1)})
+        .withColumn("name", unescape(F.col("cells")[0]))
+    )
+
+
+def read_pages(spark: SparkSession, folder: str, columns: ReportColumns = REPORT_COLUMNS) -> DataFrame:
+    """What the published pages show: one row per table row, its figures as printed."""
+    css_class = unescape(F.regexp_extract("row", '(?s)<tr class="(.*?)">', 1)).alias("css_class")
+    figures = [F.col("cells")[position].alias(name) for position, name in enumerate(columns, start=1)]
+    rows = _table_rows(spark, folder)
+    return rows.select("file_name", "block", "row_no", "run_label", "date_label", css_class, "name", *figures)
+
+
+def read_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each figure of the published pages as a number, with its place in the row and the ``heading`` above it."""
+    figures = F.filter("cells", lambda cell, position: (position > 0) & (cell != ""))
+    column_no = F.col("pos") + 1
+    heading = F.when(F.col("block") == CONTRIBUTION, F.col("caption")).otherwise(F.get("headings", column_no))
+    value = F.regexp_replace("col", "(?<=[0-9])[^0-9]", "").cast(VALUE_TYPE)
+    return (
+        _table_rows(spark, folder)
+        .select("*", F.posexplode(figures))
+        .withColumns({"column_no": column_no, "heading": unescape(heading), "value": value})
+        .select("file_name", "block", "row_no", "column_no", "name", "heading", "value")
     )

@@ -7,7 +7,7 @@ from levybook.functions.dates import compact_date, document_name
 from levybook.functions.markup import cp1251_xml_text, encode_cp1251, join_in_order
 from levybook.functions.money import VALUE_TYPE
 from levybook.operators.layout import MAIN, in_block
-from levybook.operators.report import REPORT_COLUMNS, ReportColumns, single_districts
+from levybook.presentation import Presentation
 
 # The exchange format: its encoding, its elements, and the prefix of a district's element.
 ENCODING = "windows-1251"
@@ -22,17 +22,17 @@ _DOCUMENT = f"""<?xml version="1.0" encoding="{ENCODING}"?>
 _DISTRICT_PREFIX = "raj"
 
 
-def _elements(columns: ReportColumns) -> dict[str, str]:
-    return {name: f"{_DISTRICT_PREFIX}{district}" for name, district in single_districts(columns).items()}
+def _elements(presentation: Presentation) -> dict[str, str]:
+    return {name: f"{_DISTRICT_PREFIX}{district}" for name, (district,) in presentation.district_columns.items()}
 
 
 def _plain_number(value: Column) -> Column:
     return F.regexp_replace(value.cast(VALUE_TYPE).cast("string"), r"\.?0{1,6}\z", "")
 
 
-def exchange_files(report: DataFrame, columns: ReportColumns = REPORT_COLUMNS) -> DataFrame:
-    """One document per date of an exact report. It has no footer and no columns of added districts."""
-    elements = _elements(columns)
+def exchange_files(report: DataFrame, presentation: Presentation = Presentation()) -> DataFrame:
+    """One document per date of an exact report with the presentation's district columns. It has no footer."""
+    elements = _elements(presentation)
     children = "".join(f"\t\t\t<{tag}>%s</{tag}>\n" for tag in ["name", *elements.values()])
     figures = [_plain_number(F.col(name)) for name in elements]
     line = F.format_string(f"\t\t<line>\n{children}\t\t</line>", cp1251_xml_text(F.col("name")), *figures)
@@ -42,10 +42,10 @@ def exchange_files(report: DataFrame, columns: ReportColumns = REPORT_COLUMNS) -
     return days.select(document_name(bank_date, "xml").alias("file_name"), encode_cp1251(document).alias("content"))
 
 
-def read_exchange_files(spark: SparkSession, folder: str, columns: ReportColumns = REPORT_COLUMNS) -> DataFrame:
+def read_exchange_files(spark: SparkSession, folder: str, presentation: Presentation = Presentation()) -> DataFrame:
     """What the published files hold, as an XML parser sees it: one row per ``line`` element."""
-    tags = list(_elements(columns).values())
-    figures = "".join(f", {tag} {VALUE_TYPE}" for tag in tags)
+    tags = list(_elements(presentation).values())
+    figures = "".join(f", `{tag}` {VALUE_TYPE}" for tag in tags)
     documents = (
         spark.read.schema(f"bank_date string, data struct<line array<struct<name string{figures}>>>")
         .options(rowTag="bank", encoding=ENCODING, ignoreSurroundingSpaces=False, mode="FAILFAST")
@@ -57,5 +57,14 @@ def read_exchange_files(spark: SparkSession, folder: str, columns: ReportColumns
         (F.col("position") + 1).alias("row_no"),
         F.col("bank_date").alias("date_text"),
         F.coalesce("line.name", F.lit("")).alias("name"),
-        *[f"line.{tag}" for tag in tags],
+        *[f"line.`{tag}`" for tag in tags],
     )
+
+
+def read_figures(spark: SparkSession, folder: str, presentation: Presentation) -> DataFrame:
+    """Each figure of the published files, with its place in the line and its element's name as ``heading``."""
+    tags = _elements(presentation).values()
+    figures = F.array(*[F.struct(F.lit(number), F.lit(tag), f"`{tag}`") for number, tag in enumerate(tags, start=1)])
+    named = figures.cast(f"array<struct<column_no int, heading string, value {VALUE_TYPE}>>")
+    lines = read_exchange_files(spark, folder, presentation)
+    return lines.select("file_name", F.lit(MAIN).alias("block"), "row_no", "name", F.inline(named))

@@ -1,4 +1,4 @@
-"""Hand-written YAML configuration, turned into the configuration tables.
+"""Hand-written YAML configuration, turned into the configuration tables and back.
 
 The documents may be split over any files, since each section has a top-level key of its own::
 
@@ -9,108 +9,207 @@ The documents may be split over any files, since each section has a top-level ke
     sums: [{varname: state, desc: STATE, lines: [10]}]
     insert: [{varname: state, line: 0}]
     divs: {double: [0]}
+
+These further sections may be left out::
+
+    draft_tax: []                 # a proposal in the form of tax, which may still break its rules
+    groups: {coast: [83, 87]}
+    columns: {north: {heading: North, districts: [83, 87]}}
+    wording: {contribution: Dues}
+
+Entries are numbered in the order in which they are written. A bare ``null`` is a missing value.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from decimal import Decimal, InvalidOperation
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from levybook import files
 from levybook.errors import ConfigurationError
-from levybook.sources.tables import SCHEMAS, table_path
+from levybook.sources.tables import PRESENTATION_SCHEMAS, SCHEMAS
 
 try:
     import yaml
 except ImportError:
     yaml = None
 
+Document = Mapping[str, Any]
+
 # The layout's sections and the block that each one fills.
 _BLOCKS = {"etalons": "main", "footer": "footer"}
 
 
-def _weight(value: Any) -> Decimal:
+def _or_null(read: Callable[[Any], Any]) -> Callable[[Any], Any]:
+    return lambda value: None if value is None else read(value)
+
+
+def _exact_weight(value: Any) -> Decimal:
     weight = Decimal(str(value))
     if weight != round(weight, 6) or abs(weight) >= 1000:
         raise ValueError(f"the weight {value} has more than three digits before or six after the point")
     return weight
 
 
+_number, _text, _weight = _or_null(int), _or_null(str), _or_null(_exact_weight)
+_numbers = _or_null(lambda values: [_number(value) for value in values])
+_flag = _or_null(lambda value: str(value).lower() in ("true", "yes", "on"))
+
 # The keys of a clause, with the field that each one gives and how its value is read.
 _CLAUSE_KEYS = {
-    "bd": ("budget", int),
-    "rd": ("chapter", str),
-    "rozd": ("section", str),
-    "pg": ("paragraph", str),
-    "st": ("article", str),
-    "raj": ("district", int),
+    "bd": ("budget", _number),
+    "rd": ("chapter", _text),
+    "rozd": ("section", _text),
+    "pg": ("paragraph", _text),
+    "st": ("article", _text),
+    "raj": ("district", _number),
     "coef": ("coef", _weight),
 }
+_REQUIRED_KEYS = frozenset({"bd", "rd"})
 
 
-def _clause(query: Mapping[str, Any]) -> dict[str, Any]:
+def _clause(query: Document | None, required: frozenset[str]) -> dict[str, Any] | None:
     """A misspelt key would silently turn into a wildcard, so it is refused."""
-    if not {"bd", "rd"} <= query.keys() <= _CLAUSE_KEYS.keys():
+    if query is None:
+        return None
+    if not required <= query.keys() <= _CLAUSE_KEYS.keys():
         raise ValueError(f"the clause {dict(query)} needs bd and rd, and no keys but {', '.join(_CLAUSE_KEYS)}")
-    return {field: read(query[key]) if key in query else None for key, (field, read) in _CLAUSE_KEYS.items()}
+    return {field: read(query.get(key)) for key, (field, read) in _CLAUSE_KEYS.items()}
 
 
-def _office(entry: Mapping[str, Any]) -> tuple[str, int, bool]:
-    consolidated = str(entry.get("inverse")).lower() in ("true", "yes", "on")
-    return str(entry["file"]["code"]), int(entry["file"]["raj"]), consolidated
+def _rule_rows(entries: list[Document], required: frozenset[str]) -> list[tuple]:
+    return [
+        (entry_no, _text(entry["_code"]), entry["row"] and [_clause(item["query"], required) for item in entry["row"]])
+        for entry_no, entry in enumerate(entries, start=1)
+    ]
 
 
-def _rows(document: Mapping[str, Any]) -> dict[str, list[tuple]]:
-    return {
-        "offices": [_office(entry) for entry in document["config"]["treasury_files"]],
-        "tax_rules": [
-            (entry_no, str(entry["_code"]), [_clause(item["query"]) for item in entry["row"]])
-            for entry_no, entry in enumerate(document["tax"], start=1)
+def _rows(document: Document) -> dict[str, list[tuple]]:
+    rows = {
+        "offices": [
+            (_text(entry["file"]["code"]), int(entry["file"]["raj"]), _flag(entry.get("inverse", False)))
+            for entry in document["config"]["treasury_files"]
         ],
+        "tax_rules": _rule_rows(document["tax"], _REQUIRED_KEYS),
         "report_layout": [
-            (str(line["code"]), block, line["name"], int(line["row"]))
+            (_text(line["code"]), block, line["name"] or "", int(line["row"]))
             for section, block in _BLOCKS.items()
-            for line in document[section]
-        ],
-        "report_subtotals": [
-            (subtotal["varname"], subtotal["desc"], [int(number) for number in subtotal["lines"]])
-            for subtotal in document["sums"]
+            for line in document[section] or []
         ],
+        "report_subtotals": [(it["varname"], it["desc"] or "", _numbers(it["lines"])) for it in document["sums"] or []],
         "subtotal_placements": [
             (seq, placement["varname"], int(placement["line"]))
-            for seq, placement in enumerate(document["insert"], start=1)
+            for seq, placement in enumerate(document["insert"] or [], start=1)
         ],
         "report_styles": [
-            (seq, style, [int(marker) for marker in markers])
-            for seq, (style, markers) in enumerate(document["divs"].items(), start=1)
+            (seq, style, _numbers(markers))
+            for seq, (style, markers) in enumerate((document["divs"] or {}).items(), start=1)
         ],
+        "draft_rules": _rule_rows(document.get("draft_tax") or [], frozenset()),
+        "district_groups": [(name, _numbers(districts)) for name, districts in (document.get("groups") or {}).items()],
     }
+    if document.get("columns"):
+        rows["report_columns"] = [
+            (seq, name, column.get("heading"), [int(district) for district in column["districts"]])
+            for seq, (name, column) in enumerate(document["columns"].items(), start=1)
+        ]
+    if document.get("wording"):
+        rows["report_wording"] = [(term, text or "") for term, text in document["wording"].items()]
+    return rows
+
+
+def to_tables(spark: SparkSession, document: Document) -> dict[str, DataFrame]:
+    """The configuration tables, by name, of a parsed document with all required sections."""
 
+    def table(name: str, rows: list[tuple]) -> DataFrame:
+        schema = StructType.fromDDL((SCHEMAS | PRESENTATION_SCHEMAS)[name])
+        named = [dict(zip(schema.names, row)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
-def to_tables(spark: SparkSession, document: Mapping[str, Any]) -> dict[str, DataFrame]:
-    """The configuration tables, by name, of a parsed document with all sections."""
     try:
-        rows = _rows(document)
+        return {name: table(name, rows) for name, rows in _rows(document).items()}
     except KeyError as missing:
         raise ConfigurationError(f"The configuration lacks the key {missing}.") from missing
-    except (ValueError, TypeError, InvalidOperation) as fault:
+    except (ValueError, TypeError, AttributeError, InvalidOperation) as fault:
         raise ConfigurationError(f"The configuration is malformed: {fault}.") from fault
-    return {name: spark.createDataFrame(table, SCHEMAS[name]) for name, table in rows.items()}
+
+
+def _rule_entries(rows: list[Row]) -> list[dict]:
+    def query(clause: Row) -> dict:
+        values = {key: clause[field] for key, (field, _) in _CLAUSE_KEYS.items()}
+        return {key: value for key, value in values.items() if value is not None or key in _REQUIRED_KEYS}
+
+    return [
+        {"_code": row.line_code, "row": row.clauses and [{"query": clause and query(clause)} for clause in row.clauses]}
+        for row in sorted(rows, key=lambda row: row.entry_no)
+    ]
+
+
+def to_documents(tables: Mapping[str, list[Row]]) -> dict[str, dict]:
+    """The documents, by file name, that :func:`to_tables` turns into these rows again. Absent tables are empty."""
+
+    def rows(name: str, order: str | None = None) -> list[Row]:
+        return sorted(tables.get(name, []), key=lambda row: order and row[order] or 0)
+
+    offices = [{"file": {"code": it.office, "raj": it.district}, "inverse": it.consolidated} for it in rows("offices")]
+    lines = [(it.block, {"code": it.line_code, "name": it.name, "row": it.line_no}) for it in rows("report_layout")]
+    columns = {it.name: {"heading": it.heading, "districts": it.districts} for it in rows("report_columns", "seq")}
+    return {
+        "offices.yaml": {"config": {"treasury_files": offices}, "groups": dict(rows("district_groups"))},
+        "rules.yaml": {"tax": _rule_entries(rows("tax_rules"))},
+        "draft_rules.yaml": {"draft_tax": _rule_entries(rows("draft_rules"))},
+        "layout.yaml": {
+            **{section: [line for own, line in lines if own == block] for section, block in _BLOCKS.items()},
+            "sums": [{"varname": key, "desc": name, "lines": lines} for key, name, lines in rows("report_subtotals")],
+            "insert": [{"varname": it.subtotal_id, "line": it.after_pos} for it in rows("subtotal_placements", "seq")],
+            "divs": {it.style: it.markers for it in rows("report_styles", "seq")},
+        },
+        "presentation.yaml": {"columns": columns, "wording": dict(rows("report_wording"))},
+    }
+
+
+def _require_yaml() -> None:
+    if yaml is None:
+        raise ConfigurationError("YAML configuration needs the PyYAML package.")
 
 
 def read_yaml(spark: SparkSession, folder: str) -> dict[str, Any]:
     """All YAML files of a folder as one document. Values stay text, which keeps leading zeros and weights."""
-    if yaml is None:
-        raise ConfigurationError("Reading YAML configuration needs the PyYAML package.")
+    _require_yaml()
+
+    class TextLoader(yaml.BaseLoader):
+        def construct_scalar(self, node: yaml.ScalarNode) -> str | None:
+            return None if node.style is None and node.value in ("", "~", "null") else node.value
+
     document: dict[str, Any] = {}
     for name in files.list_names(spark, folder):
         if name.endswith((".yaml", ".yml")):
-            document |= yaml.load(files.read_text(spark, f"{folder}/{name}"), Loader=yaml.BaseLoader) or {}
+            try:
+                sections = yaml.load(files.read_text(spark, f"{folder}/{name}"), Loader=TextLoader) or {}
+            except yaml.YAMLError as fault:
+                raise ConfigurationError(f"{name} is not valid YAML: {fault}") from fault
+            if repeated := document.keys() & sections:
+                raise ConfigurationError(f"{name} repeats the section {', '.join(sorted(repeated))}.")
+            document |= sections
     return document
 
 
-def import_yaml(spark: SparkSession, yaml_folder: str, config_folder: str) -> None:
-    """Write a folder's YAML configuration as tables. Tables that exist already are never overwritten."""
-    for name, table in to_tables(spark, read_yaml(spark, yaml_folder)).items():
-        table.hint("rebalance").write.parquet(table_path(config_folder, name))
+def write_yaml(spark: SparkSession, documents: Mapping[str, Document], folder: str) -> None:
+    """Write each document as a new file. One that exists already, and may have been edited, is never replaced."""
+    _require_yaml()
+
+    class ExactDumper(yaml.SafeDumper):
+        def represent_data(self, data: Any) -> yaml.Node:
+            if isinstance(data, Decimal):
+                return yaml.ScalarNode("tag:yaml.org,2002:float", f"{data:.6f}")
+            if isinstance(data, str) and not data.isprintable():
+                return yaml.ScalarNode("tag:yaml.org,2002:str", data, style='"')
+            return super().represent_data(data)
+
+    for name, document in documents.items():
+        text = yaml.dump(document, Dumper=ExactDumper, allow_unicode=True, sort_keys=False, default_flow_style=None)
+        files.create_text(spark, f"{folder}/{name}", text)

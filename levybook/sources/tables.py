@@ -27,6 +27,11 @@ SCHEMAS = {
     "report_styles": "seq bigint, style string, markers array<int>",
     "district_groups": "group_name string, districts array<int>",
 }
+# Tables that a configuration may do without.
+PRESENTATION_SCHEMAS = {
+    "report_columns": "seq bigint, name string, heading string, districts array<int>",
+    "report_wording": "term string, text string",
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -34,4 +39,4 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spark.read.schema((SCHEMAS | PRESENTATION_SCHEMAS)[name]).parquet(table_path(folder, name))

@@ -10,7 +10,7 @@ from levybook.functions.money import as_bigint
 from levybook.jobs.intake import triage_inbox
 from levybook.operators.digest import InboxDigest
 from levybook.operators.layout import MAIN, in_block
-from levybook.operators.report import REPORT_COLUMNS, cross_table, in_units, printed_districts
+from levybook.operators.report import cross_table, in_units
 from levybook.operators.versions import STATEMENT_KEY, VERSION_ORDER
 from levybook.runtime import checkpoint, distinct_dates, spread, together
 from levybook.sinks import quarantine
@@ -83,7 +83,7 @@ class LiveReport(StatementJob):
         return super().transform(stream).drop("amount")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        digest = InboxDigest(rows, self.config.rules, districts=printed_districts())
+        digest = InboxDigest(rows, self.config.rules, districts=self.config.presentation.districts)
         additions = digest.line_totals(keep_unmatched=True).withColumn("month", month_of())
         keys = ["month", "bank_date", "line_code", "district"]
         touched, _, _ = together(
@@ -93,8 +93,9 @@ class LiveReport(StatementJob):
             lambda: accumulate(self.totals, additions, keys, {"value": F.sum}, batch),
         )
         totals = self.totals.read({day.replace(day=1) for day in touched}).where(is_among("bank_date", touched))
-        report = in_units(cross_table(spread(totals, "bank_date"), self._rows))
-        self.reports.replace(report.select("bank_date", "row_no", "name", "style", *REPORT_COLUMNS), touched, batch)
+        columns = self.config.columns
+        report = in_units(cross_table(spread(totals, "bank_date"), self._rows, columns=columns), columns)
+        self.reports.replace(report.select("bank_date", "row_no", "name", "style", *columns), touched, batch)
 
     def result(self) -> DataFrame:
         return self.reports.read()

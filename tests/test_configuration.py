@@ -1,15 +1,16 @@
 """Loading, importing and refusing configuration."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from levybook import cli
-from levybook.configuration import Configuration
+from levybook.configuration import TABLES, Configuration
 from levybook.errors import ConfigurationError
 from levybook.plans import configuration, daily
 from levybook.sources import config_documents
-from tests.builders import CONFIGURATION, rows_of, write_tables
+from tests.builders import CONFIGURATION, inbox_file, record, rows_of, statement, write_tables
 
 OFFICES_AND_RULES = """
 config:
@@ -55,6 +56,42 @@ def test_yaml_becomes_the_configuration_tables(spark, yaml_folder, out):
     ]
 
 
+def test_an_edit_is_imported_over_the_configuration_and_a_faulty_one_changes_nothing(spark, yaml_folder, out):
+    files = [inbox_file(1, "FT0105D1.011", statement(record(10_000, "01010203")))]
+    data = write_tables(yaml_folder / "data", statement_files=files)
+
+    def levy_after(rules):
+        (yaml_folder / "rules.yaml").write_text(rules, encoding="utf-8")
+        status = cli.main(["import-config", "--yaml", str(yaml_folder), "--config", out])
+        return status, daily.daily_revenue_report(spark, data, config=out).where("name = 'Levy'").first().total
+
+    assert levy_after(OFFICES_AND_RULES) == (0, 55)
+    assert levy_after(OFFICES_AND_RULES.replace("0.55", "0.25")) == (0, 25)
+    written = set(Path(out).rglob("*"))
+    assert levy_after(OFFICES_AND_RULES.replace("012", "011")) == levy_after("tax: [") == (1, 25)
+    assert set(Path(out).rglob("*")) == written
+
+
+def test_exported_documents_import_as_the_same_tables(spark, data_dir, tmp_path, out):
+    pytest.importorskip("yaml")
+    assert cli.main(["export-config", "--config", data_dir, "--yaml", f"{tmp_path}/documents"]) == 0
+    assert cli.main(["import-config", "--config", out, "--yaml", f"{tmp_path}/documents"]) == 0
+
+    def contents(folder):
+        """The rows of each table in order, but without the numbers that only give that order."""
+        config = Configuration(spark, folder)
+        tables = [config.table(name) for name in TABLES if config.has(name)]
+        return [table.orderBy(table.columns[0]).drop("entry_no", "seq").collect() for table in tables]
+
+    assert contents(out) == contents(data_dir)
+
+
+def test_many_repeated_keys_are_counted(spark, tmp_path):
+    offices = [(f"{office:03d}", 83, False) for office in range(25)]
+    with pytest.raises(ConfigurationError, match="office 019 and 5 more"):
+        Configuration(spark, write_tables(tmp_path, offices=offices * 2)).validate()
+
+
 @pytest.mark.parametrize(
     ("right", "wrong", "message"),
     [("0.55", "0.5555555", "weight"), ("pg:", "page:", "clause"), ("bd: 1, ", "", "clause"), ("tax:", "tx:", "'tax'")],

@@ -11,6 +11,7 @@ from levybook import cli
 from levybook.jobs.snapshots import Snapshots
 from levybook.plans import daily, inbox
 from levybook.plans.sql import plain_sql
+from levybook.presentation import Presentation
 from levybook.sinks import html, quarantine
 from tests import expected
 from tests.builders import MAY_13, MAY_14, archive, contributions, drop, record, rows_of, statement
@@ -126,7 +127,7 @@ def test_a_rerun_replaces_its_dates_even_by_nothing(spark, config, tmp_path, out
 
     exported = [ElementTree.parse(f"{out}/reports/bank05{day}.xml").findtext("data/line/raj83") for day in (13, 14)]
     assert exported == ["500", "0"]
-    snapshots = Snapshots(spark, f"{out}/snapshots", {"north": [83]})
+    snapshots = Snapshots(spark, f"{out}/snapshots", Presentation({"north": [83]}))
     ledgers = snapshots.summary().where("table_name = 'ledger'")
     assert rows_of(ledgers, "bank_date", "row_count", "value_sum") == [(MAY_13, 1, 500), (MAY_14, 0, 0)]
     pivot = snapshots.tables["main_pivot"].read({MAY_13})
