@@ -9,18 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levybook.functions.dates import month_of
 from levybook.functions.money import or_zero
 from levybook.runtime import lookup
 
-WORD = ["arrival_month", "statement_id", "word_no"]
+WORD = ["arrival_day", "statement_id", "word_no"]
 
 
 def with_bits(rows: DataFrame) -> DataFrame:
     """Add the columns of :data:`WORD`, and the record's ``bit`` in that word."""
     return rows.withColumns(
         {
-            "arrival_month": month_of(F.col("received_at").cast("date")),
+            "arrival_day": F.col("received_at").cast("date"),
             "word_no": F.shiftright("record_no", 6),
             "bit": F.expr("shiftleft(1L, record_no & 63)"),
         }
@@ -33,14 +32,22 @@ def words_of(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*WORD).agg(bits.alias("bits"), (F.count("*") > F.bit_count(bits)).alias("has_copies"))
 
 
-def unseen_amounts(rows: DataFrame, words: DataFrame, earlier_words: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Partial sums of ``amount`` per ``by``, over the distinct records that ``earlier_words`` lack."""
-    doubtful = lookup(
-        words.join(earlier_words.select(*WORD, F.col("bits").alias("seen")), WORD, "left")
-        .where(F.col("has_copies") | (F.col("seen").bitwiseAND(F.col("bits")) != 0))
-        .groupBy(*WORD)
-        .agg(or_zero(F.bit_or("seen")).alias("seen"))
-    )
+def with_seen(words: DataFrame, earlier_words: DataFrame) -> DataFrame:
+    """Add ``seen``, the bits that each word has among ``earlier_words``. Other earlier words are not shuffled."""
+    met = earlier_words.join(lookup(words.select(*WORD)), WORD, "left_semi")
+    return words.join(met.groupBy(*WORD).agg(F.bit_or("bits").alias("seen")), WORD, "left").fillna({"seen": 0})
+
+
+def new_bits(words: DataFrame) -> DataFrame:
+    """The ``bits`` of words from :func:`with_seen` that have not been seen."""
+    unseen = F.col("bits").bitwiseAND(F.bitwise_not("seen"))
+    return words.where(unseen != 0).select(*WORD, unseen.alias("bits"))
+
+
+def unseen_amounts(rows: DataFrame, words: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Partial sums of ``amount`` per ``by``, over the distinct records that are not ``seen`` in their words."""
+    is_doubtful = F.col("has_copies") | (F.col("seen").bitwiseAND(F.col("bits")) != 0)
+    doubtful = lookup(words.where(is_doubtful).select(*WORD, "seen"))
     unseen = rows.join(doubtful, WORD, "left").where(or_zero("seen").bitwiseAND(F.col("bit")) == 0)
     # A doubtful record is a group of its own, which counts once. All others are simply added up.
     identity = [F.when(F.col("seen").isNotNull(), F.col(name)).alias(name) for name in (*WORD, "bit")]
@@ -49,3 +56,13 @@ def unseen_amounts(rows: DataFrame, words: DataFrame, earlier_words: DataFrame,
         .agg(F.sum("amount").alias("added"), F.max("amount").alias("once"))
         .select(*by, F.when(F.col("bit").isNull(), F.col("added")).otherwise(F.col("once")).alias("amount"))
     )
+
+
+def without_replays(rows: DataFrame) -> DataFrame:
+    """Each record once, with the number of its dropped ``replays``. Only words with copies are shuffled."""
+    marked = with_bits(rows)
+    copied = lookup(words_of(marked).where("has_copies").select(*WORD))
+    single = marked.join(copied, WORD, "left_anti").select(*rows.columns, F.lit(0).cast("long").alias("replays"))
+    # Copies agree in every column, so counting equal rows removes them.
+    counted = marked.join(copied, WORD, "left_semi").groupBy(*rows.columns).agg((F.count("*") - 1).alias("replays"))
+    return single.unionByName(counted)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from levybook.plans.dataset import INBOX_YEAR, Dataset, output_folder
+from levybook.configuration import Configuration
+from levybook.plans.dataset import INBOX_YEAR, output_folder
 from levybook.streaming import inbox, ledger
 from levybook.streaming.replay import replay
 
@@ -11,16 +12,14 @@ def stream_statement_ingest(
     spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
     """Append each arriving statement to the ledger exactly once, and total what was stored."""
-    data = Dataset(spark, data_dir)
-    return replay(inbox.StatementIngest(data.config, output_folder(spark, out), year), data.inbox())
+    return replay(inbox.StatementIngest(Configuration(spark, data_dir), output_folder(spark, out), year), data_dir)
 
 
 def stream_daily_report(
     spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = INBOX_YEAR
 ) -> DataFrame:
     """Keep each day's revenue report current as statements arrive, in place of manual reruns."""
-    data = Dataset(spark, data_dir)
-    return replay(inbox.LiveReport(data.config, output_folder(spark, out), year), data.inbox())
+    return replay(inbox.LiveReport(Configuration(spark, data_dir), output_folder(spark, out), year), data_dir)
 
 
 def stream_latest_statements(
@@ -30,8 +29,7 @@ def stream_latest_statements(
 
     ``correction`` is how much the current version's sum differs from the first one's.
     """
-    data = Dataset(spark, data_dir)
-    return replay(inbox.LatestStatements(data.config, output_folder(spark, out), year), data.inbox())
+    return replay(inbox.LatestStatements(Configuration(spark, data_dir), output_folder(spark, out), year), data_dir)
 
 
 def stream_budget_pairing(
@@ -41,26 +39,22 @@ def stream_budget_pairing(
 
     ``status`` is ``state_only``, ``local_only``, or with both ``on_time`` or ``late`` by noon of the next day.
     """
-    data = Dataset(spark, data_dir)
-    return replay(inbox.BudgetPairing(data.config, output_folder(spark, out), year), data.inbox())
+    return replay(inbox.BudgetPairing(Configuration(spark, data_dir), output_folder(spark, out), year), data_dir)
 
 
 def stream_contribution_total(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Keep each day's social contribution per district current as archives arrive."""
-    data = Dataset(spark, data_dir)
-    return replay(inbox.ContributionTotals(data.config, output_folder(spark, out)), data.archives())
+    return replay(inbox.ContributionTotals(Configuration(spark, data_dir), output_folder(spark, out)), data_dir)
 
 
 def stream_line_totals(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Live line totals over ledger records that may be replayed, counting each record once."""
-    data = Dataset(spark, data_dir)
-    return replay(ledger.LiveLineTotals(data.config, output_folder(spark, out)), data.ledger())
+    return replay(ledger.LiveLineTotals(Configuration(spark, data_dir), output_folder(spark, out)), data_dir)
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """The hourly inflow of ledger records per district, with how much is late or unreadable."""
-    data = Dataset(spark, data_dir)
-    return replay(ledger.ArrivalWindows(data.config, output_folder(spark, out)), data.ledger())
+    return replay(ledger.ArrivalWindows(Configuration(spark, data_dir), output_folder(spark, out)), data_dir)
 
 
 def stream_unmatched_code_alerts(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -68,5 +62,4 @@ def stream_unmatched_code_alerts(spark: SparkSession, data_dir: str, *, out: str
 
     Returns each such budget and code with when and where it first arrived, and its money so far.
     """
-    data = Dataset(spark, data_dir)
-    return replay(ledger.UnmatchedCodeAlerts(data.config, output_folder(spark, out)), data.ledger())
+    return replay(ledger.UnmatchedCodeAlerts(Configuration(spark, data_dir), output_folder(spark, out)), data_dir)

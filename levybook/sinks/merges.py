@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levybook.runtime import checkpoint, distinct_dates
+from levybook.runtime import checkpoint
 from levybook.sinks.stored_table import StoredTable
 
 
@@ -18,7 +18,7 @@ def _merge(
     elif table.partition_by is None:
         table.overwrite(combine(table.read(), changes), batch)
     else:
-        touched = distinct_dates(changes, table.partition_by)
+        touched = table.partitions_of(changes)
         table.replace(combine(table.read(touched), changes), touched, batch)
 
 

@@ -7,12 +7,14 @@ So each write goes to a folder of its own and counts only once a small commit fi
     <table>/data/write=<id>/bank_date=2024-09-02/part-*.parquet
     <table>/commits/0000000007.json
 
-Nothing is changed in place or deleted. Folders that the latest commit does not list are obsolete.
+Nothing is changed in place or deleted. Folders that the latest commit does not list are obsolete. Once a
+partition has many appended folders they are merged into one, so commits stay short however long a stream runs.
 """
 
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -25,16 +27,19 @@ from levybook.runtime import spread, temporary_setting
 
 logger = logging.getLogger(__name__)
 
-Partitions = Collection[date | None]
+Partitions = Collection[date | int | None]
 
 # The folder name that Spark gives a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FOLDERS_PER_MERGE = 16
+# A folder's name has this letter once for each merge that its rows have been through.
+_MERGED = "m"
 
 
-def _partition_of(folder: str) -> date | None:
+def _partition_of(folder: str) -> date | int | None:
     value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+    return None if value == _NULL_PARTITION else int(value) if value.isdecimal() else date.fromisoformat(value)
 
 
 def _with_batch(ranges: list[list[int]], batch: int) -> list[list[int]]:
@@ -51,8 +56,8 @@ def _with_batch(ranges: list[list[int]], batch: int) -> list[list[int]]:
 class StoredTable:
     """A table as it was when this object was made, plus the writes made through it. One writer at a time.
 
-    ``partition_by`` names a date column. A large partition is split among several tasks, unless
-    ``small_partitions`` promises that each is only the size of a report. A write that carries a
+    ``partition_by`` names a column of dates or bucket numbers. A large partition is split among several
+    tasks, unless ``small_partitions`` promises that each is only the size of a report. A write that carries a
     ``batch`` number happens once: offering that number again does nothing.
     """
 
@@ -67,10 +72,12 @@ class StoredTable:
     ):
         self.spark, self.path, self.partition_by = spark, path, partition_by
         self._small_partitions, self._sort_by = small_partitions, sort_by
-        commits = [name for name in files.list_names(spark, f"{path}/commits") if name.endswith(".json")]
         self._state = {"version": 0, "folders": [], "batches": []}
-        if commits:
-            self._state = json.loads(files.read_text(spark, f"{path}/commits/{commits[-1]}"))
+        if latest := files.last_numbered(spark, self._commit):
+            self._state = json.loads(files.read_text(spark, self._commit(latest)))
+
+    def _commit(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
 
     @property
     def version(self) -> int:
@@ -78,10 +85,14 @@ class StoredTable:
         return self._state["version"]
 
     @property
-    def partitions(self) -> set[date | None]:
+    def partitions(self) -> set[date | int | None]:
         """The partitions that hold rows."""
         return {_partition_of(folder) for folder in self._state["folders"]}
 
+    def partitions_of(self, frame: DataFrame) -> Partitions:
+        """The partitions that the rows of ``frame`` belong to. The calendar or the number of buckets bounds them."""
+        return {row[0] for row in frame.select(self.partition_by).distinct().collect()}
+
     def has_batch(self, batch: int | None) -> bool:
         return batch is not None and any(first <= batch <= last for first, last in self._state["batches"])
 
@@ -89,8 +100,10 @@ class StoredTable:
         """The whole table, or only the given partitions."""
         if not self.version:
             raise StorageError(f"Nothing has been stored in {self.path}.")
+        return self._read([f for f in self._state["folders"] if partitions is None or _partition_of(f) in partitions])
+
+    def _read(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["schema"])
-        folders = [f for f in self._state["folders"] if partitions is None or _partition_of(f) in partitions]
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
@@ -122,15 +135,26 @@ class StoredTable:
         state = {
             "version": self.version + 1,
             "schema": frame.schema.toNullable().jsonValue(),
-            "folders": surviving + self._write_folders(frame),
+            "folders": self._merged(surviving) + self._write_folders(frame),
             "batches": self._state["batches"] if batch is None else _with_batch(self._state["batches"], batch),
         }
-        files.create_text(self.spark, f"{self.path}/commits/{state['version']:010d}.json", json.dumps(state))
+        files.create_text(self.spark, self._commit(state["version"]), json.dumps(state))
         self._state = state
         logger.info("Committed version %d of %s", self.version, self.path)
 
-    def _write_folders(self, frame: DataFrame) -> list[str]:
-        write = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+    def _merged(self, folders: list[str]) -> list[str]:
+        """Merge the folders of a partition with others that were merged as often, so a row is rewritten rarely."""
+        alike, crowded = defaultdict(list), defaultdict(list)
+        for folder in folders:
+            write, _, partition = folder.partition("/")
+            alike[write.count(_MERGED), partition].append(folder)
+        for key in [key for key, group in alike.items() if len(group) >= _FOLDERS_PER_MERGE]:
+            crowded[key[0] + 1] += alike.pop(key)
+        merged = [self._write_folders(self._read(group), merges) for merges, group in crowded.items()]
+        return [folder for group in (*merged, *alike.values()) for folder in group]
+
+    def _write_folders(self, frame: DataFrame, merges: int = 0) -> list[str]:
+        write = f"write={_MERGED * merges}v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         keys = [self.partition_by] if self.partition_by else []
         gathered = spread(frame, *keys) if self._small_partitions else frame.hint("rebalance", *keys)
         if self._sort_by:

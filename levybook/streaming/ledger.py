@@ -9,7 +9,7 @@ from levybook.functions.money import total
 from levybook.operators import replays
 from levybook.operators.ledger import usable_rows, with_district
 from levybook.operators.rules import ACCOUNT, line_totals, match
-from levybook.runtime import checkpoint, distinct_dates
+from levybook.runtime import checkpoint
 from levybook.sinks.merges import accumulate, upsert
 from levybook.sinks.stored_table import StoredTable
 from levybook.streaming.base import StreamJob
@@ -19,7 +19,7 @@ class LiveLineTotals(StreamJob):
     """Keeps line totals current, counting each record once however often it is replayed.
 
     A replay may come at any time, so counted records are remembered for good, by one bit each. A
-    copy has its original's ``received_at``, so a batch is checked against its own arrival months only.
+    copy has its original's ``received_at``, so a batch is checked against its own arrival days only.
     """
 
     name = "line-totals"
@@ -28,7 +28,7 @@ class LiveLineTotals(StreamJob):
     def __init__(self, config: Configuration, out: str):
         super().__init__(config, out)
         self.totals = self._summary_table("line_totals")
-        self.counted = StoredTable(self.spark, f"{self.out}/counted_records", "arrival_month")
+        self.counted = StoredTable(self.spark, f"{self.out}/counted_records", "arrival_day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rows = replays.with_bits(usable_rows(stream, self.config.offices))
@@ -38,12 +38,13 @@ class LiveLineTotals(StreamJob):
         if self.counted.has_batch(batch):
             return
         words = checkpoint(replays.words_of(rows))
-        earlier = self.counted.read(distinct_dates(words, "arrival_month")) if self.counted.version else words.limit(0)
-        unseen = replays.unseen_amounts(rows, words, earlier, by=["bank_date", *ACCOUNT])
+        earlier = self.counted.read(self.counted.partitions_of(words)) if self.counted.version else words.limit(0)
+        words = checkpoint(replays.with_seen(words, earlier))
+        unseen = replays.unseen_amounts(rows, words, by=["bank_date", *ACCOUNT])
         additions = line_totals(unseen, self.config.rules).withColumn("month", month_of())
         accumulate(self.totals, additions, ["month", "bank_date", "line_code", "district"], {"value": F.sum}, batch)
         # Records are marked last, so a batch that stops halfway finds the same ones unseen again.
-        self.counted.append(words, batch)
+        self.counted.append(replays.new_bits(words), batch)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("month")
@@ -81,36 +82,42 @@ class ArrivalWindows(StreamJob):
 
 
 class UnmatchedCodeAlerts(StreamJob):
-    """Raises one alert for each code that brings money which no rule covers, and keeps its running total."""
+    """Raises one alert for each code that brings money which no rule covers, and keeps its running total.
+
+    Mistyped codes have no bound, so the totals are stored in buckets, and a batch touches only its own.
+    """
 
     name = "unmatched-codes"
     source = "ledger_records"
-    stateful = True
     _KEY = ["budget", "code"]
+    _BUCKETS = 64
 
     def __init__(self, config: Configuration, out: str):
         super().__init__(config, out)
         self.alerts = StoredTable(self.spark, f"{self.out}/alerts")
-        self.codes = StoredTable(self.spark, f"{self.out}/unmatched_codes")
+        self.codes = StoredTable(self.spark, f"{self.out}/unmatched_codes", "bucket")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rows = usable_rows(stream, self.config.offices).where(F.col("code").isNotNull() & (F.col("amount") != 0))
-        first = F.min(F.struct("received_at", "office"))
-        return (
-            match(rows, self.config.rules, "left_anti")
-            .groupBy(*self._KEY)
-            .agg(
-                first["received_at"].alias("first_seen"),
-                first["office"].alias("first_office"),
-                F.count("*").alias("records"),
-                F.sum("amount").alias("amount"),
-            )
+        return match(rows, self.config.rules, "left_anti").select(
+            F.pmod(F.xxhash64(*self._KEY), F.lit(self._BUCKETS)).alias("bucket"),
+            *self._KEY,
+            F.struct(F.col("received_at").alias("first_seen"), F.col("office").alias("first_office")).alias("first"),
+            F.lit(1).alias("records"),
+            "amount",
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        new = rows.join(self.alerts.read(), self._KEY, "left_anti") if self.alerts.version else rows
-        self.alerts.append(new.withColumn("batch", F.lit(batch).cast("long")), batch)
-        upsert(self.codes, rows, self._KEY, batch)
+        keys, measures = ["bucket", *self._KEY], {"first": F.min, "records": F.sum, "amount": F.sum}
+        new = met = checkpoint(rows.groupBy(*keys).agg(*[fold(name).alias(name) for name, fold in measures.items()]))
+        if self.codes.version:
+            new = met.join(self.codes.read(self.codes.partitions_of(met)), keys, "left_anti")
+        # Alerts are written first, so a batch that stops halfway has not made its codes look old.
+        self.alerts.append(self._shown(new).withColumn("batch", F.lit(batch).cast("long")), batch)
+        accumulate(self.codes, met, keys, measures, batch)
 
     def result(self) -> DataFrame:
-        return self.codes.read()
+        return self._shown(self.codes.read())
+
+    def _shown(self, codes: DataFrame) -> DataFrame:
+        return codes.select(*self._KEY, "first.*", "records", "amount")

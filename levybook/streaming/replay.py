@@ -1,12 +1,14 @@
 """Feeding a stored table to a streaming job, to build up the job's state from the history."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook import files
 from levybook.runtime import distinct_dates
+from levybook.sources.tables import read_table, table_path
 from levybook.streaming.base import StreamJob
 
 
@@ -30,12 +32,21 @@ def _split(job: StreamJob, table: DataFrame, deliveries: int, folder: str) -> No
     files.move(job.spark, draft, folder)
 
 
-def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Deliver the table one period of arrival after another, and return the job's result.
+def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Feed the job its table from ``data_dir`` in several deliveries, and return the job's result.
 
-    The job runs once per delivery, as under a scheduler: it resumes from its checkpoint, works off
-    what is new and stops. Replaying into the same output again only finishes what is left.
+    The job runs more than once, as under a scheduler: it resumes from its checkpoint, works off what
+    is new and stops. Replaying into the same output again only finishes what is left. A table of
+    several files is streamed where it lies. A single file has to be cut into deliveries first.
     """
+    table, folder = read_table(job.spark, data_dir, job.source), table_path(data_dir, job.source)
+    parts = sorted(map(unquote, table.inputFiles()))
+    if len(parts) > 1:
+        job.start(folder, available_now=True, file_pattern=parts[0].rpartition("/")[2]).awaitTermination()
+        batch_bytes = files.total_size(job.spark, folder) // deliveries
+        job.start(folder, available_now=True, batch_bytes=batch_bytes).awaitTermination()
+        return job.result()
+
     waiting, delivered = f"{job.out}/replay/waiting", f"{job.out}/replay/delivered"
     if not files.exists(job.spark, waiting):
         _split(job, table, deliveries, waiting)

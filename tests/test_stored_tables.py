@@ -55,7 +55,17 @@ def test_a_numbered_batch_is_written_once_in_any_order(spark, out):
     assert [batch for batch in range(7) if table.has_batch(batch)] == [1, 2, 3, 5]
 
 
-def test_the_second_of_two_writers_is_refused(spark, out):
+def test_many_appends_leave_few_folders_and_an_open_lists_no_commits(spark, out, monkeypatch):
+    monkeypatch.setattr("levybook.sinks.stored_table._FOLDERS_PER_MERGE", 3)
+    for amount in range(12):
+        StoredTable(spark, out, "bank_date").append(spark.range(amount, amount + 1).withColumn("bank_date", F.lit(MAY_13)))
+    monkeypatch.setattr("levybook.files.list_names", None)
+    table = StoredTable(spark, out)
+    assert (table.version, len(table.read().inputFiles())) == (12, 4)
+    assert rows_of(table.read(), "id") == [(amount,) for amount in range(12)]
+
+
+def test_a_writer_that_has_fallen_behind_is_refused(spark, out):
     first, second = StoredTable(spark, out), StoredTable(spark, out)
     first.append(dated(spark, (MAY_13, 1)))
     with pytest.raises(StorageError):

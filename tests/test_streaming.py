@@ -1,5 +1,9 @@
 """Streams that get their rows out of order, die within a batch and restart still give the batch result."""
 
+import os
+from datetime import timedelta
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,7 +12,8 @@ from levybook.configuration import Configuration
 from levybook.plans import live
 from levybook.plans.sql import plain_sql
 from levybook.streaming import inbox, ledger
-from tests.builders import MAY_13, MAY_14, YEAR, arrow_table, inbox_file, ledger_row, record, rows_of, statement
+from tests import builders
+from tests.builders import EVENING, MAY_13, MAY_14, YEAR, arrow_table, inbox_file, ledger_row, record, rows_of, statement
 from tests.expected import assert_same_rows, run_sql, select
 from tests.faults import stop_before_commit
 
@@ -81,3 +86,45 @@ def test_the_live_report_rewrites_only_touched_dates_and_rounds_last(spark, conf
 
     assert deliver(1, "FT0105D1.101", "FT0105E1.101") == deliver(2, "FT0105D2.101") == deliver(3, "notes.txt")
     assert rows_of(job.result().where("row_no = 1"), "bank_date", "d83") == [(MAY_13, 5), (MAY_14, 2)]
+
+
+def test_a_stop_within_a_batch_of_archives_loses_and_repeats_nothing(spark, config, watched, out):
+    def deliver(archive_id, amount):
+        contents = [builders.archive(("a.101", builders.contributions(amount))), b"made-up junk"]
+        rows = map(builders.inbox_archive, (archive_id, -archive_id), contents)
+        pq.write_table(arrow_table("contribution_archives", rows), watched / f"{archive_id}.parquet")
+        inbox.ContributionTotals(config, out).work_off(str(watched))
+
+    deliver(1, 100)
+    with stop_before_commit("contribution_totals"):
+        deliver(2, 20)
+    job = inbox.ContributionTotals(config, out)
+    job.work_off(str(watched))
+    assert rows_of(job.result()) == [(MAY_13, 83, 2, 2, 120)]
+    assert rows_of(job.refused.read(), "archive_id") == [(-2,), (-1,)]
+
+
+def test_a_batch_reads_only_its_own_days_and_stores_only_new_records(spark, config, out):
+    job = ledger.LiveLineTotals(config, out)
+
+    def store(batch, *rows):
+        job.store(job.transform(builders.frame(spark, "ledger_records", rows)), batch)
+
+    store(0, ledger_row(1, 1, 5), ledger_row(2, 1, 7, at=EVENING + timedelta(days=1)))
+    with mock.patch.object(job.counted, "read", wraps=job.counted.read) as read:
+        store(1, ledger_row(1, 1, 5), ledger_row(1, 2, 30))
+    assert read.call_args_list == [mock.call({MAY_13})]
+    assert rows_of(job.counted.read(), "statement_id", "bits") == [(1, 0b10), (1, 0b100), (2, 0b10)]
+    assert rows_of(job.result(), "value") == [(42,)]
+
+
+def test_a_table_of_several_files_is_streamed_where_it_lies_however_old_they_are(spark, tmp_path, out):
+    folder = builders.write_tables(tmp_path / "data")
+    table = tmp_path / "data" / "ledger_records.parquet"
+    table.unlink()
+    table.mkdir()
+    for number in range(3):
+        pq.write_table(arrow_table("ledger_records", [ledger_row(number, 1, 10**number)]), table / f"{number}.parquet")
+    os.utime(table / "2.parquet", (0, 0))
+    assert rows_of(live.stream_arrival_windows(spark, folder, out=out), "records", "amount") == [(3, 111)]
+    assert not os.path.exists(f"{out}/arrivals/replay")
