@@ -8,6 +8,7 @@ from levybook.functions.dates import month_of
 from levybook.functions.money import total
 from levybook.jobs.intake import triage_inbox
 from levybook.operators.ledger import RECORD_KEY, with_fault
+from levybook.operators.replays import without_replays
 from levybook.operators.versions import latest_versions
 from levybook.runtime import distinct_dates, lookup, stage, together
 from levybook.sinks import quarantine
@@ -27,9 +28,7 @@ def compact(ledger: DataFrame, config: Configuration, out: str) -> DataFrame:
     """
     clean = StoredTable(config.spark, f"{out}/clean_ledger", "month", sort_by=["bank_date", *RECORD_KEY])
     set_aside = quarantine.table(config.spark, out, quarantine.COMPACTION)
-    checked = with_fault(ledger, config.offices)
-    # Copies agree in every column, so counting equal rows removes them, partly before the shuffle.
-    counted = checked.groupBy(*checked.columns).agg((F.count("*") - 1).alias("replays"))
+    counted = with_fault(without_replays(ledger), config.offices)
     is_usable = F.col("reason").isNull()
     together(
         config.spark,

@@ -1,7 +1,8 @@
 """Peer groups of offices, by k-means over the mix of taxes that each one reports.
 
-Spark reduces the ledger to one share per office and chapter. That table is as small as the office
-list, so each of several random starts runs to convergence in a task of its own, and the best is kept.
+Spark reduces the ledger to one share per office and chapter. Mistyped codes can make that table any width,
+but offices span no more dimensions than there are offices, so blocks of columns are rotated onto fewer without
+changing any distance. Then each of several random starts runs to convergence in a task, and the best is kept.
 """
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from levybook.runtime import spread
+from levybook.runtime import checkpoint, lookup, spread
 
 _RESULT = "office string, records bigint, cluster string, distance double, cost double, seed int"
 
@@ -37,12 +38,34 @@ def _k_means(points: np.ndarray, clusters: int, seed: int) -> tuple[np.ndarray,
         centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
 
 
-def _cluster_offices(counts: pd.DataFrame, clusters: int) -> pd.DataFrame:
-    seed = int(counts["seed"].iloc[0])
-    mix = counts.pivot_table(index="office", columns=["budget", "chapter"], values="count", aggfunc="sum", fill_value=0)
-    records = mix.sum(axis="columns")
-    labels, squared = _k_means(mix.div(records, axis="index").to_numpy(), clusters, seed)
-    offices = records.rename("records").reset_index()
+def _matrix(shares: pd.DataFrame) -> pd.DataFrame:
+    return shares.pivot(index=["office", "records"], columns="axis", values="share").fillna(0.0)
+
+
+def _rotate_block(shares: pd.DataFrame) -> pd.DataFrame:
+    """The offices' coordinates on at most as many new axes as there are offices."""
+    wide = _matrix(shares)
+    narrow = pd.DataFrame(np.linalg.qr(wide.to_numpy().T, mode="r").T, wide.index)
+    named = narrow.add_prefix(f"{shares['block'].iloc[0]} ")
+    return named.melt(var_name="axis", value_name="share", ignore_index=False).reset_index()
+
+
+def _narrowed(shares: DataFrame, axes_per_task: int) -> DataFrame:
+    while True:
+        shares = checkpoint(shares)
+        offices, axes = shares.agg(F.count_distinct("office"), F.count_distinct("axis")).first()
+        blocks = axes // max(axes_per_task, 4 * offices)
+        if not blocks:
+            return shares
+        dealt = shares.withColumn("block", F.pmod(F.xxhash64("axis"), F.lit(blocks))).groupBy("block")
+        shares = dealt.applyInPandas(_rotate_block, "office string, records bigint, axis string, share double")
+
+
+def _cluster_offices(shares: pd.DataFrame, clusters: int) -> pd.DataFrame:
+    seed, mix = int(shares["seed"].iloc[0]), _matrix(shares)
+    # Rounding makes equal mixes equal again after a rotation.
+    labels, squared = _k_means(mix.to_numpy().round(12), clusters, seed)
+    offices = mix.index.to_frame(index=False)
     return offices.assign(
         cluster=offices["office"].groupby(labels).transform("min"),
         distance=np.sqrt(squared),
@@ -51,10 +74,14 @@ def _cluster_offices(counts: pd.DataFrame, clusters: int) -> pd.DataFrame:
     )
 
 
-def peer_groups(rows: DataFrame, clusters: int = 4, starts: int = 8) -> DataFrame:
+def peer_groups(rows: DataFrame, clusters: int = 4, starts: int = 8, axes_per_task: int = 2048) -> DataFrame:
     """Each office's ``cluster``, named after its smallest office, and its ``distance`` from the mean."""
-    counts = rows.where(F.col("code").isNotNull()).groupBy("office", "budget", "chapter").count()
-    seeded = spread(counts.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(starts)))), "seed")
+    axis = F.concat_ws(" ", "budget", "chapter").alias("axis")
+    counts = checkpoint(rows.where(F.col("code").isNotNull()).groupBy("office", axis).count())
+    totals = lookup(counts.groupBy("office").agg(F.sum("count").alias("records")))
+    shares = counts.join(totals, "office").selectExpr("office", "records", "axis", "count / records AS share")
+    seeds = F.explode(F.sequence(F.lit(1), F.lit(starts)))
+    seeded = spread(_narrowed(shares, axes_per_task).withColumn("seed", seeds), "seed")
     attempts = seeded.groupBy("seed").applyInPandas(lambda attempt: _cluster_offices(attempt, clusters), _RESULT)
     best_first = F.row_number().over(Window.partitionBy("office").orderBy("cost", "seed"))
     return attempts.withColumn("place", best_first).where("place = 1").drop("cost", "seed", "place")

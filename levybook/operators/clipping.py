@@ -78,6 +78,10 @@ def _clip_batches(batches: Iterator[pa.RecordBatch], deviations: float) -> Itera
     return (_clip_batch(batch, deviations) for batch in batches if batch.num_rows)
 
 
+def _coarse_cell(amount: str) -> Column:
+    return F.floor(F.log(amount) * _CELLS_PER_LOG).alias("coarse_cell")
+
+
 def _cells(amounts: DataFrame, *cell: Column) -> DataFrame:
     log = F.log("amount")
     summary = F.struct(
@@ -93,8 +97,10 @@ def _cells(amounts: DataFrame, *cell: Column) -> DataFrame:
 def _refined(amounts: DataFrame, unsettled: DataFrame) -> DataFrame:
     """The cells of unsettled groups, with those marked for it replaced by finer ones."""
     cells = unsettled.select(*GROUP, F.inline(F.arrays_zip("cells", "to_cut")).alias("cell", "to_cut"))
-    to_cut = lookup(cells.where("to_cut").select(*GROUP, "cell.low", "cell.high"))
-    inside = amounts.join(to_cut, list(GROUP)).where("amount BETWEEN low AND high")
+    to_cut = lookup(cells.where("to_cut").select(*GROUP, "cell.low", "cell.high", _coarse_cell("cell.low")))
+    # Every cell lies within one of the first ones, whose number spreads a large group over many keys.
+    inside = amounts.select("*", _coarse_cell("amount")).join(to_cut, [*GROUP, "coarse_cell"])
+    inside = inside.where("amount BETWEEN low AND high")
     piece = F.expr(f"(amount - low) div ((high - low) div {_PIECES_PER_CUT} + 1)")
     return cells.where(~F.col("to_cut")).drop("to_cut").unionByName(_cells(inside, F.col("low"), piece))
 
@@ -104,7 +110,7 @@ def clipped_baselines(rows: DataFrame, deviations: float = 3.0) -> DataFrame:
     if deviations < 1:
         raise ValueError("Clipping at less than one deviation could drop every amount.")
     amounts = rows.where((F.col("amount") > 0) & F.col("code").isNotNull()).select(*GROUP, "amount")
-    cells = _cells(amounts, F.floor(F.log("amount") * _CELLS_PER_LOG))
+    cells = _cells(amounts, _coarse_cell("amount"))
     is_unsettled = F.array_contains("to_cut", True)
     settled = []
     while True:

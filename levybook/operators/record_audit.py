@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from levybook.functions.dates import month_of
 from levybook.operators.ledger import RECORD_KEY
 from levybook.operators.prefix_sum import with_running_sum
+from levybook.operators.replays import without_replays
 from levybook.runtime import lookup, stage
 
 # Amounts within about 3% of each other share a size class.
@@ -97,10 +98,9 @@ def monetary_unit_sample(rows: DataFrame, draws: int = 200) -> DataFrame:
     so only that many blocks are opened again to find the records.
     """
     block = ["district", "bank_date", "statement_id", "block_no"]
-    receipts = rows.where(F.col("amount") > 0).select(
-        "district", "bank_date", *RECORD_KEY, "amount", F.shiftright("record_no", _BLOCK_BITS).alias("block_no")
-    )
-    sums = receipts.distinct().groupBy(*block).agg(F.sum("amount").alias("amount"))
+    block_no = F.shiftright("record_no", _BLOCK_BITS).alias("block_no")
+    receipts = rows.where(F.col("amount") > 0).select(*block[:2], *RECORD_KEY, "amount", "received_at", block_no)
+    sums = stage(without_replays(receipts).groupBy(*block).agg(F.sum("amount").alias("amount")))
     hits = F.expr("running div step - (running - amount) div step")
     hit_blocks = lookup(
         with_running_sum(sums, block[:1], block[1:], "amount")

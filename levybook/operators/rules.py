@@ -6,12 +6,13 @@ only the first. All rules are applied in one join, so the ledger is read once ho
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levybook.functions.codes import classification
 from levybook.functions.money import weighted
-from levybook.runtime import as_array, broadcast_if_small
+from levybook.operators.prefix_sum import with_running_sum
+from levybook.runtime import broadcast_if_small
 
 REQUIRED_FIELDS = ("budget", "chapter")
 OPTIONAL_FIELDS = ("section", "paragraph", "article", "district")
@@ -38,9 +39,11 @@ def flatten(entries: DataFrame) -> DataFrame:
 
 def numbered(rules: DataFrame) -> DataFrame:
     """Put ``rule_id``, the rule's position in the whole file, before the other columns."""
-    in_file_order = as_array(rules.select(*RULE_KEY, *rules.drop(*RULE_KEY).columns))
-    listed = rules.sparkSession.range(1).withColumn("rules", in_file_order).select(F.posexplode("rules"))
-    return listed.select((F.col("pos") + 1).alias("rule_id"), "col.*")
+    counts = rules.groupBy("entry_no").agg(F.count("*").alias("clauses"))
+    before = with_running_sum(counts, [], ["entry_no"], "clauses").selectExpr("entry_no", "running - clauses AS before")
+    within_entry = F.row_number().over(Window.partitionBy("entry_no").orderBy("clause_no"))
+    rule_id = (F.col("before") + within_entry).cast("int").alias("rule_id")
+    return rules.join(before, "entry_no").select(rule_id, *rules.columns)
 
 
 def match(rows: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:

@@ -123,6 +123,15 @@ def test_equal_mixes_make_fewer_clusters(spark):
     assert rows_of(peers.peer_groups(ledger)) == [("a", 2, "a", 0), ("b", 1, "a", 0), ("c", 2, "c", 0)]
 
 
+def test_many_stray_chapters_are_narrowed_without_changing_the_groups(spark):
+    ledger = spark.range(6000).selectExpr(
+        "string(id % 6) AS office", "0 AS budget", "string(if(id % 5 > 0, id % 2, id)) AS chapter", "'x' AS code"
+    )
+    wide, narrow = (rows_of(peers.peer_groups(ledger, clusters=2, axes_per_task=axes)) for axes in (9999, 50))
+    assert [row[:3] for row in narrow] == [(str(office), 1000, str(office % 2)) for office in range(6)]
+    assert [row[3] for row in narrow] == pytest.approx([row[3] for row in wide])
+
+
 def test_forecasts_cover_every_main_line_and_held_out_day(spark, data_dir):
     query = """SELECT *, coalesce(median(actual) FILTER (bank_date < '2024-09-01') OVER (PARTITION BY line_code), 0)
         FROM (

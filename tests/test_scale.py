@@ -7,15 +7,22 @@ from unittest import mock
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from levybook import runtime
 from levybook.errors import ConfigurationError
+from levybook.jobs import daily
+from levybook.jobs.ledger_upkeep import MergedLedger
+from levybook.jobs.loading import StatementLoad
 from levybook.operators.graph import connected_components
 from levybook.operators.prefix_sum import with_running_sum
-from levybook.plans import allocation, inbox, reports
+from levybook.operators.replays import without_replays
+from levybook.plans import allocation, configuration, inbox, reports
+from levybook.plans.dataset import Dataset
 from levybook.sinks import documents
 from levybook.sinks.stored_table import StoredTable
-from tests.builders import rows_of
+from levybook.streaming.inbox import StatementIngest
+from tests.builders import MAY_14, YEAR, frame, inbox_file, record, rows_of, statement
 
 
 @pytest.fixture
@@ -70,6 +77,41 @@ def test_reports_read_the_ledger_once_and_cross_join_nothing(spark, generated_di
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_rules_are_numbered_without_gathering_them(spark, generated_dir, plan_of):
+    plan = plan_of(configuration.rule_table(spark, generated_dir))
+    assert "collect_list" not in plan and "Subquery" not in plan
+
+
+def test_only_records_beside_copies_are_shuffled_to_drop_replays(spark, generated_dir, plan_of):
+    plan = plan_of(without_replays(Dataset(spark, generated_dir).ledger()))
+    assert plan.count(" Exchange") == 1 and plan.index(" Exchange") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize("job", ["daily run", "load", "upsert", "ingest"])
+def test_each_statement_is_read_once(spark, config, out, job):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary", useArrow=False)
+    def counted(content):
+        reads.add(1)
+        return content
+
+    rows = [inbox_file(1, "FT0105D1.101", statement(record(5))), inbox_file(2, "FT0105D2.101", b"")]
+    files = frame(spark, "statement_files", rows).withColumn("content", counted("content"))
+    if job == "daily run":
+        options = daily.RunOptions(YEAR, MAY_14, write_xml=True, save_tables=True)
+        daily.run(files, frame(spark, "contribution_archives", []), config, out, options).collect()
+    elif job == "load":
+        StatementLoad(config, out, YEAR).run(files)
+    elif job == "upsert":
+        MergedLedger(config, out).start_from(frame(spark, "ledger_records", []))
+        MergedLedger(config, out).merge(files, YEAR)
+    else:
+        ingest = StatementIngest(config, out, YEAR)
+        ingest.store(ingest.transform(files), 0)
+    assert reads.value == len(rows)
+
+
 def test_only_a_frame_within_the_size_limit_is_marked_for_broadcast(spark, config, plan_of):
     assert "ResolvedHint" in plan_of(runtime.broadcast_if_small(config.rules), "extended")
     assert "ResolvedHint" not in plan_of(runtime.broadcast_if_small(config.rules, limit_bytes=100), "extended")
