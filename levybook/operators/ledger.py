@@ -27,7 +27,7 @@ def usable_rows(ledger: DataFrame, offices: DataFrame) -> DataFrame:
 def combine(**ledgers: DataFrame) -> DataFrame:
     """Several ledgers as one, with ``source`` naming the argument that a row came from. Repeats stay."""
     columns = ("bank_date", "office", "district", "budget", "section", "chapter", "paragraph", "article", "amount")
-    named = [rows.select(F.lit(name).alias("source"), *columns) for name, rows in ledgers.items()]
+    named = [rows.select(F.lit(name).alias("source"), *RECORD_KEY, *columns) for name, rows in ledgers.items()]
     return reduce(DataFrame.unionByName, named)
 
 

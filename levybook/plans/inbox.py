@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from levybook.configuration import Configuration
+from levybook.functions.codes import classification
 from levybook.functions.money import as_bigint
 from levybook.jobs import intake
 from levybook.jobs.loading import StatementLoad
@@ -59,9 +60,14 @@ def report_dates(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR)
 
 
 def ledger_union(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
-    """The history and the inbox as one ledger, repeats kept, for reports that span both."""
+    """The history and the inbox as one ledger, repeats kept, for reports that span both.
+
+    Unusable rows of the history stay too. An inbox row has its file's id as ``statement_id``.
+    """
     data = Dataset(spark, data_dir)
-    return ledger.combine(history=data.usable_rows(), inbox=data.statement_records(year))
+    history = ledger.with_district(data.ledger(), data.config.offices, "left")
+    delivered = data.statement_records(year).withColumnRenamed("file_id", "statement_id")
+    return ledger.combine(history=history.withColumns(classification(history["code"])), inbox=delivered)
 
 
 def refused_statement_exposure(spark: SparkSession, data_dir: str, *, year: int = INBOX_YEAR) -> DataFrame:
