@@ -63,8 +63,12 @@ def read_exchange_files(spark: SparkSession, folder: str, presentation: Presenta
 
 def read_figures(spark: SparkSession, folder: str, presentation: Presentation) -> DataFrame:
     """Each figure of the published files, with its place in the line and its element's name as ``heading``."""
-    tags = _elements(presentation).values()
-    figures = F.array(*[F.struct(F.lit(number), F.lit(tag), f"`{tag}`") for number, tag in enumerate(tags, start=1)])
-    named = figures.cast(f"array<struct<column_no int, heading string, value {VALUE_TYPE}>>")
-    lines = read_exchange_files(spark, folder, presentation)
-    return lines.select("file_name", F.lit(MAIN).alias("block"), "row_no", "name", F.inline(named))
+    tags = list(_elements(presentation).values())
+    figures = F.array(*[f"`{tag}`" for tag in tags]).cast(f"array<{VALUE_TYPE}>")
+    heading = F.get(F.lit(tags).cast("array<string>"), "at")
+    return (
+        read_exchange_files(spark, folder, presentation)
+        .select("file_name", "row_no", "name", F.posexplode(figures).alias("at", "value"))
+        .withColumns({"block": F.lit(MAIN), "column_no": F.col("at") + 1, "heading": heading})
+        .drop("at")
+    )
