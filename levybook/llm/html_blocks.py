@@ -6,7 +6,7 @@ Real pages are not well formed, so this reads tags in one pass and closes elemen
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
 
 # HTML elements, by how they affect the text.
@@ -35,13 +35,19 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``path`` numbers the tags and classes that lead from the root down to it."""
+    """A block element. ``path`` numbers the tags and classes that lead from the root down to it.
+
+    Its ``section`` is the nearest section, table cell or root, which may be the element itself.
+    """
 
     tag: str
     attributes: dict[str, str]
     parent: "Element | None"
-    depth: int
     path: int
+    section: "Element" = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.section = self.parent.section if self.parent and self.tag != "td" and self.tag not in SECTIONS else self
 
     def lineage(self) -> Iterator["Element"]:
         """The element and its ancestors, upwards."""
@@ -77,7 +83,7 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
 
 class _Page:
     def __init__(self) -> None:
-        self._current = Element("", {}, None, 0, 0)
+        self._current = Element("", {}, None, 0)
         self.elements, self.blocks = [self._current], []
         self._open: list[tuple[str, bool]] = []
         self._open_tags: Counter[str] = Counter()
@@ -102,7 +108,7 @@ class _Page:
             self.end_block()
         if tag in _VOID or tag not in _BLOCKS and tag != "a" and written.endswith("/"):
             return
-        attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(written)}
+        attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(written)} if written else {}
         if tag in _BLOCKS:
             self._start_block(tag, attributes)
         elif tag == "a":
@@ -119,7 +125,7 @@ class _Page:
         # Sections are told apart by their first class, without its running number.
         style = (attributes.get("class", "").split() or [""])[0].rstrip("0123456789") if tag in SECTIONS else ""
         path = self._paths.setdefault((self._current.path, tag, style), len(self._paths) + 1)
-        self._current = Element(tag, attributes, self._current, self._current.depth + 1, path)
+        self._current = Element(tag, attributes, self._current, path)
         self.elements.append(self._current)
 
     def end(self, tag: str) -> None:

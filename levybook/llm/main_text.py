@@ -6,8 +6,8 @@ Ratios cannot tell a one-line article from a one-line notice, so what the page i
 left out beforehand, and paths far from its headline are discounted.
 """
 
-import re
 from collections import Counter, defaultdict
+from itertools import takewhile
 from math import exp, sqrt
 
 import pyarrow as pa
@@ -16,21 +16,13 @@ from pyspark.sql import functions as F
 
 from levybook.llm.arrays import python_texts
 from levybook.llm.html_blocks import HEADINGS, SECTIONS, Block, Element, parse
+from levybook.llm.html_furniture import furniture
 
-# Tags, and words in classes, ids and roles, by which pages mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot
-    footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply respond responses search share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
-)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 
 _NEIGHBOUR_WEIGHTS = [(offset, exp(-(offset**2) / 2)) for offset in (-2, -1, 0, 1, 2)]
 _DISCOUNT = 0.25
+_LATE_DISCOUNT = 0.55
 
 
 def with_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -52,68 +44,66 @@ def with_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The result of :func:`with_main_text` for one page."""
     elements, blocks = parse(html)
-    furniture = _furniture(elements, blocks)
-    blocks = [block for block in blocks if block.element not in furniture]
+    marked = furniture(elements, blocks)
+    elements = [element for element in elements if element not in marked]
+    blocks = [block for block in blocks if block.element not in marked]
     if not any(block.unlinked for block in blocks):
         return ""
-    section = {}
-    for element in elements:
-        section[element] = element if element.tag in (*SECTIONS, "td", "") else section[element.parent]
     headline = _headline(blocks)
-    scores = _smoothed(blocks, _fused_ratios(blocks, section), section, _nearness(elements, headline))
+    nearness = _nearness(elements, headline)
+    by_path = _smoothed(blocks, _fused_ratios(elements, blocks))
+    # Headings follow their article and never make one, unless there is nothing else.
+    prose = [block for block in blocks if block.unlinked and block.element.tag not in HEADINGS] or blocks
+    scores = _earlier_first({block: by_path[block.element.path] * nearness[block.element] for block in prose})
     least = threshold * max(scores.values())
-    content = [block for block in blocks if scores[block] >= least]
-    return "\n".join(block.text for block in _with_companions(content, blocks, section, headline))
+    content = [block for block in prose if scores[block] >= least]
+    return "\n".join(block.text for block in _with_companions(content, elements, blocks, headline))
+
+
+def _headline(blocks: list[Block]) -> Block | None:
+    """The longest first-level heading. One that a menu follows is the name of the site instead."""
+    headings = (
+        block
+        for at, block in enumerate(blocks)
+        if block.element.tag == "h1" and sum(not after.unlinked for after in blocks[at + 1 : at + 5]) < 3
+    )
+    return max(headings, key=lambda block: block.unlinked, default=None)
 
 
-def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that are marked as furniture, with all inside them.
+def _fused_ratios(elements: list[Element], blocks: list[Block]) -> dict[int, float]:
+    """For each path, the geometric mean of its text length and its punctuation, per node and per container.
 
-    A class such as ``has-sidebar``, or a form, marks nothing if it wraps the headline and most of the text.
+    A container is the nearest section with several blocks. An article has few, and each comment has its own.
     """
-    size, titled = Counter(), {element for element in elements if element.tag in ("h1", "main")}
-    for block in blocks:
-        size[block.element] += block.unlinked * (block.element.tag != "h1")
+    held, container = Counter(block.element for block in blocks), {}
     for element in reversed(elements):
-        size[element.parent] += size[element]
-        if element in titled:
-            titled.add(element.parent)
-
-    furniture, in_article, in_header = set(), set(), set()
+        held[element.parent] += held[element]
     for element in elements:
-        if element.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-        names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)} | {element.tag}
-        if "header" in words and element.tag in SECTIONS or element.parent in in_header:
-            in_header.add(element)
-        marked = element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-        if element in in_header:
-            # Of an article's own header only the headings count.
-            own = element in in_article or not words.isdisjoint(("article", "entry", "post", "story"))
-            marked |= element.tag not in HEADINGS if element.parent in in_header else not own
-        if element.tag in ("body", "main") or element in titled and 2 * size[element] > size[None]:
-            marked = False
-            in_header.discard(element)
-        if marked or element.tag in _FURNITURE_TAGS or element.parent in furniture:
-            furniture.add(element)
-    return furniture
-
+        contains = element.section is element and held[element] > 1
+        container[element] = element if contains else container.get(element.parent)
 
-def _headline(blocks: list[Block]) -> Block | None:
-    return max((block for block in blocks if block.element.tag == "h1"), key=lambda it: it.unlinked, default=None)
-
-
-def _fused_ratios(blocks: list[Block], section: dict[Element, Element]) -> dict[int, float]:
-    """For each path, the geometric mean of its text length and its punctuation, per node and per section."""
-    length, marks, nodes, sections = Counter(), Counter(), Counter(), defaultdict(set)
+    length, marks, nodes, containers = Counter(), Counter(), Counter(), defaultdict(set)
     for block in blocks:
         path = block.element.path
         length[path] += block.unlinked
         marks[path] += sum(map(block.text.count, _PUNCTUATION)) * block.unlinked / len(block.text)
         nodes[path] += 1
-        sections[path].add(section[block.element])
-    return {path: sqrt(length[path] * (marks[path] + 1) / (nodes[path] * len(sections[path]))) for path in nodes}
+        containers[path].add(container[block.element])
+    return {path: sqrt(length[path] * (marks[path] + 1) / (nodes[path] * len(containers[path]))) for path in nodes}
+
+
+def _smoothed(blocks: list[Block], ratios: dict[int, float]) -> dict[int, float]:
+    """For each path, the mean over its blocks of a Gaussian blend with their neighbours in the same section."""
+    totals, nodes = Counter(), Counter()
+    for at, block in enumerate(blocks):
+        blend = weights = 0.0
+        for offset, weight in _NEIGHBOUR_WEIGHTS:
+            if 0 <= at + offset < len(blocks) and blocks[at + offset].element.section is block.element.section:
+                blend += weight * ratios[blocks[at + offset].element.path]
+                weights += weight
+        totals[block.element.path] += blend / weights
+        nodes[block.element.path] += 1
+    return {path: totals[path] / nodes[path] for path in nodes}
 
 
 def _nearness(elements: list[Element], headline: Block | None) -> dict[Element, float]:
@@ -126,40 +116,24 @@ def _nearness(elements: list[Element], headline: Block | None) -> dict[Element,
     return nearness
 
 
-def _smoothed(
-    blocks: list[Block], ratios: dict[int, float], section: dict[Element, Element], nearness: dict[Element, float]
-) -> dict[Block, float]:
-    """Each block's path score: the mean along the path of a Gaussian blend with neighbours of the same section."""
-    totals, nodes = Counter(), Counter()
-    for at, block in enumerate(blocks):
-        blend = weights = 0.0
-        for offset, weight in _NEIGHBOUR_WEIGHTS:
-            if 0 <= at + offset < len(blocks) and section[blocks[at + offset].element] is section[block.element]:
-                blend += weight * ratios[blocks[at + offset].element.path]
-                weights += weight
-        totals[block.element.path] += blend / weights
-        nodes[block.element.path] += 1
-    # Headings follow their article and never make one, unless there is nothing else.
-    prose = any(block.unlinked and block.element.tag not in HEADINGS for block in blocks)
-    return {
-        block: totals[block.element.path] / nodes[block.element.path] * nearness[block.element]
-        if not (prose and block.element.tag in HEADINGS)
-        else 0.0
-        for block in blocks
-    }
+def _earlier_first(scores: dict[Block, float]) -> dict[Block, float]:
+    """Discount the paths that only begin after the best one has ended, as comments and teasers do."""
+    best = max(scores.values())
+    last = [block for block, score in scores.items() if score == best][-1]
+    begun = {last.element.path, *(block.element.path for block in takewhile(lambda it: it is not last, scores))}
+    return {block: score if block.element.path in begun else score * _LATE_DISCOUNT for block, score in scores.items()}
 
 
 def _with_companions(
-    content: list[Block], blocks: list[Block], section: dict[Element, Element], headline: Block | None
+    content: list[Block], elements: list[Element], blocks: list[Block], headline: Block | None
 ) -> list[Block]:
-    """Add the headline, and the headings, lists, quotes and tables that belong with the content blocks."""
-    chosen, homes = {*content, headline}, {section[block.element] for block in content}
-    for element in section:
-        if element.tag == "td" and section[element.parent] in homes:
-            homes.add(element)
-    first, last = blocks.index(content[0]), blocks.index(content[-1])
+    """Add the headline, and the lead, headings, lists, quotes and tables that belong with the content blocks."""
+    chosen, homes = {*content, headline}, {block.element.section for block in content}
+    homes |= {element for element in elements if element.tag == "td" and element.parent.section in homes}
+    places = [at for at, block in enumerate(blocks) if block in chosen]
     for at, block in enumerate(blocks):
-        enclosed = first < at < last and block.element.tag not in SECTIONS
-        if (enclosed or section[block.element] in homes) and (block.unlinked or block.element.tag in HEADINGS):
+        heading = block.element.tag in HEADINGS
+        enclosed = places[0] - (heading and not headline) <= at < places[-1] and block.element.tag not in SECTIONS
+        if (enclosed or block.element.section in homes) and (block.unlinked or heading):
             chosen.add(block)
     return [block for block in blocks if block in chosen]

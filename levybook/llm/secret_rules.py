@@ -84,7 +84,12 @@ RULES = (
         re.compile(rf"(?a)(AGE-SECRET-KEY-)1([{BECH32.upper()}]{{58}})\b"),
         lambda found: bech32_remainder(found[1].lower(), found[2].lower()) == 1,
     ),
-    Rule("wallet_key", ("xprv", "yprv", "zprv"), re.compile(rf"(?a)\b[xyz]prv[{BASE58}]{{107}}\b"), _base58_check_holds),
+    Rule(
+        "wallet_key",
+        ("xprv", "yprv", "zprv"),
+        re.compile(rf"(?a)\b[xyz]prv[{BASE58}]{{107}}\b"),
+        _base58_check_holds,
+    ),
     Rule(
         "web_token",
         ("eyJ",),

@@ -31,7 +31,8 @@ def test_whole_edited_and_partial_items_at_every_offset(spark):
     texts = [None, "", "?!", ITEMS[0][1], f"{prose(1, 50_000)} {ITEMS[4][1]}"]
     for _, item in ITEMS[:9]:
         words = item.split()
-        forms = [item, edited(item, 1, 1), "!!\n".join(words).title(), *(" ".join(words[:-cut]) for cut in (2, 3, 10, 11))]
+        forms = [item, edited(item, 1, 1), "!!\n".join(words).title()]
+        forms += [" ".join(words[:-cut]) for cut in (2, 3, 10, 11)]
         texts += [f"{prose(1000 + at, at)} {form} {prose(2000 + at, 30)}" for form in forms for at in range(9)]
     rows, items = [*enumerate(texts), (None, texts[4]), (4, texts[4])], [*ITEMS, ITEMS[4], (None, ITEMS[4][1])]
     found = find_leaks(documents(spark, rows), benchmark(spark, items)).collect()

@@ -40,7 +40,8 @@ def test_thresholds_chains_and_odd_rows(spark):
     words, chain, long = prose(1, 102).split(), prose(2, 400).split(), prose(3, 40_000)
     texts = [" ".join(words), " ".join(words[:92]), " ".join(prose(4, 102).split()[:91]), prose(4, 102)]
     texts += [" ".join(chain[at : at + 100]) for at in range(296, -1, -4)]
-    texts += [None, None, "", " \t\n", "One two", "oNE\x0btwo ", "one", "É", "é", "one\xa0two", long, edited(long, 9, 1)]
+    texts += [None, None, "", " \t\n", "One two", "oNE\x0btwo ", "one", "É", "é", "one\xa0two"]
+    texts += [long, edited(long, 9, 1)]
     rows = [*enumerate(texts), (None, long), (0, texts[0]), (500, prose(5, 30)), (500, "one"), (501, prose(5, 30))]
     assert_exact_groups(spark, rows, 3, 90)
 

@@ -16,6 +16,7 @@ A, B, C = (sentences(seed) for seed in (1, 2, 3))
 BODY = f"<p>{A}</p><p>{B}</p><p>{C}</p>"
 LINKS = "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(8))
 REMARKS = "".join(f"<div class=k{n}><b>reader {n}</b><p>{sentences(10 + n)}</p></div>" for n in range(7))
+SOUP = '<p> </p> <div> </div> <a> <li> <td> <h1> </b> <svg> <header> <!-- <script> < " = x. &'.split()
 DESIGNS = {
     "semantic": f"<header><h1>The long name of the site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>"
     f"<header><h1>Title</h1><p>By someone, today.</p></header>{BODY}<footer>Filed.</footer></article>"
@@ -28,6 +29,11 @@ DESIGNS = {
     "one column": f"<div><h1>Title</h1>{BODY}<ul>{LINKS}</ul><div class=f>{REMARKS}</div></div>",
     "layout table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{A}<br><br>{B}<br>{C}<td>Buy now!"
     "<tr><td>All rights reserved.</table>",
+    "named site": f"<div><h1>Name of the site</h1></div><div><ul>{LINKS}</ul></div><div class=m><h2>Title</h2><div>"
+    + "".join(f"<div class=t>{text}</div>" for text in (A, B, C))
+    + f"</div></div><div class=f>{REMARKS}</div>",
+    "lead apart": f"<div><h1>Title</h1><div class=l><p>{A}</p></div><div class=e><p>{B}<p>{C}</div>"
+    f"<div class=f>{REMARKS}</div></div>",
     "one form": f"<form><div><h1>Title</h1>{BODY}</div><label>Name</label><button>Send</button></form>",
 }
 
@@ -46,10 +52,11 @@ def test_headings_lists_quotes_and_tables_stay_in_page_order():
 
 def test_references_inline_markup_and_white_space():
     html = "<P title='a>b'>  Caf&eacute; &amp;lt;\n\t<B>bo</B>ld <a href=x>link</a> &#x1F600; 1 < 2<!-- <p>no -->."
-    assert main_text(html + "<span hidden>no</span><p><b>open<br><p>next") == "Café &lt; bold link 😀 1 < 2.\nopen\nnext"
+    html += "<span hidden>no</span><p><b>open<br><p>next"
+    assert main_text(html) == "Café &lt; bold link 😀 1 < 2.\nopen\nnext"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <td> <h1> </b> <svg> <!-- <script> < \" = x. &".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
 
@@ -57,6 +64,7 @@ def test_any_tag_soup_gives_trimmed_blocks(parts):
 def test_odd_rows(spark):
     pages = {None: "", "": "", "plain": "plain", f"<nav>{A}</nav><div class=ad>{B}</div>": ""}
     pages |= {"<div>" * 20_000 + A: A, f"<p>{A}" * 5000: "\n".join([A] * 5000), "<a b='" * 20_000: ""}
-    frame = spark.createDataFrame([(None, html, "extra") for html in pages] * 2, "page_id int, html string, text string")
+    rows = [(None, html, "extra") for html in pages]
+    frame = spark.createDataFrame(rows * 2, "page_id int, html string, text string")
     assert [(row.html, row.text) for row in with_main_text(frame).collect()] == list(pages.items()) * 2
     assert with_main_text(frame.limit(0)).collect() == []

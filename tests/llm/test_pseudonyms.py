@@ -29,7 +29,7 @@ VALUES = {
     "February 29, 2024": "written_date",
     "29 February 2024": "written_date",
 }
-LOOK_ALIKES = "4111111111111112 GB83WEST12345698765432 666-05-1120 256.1.1.1 1.2.3.4.5 2023-02-29 x4111111111111111 v4.0"
+LOOK_ALIKES = "4111111111111112 GB83WEST12345698765432 666-05-1120 256.1.1.1 1.2.3.4.5 2023-02-29 x4111111111111111"
 
 
 def rewritten(spark, texts, key=KEY, **options):

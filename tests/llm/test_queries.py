@@ -19,7 +19,7 @@ from tests.llm.texts import documents, edited, prose
 
 
 def rows_of(folder, table, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pylist()]
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +90,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     item = prose(-1000, 20)
     good = [(doc_id, prose(doc_id, 100)) for doc_id in range(1, 71)]
     bad = [(doc_id, test_quality.junk(doc_id)) for doc_id in range(100, 160)]
-    planted = [(200, good[0][1]), (201, edited(good[1][1], 1, 1)), (202, f"{prose(202, 80)} {item}"), good[2], (203, None)]
+    planted = [(200, good[0][1]), (201, edited(good[1][1], 1, 1)), (202, f"{prose(202, 80)} {item}")]
+    planted += [good[2], (203, None)]
     sources = ["rare"] * 10 + [None] * 60 + ["rare"] * (len(bad) + len(planted))
     labels = [(doc_id, 1) for doc_id, _ in good[::2]] + [(doc_id, 0) for doc_id, _ in bad[::2]]
     documents(spark, good + bad + planted, sources).write.parquet(f"{tmp_path}/documents.parquet")
@@ -106,6 +107,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert all(set(text.split()) <= set(dict(good)[doc_id].split()) for doc_id, text in mixed)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_an_empty_table(spark, generated_dir, name):
+    nothing = documents(spark, [])
+    result = dict(corpus_pipeline.STAGES)[name](spark, nothing, generated_dir)
+    assert result.collect() == [] and (name == "packing" or result.dtypes == nothing.dtypes)
+
+
 def test_scratch_tables_go_when_their_block_ends(spark):
     with scratch(spark) as hold:
         written = Path(hold(spark.range(3)).inputFiles()[0].removeprefix("file://"))

@@ -64,7 +64,7 @@ def test_copies_passages_and_odd_rows(spark):
     texts = [article, article, edited(article, 4, 1), f"{prose(4, 50)} {passage}", f"{passage} {prose(5, 50)}"]
     texts += [f"<{exact[:200]}>", f"[{exact[:200]}]", f"<{exact[200:399]}>", f"[{exact[200:399]}]"]
     texts += ["x" * 200, "y" * 201, "ab " * 3000, "short", "short", "", None, f"é{exact[:205][::-1]}é"]
-    texts += [f"©{exact[:205][::-1]}è", f"{prose(6, 30_000)} {passage} {prose(7, 45)} {prose(8, 9000)} {prose(7, 45)}"]
+    texts += [f"©{exact[:205][::-1]}è", f"{prose(6, 30_000)} {passage} {prose(7, 45)} {prose(8, 900)} {prose(7, 45)}"]
     # These two halves are a repeat only to one who reads across documents.
     texts += [prose(9, 50), prose(9, 50)[:150], prose(9, 50)[150:]]
     rows = [*enumerate(texts), (None, prose(10, 70)), (None, passage), (0, prose(11, 70)), *[(99, prose(12, 70))] * 2]

@@ -52,7 +52,7 @@ def test_tokens_count_only_with_their_checksum(spark):
         "crc_token": f"ghp_{body}{written(zlib.crc32(body.encode()), BASE62, 6)}",
         "age_key": f"age-secret-key-1{data}{age_check}".upper(),
         "wallet_key": written(int.from_bytes(key + sha256(sha256(key).digest()).digest()[:4]), BASE58, 111),
-        "web_token": base64.urlsafe_b64encode(b'{"typ":"x","alg":"HS2"}').decode().rstrip("=") + ".eyJ4IjoxfQ." + "s" * 20,
+        "web_token": base64.urlsafe_b64encode(b'{"typ":"x","alg":"HS25"}').decode() + ".eyJ4IjoxfQ." + "s" * 20,
     }
     assert scan(spark, [f"é {token}!" for token in tokens.values()]) == [
         [(kind, 2, 2 + len(token))] for kind, token in tokens.items()
