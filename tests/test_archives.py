@@ -33,7 +33,8 @@ def test_only_entries_of_configured_offices_count(spark, config):
     entries = {"a.101": [10000, 2550], "sub/b.301": [-500, 200], "c.102": [], "d.999": [777]}
     content = builders.archive(*[(name, builders.contributions(*amounts)) for name, amounts in entries.items()])
     zips = builders.frame(spark, "contribution_archives", [builders.inbox_archive(1, content)])
-    assert rows_of(archives.daily_total(archives.triage(zips, config.districts_by_office))) == [(MAY_13, 1, 1, 12250, 122)]
+    triaged = archives.triage(zips, config.districts_by_office)
+    assert rows_of(archives.daily_total(triaged)) == [(MAY_13, 1, 1, 12250, 122)]
 
 
 def test_unpacking_keeps_rows_aligned_when_it_splits_a_batch():

@@ -22,10 +22,11 @@ def run(spark, tmp_path):
 
 def test_a_refund_reaches_back_thirty_days_and_takes_the_latest_receipt(run):
     day_30, day_31 = date(2024, 6, 12), date(2024, 6, 13)
-    receipts = [ledger_row(2, 2, 50), ledger_row(2, 1, 50, section="9"), ledger_row(3, 1, 50), ledger_row(2, 3, 8, code=None)]
+    receipts = [ledger_row(2, 2, 50), ledger_row(2, 1, 50, section="9"), ledger_row(3, 1, 50)]
     receipts += [ledger_row(1, 1, 50, day=date(2024, 5, 12)), ledger_row(4, 1, 50, day=MAY_14, office="102")]
     refunds = [ledger_row(7, 1, -50, day=day_30), ledger_row(8, 1, -50, day=day_31), *[ledger_row(9, 1, -50)] * 2]
-    assert run(audit.refund_matching, rows=[*receipts, *refunds, ledger_row(9, 2, -8, code=None)]) == [
+    without_code = [ledger_row(2, 3, 8, code=None), ledger_row(9, 2, -8, code=None)]
+    assert run(audit.refund_matching, rows=receipts + refunds + without_code) == [
         (7, 1, day_30, "101", -50, 2, 1, 30),
         (8, 1, day_31, "101", -50, None, None, None),
         (9, 1, MAY_13, "101", -50, 2, 1, 0),
@@ -53,7 +54,8 @@ def test_the_sample_takes_the_record_in_which_a_multiple_of_the_step_falls(run):
 
 def test_a_gap_runs_across_weekends_and_holidays(run):
     thursday, friday, saturday, wednesday = (date(2024, 5, day) for day in (9, 10, 11, 15))
-    present = [ledger_row(1, 1, 5, day=thursday), ledger_row(2, 1, 5, day=saturday), ledger_row(3, 1, None, day=wednesday)]
+    present = [ledger_row(1, 1, 5, day=thursday), ledger_row(2, 1, 5, day=saturday)]
+    present.append(ledger_row(3, 1, None, day=wednesday))
     others = [ledger_row(4, 1, 5, day=friday, office="999"), ledger_row(5, 1, 5, day=MAY_14, office="999")]
     assert run(audit.missing_statement_gaps, rows=present + others, offices=[("101", 83, False)]) == [
         ("101", 0, friday, MAY_14, 83, 2, False),

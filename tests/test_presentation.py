@@ -41,7 +41,12 @@ def other_installation(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "query",
-    [daily.daily_revenue_report, reports.monthly_revenue_report, upkeep.report_backfill_resume, live.stream_daily_report],
+    [
+        daily.daily_revenue_report,
+        reports.monthly_revenue_report,
+        upkeep.report_backfill_resume,
+        live.stream_daily_report,
+    ],
 )
 def test_configured_columns_reach_every_report(spark, other_installation, query):
     report = query(spark, other_installation)

@@ -58,7 +58,8 @@ def test_a_numbered_batch_is_written_once_in_any_order(spark, out):
 def test_many_appends_leave_few_folders_and_an_open_lists_no_commits(spark, out, monkeypatch):
     monkeypatch.setattr("levybook.sinks.stored_table._FOLDERS_PER_MERGE", 3)
     for amount in range(12):
-        StoredTable(spark, out, "bank_date").append(spark.range(amount, amount + 1).withColumn("bank_date", F.lit(MAY_13)))
+        row = spark.range(amount, amount + 1).withColumn("bank_date", F.lit(MAY_13))
+        StoredTable(spark, out, "bank_date").append(row)
     monkeypatch.setattr("levybook.files.list_names", None)
     table = StoredTable(spark, out)
     assert (table.version, len(table.read().inputFiles())) == (12, 4)

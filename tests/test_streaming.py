@@ -13,7 +13,7 @@ from levybook.plans import live
 from levybook.plans.sql import plain_sql
 from levybook.streaming import inbox, ledger
 from tests import builders
-from tests.builders import EVENING, MAY_13, MAY_14, YEAR, arrow_table, inbox_file, ledger_row, record, rows_of, statement
+from tests.builders import MAY_13, MAY_14, YEAR, arrow_table, inbox_file, ledger_row, record, rows_of, statement
 from tests.expected import assert_same_rows, run_sql, select
 from tests.faults import stop_before_commit
 
@@ -110,7 +110,7 @@ def test_a_batch_reads_only_its_own_days_and_stores_only_new_records(spark, conf
     def store(batch, *rows):
         job.store(job.transform(builders.frame(spark, "ledger_records", rows)), batch)
 
-    store(0, ledger_row(1, 1, 5), ledger_row(2, 1, 7, at=EVENING + timedelta(days=1)))
+    store(0, ledger_row(1, 1, 5), ledger_row(2, 1, 7, at=builders.EVENING + timedelta(days=1)))
     with mock.patch.object(job.counted, "read", wraps=job.counted.read) as read:
         store(1, ledger_row(1, 1, 5), ledger_row(1, 2, 30))
     assert read.call_args_list == [mock.call({MAY_13})]
