@@ -24,7 +24,7 @@ BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 1_000_000
 LOOKUP_LIMIT_BYTES = 32 * 1024 * 1024
 
-_settings_lock = threading.Lock()
+_setting_locks: dict[str, threading.Lock] = {}
 
 T = TypeVar("T")
 
@@ -144,8 +144,8 @@ def distinct_dates(frame: DataFrame, column: str = "bank_date") -> set[date | No
 
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: int | bool) -> Iterator[None]:
-    """Change a tuning setting that has no per-call option, for one short call only."""
-    with _settings_lock:
+    """Change a tuning setting that has no per-call option, for one call only."""
+    with _setting_locks.setdefault(key, threading.Lock()):
         before = spark.conf.get(key)
         spark.conf.set(key, value)
         try:
