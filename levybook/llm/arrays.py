@@ -32,12 +32,12 @@ def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
 
 
-def slices_by_size(texts: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts that begin within ``size`` bytes of each other."""
+def slices_by_size(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive ranges of rows, of about equal bytes, whose texts begin within ``size`` bytes of each other."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    _, firsts, counts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True, return_counts=True)
-    for first, count in zip(firsts, counts, strict=True):
-        yield texts.slice(first, count)
+    even = lengths.sum() // (lengths.sum() // size + 1) + 1
+    _, firsts, counts = np.unique((np.cumsum(lengths) - lengths) // even, return_index=True, return_counts=True)
+    return map(slice, firsts.tolist(), (firsts + counts).tolist())
 
 
 def python_texts(texts: pa.Array) -> Iterator[str]:

@@ -1,8 +1,8 @@
 """Token ids packed into training sequences of one length, without cutting any document that fits in one."""
 
 import io
-import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -10,20 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook import files
-from levybook.llm.arrays import joined_bytes, python_texts
+from levybook.llm.arrays import joined_bytes, slices_by_size
 from levybook.llm.best_fit import best_fit_decreasing
 from levybook.llm.scratch import keep
-from levybook.llm.tokenizer import Ranks, encoding, end_id
+from levybook.llm.tokenizer import BatchEncoder, Ranks, end_id
 
-_PIECES = "doc_id bigint, row_no bigint, draw bigint, piece_no int, ids binary"
 _SEQUENCES = (
     "shard bigint, sequence int, n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>,"
     " doc_ids array<bigint>, row_nos array<bigint>, piece_nos array<int>"
 )
-_DOCUMENTS_PER_BATCH = 512
-# Merging bytes takes time quadratic in the length of a word, so longer runs than this are encoded in parts.
-_LONGEST_RUN = 4096
-_RUN = re.compile(rf"\S{{{_LONGEST_RUN}}}|\s{{{_LONGEST_RUN}}}")
+_IDS_PER_BATCH = 1 << 18
 
 
 def id_type(ranks: Ranks, length: int) -> np.dtype:
@@ -31,11 +27,12 @@ def id_type(ranks: Ranks, length: int) -> np.dtype:
     return np.dtype("<u2" if max(end_id(ranks), length - 1) < 1 << 16 else "<u4")
 
 
-def pack(documents: DataFrame, ranks: Ranks, length: int = 2048, shard_tokens: int = 1 << 22) -> DataFrame:
+def pack(documents: DataFrame, ranks: Ranks, length: int = 2048, shard_bytes: int = 1 << 24) -> DataFrame:
     """Encode each ``text`` and pack it by best fit into sequences of ``length`` ids, one row per sequence.
 
     A document ends with the end id. One that is longer than a sequence is split into full pieces and a rest,
-    and loses nothing. Pieces are dealt at random to shards of about ``shard_tokens``, which are packed apart.
+    and loses nothing. Neighbouring rows with up to ``shard_bytes`` of text form a shard, which is packed where
+    it is read. A few thousand pieces already fill their sequences almost to the brim, so no token is shuffled.
 
     A row has its ``shard`` and ``sequence`` number, ``n_tokens`` without padding, and ``input_ids`` and
     ``position_ids`` as arrays of :func:`id_type`. Positions restart at each segment and at the padding.
@@ -47,88 +44,53 @@ def pack(documents: DataFrame, ranks: Ranks, length: int = 2048, shard_tokens: i
     """
     if length < 1:
         raise ValueError("length must be positive.")
-    dtype, end = id_type(ranks, length), end_id(ranks)
-    pieces = keep(_pieces(documents, ranks, length))
-    shards = (pieces.agg(F.sum("size")).first()[0] or 0) // shard_tokens + 1
-
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        return _sequences(shard.sort_by([(name, "ascending") for name in ("draw", "row_no")]), length, dtype, end)
-
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("row_no", "piece_no"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(pack_shard, _SEQUENCES)
-
-
-def _pieces(documents: DataFrame, ranks: Ranks, length: int) -> DataFrame:
     vocabulary = documents.sparkSession.sparkContext.broadcast(ranks)
     dtype, end = id_type(ranks, length), end_id(ranks)
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary.value).encode_to_numpy
-        for whole in batches:
-            for first in range(0, len(whole), _DOCUMENTS_PER_BATCH):
-                batch, rows, numbers, pieces = whole.slice(first, _DOCUMENTS_PER_BATCH), [], [], []
-                for row, text in enumerate(python_texts(batch["text"])):
-                    parts = [encode(part, disallowed_special=()) for part in _parts(text)]
-                    ids = np.concatenate([*parts, [end]], dtype=dtype, casting="unsafe")
-                    for number, at in enumerate(range(0, len(ids), length)):
-                        rows.append(row)
-                        numbers.append(number)
-                        pieces.append(ids[at : at + length].tobytes())
-                origin = batch.drop_columns("text").take(rows)
-                yield origin.append_column("piece_no", pa.array(numbers, pa.int32())).append_column("ids", pieces)
-
-    rows = documents.select(
-        F.col("doc_id").cast("bigint"),
-        F.monotonically_increasing_id().alias("row_no"),
-        F.xxhash64("doc_id", "text").alias("draw"),
-        "text",
-    )
-    size = (F.octet_length("ids") / dtype.itemsize).cast("int")
-    return rows.mapInArrow(tokenize, _PIECES).withColumns({"size": size, "draw": F.xxhash64("draw", "piece_no")})
-
-
-def _parts(text: str) -> Iterator[str]:
-    """The text, cut only inside runs of thousands of characters that are all white space or have none."""
-    start = 0
-    for at in range(0, len(text) - _LONGEST_RUN, _LONGEST_RUN):
-        if _RUN.match(text, at):
-            yield text[start : at + _LONGEST_RUN]
-            start = at + _LONGEST_RUN
-    if text:
-        yield text[start:]
-
-
-def _sequences(pieces: pa.Table, length: int, dtype: np.dtype, end: int) -> pa.Table:
-    data, edges = joined_bytes(pieces["ids"].combine_chunks())
-    tokens, starts, sizes = data.view(dtype), (edges // dtype.itemsize).tolist(), pieces["size"].to_pylist()
-    bins = best_fit_decreasing(sizes, length)
-    ids, positions = np.full((len(bins), length), end, dtype), np.empty((len(bins), length), dtype)
-    counting, bounds = np.arange(length, dtype=dtype), []
-    for row, members in enumerate(bins):
-        ends = [0]
-        for piece in members:
-            at, size = ends[-1], sizes[piece]
-            ids[row, at : at + size] = tokens[starts[piece] : starts[piece] + size]
-            positions[row, at : at + size] = counting[:size]
-            ends.append(at + size)
-        positions[row, ends[-1] :] = counting[: length - ends[-1]]
-        bounds.append(ends)
-
-    def by_segment(name: str) -> pa.Array:
-        offsets = np.cumsum([0, *map(len, bins)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, pieces[name].combine_chunks().take(np.concatenate(bins)))
-
-    return pa.table(
-        {
-            "shard": pa.repeat(pieces["shard"][0], len(bins)),
-            "sequence": np.arange(len(bins), dtype=np.int32),
-            "n_tokens": pa.array([ends[-1] for ends in bounds], pa.int32()),
-            "input_ids": [row.tobytes() for row in ids],
-            "position_ids": [row.tobytes() for row in positions],
-            "cu_seqlens": pa.array(bounds, pa.list_(pa.int32())),
-            **{f"{name}s": by_segment(name) for name in ("doc_id", "row_no", "piece_no")},
-        }
-    )
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, ending = BatchEncoder(vocabulary.value, dtype), np.array([end], dtype)
+        for batch in batches:
+            for rows in slices_by_size(batch["text"], shard_bytes):
+                encoded = [np.concatenate([ids, ending]) for ids in encode(batch["text"][rows])]
+                yield from _sequences(batch[rows], encoded, length, end)
+
+    row_no, text = F.monotonically_increasing_id().alias("row_no"), F.make_valid_utf8("text").alias("text")
+    return documents.select(F.col("doc_id").cast("bigint"), row_no, text).mapInArrow(pack_batches, _SEQUENCES)
+
+
+def _sequences(shard: pa.RecordBatch, encoded: list[np.ndarray], length: int, padding: int) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`pack` for one shard, which takes the number of its first document."""
+    origins = [(row, piece_no) for row, ids in enumerate(encoded) for piece_no in range(-(-len(ids) // length))]
+    pieces = [encoded[row][piece_no * length : (piece_no + 1) * length] for row, piece_no in origins]
+    bins = best_fit_decreasing(list(map(len, pieces)), length)
+    step = _IDS_PER_BATCH // length + 1
+    for first in range(0, len(bins), step):
+        some = bins[first : first + step]
+        row, piece_no = np.array([origins[piece] for members in some for piece in members], np.int32).T
+        named = {"doc_ids": shard["doc_id"].take(row), "row_nos": shard["row_no"].take(row), "piece_nos": piece_no}
+        offsets = np.cumsum([0, *map(len, some)], dtype=np.int32)
+        yield pa.record_batch(
+            {
+                "shard": pa.repeat(shard["row_no"][0], len(some)),
+                "sequence": np.arange(first, first + len(some), dtype=np.int32),
+                **_filled([[pieces[piece] for piece in members] for members in some], length, padding),
+                **{name: pa.ListArray.from_arrays(offsets, values) for name, values in named.items()},
+            }
+        )
+
+
+def _filled(bins: list[list[np.ndarray]], length: int, padding: int) -> dict[str, pa.Array]:
+    """The ids, positions and segment bounds of the sequences that hold these pieces."""
+    counting = np.arange(length, dtype=bins[0][0].dtype)
+    blank = np.full_like(counting, padding)
+    bounds = [list(accumulate(map(len, pieces), initial=0)) for pieces in bins]
+    padded = [[*pieces, blank[ends[-1] :]] for pieces, ends in zip(bins, bounds, strict=True)]
+    return {
+        "n_tokens": pa.array([ends[-1] for ends in bounds], pa.int32()),
+        "input_ids": pa.array(b"".join(pieces) for pieces in padded),
+        "position_ids": pa.array(b"".join(counting[: len(piece)] for piece in pieces) for pieces in padded),
+        "cu_seqlens": pa.array(bounds, pa.list_(pa.int32())),
+    }
 
 
 def write_matrices(sequences: DataFrame, folder: str, dtype: np.dtype) -> DataFrame:

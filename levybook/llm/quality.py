@@ -115,7 +115,7 @@ def _scorer(documents: DataFrame, model: QualityModel) -> Callable[[str], Column
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        means = [_mean_margins(part, margins.value) for part in slices_by_size(texts, _BYTES_AT_ONCE)]
+        means = [_mean_margins(texts[rows], margins.value) for rows in slices_by_size(texts, _BYTES_AT_ONCE)]
         return pa.array(np.exp(-np.logaddexp(0, -bias - np.concatenate([[], *means]))))
 
     return score

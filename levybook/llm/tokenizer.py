@@ -2,15 +2,26 @@
 
 import base64
 import os
+import re
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
 
 from levybook.errors import ConfigurationError
+from levybook.llm.arrays import joined_bytes, slices_by_size, spread_ranges
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split text before they merge bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Merging bytes takes time quadratic in the length of a word, so longer runs than this are encoded in parts.
+_LONGEST_RUN = 4096
+_RUN = re.compile(rf"\S{{{_LONGEST_RUN}}}|\s{{{_LONGEST_RUN}}}")
+# The bytes with which no white space begins in UTF-8.
+_BEGINS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_BYTES_AT_ONCE = 1 << 17
 
 Ranks = dict[bytes, int]
 
@@ -30,3 +41,67 @@ def end_id(ranks: Ranks) -> int:
 
 def encoding(ranks: Ranks) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+class BatchEncoder:
+    """Encodes many texts at once, each distinct word only once.
+
+    The split never reaches across the space before a word, so the ids are those of encoding each text alone.
+    """
+
+    def __init__(self, ranks: Ranks, dtype: np.dtype):
+        self._encoding, self._dtype = encoding(ranks), dtype
+        self._token_bytes = np.zeros(end_id(ranks), np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, which must be valid UTF-8. Null is empty."""
+        words, firsts = zip(*(_words(texts[rows]) for rows in slices_by_size(texts, _BYTES_AT_ONCE)), strict=True)
+        coded = pa.chunked_array(words).dictionary_encode()
+        if not len(coded):
+            yield from [self._encode("")] * len(texts)
+            return
+        distinct, places = coded.chunk(0).dictionary, pa.chunked_array(chunk.indices for chunk in coded.chunks)
+        encoded = [self._encode_words(distinct[rows]) for rows in slices_by_size(distinct, _BYTES_AT_ONCE)]
+        table, counts = map(np.concatenate, zip(*encoded, strict=True))
+        starts = np.cumsum(counts) - counts
+        for first in firsts:
+            word, places = places[: first[-1]].to_numpy(), places[first[-1] :]
+            sizes = counts[word]
+            yield from np.split(table[spread_ranges(starts[word], sizes)], np.r_[0, np.cumsum(sizes)][first[1:-1]])
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of one word after the other, and how many each word has."""
+        data, edges = joined_bytes(words)
+        sizes, second = np.diff(edges), data[np.minimum(edges[:-1] + 1, edges[1:] - 1)]
+        # Words with their space can be encoded as one text, and told apart again by the bytes of their tokens.
+        spaced = (data[edges[:-1]] == ord(" ")) & _BEGINS_WORD[second] & (sizes < _LONGEST_RUN)
+        runs = np.split(data, edges[:-1][~spaced])
+        ids = np.concatenate([self._encode(run.tobytes().decode()) for run in runs])
+        return ids, np.diff(np.searchsorted(np.cumsum(self._token_bytes[ids]), edges, side="right"))
+
+    def _encode(self, text: str) -> np.ndarray:
+        parts = [self._encoding.encode_to_numpy(part, disallowed_special=()) for part in _parts(text)]
+        return np.concatenate([np.empty(0, np.uint32), *parts]).astype(self._dtype)
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space that a word follows, and the places at which texts begin and end."""
+    data, edges = joined_bytes(texts)
+    cuts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    cuts[spaces[_BEGINS_WORD[data[1:][spaces]]]] = cuts[edges] = True
+    cuts = np.flatnonzero(cuts)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, edges)
+
+
+def _parts(text: str) -> Iterator[str]:
+    """The text, cut only inside runs of thousands of characters that are all white space or have none."""
+    start = 0
+    for at in range(0, len(text) - _LONGEST_RUN, _LONGEST_RUN):
+        if _RUN.match(text, at):
+            yield text[start : at + _LONGEST_RUN]
+            start = at + _LONGEST_RUN
+    if text:
+        yield text[start:]

@@ -3,13 +3,14 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from levybook.llm.best_fit import best_fit_decreasing
 from levybook.llm.packing import id_type, pack, write_matrices
-from levybook.llm.tokenizer import encoding, end_id, read_ranks
+from levybook.llm.tokenizer import BatchEncoder, encoding, end_id, read_ranks
 from tests.llm.texts import documents, prose
 
 LENGTH = 64
@@ -24,7 +25,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def packed(spark, ranks):
-    return pack(documents(spark, ROWS), ranks, LENGTH, shard_tokens=8000)
+    return pack(documents(spark, ROWS), ranks, LENGTH, shard_bytes=8000)
 
 
 def unpacked(sequences, ranks):
@@ -51,6 +52,18 @@ def test_the_tree_fills_bins_as_a_scan_of_all_bins_does(sizes, capacity):
     assert sorted(sum(sizes[item] for item in members) for members in bins) == sorted(loads)
 
 
+@pytest.fixture(scope="module")
+def encoders(ranks):
+    return BatchEncoder(ranks, np.dtype("<u2")), encoding(ranks)
+
+
+@given(st.lists(st.none() | st.text("  \n\t\x1c\x85\xa0\u2003\u3000's1.é©—あ😀ab"), min_size=1))
+def test_encoding_distinct_words_gives_the_ids_of_encoding_each_text(encoders, texts):
+    together, alone = encoders
+    found = [ids.tolist() for ids in together(pa.array(texts, pa.string()))]
+    assert found == [alone.encode_ordinary(text or "") for text in texts]
+
+
 def test_every_text_comes_back_from_its_ids(packed, ranks):
     codec, found = encoding(ranks), unpacked(packed.collect(), ranks)
     assert all(ids.index(end_id(ranks)) == len(ids) - 1 for _, ids in found)
@@ -69,7 +82,7 @@ def test_positions_restart_and_only_overlong_documents_are_split(packed):
     pieces = Counter(doc_id for row in rows for doc_id in row.doc_ids)
     assert (pieces[4], pieces[5]) == (1, 2)
     assert sum(row.n_tokens for row in rows) > 0.98 * LENGTH * len(rows)
-    assert max(Counter(row.shard for row in rows).values()) < 1.3 * 8000 / LENGTH
+    assert len({row.shard for row in rows}) > 3 and len({(row.shard, row.sequence) for row in rows}) == len(rows)
 
 
 def test_written_matrices_hold_the_same_sequences(packed, ranks, out):
