@@ -107,7 +107,8 @@ def _candidate_sets(documents: DataFrame, width: int, bands: Bands, hold: Hold)
     )
     chosen = texts.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "semi").distinct()
     numbered = hold(chosen.withColumn("set_no", F.monotonically_increasing_id()))
-    return members, hold(numbered.join(_plans(numbered, width, bands, hold), "set_no"))
+    plans = tiles.gathered(hold(_plans(numbered, width, bands, hold)), hold)
+    return members, hold(numbered.join(plans, "set_no"))
 
 
 def _profiles(texts: DataFrame, width: int, bands: Bands, hold: Hold) -> DataFrame:
@@ -204,7 +205,6 @@ def _plans(sets: DataFrame, width: int, bands: Bands, hold: Hold) -> DataFrame:
         .agg(F.collect_list(F.struct(*fields)).alias("met"))
         .withColumn("plan", plans("size", "met"))
         .select("set_no", "size", F.coalesce("plan.group", "doc_id").alias("group"), "plan.probes", "plan.postings")
-        .withColumn("linked", F.lit(False))
     )
 
 

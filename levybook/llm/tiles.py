@@ -16,12 +16,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from levybook.llm.scratch import Hold
 from levybook.llm.segments import Bands, words_of
 from levybook.runtime import lookup
 
 _SETS_PER_BLOCK = 1024
 
 
+def gathered(plans: DataFrame, hold: Hold) -> DataFrame:
+    """Move each set to the ``group`` of those who probe the busiest of its keys, and drop postings that none probes.
+
+    A set that many probe, in a group of its own, would draw all of them into one more tile.
+    """
+    probes = plans.select("set_no", "size", "group", F.explode("probes").alias("key"), F.lit(True).alias("probing"))
+    postings = plans.select("set_no", "size", "group", F.explode("postings"), F.lit(False))
+    probed = hold(probes.groupBy("key").agg((-F.count("*")).alias("quiet"), F.min("group").alias("group")))
+    return (
+        probes.union(postings)
+        .drop("group")
+        .join(probed, "key")
+        .groupBy("set_no", "size")
+        .agg(
+            F.min(F.struct("quiet", "group"))["group"].alias("group"),
+            F.collect_list(F.when(F.col("probing"), F.col("key"))).alias("probes"),
+            F.collect_list(F.when(~F.col("probing"), F.col("key"))).alias("postings"),
+            F.lit(False).alias("linked"),
+        )
+    )
+
+
 def oversized(sets: DataFrame, block_shingles: int) -> DataFrame:
     """Each ``group`` that does not fit in one block, with the number of ``salts`` that it needs."""
     weight = F.sum(F.greatest("size", F.lit(block_shingles // _SETS_PER_BLOCK)))
@@ -29,7 +52,7 @@ def oversized(sets: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def in_blocks(sets: DataFrame, salted: DataFrame) -> DataFrame:
-    """Add each set's ``block``, and the ``salts`` of its group from :func:`oversized`."""
+    """Add each set's ``block``, by the ``salts`` of its group from :func:`oversized`."""
     joined = sets.join(salted, "group", "left").fillna({"salts": 1})
     return joined.withColumn("block", _block(F.col("group"), F.pmod(F.xxhash64("set_no"), "salts")))
 
@@ -45,12 +68,16 @@ def tree_tiles(salted: DataFrame) -> DataFrame:
 def meeting_tiles(sets: DataFrame) -> DataFrame:
     """Every tile that holds a candidate pair, with the ``keys`` of its pairs. ``linked`` groups need none inside."""
     probing = sets.select(F.explode("probes").alias("key"), "group", "linked", "block").distinct()
-    posting = sets.select(F.explode("postings").alias("key"), F.struct("group", "linked", "salts").alias("other"))
+    posting = (
+        sets.select(F.explode("postings").alias("key"), F.struct("group", "linked").alias("other"), "block")
+        .groupBy("key", "other")
+        .agg(F.collect_set("block").alias("blocks"))
+    )
     return (
-        probing.join(posting.distinct(), "key")
+        probing.join(posting, "key")
         .where("NOT (linked AND other.linked AND group = other.group)")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("other.salts") - 1)))
-        .groupBy(_tile(F.col("block"), _block(F.col("other.group"), F.col("salt"))).alias("tile"))
+        .withColumn("other_block", F.explode("blocks"))
+        .groupBy(_tile(F.col("block"), F.col("other_block")).alias("tile"))
         .agg(F.collect_set("key").alias("keys"))
     )
 
