@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.llm import tiles
+from levybook.llm.arrays import slices_by_size
 from levybook.llm.components import smallest_reachable
 from levybook.llm.scratch import Hold, keep, scratch
 from levybook.llm.segments import Bands, allocate, shingle_hashes
@@ -30,7 +31,7 @@ BLOCK_SHINGLES = 1 << 18
 _CUT = pa.struct({"needed": pa.int64(), "signatures": pa.list_(pa.int64())})
 _PROFILE = pa.struct({"size": pa.int64(), "fingerprint": pa.binary(), "cuts": pa.list_(_CUT)})
 _PLAN = pa.struct({"group": pa.int64(), "probes": pa.list_(pa.int64()), "postings": pa.list_(pa.int64())})
-_SETS_PER_BATCH = 256
+_BYTES_PER_BATCH = 1 << 19
 
 
 def similar_pairs(
@@ -122,12 +123,14 @@ def _profiles(texts: DataFrame, width: int, bands: Bands, hold: Hold) -> DataFra
             cuts.append((bands.too_many(size, partner), bands.signatures(shingles, band)[0].view(np.int64)))
         return size, xxhash.xxh3_128_digest(shingles), cuts
 
-    @F.arrow_udf("size bigint, fingerprint binary, cuts array<struct<needed bigint, signatures array<bigint>>>")
-    def profiles(contents: pa.Array) -> pa.Array:
-        return pa.array([profile(content.as_py()) for content in contents], _PROFILE)
+    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small_batches(batches):
+            found = pa.array([profile(content) for content in batch["content"].to_pylist()], _PROFILE)
+            yield pa.RecordBatch.from_struct_array(found).append_column("doc_id", batch["doc_id"])
 
+    schema = "size bigint, fingerprint binary, cuts array<struct<needed bigint, signatures array<bigint>>>"
     with scratch(texts.sparkSession) as hold_briefly:
-        rows = texts.select("doc_id", profiles("content").alias("profile")).select("doc_id", "profile.*")
+        rows = texts.mapInArrow(profiles, f"{schema}, doc_id bigint")
         rows = hold_briefly(rows.withColumn("row_no", F.monotonically_increasing_id()))
         # A set is cut in its own band and at most the one below, which the lowest bit tells apart.
         unique = (
@@ -144,28 +147,26 @@ def _profiles(texts: DataFrame, width: int, bands: Bands, hold: Hold) -> DataFra
         return hold(counted.select("doc_id", "size", "fingerprint", (~F.array_contains(proved, False)).alias("alone")))
 
 
-def _entries(sets: DataFrame, width: int, bands: Bands) -> DataFrame:
-    """A row for each ``segment`` of each set and ``band``, ``whole`` and with each shingle deleted in turn."""
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in slices_by_size(batch["content"], _BYTES_PER_BATCH))
+
+
+def _entries(sets: DataFrame, width: int, bands: Bands, whole: bool) -> DataFrame:
+    """A row for each ``segment`` of each set and ``band``, either ``whole`` or with each shingle deleted in turn."""
     names = ["set_no", "doc_id", "size", "band", "indexed", "whole", "segment", "signature"]
 
     def entries_of(set_no: int, doc_id: int, content: bytes) -> Iterator[list[np.ndarray]]:
         shingles = shingle_hashes(content, width)
         for band in bands.of(size) if (size := len(shingles)) else ():
-            wholes, segment = bands.signatures(shingles, band)
-            rows = len(wholes) + size
-            yield [
-                *(np.full(rows, value) for value in (set_no, doc_id, size, band, size <= bands.largest(band))),
-                np.arange(rows) < len(wholes),
-                np.concatenate([np.arange(len(wholes)), segment]),
-                np.concatenate([wholes, wholes[segment] - shingles]).view(np.int64),
-            ]
+            sums, segment = bands.signatures(shingles, band)
+            segment, signature = (np.arange(len(sums)), sums) if whole else (segment, sums[segment] - shingles)
+            alike = (set_no, doc_id, size, band, size <= bands.largest(band), whole)
+            yield [*(np.full(len(segment), value) for value in alike), segment, signature.view(np.int64)]
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), _SETS_PER_BATCH):
-                parts = [part for row in batch.slice(at, _SETS_PER_BATCH).to_pylist() for part in entries_of(**row)]
-                if parts:
-                    yield pa.record_batch([np.concatenate(column) for column in zip(*parts, strict=True)], names=names)
+        for batch in _small_batches(batches):
+            if parts := [part for row in batch.to_pylist() for part in entries_of(**row)]:
+                yield pa.record_batch([np.concatenate(column) for column in zip(*parts, strict=True)], names=names)
 
     schema = ", ".join(f"{name} {'boolean' if name in ('indexed', 'whole') else 'bigint'}" for name in names)
     return sets.mapInArrow(entries, schema)
@@ -177,7 +178,10 @@ def _plans(sets: DataFrame, width: int, bands: Bands, hold: Hold) -> DataFrame:
     The list of the sets with a whole segment has its signature as key, and the list of those that reach
     it by a deletion has the complement. The group is named after one set on the probed lists.
     """
-    entries = _entries(sets, width, bands)
+    segments = hold(_entries(sets, width, bands, whole=True))
+    # Deletions are many, and matter only where they equal a whole segment.
+    signatures = hold(segments.select("signature").distinct())
+    entries = segments.unionByName(hold(_entries(sets, width, bands, whole=False).join(signatures, "signature")))
     indexed, whole = F.col("indexed"), F.col("whole")
     lists = hold(
         entries.groupBy("signature")
@@ -185,7 +189,7 @@ def _plans(sets: DataFrame, width: int, bands: Bands, hold: Hold) -> DataFrame:
             F.count_if(indexed & whole).alias("wholes"),
             F.count_if(indexed & ~whole).alias("shortened"),
             F.min(F.when(indexed, F.col("doc_id"))).alias("first_id"),
-            ((F.count("*") > 1) & F.bool_or(whole)).alias("met"),
+            (F.count("*") > 1).alias("met"),
         )
         .where("met AND first_id IS NOT NULL")
         .drop("met")
