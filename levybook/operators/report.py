@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.money import VALUE_TYPE, array_total, to_units, zero_value
 from levybook.operators.rules import line_totals
-from levybook.runtime import as_array, broadcast_if_small, spread
+from levybook.runtime import as_array, broadcast_if_small
 
 ReportColumns = Mapping[str, Sequence[int]]
 
@@ -45,7 +45,7 @@ def report_totals(
     """
     if districts is not None:
         rows = rows.withColumn("code", F.when(F.col("district").isin(*districts), F.col("code")))
-    return spread(line_totals(rows, rules, (period, "line_code", "district"), keep_unmatched=True), period)
+    return line_totals(rows, rules, (period, "line_code", "district"), keep_unmatched=True, spread_by=period)
 
 
 def _gather(key: str, value: Column) -> Column:

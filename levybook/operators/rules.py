@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from levybook.functions.codes import classification
 from levybook.functions.money import weighted
 from levybook.operators.prefix_sum import with_running_sum
-from levybook.runtime import broadcast_if_small
+from levybook.runtime import broadcast_if_small, spread
 
 REQUIRED_FIELDS = ("budget", "chapter")
 OPTIONAL_FIELDS = ("section", "paragraph", "article", "district")
@@ -98,9 +98,9 @@ def accounts(rows: DataFrame, by: Sequence[str] = (), **measures: Column) -> Dat
 def rule_totals(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """What each rule yields per date and district. A rule without a match gives no row."""
     return (
-        match(accounts(rows, ["bank_date"]), rules)
+        match(rows.withColumns(classification(F.col("code"))), rules)
         .groupBy("bank_date", *RULE_KEY, "district", "line_code", "coef")
-        .agg(F.sum("records").alias("records"), F.sum("amount").alias("amount"))
+        .agg(F.count("*").alias("records"), F.sum("amount").alias("amount"))
         .withColumn("value", rule_value())
         .drop("coef")
     )
@@ -112,12 +112,14 @@ def line_totals(
     by: Sequence[str] = ("bank_date", "line_code", "district"),
     *,
     keep_unmatched: bool = False,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """The exact weighted ``value`` of each group of ``by``, which names columns of rows or rules.
 
-    ``keep_unmatched`` keeps groups without a match, under a null line and value; they show which
-    dates have data at all.
+    Rows are matched where they are read and added as integers per weight, so the shuffle does not grow
+    with the number of codes. ``keep_unmatched`` keeps groups without a match, under a null line and value;
+    they show which dates have data at all. ``spread_by`` distributes the result by one column of ``by``.
     """
-    sums = accounts(rows, [name for name in by if name not in rules.columns])
-    matches = match(sums, rules, "left" if keep_unmatched else "inner")
-    return matches.groupBy(*by).agg(F.sum(rule_value()).alias("value"))
+    matches = match(rows.withColumns(classification(F.col("code"))), rules, "left" if keep_unmatched else "inner")
+    sums = matches.groupBy(*by, "coef").agg(F.sum("amount").alias("amount"))
+    return (spread(sums, spread_by) if spread_by else sums).groupBy(*by).agg(F.sum(rule_value()).alias("value"))
