@@ -24,13 +24,20 @@ from levybook.session import build_session
 SEQUENCE_LENGTH = 2048
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """A batch of texts for Python is held several times outside the heap, where executors have little room."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on ``labels``, rejects."""
+    _use_small_batches(spark)
     return keep_accepted(docs, quality_model(spark, docs, sf_dir), QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is linked by a similarity of 0.8 on five-word shingles."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -46,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and pack them into sequences."""
+    _use_small_batches(spark)
     return packing.pack(docs, read_ranks(), SEQUENCE_LENGTH)
 
 

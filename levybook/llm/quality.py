@@ -20,7 +20,7 @@ from levybook.llm.arrays import GOLDEN, slices_by_size
 _BUCKET_BITS = 18
 _GRAM_LENGTHS = (3, 4, 5)
 _CHARACTERS_AT_ONCE = 1 << 17
-_BYTES_AT_ONCE = 4 * 1024 * 1024
+_BYTES_AT_ONCE = 1 << 20
 # Made of white space, so that no real word shares a feature with it.
 _DOUBLED_WORD = b"\n\v\f\r"
 # Every step moves the softmax layer, so it learns at this share of the embeddings' rate.
