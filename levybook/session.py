@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     # Few bytes can mean much work here, such as a file to write per date, so keep all cores busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Each sort, aggregation and broadcast clears a whole page, by default up to 64 MB, however few rows it holds.
+    # A task can address 8,192 pages, so this size still allows it 16 GB.
+    "spark.buffer.pageSize": "2m",
     # Every micro-batch and rerun uses the same generated code; let them all find it compiled.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
