@@ -55,14 +55,26 @@ def _leaks(documents: DataFrame, items: DataFrame, width: int, containment: floa
     wanted = _classed_items(items, width, containment)
     texts = documents.select(*key_columns(documents), "doc_id", "text")
     candidates = keep(_candidates(texts, wanted, width, hashes))
-    shared = F.size(F.array_intersect("shingles", _shingles(width, _written)))
-    checked = keep(
-        texts.join(candidates, KEY)
-        .join(lookup(wanted.select("item_key", "shingles", "needed")), "item_key")
+    checked = _shared_shingles(texts, wanted, candidates, width)
+    return checked.where("shared >= needed").selectExpr(*KEY, "doc_id", "item_key", "shared / size AS containment")
+
+
+def _shared_shingles(texts: DataFrame, wanted: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+    """For each candidate pair, how many of the ``size`` shingles of the item are ``shared`` by the document.
+
+    A document is taken apart once for all its candidates, since one page may quote a whole benchmark.
+    """
+    numbered = F.posexplode("shingles").alias("shingle_no", "shingle")
+    listed = lookup(wanted.select("item_key", "needed", F.size("shingles").alias("size"), numbered))
+    return (
+        texts.join(candidates, KEY, "semi")
         .withColumn("words", _words(F.col("text")))
-        .select(*KEY, "doc_id", "item_key", "needed", F.size("shingles").alias("size"), shared.alias("shared"))
+        .select(*KEY, "doc_id", F.explode_outer(_shingles(width, _written)).alias("shingle"))
+        .join(listed, "shingle")
+        .join(candidates, [*KEY, "item_key"], "semi")
+        .groupBy(*KEY, "doc_id", "item_key", "needed", "size")
+        .agg(F.count_distinct("shingle_no").alias("shared"))
     )
-    return checked.where("shared >= needed").selectExpr(*KEY, "doc_id", "item_key", "shared / size AS containment")
 
 
 def _classed_items(items: DataFrame, width: int, containment: float) -> DataFrame:

@@ -40,6 +40,13 @@ def test_whole_edited_and_partial_items_at_every_offset(spark):
     assert 0.8 in {row.containment for row in found}
 
 
+def test_a_document_that_quotes_a_whole_benchmark_twice(spark):
+    items = [(item_id, prose(5000 + item_id, 30)) for item_id in range(3000)]
+    quoting = "\n".join(text for _, text in items * 2)
+    found = find_leaks(documents(spark, [(1, quoting), (2, prose(1, 500))]), benchmark(spark, items)).collect()
+    assert sorted(map(tuple, found)) == [(1, item_id, 1.0) for item_id, _ in items]
+
+
 def test_only_the_leaking_rows_go(spark):
     leak = f"{prose(1, 20)} {ITEMS[5][1]}"
     clean = [(1, prose(1, 20)), (None, "no id"), (2, None), (3, "twice"), (3, "twice")]
