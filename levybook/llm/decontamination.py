@@ -97,23 +97,29 @@ def _candidates(texts: DataFrame, wanted: DataFrame, width: int, hashes: int) ->
     index = _permutations(wanted, ["item_key", "window"], width, hashes).withColumn("value", F.explode_outer("values"))
     index = lookup(index.select(F.xxhash64("window", "value").alias("bucket"), "item_key").distinct())
 
-    minimum = F.array_min(F.slice("values", F.col("start"), F.col("window")))
     sketches = (
         _permutations(texts.select(*KEY, _words(F.col("text")).alias("words")), KEY, width, hashes)
         .withColumn("window", F.explode(F.lit(windows).cast("array<int>")))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("values"), F.col("window"))))
-        .select(*KEY, F.xxhash64("window", minimum).alias("bucket"))
+        .select(*KEY, "window", F.slice("values", F.col("start"), F.col("window")).alias("seen"))
+        .withColumn("value", F.explode(F.array(F.array_min("seen"), F.array_max("seen"))))
+        .select(*KEY, F.xxhash64("window", "value").alias("bucket"))
     )
     return sketches.join(index, "bucket").select(*KEY, "item_key").distinct()
 
 
 def _permutations(frame: DataFrame, columns: list[str], width: int, hashes: int) -> DataFrame:
-    """A row for each hash function, with the ``values`` that it gives the shingles in text order."""
-    return (
-        frame.select(*columns, _shingles(width, F.xxhash64).alias("hashed"))
-        .withColumn("function", F.explode(F.sequence(F.lit(1), F.lit(hashes))))
-        .select(*columns, F.transform("hashed", lambda shingle: F.xxhash64("function", shingle)).alias("values"))
-    )
+    """A row for each hash function, with the ``values`` that it gives the shingles in text order.
+
+    A function serves for two of the ``hashes``: its largest value is the MinHash of the reverse order.
+    """
+
+    def rehashed(seed: int) -> Column:
+        return F.transform("hashed", lambda shingle: F.xxhash64(F.lit(seed), shingle))
+
+    functions = F.array("hashed", *map(rehashed, range(1, (hashes + 1) // 2)))
+    hashed = frame.select(*columns, _shingles(width, F.xxhash64).alias("hashed"))
+    return hashed.select(*columns, F.explode(functions).alias("values"))
 
 
 def _words(text: Column) -> Column:
