@@ -31,6 +31,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses numbers of thousands of digits, and eight significant ones are already beyond any code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 @dataclass(eq=False, slots=True)
@@ -93,7 +95,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if text and not self._hidden:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             if self._in_link:
                 self._linked += len(self._pieces[-1].strip())
 

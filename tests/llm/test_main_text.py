@@ -56,6 +56,10 @@ def test_references_inline_markup_and_white_space():
     assert main_text(html) == "Café &lt; bold link 😀 1 < 2.\nopen\nnext"
 
 
+def test_references_of_thousands_of_digits():
+    assert main_text(f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};") == "\ufffd A \ufffd"
+
+
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
