@@ -12,8 +12,7 @@ from levybook.operators.digest import InboxDigest
 from levybook.operators.layout import FOOTER, MAIN, in_block
 from levybook.operators.report import cross_table
 from levybook.presentation import Presentation
-from levybook.runtime import as_array, distinct_dates, together
-from levybook.sinks.merges import upsert
+from levybook.runtime import distinct_dates, together, with_grid
 from levybook.sinks.stored_table import StoredTable
 
 
@@ -48,8 +47,10 @@ class Snapshots:
             "footer_pivot": self._pivot(digest, in_block(layout, FOOTER)),
         }
         together(self.spark, *[partial(self.tables[name].replace, rows, dates) for name, rows in contents.items()])
-        used = days.withColumns({"snapshot_name": snapshot_name(F.col("bank_date")), "lines": as_array(layout)})
-        upsert(self.layouts, used, ["bank_date"])
+        used = with_grid(days.withColumn("snapshot_name", snapshot_name(F.col("bank_date"))), "lines", layout)
+        if self.layouts.version:
+            used = used.unionByName(self.layouts.read().where(~F.col("bank_date").isin(dates)))
+        self.layouts.overwrite(used)
         return dates
 
     def _pivot(self, digest: InboxDigest, lines: DataFrame) -> DataFrame:

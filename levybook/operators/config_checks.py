@@ -10,14 +10,15 @@ from levybook.functions.codes import LOCAL_BUDGET, STATE_BUDGET, is_digits
 from levybook.operators.layout import MAIN, MARKER_OFFSET, in_block, report_rows
 from levybook.operators.report import REPORT_COLUMNS, ReportColumns, printed_districts
 from levybook.operators.rules import MATCH_FIELDS, clauses_as_written
-from levybook.runtime import as_array
+from levybook.runtime import broadcast_if_small
 
 # How many digits each text field of a clause has.
 _DIGITS = {"chapter": 4, "section": 1, "paragraph": 2, "article": 2}
 
 
-def _values(table: DataFrame, column: str) -> Column:
-    return as_array(table.select(column))[column]
+def _unknown(frame: DataFrame, column: str, table: DataFrame) -> DataFrame:
+    """The rows of ``frame`` with a value in ``column`` that ``table`` lacks."""
+    return frame.where(F.col(column).isNotNull()).join(broadcast_if_small(table.select(column)), column, "anti")
 
 
 def _each_failed(checks: Mapping[str, Column]) -> Column:
@@ -25,11 +26,6 @@ def _each_failed(checks: Mapping[str, Column]) -> Column:
     return F.explode(F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()])))
 
 
-def _findings(table: DataFrame, subject: str, **checks: Column) -> DataFrame:
-    flagged = table.select(F.col(subject).cast("string").alias("subject"), *[c.alias(n) for n, c in checks.items()])
-    return flagged.select(_each_failed({name: F.col(name) for name in checks}).alias("finding"), "subject")
-
-
 def audit(
     *,
     offices: DataFrame,
@@ -42,41 +38,32 @@ def audit(
 ) -> DataFrame:
     """One row per loose end between the configuration tables, as ``finding`` and ``subject``."""
     clauses = clauses_as_written(entries)
-    line_nos = _values(in_block(layout, MAIN), "line_no")
+    main_lines = in_block(layout, MAIN)
+    members = subtotals.withColumn("line_no", F.explode("line_nos"))
+    markers = styles.withColumn("marker", F.explode("markers"))
+    line_count = main_lines.agg(F.count("*")).scalar()
     row_count = in_block(report_rows(layout, subtotals, placements), MAIN).agg(F.count("*")).scalar()
-
-    def absent_from(table: DataFrame, column: str) -> Column:
-        return ~F.array_contains(_values(table, column), F.col(column))
-
-    def off_the_report(marker: Column) -> Column:
-        return ~marker.between(1 - MARKER_OFFSET, F.col("rows") - MARKER_OFFSET)
-
-    findings = [
-        _findings(entries, "line_code", line_not_in_layout=absent_from(layout, "line_code")),
-        _findings(layout, "line_code", line_without_clauses=absent_from(clauses, "line_code")),
-        _findings(
-            clauses.groupBy("line_code", *MATCH_FIELDS, "coef").count(),
-            "line_code",
-            repeated_clause=F.col("count") > 1,
-        ),
-        _findings(clauses, "district", unknown_district=absent_from(offices, "district")),
-        _findings(offices, "district", district_without_column=~F.col("district").isin(printed_districts(columns))),
-        _findings(
-            subtotals,
-            "subtotal_id",
-            missing_member=F.size(F.array_except(F.array_compact("line_nos"), line_nos)) > 0,
-            unplaced_subtotal=absent_from(placements, "subtotal_id"),
-        ),
-        _findings(
-            placements,
-            "subtotal_id",
-            unknown_subtotal=absent_from(subtotals, "subtotal_id"),
-            placement_out_of_range=~F.col("after_pos").between(0, F.size(line_nos) - 1),
-        ),
-        _findings(
-            styles.withColumn("rows", row_count), "style", marker_out_of_range=F.exists("markers", off_the_report)
-        ),
-    ]
+    marks_a_row = F.col("marker").between(1 - MARKER_OFFSET, row_count - MARKER_OFFSET)
+    follows_a_line = F.col("after_pos").between(0, line_count - 1)
+    is_printed = F.col("district").isin(printed_districts(columns))
+    repeated = clauses.groupBy("line_code", *MATCH_FIELDS, "coef").count().where("count > 1")
+
+    subjects = {
+        "line_not_in_layout": _unknown(entries, "line_code", layout).select("line_code"),
+        "line_without_clauses": _unknown(layout, "line_code", clauses).select("line_code"),
+        "repeated_clause": repeated.select("line_code"),
+        "unknown_district": _unknown(clauses, "district", offices).select("district"),
+        "district_without_column": offices.where(~is_printed).select("district"),
+        "missing_member": _unknown(members, "line_no", main_lines).select("subtotal_id"),
+        "unplaced_subtotal": _unknown(subtotals, "subtotal_id", placements).select("subtotal_id"),
+        "unknown_subtotal": _unknown(placements, "subtotal_id", subtotals).select("subtotal_id"),
+        "placement_out_of_range": placements.where(~follows_a_line).select("subtotal_id"),
+        "marker_out_of_range": markers.where(~marks_a_row).select("style"),
+    }
+    findings = (
+        found.select(F.lit(finding).alias("finding"), found[0].cast("string").alias("subject"))
+        for finding, found in subjects.items()
+    )
     return reduce(DataFrame.unionByName, findings).distinct()
 
 
@@ -84,12 +71,11 @@ def rule_file_problems(entries: DataFrame, layout: DataFrame, offices: DataFrame
     """Every way in which a rule file breaks the format. Problems of a whole entry have ``clause_no`` 0."""
     entry_checks = {
         "missing_line": F.col("line_code").isNull(),
-        "unknown_line": ~F.array_contains("lines", F.col("line_code")),
         "no_clauses": F.col("clauses").isNull() | (F.size("clauses") == 0),
     }
-    of_entries = entries.withColumn("lines", _values(layout, "line_code")).select(
-        "entry_no", F.lit(0).alias("clause_no"), _each_failed(entry_checks).alias("problem")
-    )
+    whole_entry = F.lit(0).alias("clause_no")
+    of_entries = entries.select("entry_no", whole_entry, _each_failed(entry_checks).alias("problem"))
+    of_lines = _unknown(entries, "line_code", layout).select("entry_no", whole_entry, F.lit("unknown_line"))
 
     clause = F.col("clause")
     malformed = {field: ~is_digits(clause[field], digits) for field, digits in _DIGITS.items()}
@@ -99,11 +85,10 @@ def rule_file_problems(entries: DataFrame, layout: DataFrame, offices: DataFrame
     clause_checks = {
         "null_clause": clause.isNull(),
         **{f"bad_{field}": failed for field, failed in malformed.items()},
-        "unknown_district": ~F.array_contains("districts", clause["district"]),
     }
-    of_clauses = (
-        entries.select("entry_no", F.posexplode("clauses").alias("position", "clause"))
-        .withColumn("districts", _values(offices, "district"))
-        .select("entry_no", (F.col("position") + 1).alias("clause_no"), _each_failed(clause_checks).alias("problem"))
+    clauses = entries.select("entry_no", F.posexplode("clauses").alias("position", "clause")).withColumns(
+        {"clause_no": F.col("position") + 1, "district": clause["district"]}
     )
-    return of_entries.unionByName(of_clauses)
+    of_clauses = clauses.select("entry_no", "clause_no", _each_failed(clause_checks).alias("problem"))
+    of_districts = _unknown(clauses, "district", offices).select("entry_no", "clause_no", F.lit("unknown_district"))
+    return reduce(DataFrame.union, [of_entries, of_lines, of_clauses, of_districts])

@@ -8,7 +8,7 @@ from levybook.functions.dates import LATE_AFTER_DAYS, delay_days, is_weekday, mo
 from levybook.functions.money import total
 from levybook.operators.ledger import with_district
 from levybook.operators.rules import accounts, match, rule_value
-from levybook.runtime import as_array, checkpoint
+from levybook.runtime import checkpoint, sorted_dates, with_grid
 
 
 def statement_delays(ledger: DataFrame, offices: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def statement_gaps(ledger: DataFrame, offices: DataFrame) -> DataFrame:
     no grid of all offices and days is built.
     """
     present = checkpoint(ledger.where(is_weekday()).select("office", "budget", "bank_date").distinct())
-    calendar = as_array(present.select("bank_date").distinct())["bank_date"]
+    calendar = sorted_dates(present)
     budgets = [STATE_BUDGET, LOCAL_BUDGET]
     sent = with_district(present.where(F.col("budget").isin(budgets)), offices).select(
         "office", "budget", "district", F.array_position(calendar, F.col("bank_date")).cast("int").alias("day")
@@ -98,12 +98,10 @@ def missing_day_estimates(rows: DataFrame, iterations: int = 10) -> DataFrame:
             cells.withColumn("day_factor", F.sum("amount").over(day) / F.sum("office_factor").over(day))
         )
 
-    offices = as_array(cells.select("office", "district", "office_factor").distinct())
+    days = cells.groupBy("bank_date", "day_factor").agg(F.collect_list("office").alias("observed"))
     silent = F.filter("offices", lambda known: ~F.array_contains("observed", known["office"]))
     return (
-        cells.groupBy("bank_date", "day_factor")
-        .agg(F.collect_list("office").alias("observed"))
-        .withColumn("offices", offices)
+        with_grid(days, "offices", cells.select("office", "district", "office_factor").distinct())
         .select("bank_date", "day_factor", F.inline(silent))
         .select("office", "bank_date", "district", (F.col("office_factor") * F.col("day_factor")).alias("estimate"))
     )

@@ -7,7 +7,7 @@ position among the main lines from 0, and a style marker is a finished row's num
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from levybook.runtime import as_array, broadcast_if_small
+from levybook.runtime import broadcast_if_small
 
 MAIN, FOOTER = "main", "footer"
 MARKER_OFFSET = 2
@@ -30,9 +30,13 @@ def detail_rows(layout: DataFrame) -> DataFrame:
 
 def subtotal_rows(subtotals: DataFrame, layout: DataFrame) -> DataFrame:
     """Each subtotal with ``line_codes``: the main lines that it lists, each once."""
-    lines = as_array(in_block(layout, MAIN).select("line_no", "line_code"))
-    listed = F.filter("lines", lambda line: F.array_contains("line_nos", line["line_no"]))
-    return subtotals.withColumn("lines", lines).select("subtotal_id", "name", listed["line_code"].alias("line_codes"))
+    lines = broadcast_if_small(in_block(layout, MAIN).select("line_no", F.struct("line_no", "line_code").alias("line")))
+    return (
+        subtotals.withColumn("line_no", F.explode_outer("line_nos"))
+        .join(lines, "line_no", "left")
+        .groupBy("subtotal_id", "name")
+        .agg(F.sort_array(F.collect_set("line"))["line_code"].alias("line_codes"))
+    )
 
 
 def report_rows(layout: DataFrame, subtotals: DataFrame, placements: DataFrame) -> DataFrame:
@@ -54,10 +58,10 @@ def report_rows(layout: DataFrame, subtotals: DataFrame, placements: DataFrame)
 
 def with_styles(rows: DataFrame, styles: DataFrame) -> DataFrame:
     """Add ``style``: the names of all styles that mark a main row, in the configuration's order."""
-    marking = F.filter("styles", lambda style: F.array_contains(style["markers"], F.col("row_no") - MARKER_OFFSET))
-    names = F.array_join(F.array_distinct(marking["style"]), " ")
-    return (
-        rows.withColumn("styles", as_array(styles.select("seq", "style", "markers")))
-        .withColumn("style", F.when(F.col("block") == MAIN, names).otherwise(""))
-        .drop("styles")
+    names = F.array_distinct(F.sort_array(F.collect_set(F.struct("seq", "style")))["style"])
+    marked = (
+        styles.withColumn("marker", F.explode("markers"))
+        .groupBy((F.col("marker").cast("bigint") + MARKER_OFFSET).alias("row_no"))
+        .agg(F.lit(MAIN).alias("block"), F.array_join(names, " ").alias("style"))
     )
+    return rows.join(broadcast_if_small(marked), ["block", "row_no"], "left").fillna({"style": ""})

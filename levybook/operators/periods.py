@@ -9,7 +9,7 @@ from levybook.functions.codes import is_digits
 from levybook.functions.dates import month_of
 from levybook.functions.money import ratio, total
 from levybook.operators.rules import line_totals
-from levybook.runtime import as_array, checkpoint
+from levybook.runtime import checkpoint, sorted_dates
 
 # A series has at most one line total per day, so windows over it are bounded by the calendar.
 SERIES = ("line_code", "district")
@@ -50,7 +50,7 @@ def compare_months(rows: DataFrame, rules: DataFrame, by: Sequence[str], months_
     totals = checkpoint(
         line_totals(rows.withColumn("month", month_of()), rules, ("month", *keys), keep_unmatched=True)
     )
-    months = as_array(totals.select("month").distinct())["month"]
+    months = sorted_dates(totals, "month")
     month, is_prior = F.col("month"), F.col("is_prior")
     return (
         totals.where(F.col("line_code").isNotNull())

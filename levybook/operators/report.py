@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.money import VALUE_TYPE, array_total, to_units, zero_value
 from levybook.operators.rules import line_totals
-from levybook.runtime import as_array, broadcast_if_small
+from levybook.runtime import broadcast_if_small, with_grid
 
 ReportColumns = Mapping[str, Sequence[int]]
 
@@ -61,7 +61,7 @@ def _fill(sheets: DataFrame, rows: DataFrame, measures: Iterable[str]) -> DataFr
         return row.withField("cells", F.array_compact(cells))
 
     keys = sheets.drop("lines").columns
-    filled = sheets.withColumn("rows", as_array(rows)).select(*keys, F.inline(F.transform("rows", with_cells)))
+    filled = with_grid(sheets, "rows", rows).select(*keys, F.inline(F.transform("rows", with_cells)))
     return filled.withColumns(
         {name: array_total(F.array_compact(F.col("cells")[name]), VALUE_TYPE) for name in measures}
     )
@@ -112,12 +112,8 @@ def per_group(totals: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFram
 def long_table(totals: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """``value`` and ``units`` for every date, row of ``rows`` and value of the one column of ``keys``."""
     (key,) = keys.columns
-    sheets = (
-        _sheets(totals, ["bank_date", key])
-        .groupBy("bank_date")
-        .agg(_gather(key, F.col("lines")).alias("sheets"))
-        .withColumn("keys", as_array(keys)[key])
-    )
+    by_date = _sheets(totals, ["bank_date", key]).groupBy("bank_date").agg(_gather(key, F.col("lines")).alias("sheets"))
+    sheets = with_grid(by_date, "keys", keys).withColumn("keys", F.col("keys")[key])
     every_key = F.transform(
         "keys", lambda value: F.struct(value.alias(key), F.try_element_at("sheets", value).alias("lines"))
     )

@@ -21,7 +21,6 @@ from levybook.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
-BROADCAST_LIMIT_ROWS = 1_000_000
 LOOKUP_LIMIT_BYTES = 32 * 1024 * 1024
 
 _setting_locks: dict[str, threading.Lock] = {}
@@ -70,7 +69,11 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     Beyond the limit, or without files to measure, the join is left to Spark, which shuffles it and
     splits hot keys adaptively.
     """
-    return F.broadcast(frame) if frame.inputFiles() and _files_fit(frame, limit_bytes) else frame
+    return F.broadcast(frame) if _has_small_files(frame, limit_bytes) else frame
+
+
+def _has_small_files(frame: DataFrame, limit_bytes: int) -> bool:
+    return bool(frame.inputFiles()) and _files_fit(frame, limit_bytes)
 
 
 def _files_fit(frame: DataFrame, limit_bytes: int) -> bool:
@@ -119,15 +122,24 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def as_array(frame: DataFrame, limit_rows: int = BROADCAST_LIMIT_ROWS) -> Column:
-    """All rows of a frame as one sorted array of structs, for laying a fixed grid over results.
+def with_grid(frame: DataFrame, name: str, grid: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Give each row of ``frame`` the configured rows of ``grid``, as the sorted array of structs ``name``.
 
-    Only for frames whose size is set by the configuration or the calendar, never by the ledger.
-    One that exceeds the limit fails the query, and no task gathers more rows than that to find out.
+    The grid is measured before it is gathered. Beyond the limit it is cut into parts of about that size,
+    and each row of ``frame`` is repeated once per part.
     """
-    rows = F.sort_array(F.collect_list(F.struct(*frame.columns)))
-    too_many = F.raise_error(f"Expected at most {limit_rows} rows of {', '.join(frame.columns)}.")
-    return frame.limit(limit_rows + 1).agg(F.when(F.count("*") <= limit_rows, rows).otherwise(too_many)).scalar()
+    rows = F.sort_array(F.collect_list(F.struct(*grid.columns))).alias(name)
+    parts = 1 if _has_small_files(grid, limit_bytes) else -(-measure_bytes(grid) // limit_bytes)
+    if parts <= 1:
+        return frame.withColumn(name, grid.agg(rows).scalar())
+    cut = grid.groupBy(F.pmod(F.hash(*grid.columns), F.lit(parts)).alias("grid_part")).agg(rows)
+    repeated = frame.withColumn("grid_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return repeated.join(cut, "grid_part").drop("grid_part")
+
+
+def sorted_dates(frame: DataFrame, column: str = "bank_date") -> Column:
+    """The distinct values of a date column as one array. The calendar bounds them, however large the frame is."""
+    return frame.agg(F.sort_array(F.collect_set(column))).scalar()
 
 
 def local_rows(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> list[Row]:

@@ -1,11 +1,10 @@
 """Properties of the plans that decide whether the jobs hold up on a large cluster."""
 
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 from unittest import mock
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
@@ -126,10 +125,12 @@ def test_a_few_wide_rows_are_not_broadcast(spark, plan_of, wide):
     assert "ResolvedHint" not in plan_of(runtime.lookup(rows, limit_bytes=1000), "extended")
 
 
-def test_an_oversized_grid_fails_rather_than_being_cut(spark):
-    assert len(spark.range(1).select(runtime.as_array(spark.range(3), limit_rows=3)).first()[0]) == 3
-    with pytest.raises(Py4JJavaError, match="at most 3 rows"):
-        spark.range(1).select(runtime.as_array(spark.range(4), limit_rows=3)).collect()
+@pytest.mark.parametrize("limit_bytes, parts", [(1600, 1), (400, 4)])
+def test_an_oversized_grid_arrives_whole_in_parts(spark, plan_of, limit_bytes, parts):
+    laid = runtime.with_grid(spark.range(2).toDF("day"), "grid", spark.range(100), limit_bytes)
+    rows = laid.collect()
+    assert len(rows) == 2 * parts and "CartesianProduct" not in plan_of(laid) and "NestedLoop" not in plan_of(laid)
+    assert sorted((row.day, cell.id) for row in rows for cell in row.grid) == list(product(range(2), range(100)))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
