@@ -4,8 +4,10 @@ Spark's ``binaryFile`` source passes over empty files and names that start with
 occur among statements and must be loaded or quarantined, so tasks list and read the files themselves.
 """
 
+import os
 from collections.abc import Iterator
 from functools import cache, partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -27,13 +29,22 @@ _FILES_PER_TASK = 20_000
 _BYTES_PER_BATCH = 32 * 1024 * 1024
 
 
+def _entries(system: arrow_fs.FileSystem, folder: str) -> Iterator[arrow_fs.FileInfo]:
+    """A mounted folder is read entry by entry. Arrow can list those of other stores only whole."""
+    if isinstance(system, arrow_fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            described = (system.get_file_info(entry.path) for entry in entries)
+            yield from (info for info in described if info.type != arrow_fs.FileType.NotFound)
+    else:
+        yield from system.get_file_info(arrow_fs.FileSelector(folder))
+
+
 def _list_batches(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
     system, root = files.open_in_task(root_uri)
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            entries = system.get_file_info(arrow_fs.FileSelector(f"{root}/{folder}"))
-            for first in range(0, len(entries), _FILES_PER_TASK):
-                found = entries[first : first + _FILES_PER_TASK]
+            entries = _entries(system, f"{root}/{folder}")
+            while found := list(islice(entries, _FILES_PER_TASK)):
                 yield pa.record_batch(
                     {
                         "folder": [folder] * len(found),
