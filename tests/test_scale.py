@@ -1,5 +1,7 @@
 """Properties of the plans that decide whether the jobs hold up on a large cluster."""
 
+import re
+from functools import partial
 from itertools import accumulate, product
 from pathlib import Path
 from unittest import mock
@@ -13,6 +15,8 @@ from levybook.errors import ConfigurationError
 from levybook.jobs import daily
 from levybook.jobs.ledger_upkeep import MergedLedger
 from levybook.jobs.loading import StatementLoad
+from levybook.models import peers
+from levybook.operators import clipping, report
 from levybook.operators.graph import connected_components
 from levybook.operators.prefix_sum import with_running_sum
 from levybook.operators.replays import without_replays
@@ -133,6 +137,26 @@ def test_an_oversized_grid_arrives_whole_in_parts(spark, plan_of, limit_bytes, p
     assert sorted((row.day, cell.id) for row in rows for cell in row.grid) == list(product(range(2), range(100)))
 
 
+def test_a_report_is_the_same_when_its_grid_is_cut_into_parts(spark, awkward_dir):
+    with mock.patch.object(report, "with_grid", partial(runtime.with_grid, limit_bytes=40)):
+        in_parts = reports.all_district_report(spark, awkward_dir)
+    assert rows_of(in_parts) == rows_of(reports.all_district_report(spark, awkward_dir))
+
+
+def test_clipping_joins_a_large_group_on_its_coarse_cells(spark, plan_of):
+    group = ("'101' AS office", "0 AS budget", "'1101' AS chapter", "'11010100' AS code")
+    with mock.patch.object(clipping, "checkpoint", wraps=runtime.checkpoint) as kept:
+        clipping.clipped_baselines(spark.range(1, 50_000).selectExpr(*group, "id AS amount"))
+    assert re.search(r"Join \[[^]]*coarse_cell", plan_of(kept.call_args.args[0]))
+
+
+def test_clustering_tasks_get_few_axes_however_many_chapters_there_are(spark):
+    columns = ("string(id % 5) AS office", "0 AS budget", "string(id) AS chapter", "string(id) AS code")
+    with mock.patch.object(peers, "spread", wraps=runtime.spread) as dealt:
+        peers.peer_groups(spark.range(3000).selectExpr(*columns), axes_per_task=100)
+    assert dealt.call_args.args[0].select("axis").distinct().count() < 100
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (path,) = runtime.stage(spark.range(1, numPartitions=1)).inputFiles()
     assert runtime.shared_folder(spark).removeprefix("file:") in path
